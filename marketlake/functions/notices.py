@@ -20,7 +20,8 @@ def records_of(payload: Column | str) -> Column:
     # The parser ignores whatever follows the first value. Inside an array it has to read on.
     enclosed = F.concat(F.lit("["), payload, F.lit(",{}]"))
     parsed = F.from_json(enclosed, f"array<{NOTICE}>", _STRICT_JSON)
-    return F.get(parsed, 0)["Records"]
+    well_formed = F.filter(F.array(parsed), lambda values: F.size(values) == 2)
+    return F.get(F.get(well_formed, 0), 0)["Records"]
 
 
 def bucket_of(record: Column | str) -> Column:

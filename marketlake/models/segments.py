@@ -49,20 +49,22 @@ def ticker_features(bars: DataFrame, min_closes: int = 22) -> DataFrame:
 
 def segment_tickers(bars: DataFrame, count: int = 5, seed: int = 0) -> Segmentation:
     """Run k-means on the standardised features. Segments are numbered from the calmest, 0, up."""
-    features = materialize(ticker_features(bars))
-    size, *spreads = features.agg(F.count("*"), *map(F.stddev_pop, FEATURES)).first()
-    if not size:
-        return Segmentation(features.withColumn("segment", F.lit(0)), [])
-    scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(FEATURES, spreads)]
-    points = features.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(points)
-
-    centres = [(*centre, cluster) for cluster, centre in enumerate(model.clusterCenters())]
-    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    segment = F.get(numbers, F.col("prediction")).alias("segment")
-    tickers = model.transform(points).select(*features.columns, segment)
+    tickers = _with_segments(materialize(ticker_features(bars)), count, seed)
     means = [F.avg(name).alias(name) for name in FEATURES]
     segments = sorted(tickers.groupBy("segment").agg(F.count("*").alias("size"), *means).collect())
     for row in segments:
         log.info("%s", row.asDict())
     return Segmentation(tickers, segments)
+
+
+def _with_segments(features: DataFrame, count: int, seed: int) -> DataFrame:
+    distinct, *spreads = features.agg(F.count_distinct(*FEATURES), *map(F.stddev_pop, FEATURES)).first()
+    if distinct < 2:
+        return features.withColumn("segment", F.lit(0))
+    scaled = [F.col(name) / (spread or 1.0) for name, spread in zip(FEATURES, spreads)]
+    points = features.withColumn("features", array_to_vector(F.array(*scaled)))
+    model = KMeans(k=min(count, distinct), seed=seed, maxIter=100, tol=1e-3, solver="row").fit(points)
+    centres = [(*centre, cluster) for cluster, centre in enumerate(model.clusterCenters())]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    segment = F.get(numbers, F.col("prediction")).alias("segment")
+    return model.transform(points).select(*features.columns, segment)
