@@ -43,17 +43,16 @@ def is_one_of(name: str, dates: Collection[date]) -> Column:
     return F.expr(f"{name} IN ({literals})") if dates else F.lit(False)
 
 
-def parse_wall_clock(text: Column | str) -> Column:
+def parse_wall_clock(text: Column | str, milliseconds: bool = False) -> Column:
     """The date and time as written in ``YYYY-MM-DD[ HH:MM:SS[.ffffff][+HH:MM]]``, else null.
 
-    The offset is dropped, not applied: a late trade belongs to the exchange's own date.
+    The offset is dropped, not applied: a late trade belongs to the exchange's own date. With
+    ``milliseconds`` any further digits are cut off.
     """
-    return F.regexp_extract(text, _WALL_CLOCK, 0).try_cast("timestamp_ntz")
-
-
-def cut_to_milliseconds(time: Column | str) -> Column:
-    """The time without the digits beyond milliseconds."""
-    return column(time) - F.make_dt_interval(secs=_second(time) * 1000 % 1 / 1000)
+    written = F.regexp_extract(text, _WALL_CLOCK, 0)
+    if milliseconds:
+        written = F.substring(written, 1, len("YYYY-MM-DD HH:MM:SS.fff"))
+    return written.try_cast("timestamp_ntz")
 
 
 def slot_start(time: Column | str, minutes: int) -> Column:
@@ -61,7 +60,7 @@ def slot_start(time: Column | str, minutes: int) -> Column:
     if minutes < 1 or 1440 % minutes:
         raise ValueError(f"slots of {minutes} minutes do not tile a day")
     into_slot = (F.hour(time) * 60 + F.minute(time)) % minutes
-    return column(time) - F.make_dt_interval(mins=into_slot, secs=_second(time))
+    return column(time) - F.make_dt_interval(mins=into_slot, secs=F.extract(F.lit("SECOND"), time))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -78,7 +77,3 @@ def wall_clock_in(instant: Column | str, zone: Column | str = "UTC") -> Column:
     """What clocks in a zone, given by name or offset, showed at an instant."""
     in_utc = from_epoch(F.unix_micros(instant), "MICROSECOND")
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
-
-
-def _second(time: Column | str) -> Column:
-    return F.extract(F.lit("SECOND"), time)

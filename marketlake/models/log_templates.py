@@ -9,6 +9,7 @@ variable word is shared by few.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import lookup
 from marketlake.operators.logs import logged_at
 from marketlake.scratch import materialize
 
@@ -35,7 +36,7 @@ def template_counts(logs: DataFrame, min_variants: int = 5, rare_share: float =
     shapes = materialize(logs.groupBy("source_name", day, shape_of("message").alias("shape")).count())
     templates = learn_templates(shapes.select("shape").distinct(), min_variants)
     daily = materialize(
-        shapes.join(templates, "shape")
+        lookup(shapes, templates, ["shape"])
         .groupBy("source_name", "log_date", "template")
         .agg(F.sum("count").alias("line_count"))
     )
@@ -43,20 +44,16 @@ def template_counts(logs: DataFrame, min_variants: int = 5, rare_share: float =
     sources = daily.groupBy("source_name").agg(F.min("log_date").alias("source_start"))
     first_seen = F.min("log_date").over(Window.partitionBy("source_name", "template"))
     all_lines = daily.agg(F.sum("line_count")).scalar()
-    return (
-        daily.join(overall, "template")
-        .join(sources, "source_name")
-        .select(
-            "source_name",
-            "log_date",
-            F.md5("template").alias("template_id"),
-            "template",
-            "line_count",
-            "template_lines",
-            first_seen.alias("first_seen"),
-            ((F.col("log_date") == first_seen) & (first_seen > F.col("source_start"))).alias("is_new"),
-            (F.col("template_lines") < rare_share * all_lines).alias("is_rare"),
-        )
+    return lookup(lookup(daily, overall, ["template"]), sources, ["source_name"]).select(
+        "source_name",
+        "log_date",
+        F.md5("template").alias("template_id"),
+        "template",
+        "line_count",
+        "template_lines",
+        first_seen.alias("first_seen"),
+        ((F.col("log_date") == first_seen) & (first_seen > F.col("source_start"))).alias("is_new"),
+        (F.col("template_lines") < rare_share * all_lines).alias("is_rare"),
     )
 
 
@@ -81,7 +78,7 @@ def learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
     ).select("shape_id", "family", F.posexplode("words").alias("position", "word"))
     slot = ["family", "position", "word"]
     supported = (
-        slots.join(slots.groupBy(slot).agg(F.count("*").alias("support")), slot)
+        lookup(slots, slots.groupBy(slot).agg(F.count("*").alias("support")), slot)
         .groupBy("shape_id")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word", "support"))).alias("slots"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.bars import daily_returns
+from marketlake.operators.joins import lookup
 
 MIN_RETURNS = 60
 TICKERS_PER_BLOCK = 1_000
@@ -72,7 +73,7 @@ def compare_in_tiles(
     keys = list(keys)
     sizes = series.groupBy(keys).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     placed = (
-        series.join(sizes, keys)
+        lookup(series, sizes, keys)
         .withColumn("block", F.pmod(F.xxhash64("ticker"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})

@@ -1,28 +1,61 @@
-"""Jumps in price from one bar of a ticker to its next."""
+"""Jumps in price from one bar of a ticker to its next.
 
-from pyspark.sql import Column, DataFrame
+Sorting all bars of a busy ticker would take one task. So moves are found within each hour, and
+between hours from just the first and last quote of each: their *edges*.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.aggregates import earliest, latest
 from marketlake.functions.numbers import is_positive, percent_change
-from marketlake.operators.timeline import MAX, running
+from marketlake.functions.times import slot_start
 
 
-def price_moves(bars: DataFrame) -> DataFrame:
-    """Each usable close with the one before it. Bars of equal time are one, at the highest close."""
-    quotes = bars.where(is_positive("close_price")).select(
-        "ticker", "ts", F.struct("ts", "close_price").alias("quote")
-    )
-    moves = running(quotes, ["ticker"], "ts", {"quote": MAX}, inclusive=False).select(
-        "ticker",
-        "ts",
-        "quote.close_price",
-        F.col("running_quote.ts").alias("prev_ts"),
-        F.col("running_quote.close_price").alias("prev_close"),
+def quotes_of(bars: DataFrame) -> DataFrame:
+    """The ticker, time and close of the bars with a finite positive close. Works on streams too."""
+    return bars.where(is_positive("close_price")).select("ticker", "ts", "close_price")
+
+
+def hour_of(time: str = "ts") -> Column:
+    """The start of the hour that holds a time."""
+    return slot_start(time, 60).alias("hour")
+
+
+def hour_edges(quotes: DataFrame) -> DataFrame:
+    """The first and the last quote of each ticker and hour."""
+    edges = F.array(
+        F.struct(F.min("ts").alias("ts"), earliest("close_price").alias("close_price")),
+        F.struct(F.max("ts").alias("ts"), latest("close_price").alias("close_price")),
     )
-    return moves.withColumn("move_pct", percent_change("close_price", "prev_close"))
+    hours = quotes.groupBy("ticker", hour_of()).agg(edges.alias("edges"))
+    return hours.select("ticker", F.inline(F.array_distinct("edges")))
+
+
+def moves_within_hours(quotes: DataFrame) -> DataFrame:
+    """Each quote with the one before it, where both are in the same hour."""
+    return _moves(quotes, "ticker", hour_of())
+
+
+def moves_between_hours(edges: DataFrame) -> DataFrame:
+    """The first quote of each hour with the last one before it. Quotes beyond the edges do no harm."""
+    return _moves(edges, "ticker").where(F.col("prev_ts") < hour_of())
 
 
 def is_jump(one_part_in: int = 10) -> Column:
-    """Whether one of ``price_moves`` is larger than the given part of the previous close."""
-    size = F.abs(F.col("close_price") - F.col("prev_close"))
-    return F.coalesce(one_part_in * size > F.col("prev_close"), F.lit(False))
+    """Whether a move is larger than the given part of the previous close."""
+    return one_part_in * F.abs(F.col("close_price") - F.col("prev_close")) > F.col("prev_close")
+
+
+def _moves(quotes: DataFrame, *series: Column | str) -> DataFrame:
+    """Quotes of equal time are one, at the highest close."""
+    in_order = Window.partitionBy(*series).orderBy("ts")
+    return (
+        quotes.groupBy("ticker", "ts")
+        .agg(F.max("close_price").alias("close_price"))
+        .withColumns(
+            {"prev_ts": F.lag("ts").over(in_order), "prev_close": F.lag("close_price").over(in_order)}
+        )
+        .where(F.col("prev_ts").isNotNull())
+        .withColumn("move_pct", percent_change("close_price", "prev_close"))
+    )

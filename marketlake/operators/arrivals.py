@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import notices, paths
 from marketlake.functions.times import moment, seconds_between, slot_start
 from marketlake.operators.inventory import RECENT, recent_raw_files
+from marketlake.operators.joins import lookup
 from marketlake.operators.timeline import MIN, as_of
 
 ACCEPTED = 200
@@ -164,11 +165,11 @@ def triggered_files(files: DataFrame, events: DataFrame, now: datetime) -> DataF
     recent = recent_raw_files(files, now).select("file_path", "modified_at")
     earliest = moment(now - RECENT - CLOCK_ALLOWANCE)
     records = notice_records(events.where(F.col("received_at") >= earliest))
-    announces = (F.col("file_key") == F.col("file_path")) & (
-        F.col("received_at") >= F.col("modified_at") - F.lit(CLOCK_ALLOWANCE)
-    )
+    calls = records.select("event_id", "received_at", F.col("file_key").alias("file_path")).distinct()
     return (
-        recent.join(records.select("event_id", "received_at", "file_key").distinct(), announces, "left")
+        lookup(calls, recent, ["file_path"])
+        .where(F.col("received_at") >= F.col("modified_at") - F.lit(CLOCK_ALLOWANCE))
+        .unionByName(recent, allowMissingColumns=True)
         .groupBy("file_path", "modified_at")
         .agg(F.count("event_id").alias("call_count"), F.min("received_at").alias("first_call_at"))
         .withColumn("was_triggered", F.col("call_count") > 0)

@@ -6,6 +6,7 @@ bounded by the calendar, however many bars the ticker has.
 """
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -35,6 +36,11 @@ def earlier_days(key: str = "ticker") -> WindowSpec:
     return by_day(key).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def dates_of(bars: DataFrame) -> list[date]:
+    """The dates on which there are bars, in order. The calendar bounds their number."""
+    return sorted(day for (day,) in bars.select(trade_date()).distinct().collect())
+
+
 def daily_bars(bars: DataFrame) -> DataFrame:
     """One bar per ticker and date. Repeats count, and non-finite prices are taken as null.
 

@@ -8,6 +8,7 @@ and no step gathers the neighbours of a node.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import lookup
 from marketlake.scratch import materialize
 
 
@@ -30,12 +31,13 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     onward = _lowest_neighbours(links).withColumnRenamed("node", "root")
-    return links.join(onward, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    lowered = lookup(links, onward, ["root"], "left")
+    return lowered.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    with_lowest = links.join(_lowest_neighbours(links), "node")
+    with_lowest = lookup(links, _lowest_neighbours(links), ["node"])
     return with_lowest.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
 
 

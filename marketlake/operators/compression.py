@@ -6,7 +6,7 @@ from itertools import chain, groupby, pairwise
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.schemas import BAR_COLUMNS
@@ -24,9 +24,9 @@ def parquet_saving(bars: DataFrame) -> DataFrame:
     """
     bars = bars.select(*BAR_COLUMNS)
     files = (
-        bars.hint("rebalance", "ticker")
+        bars.withColumn("csv_chars", F.length(_csv_line()) + 1)
+        .hint("rebalance", "ticker")
         .sortWithinPartitions(*BAR_COLUMNS)
-        .withColumn("csv_chars", F.length(_csv_line()) + 1)
         .mapInArrow(_measure, "ticker string, bar_count long, parquet_bytes long, csv_chars long")
     )
     header_chars = len(",".join(BAR_COLUMNS)) + 1
@@ -38,7 +38,7 @@ def parquet_saving(bars: DataFrame) -> DataFrame:
     return sizes.withColumn("saving_pct", (1 - F.col("parquet_bytes") / F.col("csv_chars")) * 100)
 
 
-def _csv_line():
+def _csv_line() -> Column:
     quoted = F.concat(F.lit('"'), F.replace("ticker", F.lit('"'), F.lit('""')), F.lit('"'))
     ticker = F.when(F.col("ticker").rlike('[",\r\n]'), quoted).otherwise(F.col("ticker"))
     values = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in BAR_COLUMNS[1:]]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import finite
 from marketlake.functions.times import trade_date
+from marketlake.operators.joins import lookup
 from marketlake.schemas import BAR_COLUMNS, TICKER_DAY
 
 VERSION = ["landed_at", "file_path"]
@@ -29,7 +30,7 @@ def newer_versions(versions: DataFrame, applied: DataFrame) -> DataFrame:
 def bars_of_versions(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
     """The delivered bars that make up the given versions."""
     dated = deliveries.withColumn("trade_date", trade_date())
-    return dated.join(versions, TICKER_DAY + VERSION, "left_semi").select(*BAR_COLUMNS)
+    return lookup(dated, versions, TICKER_DAY + VERSION, "left_semi").select(*BAR_COLUMNS)
 
 
 def version_history(deliveries: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import column, finite
+from marketlake.operators.joins import lookup
 
 SUCCESS = "SUCCESS"
 EMPTY = "EMPTY"
@@ -49,8 +50,7 @@ def failure_streaks(outcomes: DataFrame) -> DataFrame:
         F.max(F.when(_ended(SUCCESS), F.col("last_date"))).alias("loaded_through"),
     )
     return (
-        failed_loads(outcomes)
-        .join(tickers, "ticker")
+        lookup(failed_loads(outcomes), tickers, ["ticker"])
         .where(F.col("last_break").isNull() | (position > F.col("last_break")))
         .groupBy("ticker")
         .agg(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import from_epoch
+from marketlake.operators.joins import lookup
 from marketlake.operators.ranking import top_per_group
 
 
@@ -23,7 +24,7 @@ def newest_streams(logs: DataFrame) -> DataFrame:
 
 def tail_newest_streams(logs: DataFrame, count: int = 10) -> DataFrame:
     """The last ``count`` lines of each source's newest stream, formatted and oldest first."""
-    lines = logs.join(newest_streams(logs), ["source_name", "log_stream"], "left_semi")
+    lines = lookup(logs, newest_streams(logs), ["source_name", "log_stream"], "left_semi")
     tail = top_per_group(lines, ["source_name"], [F.desc("epoch_ms"), F.desc("log_id")], count)
     oldest_first = Window.partitionBy("source_name").orderBy("epoch_ms", "log_id")
     second = F.substring_index(logged_at().cast("string"), ".", 1)

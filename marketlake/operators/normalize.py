@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import finite, whole_number
-from marketlake.functions.times import cut_to_milliseconds, parse_wall_clock, trade_date
+from marketlake.functions.times import parse_wall_clock, trade_date
 from marketlake.schemas import BAR_VALUES, PRICES
 
 EXTRACT_FIELDS = ("ts", *BAR_VALUES, "ticker", "symbol")
@@ -20,7 +20,8 @@ def type_answers(answers: DataFrame, milliseconds: bool = False) -> DataFrame:
 
     Values that do not fit become null. ``problem`` says why a row is no bar, and is null on bars.
     """
-    timed = answers.withColumn("ts", parse_wall_clock("bar_time"))
+    # Spark would copy a plain column's parsing into every later filter; a generated one is parsed once.
+    timed = answers.withColumn("ts", F.explode(F.array(parse_wall_clock("bar_time", milliseconds))))
     problem = F.when(
         F.col("fault").isNotNull(), F.concat(F.lit("provider fault: "), "fault")
     ).when(F.col("ts").isNull(), F.concat_ws(": ", F.lit("unreadable time"), "bar_time"))
@@ -28,7 +29,6 @@ def type_answers(answers: DataFrame, milliseconds: bool = False) -> DataFrame:
         {
             "problem": problem,
             "trade_date": trade_date(),
-            "ts": cut_to_milliseconds("ts") if milliseconds else F.col("ts"),
             **{name: finite(name) for name in PRICES},
             "volume": whole_number("volume"),
         }

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import clamp
+from marketlake.operators.joins import lookup
 
 
 def top_per_group(
@@ -33,6 +34,6 @@ def exact_median(
     values = rows.where(F.col(value).isNotNull()).select(*keys, value)
     margin = 4 / accuracy
     band = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy)
-    banded = values.join(values.groupBy(keys).agg(band.alias("band")), keys)
+    banded = lookup(values, values.groupBy(keys).agg(band.alias("band")), keys)
     narrowed = clamp(value, F.col("band")[0], F.col("band")[1])
     return banded.groupBy(keys).agg(F.median(narrowed).alias(name))

@@ -2,16 +2,18 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import percent_change
 from marketlake.functions.times import moment
 from marketlake.operators.bars import by_day, daily_bars, last_days
-from marketlake.schemas import TICKER_DAY
 
 SHORT_DAYS = 7
 LONG_DAYS = 21
+RUN_UP_DAYS = LONG_DAYS - 1
+
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_year_month(days: DataFrame) -> DataFrame:
@@ -19,10 +21,11 @@ def with_year_month(days: DataFrame) -> DataFrame:
     return days.withColumns({"year": F.year("trade_date"), "month": F.month("trade_date")})
 
 
-def add_indicators(days: DataFrame) -> DataFrame:
+def add_indicators(days: DataFrame, started: str = "trade_date") -> DataFrame:
     """Add moving averages, daily change and age to daily bars, in one pass over each ticker.
 
-    The change is 0 where there is no previous mean close, and null where that is 0.
+    The change is 0 where there is no previous mean close, and null where that is 0. The age counts
+    from the earliest date so far in the column ``started``.
     """
     previous = F.lag("avg_close").over(by_day())
     change = F.when(previous.isNull(), 0.0).otherwise(percent_change("avg_close", previous))
@@ -31,7 +34,7 @@ def add_indicators(days: DataFrame) -> DataFrame:
         f"sma_{LONG_DAYS}": F.avg("avg_close").over(last_days(LONG_DAYS)),
         "prev_avg_close": previous,
         "pct_change": change,
-        "days_since_start": F.datediff("trade_date", F.min("trade_date").over(by_day())),
+        "days_since_start": F.datediff("trade_date", F.min(started).over(by_day())),
     }
     return with_year_month(days.withColumns(indicators))
 
@@ -45,20 +48,26 @@ def renew(refined: DataFrame, new_days: DataFrame, run_time: datetime) -> DataFr
     """The refined rows that new or corrected daily bars affect.
 
     Those are each touched ticker's rows from its earliest new date on. The rest of its history
-    comes from the refined table, so no raw bar is read again.
+    comes from ``refined``, so no raw bar is read again. That must hold the ticker's later rows and
+    the ``RUN_UP_DAYS`` before them; each of those remembers when the ticker started.
     """
-    kept = (
-        refined.select(new_days.columns)
-        .join(new_days.select("ticker").distinct(), "ticker", "left_semi")
-        .join(new_days, TICKER_DAY, "left_anti")
+    stored = refined.select(
+        *new_days.columns,
+        F.lit(False).alias("is_new"),
+        F.date_sub("trade_date", "days_since_start").alias("started"),
     )
-    history = new_days.withColumn("is_new", F.lit(True)).unionByName(
-        kept.withColumn("is_new", F.lit(False))
+    fresh = new_days.withColumns({"is_new": F.lit(True), "started": F.col("trade_date")})
+    versions = by_day().orderBy("trade_date", "is_new")
+    history = fresh.unionByName(stored).withColumns(
+        {
+            "is_replaced": F.equal_null(F.lead("trade_date").over(versions), "trade_date"),
+            "started": F.min("started").over(versions.rowsBetween(*_ALL_ROWS)),
+        }
     )
     return (
-        add_indicators(history)
+        add_indicators(history.where(~F.col("is_replaced")), "started")
         .withColumn("is_affected", F.bool_or("is_new").over(by_day()))
         .where("is_affected")
-        .drop("is_new", "is_affected")
+        .drop("is_new", "started", "is_replaced", "is_affected")
         .withColumn("processed_at", moment(run_time))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import moment, seconds_between
+from marketlake.operators.joins import lookup
 from marketlake.operators.ranking import exact_median, top_per_group
 from marketlake.operators.timeline import SUM, running
 
@@ -107,7 +108,7 @@ def concurrency(runs: DataFrame, now: datetime) -> DataFrame:
 
     overlaps = at_edge("ends", "started_before") - at_edge("starts", "ended") - 1
     return (
-        edges.join(tallies, ["job_name", "at"])
+        lookup(edges, tallies, ["job_name", "at"])
         .groupBy("run_id", "job_name", "ended_at")
         .agg(overlaps.alias("overlap_count"), at_edge("starts", "active").alias("active_at_start"))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import trade_date
+from marketlake.operators.joins import lookup
 from marketlake.schemas import BAR_COLUMNS
 
 # The look-back periods that providers accept, with their lengths in observed days or in months.
@@ -52,7 +53,7 @@ class Period:
         if self.token not in DAY_PERIODS:
             return rows.where(self.condition())
         days = _with_recency(rows.select(key, "trade_date").distinct(), key, self.as_of)
-        selected = rows.join(days.where(self.condition()), [key, "trade_date"], "left_semi")
+        selected = lookup(rows, days.where(self.condition()), [key, "trade_date"], "left_semi")
         return selected.select(rows.columns)
 
 
@@ -110,6 +111,13 @@ def registered(instruments: DataFrame, tickers: Tickers = None) -> DataFrame:
     return instruments.join(ticker_table(instruments.sparkSession, tickers), "ticker", "left_semi")
 
 
+def requested(instruments: DataFrame, tickers: Tickers = None) -> DataFrame:
+    """The given tickers, or all registered ones, with the symbol to ask a provider for."""
+    if tickers is None:
+        return instruments
+    return with_symbols(ticker_table(instruments.sparkSession, tickers), instruments)
+
+
 def ticker_table(spark: SparkSession, tickers: DataFrame | Iterable[str]) -> DataFrame:
     """Distinct tickers as a table, from a list of names or from a table with that column."""
     if not isinstance(tickers, DataFrame):
@@ -141,7 +149,7 @@ def select_bars(
     """
     dated = bars if "trade_date" in bars.columns else bars.withColumn("trade_date", trade_date())
     wanted = registered(instruments, tickers)
-    selected = span.select(dated, "ticker").join(wanted, "ticker", "left_semi")
+    selected = lookup(span.select(dated, "ticker"), wanted, ["ticker"], "left_semi")
     return selected.select(*BAR_COLUMNS, "trade_date")
 
 

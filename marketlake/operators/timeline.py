@@ -1,8 +1,8 @@
 """Running aggregates and as-of lookups over event times, safe when one key holds most events.
 
 A window partitioned by key alone would sort a busy key in a single task. Here events are first
-merged per instant, then scanned within each hour, and each hour is seeded with the aggregate of
-the hours before it. The only per-key window runs over one row per hour.
+merged per instant, then scanned within each minute, and each minute is seeded with the aggregate
+of the minutes before it. The only per-key window runs over one row per minute.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import slot_start
+from marketlake.operators.joins import lookup
 
 
 class Fold(NamedTuple):
@@ -33,31 +34,30 @@ def running(
     folds: Mapping[str, Fold],
     *,
     from_end: bool = False,
-    inclusive: bool = True,
 ) -> DataFrame:
     """One row per non-null key and time, with two columns for each column named in ``folds``.
 
     ``<name>`` is its aggregate at that time. ``running_<name>`` also takes in all earlier times,
-    or all later ones if ``from_end``, and leaves out the time itself unless ``inclusive``.
+    or all later ones if ``from_end``.
     """
     order = F.desc if from_end else F.asc
     aggregates = [fold.aggregate(name).alias(name) for name, fold in folds.items()]
-    instants = events.groupBy(*keys, time).agg(*aggregates).withColumn("hour", slot_start(time, 60))
+    instants = events.groupBy(*keys, time).agg(*aggregates).withColumn("minute", slot_start(time, 1))
 
     def scan(partition: Sequence[str], along: str, last: int, prefix: str) -> list[Column]:
         ordered = Window.partitionBy(*partition).orderBy(order(along))
         frame = ordered.rowsBetween(Window.unboundedPreceding, last)
         return [fold.aggregate(name).over(frame).alias(prefix + name) for name, fold in folds.items()]
 
-    key_hour = [*keys, "hour"]
-    hours = instants.groupBy(key_hour).agg(*aggregates)
-    seeds = hours.select(*key_hour, *scan(keys, "hour", -1, "seed_"))
-    within = instants.select("*", *scan(key_hour, time, 0 if inclusive else -1, "within_"))
+    key_minute = [*keys, "minute"]
+    minutes = instants.groupBy(key_minute).agg(*aggregates)
+    seeds = minutes.select(*key_minute, *scan(keys, "minute", -1, "seed_"))
+    within = instants.select("*", *scan(key_minute, time, 0, "within_"))
     merged = [
         fold.merge(F.col(f"seed_{name}"), F.col(f"within_{name}")).alias(f"running_{name}")
         for name, fold in folds.items()
     ]
-    return within.join(seeds, key_hour).select(*keys, time, *folds, *merged)
+    return within.join(seeds, key_minute).select(*keys, time, *folds, *merged)
 
 
 def as_of(
@@ -78,4 +78,4 @@ def as_of(
     points = events.select(*on, *folds).unionByName(rows.select(on), allowMissingColumns=True)
     found = running(points, keys, time, folds, from_end=from_end)
     values = [F.col(f"running_{name}").alias(name) for name in folds]
-    return rows.join(found.select(*on, *values), on, "left")
+    return lookup(rows, found.select(*on, *values), on, "left")

@@ -1,11 +1,14 @@
 """The whole chain in one call: from the provider to the published table."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
-from marketlake.operators.selection import Tickers
-from marketlake.plans.ingest import ingest
+from marketlake.functions.times import utc_now
+from marketlake.operators.selection import Period, Tickers, requested
+from marketlake.plans.fetch import fetch
+from marketlake.plans.landing import replace_ticker_days
+from marketlake.scratch import staged
 from marketlake.sources.lake import Lake
 from marketlake.sources.providers import Provider
 from marketlake.streaming.refresh import refresh_on_arrival
@@ -19,9 +22,10 @@ def load_and_publish(
     period: str = "max",
     *,
     as_of: date | None = None,
-    run_time: datetime | None = None,
 ) -> DataFrame:
     """Fetch and land a period, let the new raw files start a refresh, and return the table."""
-    ingest(lake, provider, instruments, tickers, period, as_of=as_of, run_time=run_time)
+    span = Period(period, as_of or utc_now().date())
+    with staged(fetch(provider, requested(instruments, tickers), span).bars) as bars:
+        replace_ticker_days(lake, bars)
     refresh_on_arrival(lake).awaitTermination()
     return lake.catalog.read()

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import lookup
 from marketlake.operators.normalize import type_answers, volume_problem
 from marketlake.operators.selection import Span
 from marketlake.schemas import BAR_COLUMNS
@@ -20,6 +21,11 @@ class Fetched:
     calls: DataFrame
     bars: DataFrame
 
+    @property
+    def failures(self) -> DataFrame:
+        """The ``ticker``, ``symbol`` and ``error_text`` of each call that failed."""
+        return self.calls.select("ticker", "symbol", "error_text").dropna()
+
 
 def fetch(provider: Provider, requests: DataFrame, span: Span, strict: bool = False) -> Fetched:
     """Fetch a span for a table of ``ticker`` and ``symbol``. A shared symbol is asked for once.
@@ -36,9 +42,11 @@ def fetch(provider: Provider, requests: DataFrame, span: Span, strict: bool = Fa
     if strict:
         refused = in_span.select("symbol", "download_s", volume_problem().alias("problem"))
         findings = findings.unionByName(refused.where(F.col("problem").isNotNull()))
-    verdicts = findings.groupBy("symbol").agg(
+    # The least of some texts takes a sort, so equal findings are merged by hashing first.
+    distinct = findings.groupBy("symbol", "problem").agg(F.max("download_s").alias("download_s"))
+    verdicts = distinct.groupBy("symbol").agg(
         F.max("download_s").alias("download_s"), F.min("problem").alias("error_text")
     )
     calls = materialize(requests.join(verdicts, "symbol", "left"))
     healthy = calls.where(F.col("error_text").isNull()).select("ticker", "symbol")
-    return Fetched(calls, in_span.join(healthy, "symbol").select(*BAR_COLUMNS, "symbol"))
+    return Fetched(calls, lookup(in_span, healthy, ["symbol"]).select(*BAR_COLUMNS, "symbol"))

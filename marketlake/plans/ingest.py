@@ -1,20 +1,14 @@
 """The routine load: fetch recent bars, save snapshots of them and land them in the raw layer."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import utc_now
-from marketlake.operators.selection import (
-    DEFAULT_PERIOD,
-    Period,
-    Tickers,
-    ticker_table,
-    with_symbols,
-)
+from marketlake.operators.selection import DEFAULT_PERIOD, Period, Tickers, requested
 from marketlake.plans.fetch import fetch
 from marketlake.plans.landing import replace_ticker_days
 from marketlake.scratch import staged
@@ -27,9 +21,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class IngestReport:
-    """What a load fetched and where it put it. A load without any bar has not ``succeeded``."""
+    """What a load fetched and where it put it.
+
+    A load without any bar has not ``succeeded``. ``failures`` has each ticker that was left out
+    because its call failed, with the error.
+    """
 
     succeeded: bool
+    failures: DataFrame = field(repr=False)
     rows: int
     tickers: int
     first_ts: datetime | None
@@ -57,17 +56,17 @@ def ingest(
     """
     run_time = run_time or utc_now()
     span = Period(period, as_of or run_time.date())
-    wanted = instruments if tickers is None else with_symbols(ticker_table(lake.spark, tickers), instruments)
-    with staged(fetch(provider, wanted, span).bars) as bars:
+    fetched = fetch(provider, requested(instruments, tickers), span)
+    with staged(fetched.bars) as bars:
         totals = bars.agg(F.count("*"), F.count_distinct("ticker"), F.min("ts"), F.max("ts")).first()
         if not totals[0]:
             log.error("the provider gave no bars for %s; nothing was written", span)
-            return IngestReport(False, *totals)
+            return IngestReport(False, fetched.failures, *totals)
         name = lake.run_path("snapshots", "bars", run_time)
         snapshots = (f"{name}.parquet", f"{name}.csv")
         write_parquet_snapshot(bars, snapshots[0])
         write_csv_snapshot(bars, snapshots[1])
         dates = replace_ticker_days(lake, bars) if land else []
-    report = IngestReport(True, *totals, snapshots, tuple(dates))
+    report = IngestReport(True, fetched.failures, *totals, snapshots, tuple(dates))
     log.info("%s", report)
     return report

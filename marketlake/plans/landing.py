@@ -1,6 +1,7 @@
 """Put bars into the raw layer: by ticker and date, by whole date, or as further bars."""
 
 import logging
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.paths import date_in_path, is_parquet
 from marketlake.functions.times import trade_date
+from marketlake.operators.bars import dates_of
 from marketlake.sources.lake import Lake
 from marketlake.sources.listing import list_files
 from marketlake.sources.snapshots import read_parquet_snapshot
@@ -36,16 +38,19 @@ def append_bars(lake: Lake, bars: DataFrame) -> None:
 def land_snapshot(lake: Lake, snapshot_path: str) -> DataFrame:
     """Land an unpartitioned Parquet snapshot as whole dates and list the files written."""
     bars = read_parquet_snapshot(lake.spark, snapshot_path)
-    if bars.isEmpty():
-        log.warning("%s holds no bars; nothing was written", snapshot_path)
-    else:
+    dates = dates_of(bars)
+    if dates:
         replace_dates(lake, bars)
-    return raw_files(lake).join(bars.select(trade_date()).distinct(), "trade_date", "left_semi")
+        log.info("landed %s on %d dates in %s", snapshot_path, len(dates), lake.raw.path)
+    else:
+        log.warning("%s holds no bars; nothing was written", snapshot_path)
+    return raw_files(lake, dates)
 
 
-def raw_files(lake: Lake) -> DataFrame:
-    """The listing of the raw layer's Parquet files, each with its folder's ``trade_date``."""
-    files = list_files(lake.spark, lake.root, "raw").where(is_parquet("file_path"))
+def raw_files(lake: Lake, dates: Collection[date] | None = None) -> DataFrame:
+    """The raw layer's Parquet files, or those of some dates, each with its folder's ``trade_date``."""
+    prefix = "raw" if dates is None else f"raw/date={{{','.join(map(str, dates))}}}"
+    files = list_files(lake.spark, lake.root, prefix).where(is_parquet("file_path"))
     dated = files.withColumn("trade_date", date_in_path("file_path").try_cast("date"))
     return dated.where(F.col("trade_date").isNotNull())
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.paths import raw_file_key
 from marketlake.functions.times import moment, trade_date
+from marketlake.operators.bars import dates_of
 from marketlake.operators.inventory import confirm_files
 from marketlake.plans.landing import raw_files, replace_ticker_days
 from marketlake.schemas import TICKER_DAY
 from marketlake.scratch import staged
 from marketlake.sources.lake import Lake
-from marketlake.sources.listing import source_file
+from marketlake.sources.listing import relative_path
 from marketlake.sources.tables import empty_table
 
 FILE_CONTENTS = "file_path string, trade_date date, ticker string, records bigint"
@@ -34,13 +35,13 @@ def land_with_manifest(lake: Lake, bars: DataFrame, period_token: str, run_time:
     (``replaced_bars``), and the physical ``files`` that hold it, with their sizes as listed.
     """
     sent = bars.groupBy("ticker", trade_date()).agg(F.count("*").alias("sent"))
-    dates = [row.trade_date for row in bars.select(trade_date()).distinct().collect()]
+    dates = dates_of(bars)
     held = lake.raw.read((day,) for day in dates).groupBy("ticker", F.col("date").alias("trade_date"))
     before = sent.join(held.agg(F.count("*").alias("replaced_bars")), TICKER_DAY, "left")
 
     with staged(before) as pairs:
         replace_ticker_days(lake, bars)
-        listed = raw_files(lake).select("file_path", "size_bytes")
+        listed = raw_files(lake, dates).select("file_path", "size_bytes")
         found = (
             confirm_files(file_contents(lake, dates), listed)
             .where(F.col("verdict") == "present")
@@ -72,10 +73,9 @@ def file_contents(lake: Lake, dates: Sequence[date]) -> DataFrame:
     if not dates:
         return empty_table(lake.spark, FILE_CONTENTS)
     bars = lake.raw.read((day,) for day in dates)
-    file_path = source_file(lake.spark, lake.root).alias("file_path")
-    return bars.groupBy(file_path, F.col("date").alias("trade_date"), "ticker").agg(
-        F.count("*").alias("records")
-    )
+    located = bars.select("_metadata.file_path", F.col("date").alias("trade_date"), "ticker")
+    contents = located.groupBy(located.columns).agg(F.count("*").alias("records"))
+    return contents.withColumn("file_path", relative_path(lake.spark, lake.root, "file_path"))
 
 
 def land_and_audit(lake: Lake, bars: DataFrame, run_time: datetime) -> DataFrame:

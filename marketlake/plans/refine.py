@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import is_one_of, utc_now
 from marketlake.operators.bars import daily_bars
-from marketlake.operators.refine import refine, renew
+from marketlake.operators.refine import RUN_UP_DAYS, refine, renew
 from marketlake.schemas import TICKER_DAY
 from marketlake.scratch import staged
 from marketlake.sources.catalog import TableConflict
+from marketlake.sources.history import history_around
 from marketlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -57,7 +58,10 @@ def renew_refined(lake: Lake, new_days: DataFrame, run_time: datetime | None = N
     Only partitions that hold renewed rows are rewritten. Doing it again changes no value.
     """
     lake.refined.recover()
-    with staged(renew(lake.refined.read(), new_days, run_time or utc_now())) as renewed:
+    with (
+        history_around(lake.refined, new_days, RUN_UP_DAYS) as history,
+        staged(renew(history, new_days, run_time or utc_now())) as renewed,
+    ):
         months = lake.refined.upsert(renewed, TICKER_DAY)
     log.info("renewed refined rows in %d months", len(months))
     publish(lake)
@@ -67,9 +71,13 @@ def refresh_dates(lake: Lake, dates: Sequence[date], run_time: datetime | None =
     """Bring the refined layer in line with what the raw layer now holds on some dates.
 
     The dates are read again in full, so it does not matter whether their files were added,
-    replaced or merely compacted. A day that has left the raw layer calls for a rebuild, because
-    it may leave a refined partition without rows.
+    replaced or merely compacted. The layer is rebuilt if there is none yet, and also if a day has
+    left the raw layer, because that may leave a refined partition without rows.
     """
+    lake.refined.recover()
+    if not lake.refined.periods():
+        rebuild_refined(lake, run_time=run_time)
+        return
     stored = lake.refined.read({(day.year, day.month) for day in dates})
     fresh = daily_bars(lake.raw.read((day,) for day in dates))
     values = F.struct([name for name in fresh.columns if name not in TICKER_DAY])
@@ -82,7 +90,6 @@ def refresh_dates(lake: Lake, dates: Sequence[date], run_time: datetime | None =
         elif changes:
             renew_refined(lake, changed, run_time)
         else:
-            lake.refined.recover()
             publish(lake)
 
 

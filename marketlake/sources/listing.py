@@ -15,20 +15,21 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Path relative to ``root``, size and UTC modification time of the files under a prefix.
 
     The files are those that Spark would read, at any depth: it passes over empty ones and names
-    that begin with ``_`` or a dot. A missing folder gives an empty listing.
+    that begin with ``_`` or a dot. The prefix may be a glob pattern. A missing folder gives an
+    empty listing.
     """
     folder = f"{root}/{prefix}"
-    if not storage.exists(spark, folder):
+    if not storage.any_match(spark, folder):
         return empty_table(spark, schemas.LAKE_FILES)
     fit_listing_to_cluster(spark)
     return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
-        source_file(spark, root).alias("file_path"),
+        relative_path(spark, root, "_metadata.file_path").alias("file_path"),
         F.col("length").alias("size_bytes"),
         wall_clock_in("modificationTime").alias("modified_at"),
     )
 
 
-def source_file(spark: SparkSession, root: str) -> Column:
-    """The file that a scanned row came from, relative to ``root``."""
+def relative_path(spark: SparkSession, root: str, file_uri: str) -> Column:
+    """A column of file URIs, as a scan reports them, as plain paths relative to ``root``."""
     root_length = len(storage.qualified(spark, root).rstrip("/"))
-    return F.substr(unescape("_metadata.file_path"), F.lit(root_length + 2))
+    return F.substr(unescape(file_uri), F.lit(root_length + 2))

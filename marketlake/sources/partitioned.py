@@ -6,13 +6,15 @@ its partitions under ``_pending``. Readers prefer that copy and the next writer
 There are no locks: run one writer per table at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from marketlake.operators.joins import lookup
 from marketlake.session import fit_listing_to_cluster, settings
 from marketlake.sources import storage
 from marketlake.sources.tables import empty_table
@@ -23,6 +25,14 @@ _PUBLISHED = "_PUBLISHED"
 # Opening a file costs more than filling a small one, so even a small write uses every core.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
+# On a local or mounted disk Hadoop puts a checksum file beside each file. Parquet has its own.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+Distribution = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -59,9 +69,15 @@ class PartitionedTable:
                 wanted = self.spark.createDataFrame(periods, pending.select(*self.period_by).schema)
                 pending = pending.join(wanted, list(self.period_by), "left_semi")
             replaced = pending.select(self.partition_by).distinct()
-            rows = rows.join(replaced, self.partition_by, "left_anti").unionByName(pending)
+            rows = lookup(rows, replaced, self.partition_by, "left_anti").unionByName(pending)
         return rows.select(self.columns)
 
+    def periods(self) -> list[tuple]:
+        """The calendar periods that have a folder, in order. No data file is listed."""
+        pattern = "/".join([self.path, *(f"{name}=*" for name in self.period_by)])
+        folders = (path.split("/")[-len(self.period_by) :] for path in storage.matching(self.spark, pattern))
+        return sorted(tuple(map(_calendar_value, names)) for names in folders)
+
     def periods_of(self, rows: DataFrame) -> list[tuple]:
         """The calendar periods that some rows fall in."""
         return [tuple(period) for period in rows.select(*self.period_by).distinct().collect()]
@@ -89,16 +105,16 @@ class PartitionedTable:
         self.recover()
         periods = self.periods_of(rows)
         if periods and self._has_folders(periods):
-            kept = self._scan(periods).join(rows.select(*keys).distinct(), list(keys), "left_anti")
+            kept = lookup(self._scan(periods), rows.select(*keys).distinct(), keys, "left_anti")
             if self.split_by:
                 touched = rows.select(self.partition_by).distinct()
-                kept = kept.join(touched, self.partition_by, "left_semi")
+                kept = lookup(kept, touched, self.partition_by, "left_semi")
             self.rewrite_partitions(kept.unionByName(rows.select(self.columns)))
         elif periods:
             self._write(self._balanced(rows), "overwrite")
         return periods
 
-    def rewrite_partitions(self, rows: DataFrame, distribute=None) -> None:
+    def rewrite_partitions(self, rows: DataFrame, distribute: Distribution | None = None) -> None:
         """Replace partitions with rows derived from them, losing none if the run stops midway.
 
         ``distribute`` takes the rows and spreads them over tasks, and so over files. By default
@@ -120,7 +136,7 @@ class PartitionedTable:
         folders = [marker.removesuffix(f"/{_READY}") for marker in markers]
         return [path for path in folders if not storage.exists(self.spark, f"{path}/{_PUBLISHED}")]
 
-    def _publish(self, folder: str, distribute) -> None:
+    def _publish(self, folder: str, distribute: Distribution) -> None:
         self._write(distribute(self._read_pending(folder)), "overwrite")
         storage.write_marker(self.spark, f"{folder}/{_PUBLISHED}")
 
@@ -164,4 +180,10 @@ class PartitionedTable:
                 partitionBy=self.partition_by,
                 compression="snappy",
                 partitionOverwriteMode="static" if whole_table else "dynamic",
+                **_NO_CHECKSUM_FILES,
             )
+
+
+def _calendar_value(folder_name: str) -> int | date:
+    text = folder_name.partition("=")[2]
+    return int(text) if text.isdigit() else date.fromisoformat(text)

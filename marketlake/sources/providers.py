@@ -33,8 +33,8 @@ class Provider(Protocol):
     def history(self, symbols: DataFrame, span: Span) -> DataFrame:
         """Answers for a table of distinct symbols, as ``PROVIDER_BARS`` plus ``download_s``.
 
-        A failed call is a row with a ``fault``, never an exception. Rows outside the span are
-        allowed. Evaluating the result twice must give the same rows.
+        A failed call is a row with a ``fault``, never an exception. Rows of other symbols and
+        dates are allowed. Evaluating the result twice must give the same rows.
         """
 
 
@@ -45,9 +45,8 @@ class TableProvider:
     answers: DataFrame
 
     def history(self, symbols: DataFrame, span: Span) -> DataFrame:
-        """Every stored row of the symbols: a fault counts whatever its date."""
-        asked = self.answers.join(symbols, "symbol", "left_semi")
-        return asked.withColumn("download_s", F.lit(None).cast("double"))
+        """The whole table. The loader selects from it, and a fault counts whatever its date."""
+        return self.answers.withColumn("download_s", F.lit(None).cast("double"))
 
 
 @dataclass(frozen=True)

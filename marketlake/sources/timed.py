@@ -48,10 +48,15 @@ class TimedTable:
             rows = self._stored.read()
         else:
             dates = sorted(dates)
-            firsts = {(day - timedelta((day - _EPOCH).days % self._days),) for day in dates}
-            rows = self._stored.read(firsts).where(is_one_of("filed_on", dates))
+            folders = {(self._first_day(day),) for day in dates}
+            rows = self._stored.read(folders).where(is_one_of("filed_on", dates))
         return rows.drop("filed_on", self._period)
 
+    def read_from(self, day: date) -> DataFrame:
+        """The rows of a date and of all later ones."""
+        is_wanted = (F.col(self._period) >= self._first_day(day)) & (F.col("filed_on") >= day)
+        return self._stored.read().where(is_wanted).drop("filed_on", self._period)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
         self._stored.append(self._filed(rows))
@@ -60,6 +65,9 @@ class TimedTable:
         """Replace the rows with the same ``keys``, which must determine the row's time."""
         self._stored.upsert(self._filed(rows), keys)
 
+    def _first_day(self, day: date) -> date:
+        return day - timedelta((day - _EPOCH).days % self._days)
+
     def _filed(self, rows: DataFrame) -> DataFrame:
         first = F.date_sub(self._day, F.pmod(F.unix_date(self._day), self._days))
         return rows.withColumns({"filed_on": self._day, self._period: first})

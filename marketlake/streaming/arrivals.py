@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlake.operators import arrivals
 from marketlake.operators.inventory import raw_data_files
+from marketlake.operators.joins import lookup
 from marketlake.scratch import staged
 from marketlake.sources.timed import TimedTable
 from marketlake.streaming.runner import StreamHome
@@ -97,9 +98,9 @@ def _update_confirmations(home: StreamHome, batch: DataFrame) -> None:
     sightings.append(batch)
 
     files = batch.select("file_path").distinct()
-    uploads = sightings.read(dates).where(is_upload).join(files, "file_path", "left_semi")
+    uploads = lookup(sightings.read(dates).where(is_upload), files, ["file_path"], "left_semi")
     notices = sightings.read(dates | {day + timedelta(days=1) for day in dates}).where(~is_upload)
-    records = notices.join(files, "file_path", "left_semi").select(
+    records = lookup(notices, files, ["file_path"], "left_semi").select(
         F.col("file_path").alias("file_key"), seen_at.alias("received_at")
     )
     judged = arrivals.upload_confirmations(uploads.withColumn("extracted_at", seen_at), records)

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlake import schemas
-from marketlake.functions.aggregates import earliest, latest
-from marketlake.functions.numbers import is_positive
 from marketlake.functions.times import trade_date
-from marketlake.operators.alerts import is_jump, price_moves
-from marketlake.operators.bars import daily_bars
+from marketlake.operators import alerts
+from marketlake.operators.bars import daily_bars, dates_of
+from marketlake.operators.joins import lookup
+from marketlake.operators.refine import with_year_month
 from marketlake.schemas import TICKER_DAY
 from marketlake.scratch import staged
+from marketlake.sources.history import history_around
+from marketlake.sources.partitioned import PartitionedTable
 from marketlake.sources.timed import TimedTable
 from marketlake.streaming.runner import StreamHome
 
 QUOTES = "ticker string, ts timestamp_ntz, close_price double"
+EDGES = f"{QUOTES}, trade_date date, year int, month int"
 ALERTS = f"{QUOTES}, prev_ts timestamp_ntz, prev_close double, move_pct double, withdrawn boolean"
 
 _BAR = ["ticker", "ts"]
@@ -49,48 +52,35 @@ def keep_price_alerts(home: StreamHome, bars: DataFrame) -> StreamingQuery:
     A late bar may land between any two others, so the job has to remember every close. It keeps
     them in tables rather than in per-ticker state, which a busy ticker would outgrow.
     """
-    quotes = bars.where(is_positive("close_price")).select(*_BAR, "close_price")
-    return home.for_each_batch(quotes, partial(_update_alerts, home))
+    return home.for_each_batch(alerts.quotes_of(bars), partial(_update_alerts, home))
 
 
 def _update_alerts(home: StreamHome, batch: DataFrame) -> None:
-    """Judge again the bars that a batch can affect.
+    """Judge again the moves within the hours that a batch touches, and its tickers' moves between hours.
 
-    Those are the bars of the ticker-days it touches and the first bar of any other day of its
-    tickers. For other days it is therefore enough to know the first and last quote, their edges.
-    Quotes are merged by their maximum, so storing a batch twice does no harm.
+    Quotes of equal time are merged by their maximum, so storing a batch twice does no harm.
     """
-    dates = [row.trade_date for row in batch.select(trade_date()).distinct().collect()]
+    dates = dates_of(batch)
     if not dates:
         return
-    quotes, edges = home.table("quotes", QUOTES, "ts"), home.table("day_edges", QUOTES, "ts")
+    quotes = home.table("quotes", QUOTES, "ts")
+    edges = PartitionedTable(home.spark, home.path("hour_edges"), EDGES, ("year", "month"))
     quotes.append(batch)
-    edges.append(_day_edges(batch))
-
-    touched = batch.select("ticker", trade_date()).distinct()
-    inside = quotes.read(dates).select("*", trade_date()).join(touched, TICKER_DAY, "left_semi")
-    around = edges.read().join(batch.select("ticker").distinct(), "ticker", "left_semi")
-    moves = price_moves(inside.drop("trade_date").unionByName(around))
-    opens_day = F.to_date("prev_ts") < F.col("trade_date")
-    judged = (
-        moves.select("*", trade_date())
-        .join(touched.withColumn("is_touched", F.lit(True)), TICKER_DAY, "left")
-        .where(F.col("is_touched") | opens_day)
-        .select(*moves.columns, (~is_jump()).alias("withdrawn"))
-    )
-
-    alerts = alert_table(home)
+    edges.append(with_year_month(alerts.hour_edges(batch).select("*", trade_date())))
+
+    touched = batch.select("ticker", alerts.hour_of()).distinct()
+    inside = lookup(quotes.read(dates).select("*", alerts.hour_of()), touched, touched.columns, "left_semi")
+    with history_around(edges, batch.select("ticker", trade_date()), run_up=1) as around:
+        openings = alerts.moves_between_hours(around).where(trade_date() >= dates[0])
+        moves = alerts.moves_within_hours(inside).unionByName(openings)
+        table = alert_table(home)
+        with staged(_changed_verdicts(moves, table.read_from(dates[0]))) as changes:
+            table.upsert(changes, _BAR)
+
+
+def _changed_verdicts(moves: DataFrame, stored: DataFrame) -> DataFrame:
+    """The jumps that are not stored as they now stand, and the stored ones that are jumps no more."""
     verdict = F.struct("close_price", "prev_ts", "prev_close", "withdrawn")
-    stored = alerts.read().select(*_BAR, verdict.alias("stored"))
-    is_news = F.coalesce(verdict != F.col("stored"), ~F.col("withdrawn"))
-    with staged(judged.join(stored, _BAR, "left").where(is_news).drop("stored")) as changes:
-        alerts.upsert(changes, _BAR)
-
-
-def _day_edges(quotes: DataFrame) -> DataFrame:
-    edges = F.array(
-        F.struct(F.min("ts").alias("ts"), earliest("close_price").alias("close_price")),
-        F.struct(F.max("ts").alias("ts"), latest("close_price").alias("close_price")),
-    )
-    days = quotes.groupBy("ticker", trade_date()).agg(edges.alias("edges"))
-    return days.select("ticker", F.inline(F.array_distinct("edges")))
+    judged = moves.withColumn("withdrawn", ~alerts.is_jump())
+    compared = judged.join(stored.select(*_BAR, verdict.alias("stored")), _BAR, "left")
+    return compared.where(F.coalesce(verdict != F.col("stored"), ~F.col("withdrawn"))).drop("stored")
