@@ -17,13 +17,13 @@ _RAW_FILE = r"\Araw/date=(\d{4}-\d{2}-\d{2})/([^/]+)_\1\.parquet\z"
 _REFINED_FILE = r"\Arefined/year=(\d{4})/month=(\d{1,2})/ticker=([^/]+)/[^/]+\.parquet\z"
 
 
-def partition_report(files: DataFrame) -> DataFrame:
+def partition_totals(files: DataFrame) -> DataFrame:
     """The objects, bytes and last change of each partition of both layers."""
     path, layer = F.col("file_path"), paths.layer_of("file_path")
     name = F.when(layer == "raw", paths.date_in_path(path)).when(
         (layer == "refined") & path.contains("ticker="), paths.partition_in_path(path)
     )
-    partitions = (
+    return (
         files.withColumns({"layer": layer, "partition_name": name})
         .where(F.col("partition_name").isNotNull())
         .groupBy("layer", "partition_name")
@@ -34,15 +34,12 @@ def partition_report(files: DataFrame) -> DataFrame:
             F.max("modified_at").alias("last_modified"),
         )
     )
-    # One row for each of the two layers.
-    totals = partitions.groupBy("layer").agg(F.count("*").alias("layer_partitions"))
-    return partitions.join(F.broadcast(totals), "layer")
 
 
 def layer_totals(files: DataFrame) -> DataFrame:
     """The Parquet files and their bytes in each layer. An empty layer has a row of zeros."""
 
-    def totals(layer: str):
+    def totals(layer: str) -> Column:
         counted = (paths.layer_of("file_path") == layer) & paths.is_parquet("file_path")
         return F.struct(
             F.lit(layer).alias("layer"),
@@ -120,7 +117,7 @@ def confirm_uploads(uploads: DataFrame, files: DataFrame) -> DataFrame:
 def outdated_partitions(files: DataFrame) -> DataFrame:
     """The ticker-months whose refined files are ``missing``, ``orphan`` or ``stale``."""
 
-    def part(pattern: str, group: int):
+    def part(pattern: str, group: int) -> Column:
         return F.regexp_extract("file_path", pattern, group)
 
     path, day = F.col("file_path"), parse_wall_clock(part(_RAW_FILE, 1))

@@ -27,9 +27,9 @@ def correct_raw(lake: Lake, deliveries: DataFrame) -> list[date]:
 def correct_refined(lake: Lake, deliveries: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Replace each delivered day in the refined layer; return the renewed rows as stored."""
     with staged(daily_bars(bars_of_versions(deliveries, latest_versions(deliveries)))) as days:
-        renew_refined(lake, days, run_time)
+        months = renew_refined(lake, days, run_time)
     starts = deliveries.groupBy("ticker").agg(F.to_date(F.min("ts")).alias("renewed_from"))
-    renewed = lake.refined.read().join(starts, "ticker")
+    renewed = lake.refined.read(months).join(starts, "ticker")
     return renewed.where(F.col("trade_date") >= F.col("renewed_from")).drop("renewed_from")
 
 

@@ -52,10 +52,11 @@ def rebuild_refined(
     return report
 
 
-def renew_refined(lake: Lake, new_days: DataFrame, run_time: datetime | None = None) -> None:
+def renew_refined(lake: Lake, new_days: DataFrame, run_time: datetime | None = None) -> list[tuple]:
     """Put new or corrected daily bars into the refined layer and repair the rows after them.
 
-    Only partitions that hold renewed rows are rewritten. Doing it again changes no value.
+    Only partitions that hold renewed rows are rewritten, and their years and months are returned.
+    Doing it again changes no value.
     """
     lake.refined.recover()
     with (
@@ -65,6 +66,7 @@ def renew_refined(lake: Lake, new_days: DataFrame, run_time: datetime | None = N
         months = lake.refined.upsert(renewed, TICKER_DAY)
     log.info("renewed refined rows in %d months", len(months))
     publish(lake)
+    return months
 
 
 def refresh_dates(lake: Lake, dates: Sequence[date], run_time: datetime | None = None) -> None:

@@ -1,5 +1,6 @@
 """Load bars from the provider and from saved extracts, and report on earlier loads."""
 
+from collections.abc import Iterable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from marketlake.operators.normalize import readable_bars
 from marketlake.plans.backfill import backfill
 from marketlake.plans.ingest import ingest
 from marketlake.plans.landing import append_bars
+from marketlake.plans.reports import report_loads
 from marketlake.plans.screening import screen_answers, screen_extracts
 from marketlake.queries.defaults import LAST_TRADING_DAY, NOW
 from marketlake.scratch import new_folder
@@ -78,14 +80,20 @@ def load_csv_extracts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return loaded.clean.unionByName(loaded.quarantine.drop("line_text"))
 
 
-def lookback_periods(spark: SparkSession, sf_dir: str, as_of: date = LAST_TRADING_DAY) -> DataFrame:
+def lookback_periods(
+    spark: SparkSession,
+    sf_dir: str,
+    as_of: date = LAST_TRADING_DAY,
+    periods: Iterable[str] = selection.PERIODS,
+) -> DataFrame:
     """What each look-back period selects from every symbol's history."""
-    return selection.period_coverage(readable_bars(read_table(spark, sf_dir, "provider_bars")), as_of)
+    bars = readable_bars(read_table(spark, sf_dir, "provider_bars"))
+    return selection.period_coverage(bars, as_of, periods)
 
 
 def load_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every loader run's tickers by outcome, with the totals and timings of its successes."""
-    return loads.summarize_loads(read_table(spark, sf_dir, "load_outcomes"))
+    return report_loads(read_table(spark, sf_dir, "load_outcomes"), new_folder(spark, "failures")).summary
 
 
 def load_failures(spark: SparkSession, sf_dir: str) -> DataFrame:

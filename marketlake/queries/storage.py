@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import inventory
+from marketlake.plans.reports import report_lake
 from marketlake.sources.tables import read_table
 
 
 def lake_report(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The partitions of both layers with their files, bytes and last change.
-
-    ``available_dates`` and ``layer_sizes`` are its two summaries.
-    """
-    return inventory.partition_report(read_table(spark, sf_dir, "lake_files"))
+    """The partitions of both layers with their files, bytes and last change."""
+    return report_lake(read_table(spark, sf_dir, "lake_files")).partitions
 
 
 def available_dates(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Raw files of the two older loaders, which share date folders but not a format.
 
 *Zoned* files have a ``symbol`` on every row and store ``ts`` as an instant. *Portable* files have
-no ``symbol`` column and store the bare wall clock in Parquet's legacy 96-bit form.
+no ``symbol`` column and store the bare wall clock in Parquet's legacy 96-bit form. Older lakes
+may also name their columns in Portuguese.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,13 +20,52 @@ EXCHANGE_ZONE = "-03:00"
 PORTABLE_FILES = f"ticker string, ts timestamp_ltz, {schemas.PRICE_FIELDS}, volume bigint"
 ZONED_FILES = f"{PORTABLE_FILES}, symbol string"
 
-
-def read_mixed_raw(spark: SparkSession, path: str, zone: str = EXCHANGE_ZONE) -> DataFrame:
-    """Both kinds of file as one table on the exchange's wall clock, in a single scan."""
+# The Portuguese names of the raw and the refined columns. The others are the same in both languages.
+PORTUGUESE_RAW = {
+    "ts": "data",
+    "open_price": "abertura",
+    "high_price": "maxima",
+    "low_price": "minima",
+    "close_price": "fechamento",
+    "symbol": "simbolo",
+}
+PORTUGUESE_REFINED = {
+    "trade_date": "data_negociacao",
+    "total_volume": "volume_financeiro_negociado",
+    "bar_count": "qtd_operacoes",
+    "avg_close": "preco_medio_ajustado",
+    "day_high": "maxima_diaria",
+    "day_low": "minima_diaria",
+    "day_open": "preco_abertura",
+    "day_close": "preco_fechamento",
+    "sma_7": "media_movel_7d",
+    "sma_21": "media_movel_21d",
+    "prev_avg_close": "preco_dia_anterior",
+    "pct_change": "variacao_diaria_pct",
+    "days_since_start": "dias_desde_inicio",
+    "year": "ano",
+    "month": "mes",
+    "processed_at": "data_processamento",
+}
+
+
+def in_portuguese(refined: DataFrame) -> DataFrame:
+    """The refined table under the column names that queries written for an older lake use."""
+    return refined.withColumnsRenamed(PORTUGUESE_REFINED)
+
+
+def read_mixed_raw(
+    spark: SparkSession, path: str, zone: str = EXCHANGE_ZONE, stored_as: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Both kinds of file as one table on the exchange's wall clock, in a single scan.
+
+    ``stored_as`` gives the names that columns have in the files, such as ``PORTUGUESE_RAW``.
+    """
+    types, renamed = dict(field.split() for field in ZONED_FILES.split(",")), stored_as or {}
+    schema = ", ".join(f"{renamed.get(name, name)} {kind}" for name, kind in types.items())
+    stored = _folder(spark, path, schema).read().toDF(*types, "trade_date")
     stored_in = F.when(F.col("symbol").isNotNull(), zone).otherwise("UTC")
-    stored = _folder(spark, path, ZONED_FILES).read()
-    bars = stored.withColumn("ts", wall_clock_in("ts", stored_in))
-    return bars.withColumnRenamed("date", "trade_date")
+    return stored.withColumn("ts", wall_clock_in("ts", stored_in))
 
 
 def append_zoned_files(bars: DataFrame, path: str, zone: str = EXCHANGE_ZONE) -> None:

@@ -1,4 +1,4 @@
-"""Unpartitioned copies of a bar table: Parquet for machines, CSV for spreadsheets."""
+"""Unpartitioned copies of a table: Parquet for machines, CSV for spreadsheets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +23,10 @@ _CSV_DIALECT = {
 }
 
 
-def write_parquet_snapshot(bars: DataFrame, path: str) -> None:
-    """Write bars as Snappy Parquet, replacing an earlier snapshot at the same path."""
-    storage.require_replaceable(bars.sparkSession, path)
-    bars.write.parquet(path, mode="overwrite", compression="snappy")
+def write_parquet_snapshot(rows: DataFrame, path: str) -> None:
+    """Write a table as Snappy Parquet, replacing an earlier snapshot at the same path."""
+    storage.require_replaceable(rows.sparkSession, path)
+    rows.write.parquet(path, mode="overwrite", compression="snappy")
 
 
 def read_parquet_snapshot(spark: SparkSession, path: str) -> DataFrame:

@@ -3,18 +3,14 @@
 Everything here, the corrupted payloads and lines included, is made up for the tests.
 """
 
-import json
 from datetime import date, datetime, timedelta
 from math import inf, nan
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from marketlake.sources.tables import TABLES
+from tests.builders import answer, as_arrow, at, delivery, notice
 
-at = datetime.fromisoformat
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Clocks in the tests' session zone skip this time.
@@ -52,62 +48,49 @@ def _raw_bars():
     ]
 
 
-def _answer(symbol, time, close=10.0, volume=100.0, dividend=0.0, split=0.0, fault=None):
-    return symbol, time, close, close, close, close, volume, dividend, split, fault
-
-
 def _provider_bars():
     unreadable = [
         None, "", "2025-02-30", "2025-03-03 24:00:00", "2025-03-03 10:00:60", "2025-03-03T10:00:00",
         "2025-03-03 10:00", "2025-03-03-03:00", "2025-03-03\n", " 2025-03-03", "2025-3-3",
         "2025-03-03 10:00:00.1234567", "2025-03-03 10:00:00Z",
     ]
-    yield from (_answer(f"BAD{number}", time) for number, time in enumerate(unreadable))
+    yield from (answer(f"BAD{number}", time) for number, time in enumerate(unreadable))
     yield from [
-        _answer("BAD0", "2025-03-03"),
-        _answer("TIE.XM", "2015-03-31"),
-        _answer("TIE.XM", SKIPPED + "-03:00", volume=None, dividend=1.0),
-        _answer("TIE.XM", "2024-10-01 22:30:00-03:00", close=2.004, volume=-7.9),
-        _answer("TIE.XM", "2024-10-03 00:00:00+09:00", close=4.5, dividend=0.5, split=2.0),
-        _answer("TIE.XM", "2024-10-03 00:00:00+09:00", close=4.5, dividend=0.5, split=2.0),
-        _answer("TIE.XM", "2025-02-28", close=nan, dividend=99.0, split=0.25),
-        _answer("TIE.XM", "2025-03-01", dividend=None, split=nan),
-        _answer("TIE.XM", "2025-03-31 17:00:00.9999", close=11.0),
-        _answer("TIE.XM", "2025-03-31 17:00:00.9991", close=12.0),
-        _answer("TIE.XM", "2025-04-01", volume=nan),
-        _answer("WAVE.XM", "2025-03-03", volume=2.0**63),
-        _answer("WAVE.XM", "2024-07-01"),
-        _answer("007.XM", "2025-03-03"),
-        _answer("007.XM", "2013-01-02", fault=""),
-        _answer("STRAY", "2025-03-03", close=inf, volume=inf),
-        _answer("FLAT", "2025-03-03"),
+        answer("BAD0", "2025-03-03"),
+        answer("TIE.XM", "2015-03-31"),
+        answer("TIE.XM", SKIPPED + "-03:00", volume=None, dividend=1.0),
+        answer("TIE.XM", "2024-10-01 22:30:00-03:00", close=2.004, volume=-7.9),
+        answer("TIE.XM", "2024-10-03 00:00:00+09:00", close=4.5, dividend=0.5, split=2.0),
+        answer("TIE.XM", "2024-10-03 00:00:00+09:00", close=4.5, dividend=0.5, split=2.0),
+        answer("TIE.XM", "2025-02-28", close=nan, dividend=99.0, split=0.25),
+        answer("TIE.XM", "2025-03-01", dividend=None, split=nan),
+        answer("TIE.XM", "2025-03-31 17:00:00.9999", close=11.0),
+        answer("TIE.XM", "2025-03-31 17:00:00.9991", close=12.0),
+        answer("TIE.XM", "2025-04-01", volume=nan),
+        answer("WAVE.XM", "2025-03-03", volume=2.0**63),
+        answer("WAVE.XM", "2024-07-01"),
+        answer("007.XM", "2025-03-03"),
+        answer("007.XM", "2013-01-02", fault=""),
+        answer("STRAY", "2025-03-03", close=inf, volume=inf),
+        answer("FLAT", "2025-03-03"),
     ]
 
 
-def _delivery(path, landed, ticker, time, close):
-    return path, at(landed), ticker, at(time), close, close, close, close, None if close is None else 1
-
-
-def _notice(*keys, bucket="lake", time="2025-03-31T10:00:00Z"):
-    records = [{"eventTime": time, "s3": {"bucket": {"name": bucket}, "object": {"key": key}}} for key in keys]
-    return json.dumps({"Records": records})
-
-
 def _arrival_events():
-    good = _notice("raw/date%3D2025-03-31/A+B_2025-03-31.parquet")
+    good = notice("raw/date%3D2025-03-31/A+B_2025-03-31.parquet")
     odd_payloads = [
         None, "", "null", "[]", "{}", '{"Records": []}', '{"Records": {"a": 1}}', '{"records": [{}]}',
         good[:-1], good + " x", good + "," + good, f"[{good}]", good.replace('"', "'"),
-        good.replace("[", '[1, null, {"s3": "text"}, '), _notice(5), _notice(None), _notice(""),
-        _notice("k", bucket=7), _notice("k", time=None), _notice("k", time="whenever"),
-        _notice("100%+x", "%+1", "%2541", "a%C3%87", "update=1/date=2", "date=", "raw/x.PARQUET"),
+        good.replace("[", '[1, null, {"s3": "text"}, '), notice(5), notice(None), notice(""),
+        notice("k", bucket=7), notice("k", time=None), notice("k", time="whenever"),
+        notice("100%+x", "%+1", "%2541", "a%C3%87", "update=1/date=2", "date=", "raw/x.PARQUET"),
     ]
     timed = [
         ("trigger-a", "2025-03-31 09:58:59.999999", good),
-        ("trigger-a", "2025-03-31 09:59:00", _notice(*["raw/date=2025-03-31/A%20B_2025-03-31.parquet"] * 2)),
+        ("trigger-a", "2025-03-31 09:59:00", notice(*["raw/date=2025-03-31/A%20B_2025-03-31.parquet"] * 2)),
         ("trigger-a", "2025-03-31 10:04:00", good),
         ("trigger-a", "2025-03-31 10:09:00.000001", good),
-        ("trigger-a", "2025-03-31 00:00:00", _notice("raw/night.parquet")),
+        ("trigger-a", "2025-03-31 00:00:00", notice("raw/night.parquet")),
         ("trigger-a", "2025-04-01 00:00:00", good),
         ("trigger-a", SKIPPED, good),
         ("trigger-silent", "2025-03-30 23:59:59", good),
@@ -177,14 +160,14 @@ ROWS = {
     ],
     "provider_bars": list(_provider_bars()),
     "bar_deliveries": [
-        _delivery("z", "2025-03-01", "TIE", "2024-10-01 09:00", 7.0),
-        _delivery("B", "2025-03-02", "TIE", "2024-10-01 09:00", 8.0),
-        _delivery("a", "2025-03-02", "TIE", "2024-10-01 11:00", nan),
-        _delivery("a", "2025-03-02", "TIE", "2024-10-01 11:00", nan),
-        _delivery("a", "2025-03-01", "TIE", "2024-10-01 12:00", 9.0),
-        _delivery("z", "2025-03-01", "WAVE", "2023-06-01", 3.0),
-        _delivery("B", "2025-03-02", "FLAT", "2025-02-02", None),
-        _delivery("B", "2025-03-02", "NEW", SKIPPED, 1.0),
+        delivery("z", "2025-03-01", "TIE", "2024-10-01 09:00", 7.0),
+        delivery("B", "2025-03-02", "TIE", "2024-10-01 09:00", 8.0),
+        delivery("a", "2025-03-02", "TIE", "2024-10-01 11:00", nan),
+        delivery("a", "2025-03-02", "TIE", "2024-10-01 11:00", nan),
+        delivery("a", "2025-03-01", "TIE", "2024-10-01 12:00", 9.0),
+        delivery("z", "2025-03-01", "WAVE", "2023-06-01", 3.0),
+        delivery("B", "2025-03-02", "FLAT", "2025-02-02", None),
+        delivery("B", "2025-03-02", "NEW", SKIPPED, 1.0),
     ],
     "extract_lines": [("saved.csv", number, line) for number, line in enumerate(_LINES, start=1)],
     "lake_files": [(path, size, at(time)) for path, size, time in _FILES],
@@ -228,8 +211,3 @@ def write(folder, rows_by_table: dict[str, list[tuple]]) -> str:
     for name, ddl in TABLES.items():
         pq.write_table(as_arrow(rows_by_table.get(name, []), ddl), folder / f"{name}.parquet")
     return str(folder)
-
-
-def as_arrow(rows, ddl: str) -> pa.Table:
-    schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
