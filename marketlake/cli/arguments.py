@@ -35,18 +35,16 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    ingest = command(commands.run_ingest, lake, source)
-    ingest.add_argument("--period", choices=PERIODS, default=DEFAULT_PERIOD)
-    ingest.add_argument("--no-landing", action="store_true", help="only write the snapshots")
+    ingest = command(commands.run_ingest, lake, source, _selection_options(DEFAULT_PERIOD))
+    ingest.add_argument("--no-landing", dest="land", action="store_false", help="only write the snapshots")
 
-    backfill = command(commands.run_backfill, lake, source)
-    backfill.add_argument("--period", choices=PERIODS, default=DEFAULT_PERIOD)
+    backfill = command(commands.run_backfill, lake, source, _selection_options(DEFAULT_PERIOD))
     backfill.add_argument("--start", help="first date, as YYYY-MM-DD; a range overrides the period")
     backfill.add_argument("--end", help="the day after the last date")
+    backfill.add_argument("--retry-failed", action="store_true", help="load the tickers that last failed")
 
-    chain = command(commands.run_load_and_publish, lake, source)
-    chain.add_argument("--period", choices=PERIODS, default="max")
-
+    command(commands.run_refill_gaps, lake, source)
+    command(commands.run_load_and_publish, lake, source, _selection_options("max"))
     command(commands.run_land_snapshot, lake).add_argument("snapshot", help="unpartitioned Parquet bars")
     command(commands.run_refine, lake).add_argument("--date", type=parse_date, help="the date that arrived")
     command(commands.run_refresh, lake, stream)
@@ -89,7 +87,13 @@ def _source_options() -> ArgumentParser:
     provider.add_argument("--client", type=resolve_name, help="a download function, as module:name")
     options.add_argument("--interval", default="1d", help="the length of bar to ask the client for")
     options.add_argument("--registry", help="Parquet table of instruments; a small one is built in")
+    return options
+
+
+def _selection_options(period: str) -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
     options.add_argument("--tickers", nargs="+", help="by default all registered ones")
+    options.add_argument("--period", choices=PERIODS, default=period, help="by default %(default)s")
     options.add_argument("--as-of", type=parse_date, help="last date of the period; by default today")
     return options
 

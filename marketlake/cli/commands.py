@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlake import schemas
 from marketlake.functions.times import utc_now
 from marketlake.operators.inventory import edge_files
-from marketlake.operators.selection import Tickers
-from marketlake.plans.backfill import backfill
+from marketlake.plans.backfill import backfill, tickers_to_retry
 from marketlake.plans.chain import load_and_publish
 from marketlake.plans.ingest import ingest
 from marketlake.plans.landing import land_snapshot
 from marketlake.plans.maintenance import compact_raw, repair_catalog
 from marketlake.plans.notices import answer_notices
+from marketlake.plans.refill import refill_gaps
 from marketlake.plans.refine import rebuild_refined
 from marketlake.plans.reports import report_lake
 from marketlake.plans.screening import screen_bars
@@ -30,19 +30,29 @@ from marketlake.streaming.runner import watch
 
 def run_ingest(spark: SparkSession, args: Namespace) -> bool:
     """Fetch recent bars, save snapshots and land the bars in the raw layer."""
-    report = ingest(*_load(spark, args), land=not args.no_landing, as_of=args.as_of)
+    report = ingest(*_load(spark, args), args.tickers, args.period, land=args.land, as_of=args.as_of)
     _show(report.failures)
     return report.succeeded
 
 
 def run_backfill(spark: SparkSession, args: Namespace) -> None:
     """Reload registered tickers over a period or a date range and report each one's outcome."""
-    _show(backfill(*_load(spark, args), start=args.start, end=args.end, as_of=args.as_of).failures)
+    lake, provider, instruments = _load(spark, args)
+    tickers = tickers_to_retry(lake) if args.retry_failed else args.tickers
+    report = backfill(
+        lake, provider, instruments, tickers, args.period, start=args.start, end=args.end, as_of=args.as_of
+    )
+    _show(report.failures)
+
+
+def run_refill_gaps(spark: SparkSession, args: Namespace) -> None:
+    """Fetch and land just the trading days that registered tickers lack."""
+    _show(refill_gaps(*_load(spark, args)))
 
 
 def run_load_and_publish(spark: SparkSession, args: Namespace) -> None:
     """Fetch and land a period, then refresh the published table."""
-    _show(load_and_publish(*_load(spark, args), as_of=args.as_of))
+    _show(load_and_publish(*_load(spark, args), args.tickers, args.period, as_of=args.as_of))
 
 
 def run_land_snapshot(spark: SparkSession, args: Namespace) -> None:
@@ -114,12 +124,12 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
     return Lake(spark, args.root, Layout(args.layout), args.database, args.table)
 
 
-def _load(spark: SparkSession, args: Namespace) -> tuple[Lake, Provider, DataFrame, Tickers, str]:
+def _load(spark: SparkSession, args: Namespace) -> tuple[Lake, Provider, DataFrame]:
     if args.client:
         provider = ClientProvider(args.client, args.interval)
     else:
         provider = TableProvider(spark.read.schema(schemas.PROVIDER_BARS).parquet(args.answers))
-    return _lake(spark, args), provider, read_registry(spark, args.registry), args.tickers, args.period
+    return _lake(spark, args), provider, read_registry(spark, args.registry)
 
 
 def _show(rows: DataFrame) -> None:

@@ -64,21 +64,25 @@ def backtest_volatility(bars: DataFrame, cutoff: date) -> Backtest:
     """Predict the mean size of the next seven returns from recent sizes. Errors are absolute.
 
     The baseline is the mean size of the last seven. The model is fitted on logarithms, so it aims
-    at the median, which is what minimises an absolute error.
+    at the median, which is what minimises an absolute error. It sees only ratios to the ticker's own
+    last month, so what it learns from calm tickers holds for wild ones too.
     """
     days = daily_returns(bars).withColumn("size", F.abs("log_return"))
     real_size = clamp("size", 0.0, _LARGEST_REAL_MOVE)
     frames = (last_days(HORIZON_DAYS), last_days(HISTORY_DAYS), by_day())
+    week, month, ever = (F.log(F.avg(real_size).over(frame) + _STILL) for frame in frames)
     cases = _cases(
         days,
-        [F.log(F.avg(real_size).over(frame) + _STILL) for frame in frames],
+        [week - month, ever - month],
+        month.alias("month"),
         F.avg("size").over(by_day().rowsBetween(1, HORIZON_DAYS)).alias("actual"),
         F.avg("size").over(last_days(HORIZON_DAYS)).alias("baseline"),
         F.lead("trade_date", HORIZON_DAYS).over(by_day()).alias("known_on"),
     )
 
     known = cases.where(F.col("known_on") < cutoff)
-    level = F.exp(_fit(_least_squares(), known, F.log(F.col("actual") + _STILL))) - _STILL
+    change = _fit(_least_squares(), known, F.log(F.col("actual") + _STILL) - F.col("month"))
+    level = F.exp(F.col("month") + change) - _STILL
     predicted = F.when(level < 0, 0.0).otherwise(F.coalesce(level, "baseline"))
     later = cases.where((F.col("trade_date") >= cutoff) & F.col("known_on").isNotNull())
     tested = later.select(*TICKER_DAY, "actual", "baseline", predicted.alias("predicted"))

@@ -16,7 +16,7 @@ from marketlake.scratch import materialize
 WILDCARD = "<*>"
 BLANK = "<blank>"
 
-# Applied in order, to a message whose white space has been reduced to single spaces.
+# Applied in order, to a message whose white space has been reduced to single spaces and line feeds.
 MASKS = (
     (r"(?<!\S)[^\s/]*+/\S++", "<path>"),
     (r"\b\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?\b", "<time>"),
@@ -58,11 +58,15 @@ def template_counts(logs: DataFrame, min_variants: int = 5, rare_share: float =
 
 
 def shape_of(message: Column | str) -> Column:
-    """The whole message with its white space normalised and its values masked."""
-    shape = F.trim(F.regexp_replace(message, r"(?U)\s+", " "))
+    """The whole message on one line, with its white space normalised and its values masked.
+
+    Lines that then look alike count once, so the depth of a stack trace makes no new shape.
+    """
+    shape = F.regexp_replace(message, r"(?U)[^\S\n]+", " ")
     for pattern, placeholder in MASKS:
         shape = F.regexp_replace(shape, pattern, placeholder)
-    return F.regexp_replace(shape, r"\A\z", BLANK)
+    lines = F.array_remove(F.array_distinct(F.split(F.trim(shape), r" ?\n ?")), "")
+    return F.regexp_replace(F.array_join(lines, " "), r"\A\z", BLANK)
 
 
 def learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:

@@ -3,11 +3,14 @@
 Versions are ordered by the time they landed, then by the path of their file.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import finite
-from marketlake.functions.times import trade_date
+from marketlake.functions.numbers import finite, percent_change
+from marketlake.functions.times import moment, trade_date
+from marketlake.operators.bars import daily_bars
 from marketlake.operators.joins import lookup
 from marketlake.schemas import BAR_COLUMNS, TICKER_DAY
 
@@ -33,6 +36,34 @@ def bars_of_versions(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup(dated, versions, TICKER_DAY + VERSION, "left_semi").select(*BAR_COLUMNS)
 
 
+def bars_as_known_at(bars: DataFrame, deliveries: DataFrame, known_at: datetime) -> DataFrame:
+    """The bars with just those deliveries applied that had landed by a given time."""
+    landed = deliveries.where(F.col("landed_at") <= moment(known_at))
+    versions = latest_versions(landed)
+    kept = lookup(bars.select(*BAR_COLUMNS, trade_date()), versions, TICKER_DAY, "left_anti")
+    return kept.select(*BAR_COLUMNS).unionByName(bars_of_versions(landed, versions))
+
+
+def pending_changes(bars: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """What applying the deliveries would do to each delivered day, without applying them.
+
+    A day is ``added``, ``unchanged``, or ``restated`` if its bar count, volume, open, high, low or
+    close would differ.
+    """
+    values = F.struct("bar_count", "total_volume", "day_open", "day_high", "day_low", "day_close")
+    delivered = daily_bars(bars_of_versions(deliveries, latest_versions(deliveries)))
+    stored = daily_bars(bars).select(*TICKER_DAY, values.alias("old"))
+    old = F.col("old")
+    change = F.when(old.isNull(), "added").when(old == values, "unchanged").otherwise("restated")
+    return delivered.join(stored, TICKER_DAY, "left").select(
+        *TICKER_DAY,
+        change.alias("change_kind"),
+        F.zeroifnull(old["bar_count"]).alias("bars_before"),
+        F.col("bar_count").alias("bars_after"),
+        percent_change("day_close", old["day_close"]).alias("close_change_pct"),
+    )
+
+
 def version_history(deliveries: DataFrame) -> DataFrame:
     """Every version of each day, with its totals and the time at which the next one replaced it."""
     versions = deliveries.groupBy("ticker", trade_date(), *VERSION).agg(

@@ -1,6 +1,6 @@
 """What a bar table holds: its tickers, dates, symbols and first and last rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import trade_date
@@ -57,7 +57,7 @@ def symbol_agreement(bars: DataFrame, instruments: DataFrame) -> DataFrame:
     stated = F.col("stated")
     counts = bars.groupBy("ticker", F.col("symbol").alias("stated")).agg(F.count("*").alias("bars"))
 
-    def bars_where(condition):
+    def bars_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("bars")).otherwise(0))
 
     return (
@@ -69,3 +69,22 @@ def symbol_agreement(bars: DataFrame, instruments: DataFrame) -> DataFrame:
             bars_where(stated != F.col("symbol")).alias("bars_with_other_symbol"),
         )
     )
+
+
+def unregistered_spellings(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The tickers that are not registered, each with the registered one that it may stand for.
+
+    That is the only one that it equals but for case and surrounding spaces; otherwise null.
+    """
+    spelling = F.upper(F.trim("ticker")).alias("spelling")
+    meanings = instruments.groupBy(spelling).agg(
+        F.when(F.count("*") == 1, F.min("ticker")).alias("likely_ticker")
+    )
+    return (
+        bars.groupBy("ticker")
+        .agg(F.count("*").alias("bar_count"), F.max("ts").alias("last_ts"))
+        .join(instruments, "ticker", "left_anti")
+        .select("*", spelling)
+        .join(meanings, "spelling", "left")
+        .drop("spelling")
+    )

@@ -3,11 +3,11 @@
 import operator
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.functions.numbers import finite
-from marketlake.operators.bars import day_closes
+from marketlake.functions.numbers import column, finite, is_positive
+from marketlake.operators.bars import by_day, day_closes
 from marketlake.operators.normalize import readable_bars
 from marketlake.schemas import BAR_VALUES, PRICES, TICKER_DAY
 
@@ -76,3 +76,37 @@ def reconcile_closes(
         .select(*TICKER_DAY, problem.alias("problem"), "lake_close", "provider_close")
         .where(F.col("problem").isNotNull())
     )
+
+
+def explain_jumps(
+    bars: DataFrame, answers: DataFrame, instruments: DataFrame, factor: float = 1.4
+) -> DataFrame:
+    """The daily closes that are over ``factor`` times above or below the one before, with a cause.
+
+    It is ``split`` if the provider records one since that earlier close. Otherwise a close that the
+    next one takes back is a ``bad_price``, and that next one its ``rebound``. The rest are
+    ``unexplained``.
+    """
+
+    def is_far(one: Column | str, other: Column | str) -> Column:
+        return (column(one) > factor * column(other)) | (column(other) > factor * column(one))
+
+    splits = readable_bars(answers.where(is_positive("stock_splits"))).select("symbol", "trade_date")
+    split_days = splits.distinct().join(instruments, "symbol").select(
+        *TICKER_DAY, F.col("trade_date").alias("split_date")
+    )
+    close_at = {offset: F.lead("day_close", offset).over(by_day()) for offset in (-2, -1, 1)}
+    cause = (
+        F.when(F.col("last_split") > F.lag("trade_date").over(by_day()), "split")
+        .when(~is_far(close_at[-2], "day_close") & is_far(close_at[-2], close_at[-1]), "rebound")
+        .when(~is_far(close_at[-1], close_at[1]) & is_far("day_close", close_at[1]), "bad_price")
+        .otherwise("unexplained")
+    )
+    return (
+        day_closes(bars)
+        .unionByName(split_days, allowMissingColumns=True)
+        .withColumn("last_split", F.max("split_date").over(by_day()))
+        .where(F.col("day_close").isNotNull())
+        .select(*TICKER_DAY, close_at[-1].alias("prev_close"), "day_close", cause.alias("cause"))
+        .where(is_far("prev_close", "day_close"))
+    )

@@ -37,6 +37,28 @@ def find_gaps(bars: DataFrame) -> DataFrame:
     return gaps.where(F.col("missing_days") > 0)
 
 
+def days_in_gaps(gaps: DataFrame, bars: DataFrame) -> DataFrame:
+    """Each gap that ``find_gaps`` gave for the bars, once for every ``trade_date`` that it lacks."""
+    days = gaps.withColumn("trade_date", F.explode(F.sequence("gap_start", "gap_end")))
+    return days.join(F.broadcast(trading_days(bars)), "trade_date", "left_semi")
+
+
+def behind_the_market(bars: DataFrame, instruments: DataFrame) -> DataFrame:
+    """The registered tickers whose bars end before the last trading day, and by how many such days.
+
+    One without any bar has no ``last_date`` and is behind by all of them.
+    """
+    calendar = trading_days(bars).agg(F.collect_list("trade_date")).scalar()
+    last_dates = bars.groupBy("ticker").agg(F.to_date(F.max("ts")).alias("last_date"))
+    missed = F.filter("calendar", lambda day: F.coalesce(day > F.col("last_date"), F.lit(True)))
+    return (
+        instruments.join(last_dates, "ticker", "left")
+        .withColumn("calendar", calendar)
+        .select("ticker", "last_date", F.size(missed).cast("bigint").alias("days_behind"))
+        .where(F.col("days_behind") > 0)
+    )
+
+
 def fill_closes(bars: DataFrame) -> DataFrame:
     """A close for every trading day of each ticker's life, carried forward over gaps."""
     holds_until = F.coalesce(F.date_sub(F.lead("trade_date").over(by_day()), 1), "trade_date")

@@ -79,6 +79,11 @@ def backfill(
     return report
 
 
+def tickers_to_retry(lake: Lake) -> DataFrame:
+    """The tickers whose latest backfill into this lake failed."""
+    return loads.failure_streaks(lake.run_tables("load_outcomes", schemas.LOAD_OUTCOMES))
+
+
 def _outcomes(
     calls: DataFrame, manifest: DataFrame, run_time: datetime, download_s: float, upload_s: float
 ) -> DataFrame:

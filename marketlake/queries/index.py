@@ -19,14 +19,14 @@ from marketlake.queries import (
     triggers,
 )
 
-_TOPICS = (loading, raw_layer, refining, quality, indicators, market, models, storage, triggers, jobs, streams)
+TOPICS = (loading, raw_layer, refining, quality, indicators, market, models, storage, triggers, jobs, streams)
 
 
 def queries_by_name() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of all query modules, topic by topic."""
     return {
         name: function
-        for topic in _TOPICS
+        for topic in TOPICS
         for name, function in getmembers(topic, isfunction)
         if function.__module__ == topic.__name__ and not name.startswith("_")
     }

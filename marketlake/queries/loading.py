@@ -10,6 +10,7 @@ from marketlake.operators.normalize import readable_bars
 from marketlake.plans.backfill import backfill
 from marketlake.plans.ingest import ingest
 from marketlake.plans.landing import append_bars
+from marketlake.plans.refill import refill_gaps
 from marketlake.plans.reports import report_loads
 from marketlake.plans.screening import screen_answers, screen_extracts
 from marketlake.queries.defaults import LAST_TRADING_DAY, NOW
@@ -68,6 +69,14 @@ def backfill_date_range(
     return report.manifest.drop("files", "confirmed")
 
 
+def refill_missing_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fetch the trading days that the raw layer lacks; return each gap with the days now filled."""
+    provider = TableProvider(read_table(spark, sf_dir, "provider_bars"))
+    lake = Lake.scratch(spark)
+    append_bars(lake, read_table(spark, sf_dir, "raw_bars"))
+    return refill_gaps(lake, provider, read_table(spark, sf_dir, "instruments"))
+
+
 def normalize_provider_bars(spark: SparkSession, sf_dir: str, strict: bool = False) -> DataFrame:
     """The provider's whole history as typed bars; unreadable rows go to a quarantine."""
     answers = read_table(spark, sf_dir, "provider_bars")

@@ -1,6 +1,7 @@
 """The results of ``loading`` in DuckDB's SQL."""
 
 from marketlake.queries.common_sql import BAR_VALUES, NOW, TYPED_ANSWERS, WALL_CLOCK_OF_BAR_TIME
+from marketlake.queries.quality_sql import GAPS
 
 LAST_MONTH_OF_BARS = f"""
 WITH {TYPED_ANSWERS},
@@ -40,6 +41,15 @@ SELECT ticker, trade_date,
        records, coalesce(bars, 0) AS replaced_bars, 'custom' AS period_token, {NOW} AS extracted_at
 FROM written LEFT JOIN held USING (ticker, trade_date)"""
 
+REFILLED_GAPS = f"""
+WITH {TYPED_ANSWERS}, gaps AS ({GAPS}),
+offered AS (
+    SELECT ticker, trade_date FROM instruments JOIN readable USING (symbol) ANTI JOIN broken USING (symbol)
+    WHERE trade_date IN (SELECT ts::DATE FROM raw_bars WHERE isodow(ts) <= 5))
+SELECT g.*, count(DISTINCT trade_date) AS filled_days
+FROM gaps g LEFT JOIN offered o ON o.ticker = g.ticker AND trade_date BETWEEN gap_start AND gap_end
+WHERE g.ticker IN (SELECT ticker FROM instruments) GROUP BY ALL"""
+
 TYPED_PROVIDER_BARS = f"""
 WITH {TYPED_ANSWERS}
 SELECT symbol, date_trunc('millisecond', ts) AS ts, trade_date, {BAR_VALUES} FROM readable"""

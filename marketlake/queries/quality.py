@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import quality, trading_days
-from marketlake.operators.deliveries import version_history
+from marketlake.operators.deliveries import pending_changes, version_history
+from marketlake.operators.profile import unregistered_spellings
 from marketlake.plans.screening import screen_bars
 from marketlake.scratch import new_folder
 from marketlake.sources.tables import read_table
@@ -42,3 +43,29 @@ def reconcile_provider_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
 def delivery_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every delivered version of each ticker's day, with the time span in which it held."""
     return version_history(read_table(spark, sf_dir, "bar_deliveries"))
+
+
+def preview_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A dry run of the waiting deliveries: which days they would add or restate, and by how much."""
+    return pending_changes(read_table(spark, sf_dir, "raw_bars"), read_table(spark, sf_dir, "bar_deliveries"))
+
+
+def stale_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The registered tickers whose feed has stopped, with the trading days that they are behind."""
+    bars = read_table(spark, sf_dir, "raw_bars")
+    return trading_days.behind_the_market(bars, read_table(spark, sf_dir, "instruments"))
+
+
+def unregistered_tickers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored tickers that the registry lacks, with the one that a misspelling may stand for."""
+    bars = read_table(spark, sf_dir, "raw_bars")
+    return unregistered_spellings(bars, read_table(spark, sf_dir, "instruments"))
+
+
+def explain_price_jumps(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The largest moves of the daily close, told apart into splits, bad prices and the rest."""
+    return quality.explain_jumps(
+        read_table(spark, sf_dir, "raw_bars"),
+        read_table(spark, sf_dir, "provider_bars"),
+        read_table(spark, sf_dir, "instruments"),
+    )

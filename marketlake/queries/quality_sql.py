@@ -1,6 +1,14 @@
 """The results of ``quality`` in DuckDB's SQL."""
 
-from marketlake.queries.common_sql import BAR_VALUES, DAY_CLOSES, FINITE_PRICES, TYPED_ANSWERS
+from marketlake.queries.common_sql import (
+    BAR_VALUES,
+    DAY_CLOSES,
+    FINITE_PRICES,
+    MERGED_BARS,
+    REFINED_OF_BARS,
+    REFINED_OF_RAW,
+    TYPED_ANSWERS,
+)
 
 _CALENDAR = "calendar AS (SELECT DISTINCT ts::DATE AS day FROM raw_bars WHERE isodow(ts) <= 5)"
 
@@ -65,3 +73,47 @@ SELECT ticker, trade_date, (row_number() OVER day)::INT AS version_no, file_path
        lead(landed_at) OVER day AS replaced_at, bar_count, total_volume, avg_close,
        lag(avg_close) OVER day AS prev_avg_close
 FROM versions WINDOW day AS (PARTITION BY ticker, trade_date ORDER BY landed_at, file_path)"""
+
+_DAY_VALUES = "(bar_count, total_volume, day_open, day_high, day_low, day_close) AS day_values"
+
+PENDING_CHANGES = f"""
+WITH stored AS (WITH {REFINED_OF_RAW} SELECT *, {_DAY_VALUES} FROM daily),
+corrected AS (WITH {MERGED_BARS}, {REFINED_OF_BARS} SELECT *, {_DAY_VALUES} FROM daily)
+SELECT ticker, trade_date,
+       CASE WHEN s.bar_count IS NULL THEN 'added'
+            WHEN s.day_values IS DISTINCT FROM c.day_values THEN 'restated'
+            ELSE 'unchanged' END AS change_kind,
+       coalesce(s.bar_count, 0) AS bars_before, c.bar_count AS bars_after,
+       (c.day_close - s.day_close) / nullif(s.day_close, 0) * 100 AS close_change_pct
+FROM (SELECT DISTINCT ticker, ts::DATE AS trade_date FROM bar_deliveries)
+JOIN corrected c USING (ticker, trade_date) LEFT JOIN stored s USING (ticker, trade_date)"""
+
+TICKERS_BEHIND = f"""
+WITH {_CALENDAR},
+ends AS (
+    SELECT ticker, max(ts)::DATE AS last_date FROM instruments LEFT JOIN raw_bars USING (ticker) GROUP BY ALL)
+SELECT ticker, last_date, count(*) AS days_behind
+FROM ends JOIN calendar ON last_date IS NULL OR day > last_date GROUP BY ALL"""
+
+UNREGISTERED_SPELLINGS = """
+SELECT *, (SELECT if(count(*) = 1, min(i.ticker), NULL) FROM instruments i
+           WHERE upper(trim(i.ticker, ' ')) = upper(trim(t.ticker, ' '))) AS likely_ticker
+FROM (SELECT ticker, count(*) AS bar_count, max(ts) AS last_ts FROM raw_bars GROUP BY ALL) t
+WHERE ticker NOT IN (SELECT ticker FROM instruments)"""
+
+EXPLAINED_JUMPS = f"""
+WITH {DAY_CLOSES}, {TYPED_ANSWERS},
+splits AS (
+    SELECT ticker, trade_date FROM instruments JOIN readable USING (symbol)
+    WHERE isfinite(stock_splits) AND stock_splits > 0),
+around AS (
+    SELECT *, lag(trade_date) OVER days AS since, lag(day_close, 2) OVER days AS a,
+           lag(day_close) OVER days AS b, day_close AS c, lead(day_close) OVER days AS d
+    FROM closes WINDOW days AS (PARTITION BY ticker ORDER BY trade_date))
+SELECT ticker, trade_date, b AS prev_close, day_close,
+       CASE WHEN EXISTS (SELECT 1 FROM splits s WHERE s.ticker = j.ticker
+                         AND s.trade_date > j.since AND s.trade_date <= j.trade_date) THEN 'split'
+            WHEN a <= 1.4 * c AND c <= 1.4 * a AND (a > 1.4 * b OR b > 1.4 * a) THEN 'rebound'
+            WHEN b <= 1.4 * d AND d <= 1.4 * b AND (c > 1.4 * d OR d > 1.4 * c) THEN 'bad_price'
+            ELSE 'unexplained' END AS cause
+FROM around j WHERE b > 1.4 * c OR c > 1.4 * b"""

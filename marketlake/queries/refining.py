@@ -1,9 +1,10 @@
 """Build and update the published table of daily bars."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.operators.deliveries import bars_as_known_at
 from marketlake.operators.refine import refine
 from marketlake.plans.chain import load_and_publish
 from marketlake.plans.corrections import correct_refined
@@ -20,6 +21,15 @@ def refined_bars(spark: SparkSession, sf_dir: str, now: datetime = NOW) -> DataF
     return refine(read_table(spark, sf_dir, "raw_bars"), now)
 
 
+def refined_as_known_at(
+    spark: SparkSession, sf_dir: str, now: datetime = NOW, days_ago: int = 7
+) -> DataFrame:
+    """The refined rows as they stood some days ago, so that a backtest sees no later correction."""
+    known_at = now - timedelta(days=days_ago)
+    deliveries = read_table(spark, sf_dir, "bar_deliveries")
+    return refine(bars_as_known_at(read_table(spark, sf_dir, "raw_bars"), deliveries, known_at), known_at)
+
+
 def refine_daily_table(spark: SparkSession, sf_dir: str, now: datetime = NOW) -> DataFrame:
     """Land the bars by date, rebuild the refined layer from them and read its catalog table."""
     lake = Lake.scratch(spark)

@@ -10,6 +10,11 @@ from marketlake.queries.common_sql import (
 
 STAMPED_REFINED_TABLE = f"WITH {REFINED_OF_RAW} SELECT *, {NOW} AS processed_at FROM refined"
 
+REFINED_A_WEEK_AGO = f"""
+WITH landed AS (SELECT * FROM bar_deliveries WHERE landed_at <= {NOW} - INTERVAL 7 DAY),
+{MERGED_BARS.replace("bar_deliveries", "landed")}, {REFINED_OF_BARS}
+SELECT *, {NOW} - INTERVAL 7 DAY AS processed_at FROM refined"""
+
 RENEWED_ROWS = f"""
 WITH {MERGED_BARS}, {REFINED_OF_BARS}
 SELECT * FROM refined r

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlake import schemas
 from marketlake.scratch import new_folder
+from marketlake.sources import storage
 from marketlake.sources.catalog import CatalogTable
 from marketlake.sources.partitioned import PartitionedTable
+from marketlake.sources.tables import empty_table
 
 APPLIED_DELIVERIES = """
     ticker string, trade_date date, landed_at timestamp_ntz, file_path string, year int, month int"""
@@ -57,6 +59,12 @@ class Lake:
         rows.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def run_tables(self, folder: str, schema: str) -> DataFrame:
+        """What all runs so far have stored with ``save_run_table``."""
+        if not storage.exists(self.spark, self.path(folder)):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self.path(folder), recursiveFileLookup=True)
+
     @property
     def raw(self) -> PartitionedTable:
         """Bars as they were loaded, under ``raw/date=YYYY-MM-DD``."""

@@ -7,16 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import column
-from marketlake.functions.times import is_one_of
+from marketlake.functions.times import EPOCH, is_one_of
 from marketlake.sources.partitioned import PartitionedTable
 
 DEFAULT_DAYS_PER_FOLDER = 28
 
-_EPOCH = date(1970, 1, 1)
-
 
 class TimedTable:
-    """Parquet in one folder per ``days_per_folder`` days of the column or expression ``time``.
+    """Parquet in one folder per ``days_per_folder`` days of ``time``, a column that is never null.
 
     Changes cluster around the present, so an update rewrites a folder or two rather than the
     table. The busier the feed, the fewer days a folder should hold. The number is part of the
@@ -32,7 +30,7 @@ class TimedTable:
         days_per_folder: int = DEFAULT_DAYS_PER_FOLDER,
     ):
         self._days = days_per_folder
-        self._day = F.coalesce(column(time).try_cast("date"), F.lit(_EPOCH))
+        self._day = column(time).cast("date")
         self._period = f"first_of_{days_per_folder}_days"
         self._stored = PartitionedTable(
             spark,
@@ -66,7 +64,7 @@ class TimedTable:
         self._stored.upsert(self._filed(rows), keys)
 
     def _first_day(self, day: date) -> date:
-        return day - timedelta((day - _EPOCH).days % self._days)
+        return day - timedelta((day - EPOCH.date()).days % self._days)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         first = F.date_sub(self._day, F.pmod(F.unix_date(self._day), self._days))

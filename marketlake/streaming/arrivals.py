@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlake.functions.times import EPOCH, moment, parse_wall_clock
 from marketlake.operators import arrivals
 from marketlake.operators.inventory import raw_data_files
 from marketlake.operators.joins import lookup
@@ -41,8 +42,9 @@ def noticed_files(home: StreamHome) -> DataFrame:
 
 
 def write_table(home: StreamHome) -> TimedTable:
-    """The table that ``collapse_notices`` maintains."""
-    return home.table("writes", WRITES, F.substring("event_time", 1, len("YYYY-MM-DD")))
+    """The table that ``collapse_notices`` maintains. Writes without a plausible date share a folder."""
+    stated_date = parse_wall_clock(F.substring("event_time", 1, len("YYYY-MM-DD")))
+    return home.table("writes", WRITES, F.greatest(stated_date, moment(EPOCH)))
 
 
 def collapse_notices(home: StreamHome, events: DataFrame) -> StreamingQuery:

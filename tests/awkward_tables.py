@@ -83,6 +83,7 @@ def _arrival_events():
         good[:-1], good + " x", good + "," + good, f"[{good}]", good.replace('"', "'"),
         good.replace("[", '[1, null, {"s3": "text"}, '), notice(5), notice(None), notice(""),
         notice("k", bucket=7), notice("k", time=None), notice("k", time="whenever"),
+        notice("k", time="123456"), notice("k", time="0001-01-01"),
         notice("100%+x", "%+1", "%2541", "a%C3%87", "update=1/date=2", "date=", "raw/x.PARQUET"),
     ]
     timed = [

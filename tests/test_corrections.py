@@ -50,7 +50,8 @@ def test_halted_sparse_and_new_tickers_get_their_whole_run_up(any_lake):
         *daily("SPARSE", JANUARY_TO_JUNE)[::7],
     ]
     any_lake.refined.overwrite(refine(bars(*history), RUN_TIME))
-    late = [delivery("f", "2024-07-01", name, "2024-06-30", 7) for name in ("DAILY", "HALTED", "SPARSE", "NEW")]
+    tickers = ("DAILY", "HALTED", "SPARSE", "NEW")
+    late = [delivery("f", "2024-07-01", ticker, "2024-06-30", 7) for ticker in tickers]
     expected = refine(bars(*history, *((*row[2:], None) for row in late)), RUN_TIME)
     for _ in range(2):
         assert correct_refined(any_lake, deliveries(*late), RUN_TIME).count() == 4

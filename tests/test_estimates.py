@@ -50,16 +50,17 @@ def test_heavy_tickers_stand_out_among_more_tickers_than_the_sketch_holds(spark)
     counts = Counter({"FLOOD": 13_000, "AT_LIMIT": 200, "UNDER": 159, **{f"T{n}": 1 for n in range(26_641)}})
     rows = [bar(ticker, "2024-01-31 23:59", None, None) for ticker in counts.elements()]
     heavy = sketches.heavy_tickers(bars(*rows, bar("007", "2024-02-01")).repartition(3))
-    assert_rows(
-        heavy.drop("estimated_bars"),
-        [(date(2024, 1, 1), "FLOOD", 40_000), (date(2024, 1, 1), "AT_LIMIT", 40_000), (date(2024, 2, 1), "007", 1)],
-    )
+    in_january = [(date(2024, 1, 1), ticker, 40_000) for ticker in ("FLOOD", "AT_LIMIT")]
+    assert_rows(heavy.drop("estimated_bars"), [*in_january, (date(2024, 2, 1), "007", 1)])
     for row in heavy.collect():
         assert row.estimated_bars == pytest.approx(counts.get(row.ticker, 1), abs=0.001 * row.month_bars)
 
 
 def test_sizes_equal_those_of_files_written_directly(spark):
-    histories = {"LONG": daily("LONG", np.arange(12_000) / 4, "1990-01-01"), 'O,"D': daily('O,"D', [None, 1.5])}
+    histories = {
+        "LONG": daily("LONG", np.arange(12_000) / 4, "1990-01-01"),
+        'O,"D': daily('O,"D', [None, 1.5]),
+    }
     measured = parquet_saving(bars(*(row for rows in histories.values() for row in rows)))
     long, odd = sorted(measured.collect())
     for row in (long, odd):

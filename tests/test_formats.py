@@ -18,7 +18,8 @@ def test_every_csv_file_has_a_mark_and_a_header_and_a_second_export_replaces_the
     path = tmp_path / "new" / "export"
     snapshots.write_csv_snapshot(bars(*ROWS["raw_bars"]).repartition(3), str(path))
     header = b"ts,open_price,high_price,low_price,close_price,volume,ticker,symbol"
-    assert [file.read_bytes().split(b"\n")[0] for file in path.glob("*.csv")] == [codecs.BOM_UTF8 + header] * 3
+    first_lines = [file.read_bytes().split(b"\n")[0] for file in path.glob("*.csv")]
+    assert first_lines == [codecs.BOM_UTF8 + header] * 3
     snapshots.write_csv_snapshot(bars(bar("007", "2024-01-02")), str(path))
     assert_rows(snapshots.read_csv_snapshot(spark, str(path)).select("ticker"), [("007",)])
 

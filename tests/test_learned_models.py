@@ -96,7 +96,7 @@ def test_with_nothing_to_learn_from_the_forecast_is_the_baseline(spark, backtest
 
 def test_segments_recover_five_kinds_of_ticker(spark):
     random, rows = np.random.default_rng(0), list(ODD_TICKERS)
-    kinds = [(0.002, 10**2, 1), (0.005, 10**7, 1), (0.01, 10**4, 10**2), (0.02, 10**2, 10**4), (0.05, 10**7, 10**4)]
+    kinds = [(0.002, 100, 1), (0.005, 10**7, 1), (0.01, 10**4, 100), (0.02, 100, 1e4), (0.05, 10**7, 1e4)]
     for (kind, (move, volume, price)), member in product(enumerate(kinds), range(8)):
         history = walk(f"{kind}-{member}", move * random.choice([-1, 1], 25) * random.uniform(0.9, 1.1))
         rows += [(*row[:5], row[5] * price, volume, None) for row in history]
@@ -110,6 +110,7 @@ def test_values_in_a_message_are_masked(spark):
         " read  1,204 rows\tin -3.5 s\r\n": "read <num> rows in <num> s",
         "copied raw/date=2024-01-02/a.parquet at 2024-01-02T10:00:00Z": "copied <path> at <time>",
         "run jr_9f3a of parts 1, 2, 3 é ação": "run <id> of parts <num> é ação",
+        "failed\n\tat step(7)\r\n\n\tat step(12)\ncause: none": "failed at step(<num>) cause: none",
         " \n": "<blank>",
         "word " * 5000 + "7": "word " * 5000 + "<num>",
     }

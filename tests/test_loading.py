@@ -9,11 +9,12 @@ import pytest
 
 from marketlake.operators.selection import DateRange, Period, select_bars
 from marketlake.plans import manifest
-from marketlake.plans.backfill import backfill
+from marketlake.plans.backfill import backfill, tickers_to_retry
 from marketlake.plans.chain import load_and_publish
 from marketlake.plans.fetch import fetch
 from marketlake.plans.ingest import ingest
 from marketlake.plans.landing import append_bars
+from marketlake.plans.refill import refill_gaps
 from marketlake.sources.providers import ClientProvider, TableProvider
 from marketlake.sources.snapshots import read_csv_snapshot, read_parquet_snapshot
 from tests.builders import RUN_TIME, answer, answers, at, bar, bars, daily, registry
@@ -54,12 +55,13 @@ def test_ingest_reports_and_saves_snapshots_named_for_the_run(spark, lake, provi
     assert report.dates_landed == (date(2025, 3, 3), date(2025, 3, 4))
     assert_rows(report.failures, [("DOWN", "DOWN.XM", "provider fault: timed out")])
     parquet, csv = report.snapshots
-    assert [Path(parquet).name, Path(csv).name] == ["bars_20250401_063015.parquet", "bars_20250401_063015.csv"]
+    assert parquet.endswith("/bars_20250401_063015.parquet") and csv.endswith("/bars_20250401_063015.csv")
     assert read_parquet_snapshot(spark, parquet).count() == read_csv_snapshot(spark, csv).count() == 3
 
 
 def test_ingest_replaces_only_its_own_tickers_and_dates(lake, provider, instruments):
-    append_bars(lake, bars(bar("GOOD", "2025-03-03", 7), bar("GOOD", "2025-03-05", 8), bar("X", "2025-03-03", 9)))
+    stored = bars(bar("GOOD", "2025-03-03", 7), bar("GOOD", "2025-03-05", 8), bar("X", "2025-03-03", 9))
+    append_bars(lake, stored)
     for _ in range(2):
         ingest(lake, provider, instruments, ["GOOD", "STRAY"], **WHEN)
         assert_rows(closes(lake), [("GOOD", 2.0), ("GOOD", 3.0), ("GOOD", 8.0), ("STRAY", 5.0), ("X", 9.0)])
@@ -102,6 +104,25 @@ def test_backfill_accounts_for_every_ticker(lake, provider, instruments):
     assert_rows(lake.raw_bars().select("ts"), [(at("2025-03-03"),), (at("2025-03-04 22:30:00.123"),)])
 
 
+def test_a_ticker_is_retried_until_it_loads(lake, provider, instruments):
+    assert tickers_to_retry(lake).isEmpty()
+    backfill(lake, provider, instruments, **WHEN)
+    mended = TableProvider(provider.answers.where("fault IS NULL"))
+    next_day = at("2025-04-02")
+    retry = backfill(lake, mended, instruments, tickers_to_retry(lake), as_of=AS_OF, run_time=next_day)
+    assert_rows(retry.outcomes.select("ticker", "outcome"), [("DOWN", "SUCCESS"), ("THIN", "FAILED")])
+    assert_rows(tickers_to_retry(lake).select("ticker", "failures"), [("THIN", 2)])
+
+
+def test_refilling_gaps_leaves_the_stored_days_alone(lake, provider, instruments):
+    market = daily("X", [9, 9, 9], "2025-03-03")
+    append_bars(lake, bars(*market, bar("GOOD", "2025-03-03", 7), bar("GOOD", "2025-03-05", 8)))
+    gap = date(2025, 3, 4)
+    assert_rows(refill_gaps(lake, provider, instruments), [("GOOD", gap, gap, 1, 1)])
+    assert_rows(closes(lake).where("ticker = 'GOOD'"), [("GOOD", 7.0), ("GOOD", 3.0), ("GOOD", 8.0)])
+    assert refill_gaps(lake, provider, instruments).isEmpty()
+
+
 def test_a_range_overrides_the_period_and_the_manifest_names_real_files(lake, provider, instruments):
     append_bars(lake, bars(bar("GOOD", "2025-02-28"), bar("GOOD", "2025-02-28"), bar("X", "2025-02-28", 9)))
     report = backfill(lake, provider, instruments, period="5d", start="2025-02-28", end="2025-03-03", **WHEN)
@@ -145,7 +166,8 @@ def test_backfill_refuses_an_unclear_span(lake, provider, instruments, span):
 
 def test_running_the_whole_chain_again_changes_no_value(lake, provider, instruments):
     first = sorted(load_and_publish(lake, provider, instruments, as_of=AS_OF).collect())
-    assert [(row.ticker, row.sma_7) for row in first] == [("GOOD", 1), ("GOOD", 1.5), ("GOOD", 2), ("THIN", 4)]
+    means = [(row.ticker, row.sma_7) for row in first]
+    assert means == [("GOOD", 1), ("GOOD", 1.5), ("GOOD", 2), ("THIN", 4)]
     assert sorted(load_and_publish(lake, provider, instruments, as_of=AS_OF).collect()) == first
 
 

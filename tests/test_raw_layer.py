@@ -68,7 +68,8 @@ def test_a_snapshot_replaces_whole_dates_and_lists_its_files(filled, tmp_path):
     write_parquet_snapshot(bars(bar("C", "2024-01-02 23:59", 9)).drop("symbol"), f"{tmp_path}/a/b")
     (written,) = land_snapshot(filled, f"{tmp_path}/a/b").collect()
     assert written.trade_date == SECOND
-    assert pq.read_metadata(Path(filled.root, written.file_path)).row_group(0).column(0).compression == "SNAPPY"
+    footer = pq.read_metadata(Path(filled.root, written.file_path))
+    assert footer.row_group(0).column(0).compression == "SNAPPY"
     assert_closes(filled, [1, 3, 9])
 
 

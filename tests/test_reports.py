@@ -39,7 +39,8 @@ def test_answers_are_set_aside_as_they_came_with_a_reason(spark, tmp_path):
     unreadable, failed = answer("A", "soon", nan), answer("A", "2024-01-03", fault="busy")
     screened = screen_answers(answers(answer("A", "2024-01-02"), unreadable, failed), f"{tmp_path}/out")
     assert screened.clean.count() == 1
-    assert_rows(screened.quarantine, [(*unreadable, "unreadable time: soon"), (*failed, "provider fault: busy")])
+    reasons = [(*unreadable, "unreadable time: soon"), (*failed, "provider fault: busy")]
+    assert_rows(screened.quarantine, reasons)
 
 
 @pytest.mark.parametrize("flawed", [answer("A", None), answer("A", "2024-01-02", volume=nan)])
