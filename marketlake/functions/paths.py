@@ -44,7 +44,7 @@ def partition_in_path(path: Column | str) -> Column:
 def raw_file_key(ticker: Column | str, day: Column | str) -> Column:
     """The logical name of a ticker's day in the raw layer. Physical files hold many of them."""
     day = column(day).cast("string")
-    return F.format_string("raw/date=%s/%s_%s.parquet", day, ticker, day)
+    return F.concat(F.lit("raw/date="), day, F.lit("/"), ticker, F.lit("_"), day, F.lit(".parquet"))
 
 
 def decode_key(key: Column | str) -> Column:

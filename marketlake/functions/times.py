@@ -56,11 +56,13 @@ def parse_wall_clock(text: Column | str, milliseconds: bool = False) -> Column:
 
 
 def slot_start(time: Column | str, minutes: int) -> Column:
-    """The start of the slot that holds the time, where slots of ``minutes`` tile each day."""
+    """The start of the slot that holds the time, where slots of ``minutes`` tile each day.
+
+    As with any time window, Spark leaves out the rows whose time is null.
+    """
     if minutes < 1 or 1440 % minutes:
         raise ValueError(f"slots of {minutes} minutes do not tile a day")
-    into_slot = (F.hour(time) * 60 + F.minute(time)) % minutes
-    return column(time) - F.make_dt_interval(mins=into_slot, secs=F.extract(F.lit("SECOND"), time))
+    return F.window(time, f"{minutes} minutes")["start"]
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -1,61 +1,72 @@
 """Jumps in price from one bar of a ticker to its next.
 
-Sorting all bars of a busy ticker would take one task. So moves are found within each hour, and
-between hours from just the first and last quote of each: their *edges*.
+Sorting all bars of a busy ticker would take one task. But the move from one day or hour into the
+next follows from just their first and last quotes, their *edges*. And a day's own quotes need
+sorting, hour by hour, only in the rare case that its range is wide enough to hold a jump.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.aggregates import earliest, latest
-from marketlake.functions.numbers import is_positive, percent_change
-from marketlake.functions.times import slot_start
+from marketlake.functions.numbers import column, is_positive, percent_change
+from marketlake.functions.times import slot_start, trade_date
+from marketlake.schemas import TICKER_DAY
+
+MOVE_COLUMNS = ("ticker", "ts", "close_price", "prev_ts", "prev_close", "move_pct")
 
 
 def quotes_of(bars: DataFrame) -> DataFrame:
-    """The ticker, time and close of the bars with a finite positive close. Works on streams too."""
-    return bars.where(is_positive("close_price")).select("ticker", "ts", "close_price")
+    """The ticker, time, close and date of the bars with a finite positive close. Works on streams too."""
+    return bars.where(is_positive("close_price")).select("ticker", "ts", "close_price", trade_date())
 
 
-def hour_of(time: str = "ts") -> Column:
-    """The start of the hour that holds a time."""
-    return slot_start(time, 60).alias("hour")
+def is_jump(close: Column | str = "close_price", previous: Column | str = "prev_close") -> Column:
+    """Whether a close is more than a tenth away from the previous one."""
+    return 10 * F.abs(column(close) - column(previous)) > column(previous)
 
 
-def hour_edges(quotes: DataFrame) -> DataFrame:
-    """The first and the last quote of each ticker and hour."""
+def edges_of(quotes: DataFrame, period: str = "trade_date") -> DataFrame:
+    """The first and last quote of each ticker and period, with the period's ``low`` and ``high``."""
     edges = F.array(
         F.struct(F.min("ts").alias("ts"), earliest("close_price").alias("close_price")),
         F.struct(F.max("ts").alias("ts"), latest("close_price").alias("close_price")),
     )
-    hours = quotes.groupBy("ticker", hour_of()).agg(edges.alias("edges"))
-    return hours.select("ticker", F.inline(F.array_distinct("edges")))
+    periods = quotes.groupBy("ticker", period).agg(
+        edges.alias("edges"), F.min("close_price").alias("low"), F.max("close_price").alias("high")
+    )
+    return periods.select("ticker", F.inline(F.array_distinct("edges")), period, "low", "high")
 
 
-def moves_within_hours(quotes: DataFrame) -> DataFrame:
-    """Each quote with the one before it, where both are in the same hour."""
-    return _moves(quotes, "ticker", hour_of())
+def restless_days(day_edges: DataFrame) -> DataFrame:
+    """The tickers and dates whose range is wide enough to hold a jump. More quotes only widen it."""
+    ranges = day_edges.groupBy(TICKER_DAY).agg(is_jump(F.max("high"), F.min("low")).alias("is_wide"))
+    return ranges.where("is_wide").select(TICKER_DAY)
 
 
-def moves_between_hours(edges: DataFrame) -> DataFrame:
-    """The first quote of each hour with the last one before it. Quotes beyond the edges do no harm."""
-    return _moves(edges, "ticker").where(F.col("prev_ts") < hour_of())
+def moves_between_days(day_edges: DataFrame) -> DataFrame:
+    """The first quote of each day with the last one before it. Quotes beyond the edges do no harm."""
+    return _moves(day_edges).where(F.to_date("prev_ts") < F.to_date("ts"))
 
 
-def is_jump(one_part_in: int = 10) -> Column:
-    """Whether a move is larger than the given part of the previous close."""
-    return one_part_in * F.abs(F.col("close_price") - F.col("prev_close")) > F.col("prev_close")
+def moves_within_days(quotes: DataFrame) -> DataFrame:
+    """Each quote with the one before it on the same day."""
+    hourly = quotes.withColumn("hour", slot_start("ts", 60))
+    hour_edges = edges_of(hourly, "hour").select("*", trade_date())
+    between_hours = _moves(hour_edges, "trade_date").where(F.hour("prev_ts") < F.hour("ts"))
+    return _moves(hourly, "hour").unionByName(between_hours)
 
 
-def _moves(quotes: DataFrame, *series: Column | str) -> DataFrame:
+def _moves(quotes: DataFrame, *within: str) -> DataFrame:
     """Quotes of equal time are one, at the highest close."""
-    in_order = Window.partitionBy(*series).orderBy("ts")
+    in_order = Window.partitionBy("ticker", *within).orderBy("ts")
     return (
-        quotes.groupBy("ticker", "ts")
+        quotes.groupBy("ticker", *within, "ts")
         .agg(F.max("close_price").alias("close_price"))
         .withColumns(
             {"prev_ts": F.lag("ts").over(in_order), "prev_close": F.lag("close_price").over(in_order)}
         )
         .where(F.col("prev_ts").isNotNull())
         .withColumn("move_pct", percent_change("close_price", "prev_close"))
+        .select(*MOVE_COLUMNS)
     )

@@ -19,9 +19,11 @@ from marketlake.sources.partitioned import PartitionedTable
 from marketlake.sources.timed import TimedTable
 from marketlake.streaming.runner import StreamHome
 
-QUOTES = "ticker string, ts timestamp_ntz, close_price double"
-EDGES = f"{QUOTES}, trade_date date, year int, month int"
-ALERTS = f"{QUOTES}, prev_ts timestamp_ntz, prev_close double, move_pct double, withdrawn boolean"
+QUOTES = "ticker string, ts timestamp_ntz, close_price double, trade_date date"
+DAY_EDGES = f"{QUOTES}, low double, high double, year int, month int"
+ALERTS = """
+    ticker string, ts timestamp_ntz, close_price double, prev_ts timestamp_ntz, prev_close double,
+    move_pct double, withdrawn boolean"""
 
 _BAR = ["ticker", "ts"]
 
@@ -56,7 +58,7 @@ def keep_price_alerts(home: StreamHome, bars: DataFrame) -> StreamingQuery:
 
 
 def _update_alerts(home: StreamHome, batch: DataFrame) -> None:
-    """Judge again the moves within the hours that a batch touches, and its tickers' moves between hours.
+    """Judge again the moves of a batch's tickers: within its dates, and between days from its first on.
 
     Quotes of equal time are merged by their maximum, so storing a batch twice does no harm.
     """
@@ -64,17 +66,22 @@ def _update_alerts(home: StreamHome, batch: DataFrame) -> None:
     if not dates:
         return
     quotes = home.table("quotes", QUOTES, "ts")
-    edges = PartitionedTable(home.spark, home.path("hour_edges"), EDGES, ("year", "month"))
+    edges = PartitionedTable(home.spark, home.path("day_edges"), DAY_EDGES, ("year", "month"))
     quotes.append(batch)
-    edges.append(with_year_month(alerts.hour_edges(batch).select("*", trade_date())))
-
-    touched = batch.select("ticker", alerts.hour_of()).distinct()
-    inside = lookup(quotes.read(dates).select("*", alerts.hour_of()), touched, touched.columns, "left_semi")
-    with history_around(edges, batch.select("ticker", trade_date()), run_up=1) as around:
-        openings = alerts.moves_between_hours(around).where(trade_date() >= dates[0])
-        moves = alerts.moves_within_hours(inside).unionByName(openings)
-        table = alert_table(home)
-        with staged(_changed_verdicts(moves, table.read_from(dates[0]))) as changes:
+    edges.append(with_year_month(alerts.edges_of(batch)))
+
+    table = alert_table(home)
+    stored = table.read_from(dates[0])
+    # Even a calm day must be looked into if it has an alert: a late bar may now open it instead.
+    alerted_days = stored.select("ticker", trade_date()).distinct()
+    with (
+        history_around(edges, batch, run_up=1) as around,
+        staged(alerts.restless_days(around).unionByName(alerted_days)) as suspect_days,
+    ):
+        inside = lookup(quotes.read(dates), suspect_days, TICKER_DAY, "left_semi")
+        openings = alerts.moves_between_days(around).where(trade_date() >= dates[0])
+        moves = alerts.moves_within_days(inside).unionByName(openings)
+        with staged(_changed_verdicts(moves, stored)) as changes:
             table.upsert(changes, _BAR)
 
 

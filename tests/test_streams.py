@@ -92,9 +92,11 @@ def test_daily_bars_take_in_a_late_bar_and_count_a_replayed_batch_once(home):
     "times",
     [
         ("2024-01-02 10:00", "2024-01-02 10:20", "2024-01-02 10:40"),
+        ("2024-01-02 10:59", "2024-01-02 11:00", "2024-01-02 23:00"),
+        ("2024-01-02 10:00", "2024-01-03 10:00", "2024-01-03 11:00"),
         ("2024-01-02 10:00", "2024-05-02 10:00", "2024-09-02 10:00"),
     ],
-    ids=["within_an_hour", "months_apart"],
+    ids=["within_an_hour", "within_a_day", "new_opening_of_a_calm_day", "months_apart"],
 )
 def test_a_late_bar_withdraws_an_alert_and_another_raises_two(home, times):
     inbox, (first, middle, last) = Inbox(home, "in", schemas.RAW_BARS), map(at, times)
