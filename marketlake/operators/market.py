@@ -1,12 +1,12 @@
 """Comparisons across tickers: movers, breadth, sectors and the market index."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import finite, is_positive, percent_change
 from marketlake.operators.bars import by_day, daily_bars, day_closes
 from marketlake.operators.ranking import exact_median, top_per_group
-from marketlake.operators.timeline import MAX, as_of
+from marketlake.operators.timeline import MAX, SLOT_MINUTES, as_of
 from marketlake.schemas import TICKER_DAY
 
 # A change in percent below this size is floating-point noise.
@@ -86,10 +86,10 @@ def beta_to_index(bars: DataFrame, index: str, min_pairs: int = 21) -> DataFrame
         "trade_date", F.col("day_close").alias("level")
     )
 
-    def simple_return(value: str):
+    def simple_return(value: str) -> Column:
         return F.col(value) / F.lag(value).over(by_day()) - 1
 
-    def varies(value: str):
+    def varies(value: str) -> Column:
         return F.min(value) < F.max(value)
 
     # The index has one level per date, so the broadcast is bounded by the calendar.
@@ -111,7 +111,7 @@ def beta_to_index(bars: DataFrame, index: str, min_pairs: int = 21) -> DataFrame
     return fits.where(F.col("pair_count") >= min_pairs)
 
 
-def attach_index_level(bars: DataFrame, index: str) -> DataFrame:
+def attach_index_level(bars: DataFrame, index: str, slot_minutes: int = SLOT_MINUTES) -> DataFrame:
     """Every bar of the other tickers, with the index's latest quote at or before its time."""
     quotes = bars.where((F.col("ticker") == index) & is_positive("close_price")).select(
         "ts", F.struct("ts", "close_price").alias("quote")
@@ -119,7 +119,7 @@ def attach_index_level(bars: DataFrame, index: str) -> DataFrame:
     others = bars.where(F.col("ticker") != index).select(
         "ticker", "ts", finite("close_price").alias("close_price")
     )
-    return as_of(others, quotes, [], "ts", {"quote": MAX}).select(
+    return as_of(others, quotes, [], "ts", {"quote": MAX}, slot_minutes=slot_minutes).select(
         *others.columns,
         F.col("quote.ts").alias("index_ts"),
         F.col("quote.close_price").alias("index_close"),

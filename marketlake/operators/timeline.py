@@ -1,8 +1,8 @@
 """Running aggregates and as-of lookups over event times, safe when one key holds most events.
 
 A window partitioned by key alone would sort a busy key in a single task. Here events are first
-merged per instant, then scanned within each minute, and each minute is seeded with the aggregate
-of the minutes before it. The only per-key window runs over one row per minute.
+merged per instant, then scanned within slots of some minutes, and each slot is seeded with the
+aggregate of the slots before it. The only per-key window runs over one row per slot.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from marketlake.functions.times import slot_start
 from marketlake.operators.joins import lookup
 
+# A task sorts the distinct instants of one key and slot. Choose shorter slots for tick data.
+SLOT_MINUTES = 15
+
 
 class Fold(NamedTuple):
     """An aggregate, and how to merge two of its partial results, either of which may be null."""
@@ -34,6 +37,7 @@ def running(
     folds: Mapping[str, Fold],
     *,
     from_end: bool = False,
+    slot_minutes: int = SLOT_MINUTES,
 ) -> DataFrame:
     """One row per non-null key and time, with two columns for each column named in ``folds``.
 
@@ -42,22 +46,22 @@ def running(
     """
     order = F.desc if from_end else F.asc
     aggregates = [fold.aggregate(name).alias(name) for name, fold in folds.items()]
-    instants = events.groupBy(*keys, time).agg(*aggregates).withColumn("minute", slot_start(time, 1))
+    instants = events.groupBy(*keys, time).agg(*aggregates).withColumn("slot", slot_start(time, slot_minutes))
 
     def scan(partition: Sequence[str], along: str, last: int, prefix: str) -> list[Column]:
         ordered = Window.partitionBy(*partition).orderBy(order(along))
         frame = ordered.rowsBetween(Window.unboundedPreceding, last)
         return [fold.aggregate(name).over(frame).alias(prefix + name) for name, fold in folds.items()]
 
-    key_minute = [*keys, "minute"]
-    minutes = instants.groupBy(key_minute).agg(*aggregates)
-    seeds = minutes.select(*key_minute, *scan(keys, "minute", -1, "seed_"))
-    within = instants.select("*", *scan(key_minute, time, 0, "within_"))
+    key_slot = [*keys, "slot"]
+    slots = instants.groupBy(key_slot).agg(*aggregates)
+    seeds = slots.select(*key_slot, *scan(keys, "slot", -1, "seed_"))
+    within = instants.select("*", *scan(key_slot, time, 0, "within_"))
     merged = [
         fold.merge(F.col(f"seed_{name}"), F.col(f"within_{name}")).alias(f"running_{name}")
         for name, fold in folds.items()
     ]
-    return within.join(seeds, key_minute).select(*keys, time, *folds, *merged)
+    return within.join(seeds, key_slot).select(*keys, time, *folds, *merged)
 
 
 def as_of(
@@ -68,6 +72,7 @@ def as_of(
     folds: Mapping[str, Fold],
     *,
     from_end: bool = False,
+    slot_minutes: int = SLOT_MINUTES,
 ) -> DataFrame:
     """Give each row the folded columns of its key's events at or before its time.
 
@@ -76,6 +81,6 @@ def as_of(
     """
     on = [*keys, time]
     points = events.select(*on, *folds).unionByName(rows.select(on), allowMissingColumns=True)
-    found = running(points, keys, time, folds, from_end=from_end)
+    found = running(points, keys, time, folds, from_end=from_end, slot_minutes=slot_minutes)
     values = [F.col(f"running_{name}").alias(name) for name in folds]
     return lookup(rows, found.select(*on, *values), on, "left")

@@ -10,7 +10,7 @@ from marketlake.operators.bars import daily_bars
 from marketlake.operators.deliveries import bars_of_versions, latest_versions, newer_versions
 from marketlake.operators.refine import with_year_month
 from marketlake.plans.landing import replace_ticker_days
-from marketlake.plans.refine import renew_refined
+from marketlake.plans.refine import rebuild_refined, renew_refined
 from marketlake.schemas import TICKER_DAY
 from marketlake.scratch import staged
 from marketlake.sources.lake import Lake
@@ -47,5 +47,8 @@ def apply_deliveries(lake: Lake, deliveries: DataFrame, run_time: datetime | Non
             return
         with staged(bars_of_versions(deliveries, versions)) as bars:
             replace_ticker_days(lake, bars)
-            renew_refined(lake, daily_bars(bars), run_time)
+            if lake.refined.is_built():
+                renew_refined(lake, daily_bars(bars), run_time)
+            else:
+                rebuild_refined(lake, run_time=run_time)
         ledger.upsert(versions, TICKER_DAY)

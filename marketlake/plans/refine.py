@@ -73,13 +73,13 @@ def refresh_dates(lake: Lake, dates: Sequence[date], run_time: datetime | None =
     """Bring the refined layer in line with what the raw layer now holds on some dates.
 
     The dates are read again in full, so it does not matter whether their files were added,
-    replaced or merely compacted. The layer is rebuilt if there is none yet, and also if a day has
-    left the raw layer, because that may leave a refined partition without rows.
+    replaced or merely compacted. The layer is rebuilt if it was never completed, and also if a day
+    has left the raw layer, because that may leave a refined partition without rows.
     """
-    lake.refined.recover()
-    if not lake.refined.periods():
+    if not lake.refined.is_built():
         rebuild_refined(lake, run_time=run_time)
         return
+    lake.refined.recover()
     stored = lake.refined.read({(day.year, day.month) for day in dates})
     fresh = daily_bars(lake.raw.read((day,) for day in dates))
     values = F.struct([name for name in fresh.columns if name not in TICKER_DAY])

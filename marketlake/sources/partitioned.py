@@ -19,6 +19,7 @@ from marketlake.session import fit_listing_to_cluster, settings
 from marketlake.sources import storage
 from marketlake.sources.tables import empty_table
 
+_BUILT = "_BUILT"
 _READY = "_READY"
 _PUBLISHED = "_PUBLISHED"
 
@@ -90,6 +91,11 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that do not come from it."""
         self._write(self._balanced(rows), "overwrite", whole_table=True)
+        storage.write_marker(self.spark, f"{self.path}/{_BUILT}")
+
+    def is_built(self) -> bool:
+        """Whether the table has been written by ``overwrite``, and its last run came to an end."""
+        return storage.exists(self.spark, f"{self.path}/{_BUILT}")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that the rows fall in. The rows must not come from the table."""

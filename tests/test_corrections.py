@@ -79,6 +79,13 @@ def test_an_older_or_repeated_delivery_writes_nothing(lake):
     assert_rows(lake.catalog.read().select("day_close"), [(3.0,)])
 
 
+def test_a_refined_layer_that_was_never_completed_is_rebuilt(lake):
+    append_bars(lake, bars(bar("A", "2024-01-02"), bar("B", "2024-01-02")))
+    lake.refined.append(refine(bars(bar("A", "2024-01-02")), RUN_TIME))
+    apply_deliveries(lake, deliveries(delivery("f", "2024-02-01", "A", "2024-01-03", 9)), RUN_TIME)
+    assert_equals_rebuild(lake)
+
+
 def test_a_run_that_stops_between_the_layers_can_be_repeated(lake, monkeypatch):
     def stop(*_):
         raise ConnectionError

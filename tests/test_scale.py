@@ -103,9 +103,10 @@ def test_smoothing_holds_over_decades_of_days(spark):
         assert found.tolist() == pytest.approx(closes.ewm(span=span, adjust=False).mean().tolist(), rel=1e-10)
 
 
-def test_intermediate_results_go_to_the_shared_folder(spark):
+def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     checkpoints = set(shared.glob("*/rdd-*"))
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     materialize(spark.range(3))
     assert len(set(shared.glob("*/rdd-*")) - checkpoints) == 1
     folders = set(shared.iterdir())
