@@ -9,6 +9,7 @@ from marketlake.cli import commands
 from marketlake.operators.selection import DEFAULT_PERIOD, PERIODS, DateRange, parse_date
 from marketlake.queries.index import queries_by_name
 from marketlake.sources.lake import Lake, Layout
+from marketlake.sources.timed import DEFAULT_DAYS_PER_FOLDER
 
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
@@ -20,6 +21,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
             DateRange.parse(args.start, args.end)
         except ValueError as refusal:
             parser.error(f"--start and --end: {refusal}")
+    if args.command == "stream" and len(args.inputs) != len(commands.STREAMS[args.job][1]):
+        parser.error(f"wrong number of input folders for {args.job}")
     return args
 
 
@@ -56,6 +59,17 @@ def _parser() -> ArgumentParser:
     command(commands.run_repair_catalog, lake)
     command(commands.run_status, lake)
 
+    job = command(commands.run_stream, stream)
+    job.add_argument("job", choices=commands.STREAMS)
+    job.add_argument("home", help="folder for the job's progress and tables")
+    job.add_argument("inputs", nargs="+", help="folder to watch; for uploads, then the one of their notices")
+    job.add_argument(
+        "--days-per-folder",
+        type=int,
+        default=DEFAULT_DAYS_PER_FOLDER,
+        help="an update rewrites whole folders, so a busy feed wants few; keep it the same for one home",
+    )
+
     query = command(commands.run_query)
     query.add_argument("name", choices=queries_by_name(), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("tables", help="folder of input tables")

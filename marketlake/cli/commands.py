@@ -24,8 +24,19 @@ from marketlake.sources.listing import list_files
 from marketlake.sources.providers import ClientProvider, Provider, TableProvider
 from marketlake.sources.registry import read_registry
 from marketlake.sources.snapshots import write_csv_snapshot, write_parquet_snapshot
+from marketlake.streaming import arrivals, bars
 from marketlake.streaming.refresh import correct_on_delivery, refresh_on_arrival
-from marketlake.streaming.runner import watch
+from marketlake.streaming.runner import StreamHome, watch
+
+# The streaming jobs that keep tables of their own, each with the schemas of the folders that it watches.
+STREAMS = {
+    "daily-bars": (bars.keep_daily_bars, [schemas.RAW_BARS]),
+    "price-alerts": (bars.keep_price_alerts, [schemas.RAW_BARS]),
+    "new-files": (arrivals.note_new_files, [schemas.LAKE_FILES]),
+    "unique-arrivals": (arrivals.collapse_notices, [schemas.ARRIVAL_EVENTS]),
+    "arrival-bursts": (arrivals.track_bursts, [schemas.ARRIVAL_EVENTS]),
+    "unconfirmed-uploads": (arrivals.match_uploads, [schemas.UPLOAD_LOG, schemas.ARRIVAL_EVENTS]),
+}
 
 
 def run_ingest(spark: SparkSession, args: Namespace) -> bool:
@@ -76,6 +87,13 @@ def run_correct(spark: SparkSession, args: Namespace) -> None:
     correct_on_delivery(_lake(spark, args), deliveries, args.every).awaitTermination()
 
 
+def run_stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep daily bars, price alerts or a table about arrivals current from folders of new files."""
+    start, inputs = STREAMS[args.job]
+    streams = [watch(spark, folder, schema) for folder, schema in zip(args.inputs, inputs, strict=True)]
+    start(StreamHome(spark, args.home, args.every, args.days_per_folder), *streams).awaitTermination()
+
+
 def run_answer_notices(spark: SparkSession, args: Namespace) -> None:
     """Store a receipt for each arrival notice and a refresh request for each accepted one."""
     answer_notices(_lake(spark, args), spark.read.schema(schemas.ARRIVAL_EVENTS).parquet(args.events))

@@ -40,7 +40,7 @@ class CatalogTable:
         storage.make_folder(spark, self.stored.path)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {_identifier(self.database)}"
-            f" LOCATION {_literal(self.database_folder)}"
+            f" LOCATION {_literal(storage.qualified(spark, self.database_folder))}"
         )
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self.stored.schema}) USING parquet"

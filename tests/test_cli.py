@@ -5,13 +5,17 @@ import pytest
 
 from marketlake.cli import main
 from marketlake.sources.snapshots import read_csv_snapshot
-from tests.builders import deliveries, delivery
+from marketlake.streaming.bars import daily_table
+from marketlake.streaming.runner import StreamHome
+from tests.builders import bars, daily, deliveries, delivery
 from tests.compare import assert_rows
 
 CLIENT = ["--client", "tests.test_cli:client", "--as-of", "2025-03-31"]
 
 
 def make_client():
+    """A nested function travels to the executors by value, so they need not import this module."""
+
     def download(symbol, **request):
         times = pd.date_range("2025-03-03", periods=2 if symbol == "^BVSP" else 0)
         return pd.DataFrame(dict.fromkeys(["Open", "High", "Low", "Close", "Volume"], 10), times)
@@ -32,6 +36,7 @@ def test_load_refine_correct_and_look_after_a_lake(spark, lake, awkward, tmp_pat
     run("correct", f"{tmp_path}/landing")
     assert_rows(lake.catalog.read().select("ticker", "sma_7"), [("IBOV", 10.0), ("IBOV", 11.0)])
     run("backfill", *CLIENT, "--start", "2025-03-04", "--end", "2025-03-05")
+    run("refill-gaps", *CLIENT[:2])
     run("refresh")
     assert_rows(lake.catalog.read().select("ticker", "sma_7"), [("IBOV", 10.0), ("IBOV", 10.0)])
 
@@ -48,6 +53,13 @@ def test_an_ingest_without_bars_exits_with_failure(spark, tmp_path):
     assert main(["ingest", str(tmp_path), *CLIENT, "--tickers", "PETR4"]) == 1
 
 
+def test_a_stream_job_keeps_its_table_in_its_home(spark, tmp_path):
+    bars(*daily("A", [1, 2])).write.parquet(f"{tmp_path}/in")
+    assert main(["stream", "daily-bars", f"{tmp_path}/home", f"{tmp_path}/in", "--days-per-folder", "1"]) == 0
+    home = StreamHome(spark, f"{tmp_path}/home", days_per_folder=1)
+    assert_rows(daily_table(home).read().select("day_close"), [(1.0,), (2.0,)])
+
+
 def test_a_query_runs_as_of_the_given_time(spark, awkward, tmp_path):
     main(["query", "hourly_activity", awkward, "--now", "2030-01-02T00:30", "--output", f"{tmp_path}/out"])
     assert spark.read.parquet(f"{tmp_path}/out").where("NOT stalled OR year(hour_start) < 2030").isEmpty()
@@ -61,6 +73,7 @@ def test_a_query_runs_as_of_the_given_time(spark, awkward, tmp_path):
         ["backfill", "lake", *CLIENT, "--end", "2025-01-01"],
         ["refine", "lake", "--date", "01/02/2025"],
         ["query", "read_table", "tables"],
+        ["stream", "unconfirmed-uploads", "home", "uploads"],
     ],
 )
 def test_bad_arguments_are_refused_before_anything_runs(arguments):

@@ -65,6 +65,17 @@ def test_refresh_follows_added_replaced_compacted_and_removed_bars(lake):
     refresh_and_check()
 
 
+def test_a_refresh_that_starts_on_an_empty_lake_sees_its_first_files(lake):
+    running = refresh.refresh_on_arrival(lake, every="100 milliseconds", files_per_batch=1)
+    try:
+        running.processAllAvailable()
+        append_bars(lake, bars(*daily("A", [1, 2])))
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_rows(lake.catalog.read().select("sma_7"), [(1.0,), (1.5,)])
+
+
 def test_corrections_survive_a_replay_and_an_older_delivery(lake, home):
     inbox = Inbox(home, "landing", schemas.BAR_DELIVERIES)
     inbox.send(delivery("new", "2024-03-02", "A", "2024-01-02", 2))
