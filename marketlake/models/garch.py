@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.models.series import return_series
+from marketlake.session import fixed_shuffle_tasks
 
 ESTIMATES = ("mean_return", "omega", "alpha", "beta", "next_day_volatility", "log_likelihood")
 
@@ -54,7 +55,7 @@ def fit_garch(bars: DataFrame, min_returns: int = 30) -> DataFrame:
     )
     schema = ", ".join([series.drop("returns").schema.toDDL(), *(f"{name} double" for name in ESTIMATES)])
     # Fitting is heavy for the size of its input, which Spark would otherwise pack into few tasks.
-    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = fixed_shuffle_tasks(bars.sparkSession)
     persistence = F.col("alpha") + F.col("beta")
     return (
         series.repartition(tasks, "ticker")

@@ -8,6 +8,7 @@ from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlake.session import is_local
 from marketlake.sources.storage import WorkFolder, qualified
 
 
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
             context.setCheckpointDir(configured)
         return configured.rstrip("/")
     if in_use is None:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="marketlake-"))
     return context.getCheckpointDir()

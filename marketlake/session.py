@@ -5,12 +5,17 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block and then put back what was there."""
+    """Apply SQL settings for the length of a block and then put back what was there.
+
+    Jobs that run in other threads of the same session see them too.
+    """
     before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
@@ -24,6 +29,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors are on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def fixed_shuffle_tasks(spark: SparkSession) -> int:
+    """The tasks for a shuffle that Spark cannot resize as it runs, such as that of a stream's state.
+
+    A cluster may grow, so there the session's setting stands. One machine has no use for more
+    tasks than cores.
+    """
+    configured = int(spark.conf.get(SHUFFLE_TASKS))
+    return min(configured, spark.sparkContext.defaultParallelism) if is_local(spark) else configured
+
+
 def fit_listing_to_cluster(spark: SparkSession) -> None:
     """List partition folders with one task per core, unless the user has chosen a number.
 

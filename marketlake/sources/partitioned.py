@@ -26,12 +26,6 @@ _PUBLISHED = "_PUBLISHED"
 # Opening a file costs more than filling a small one, so even a small write uses every core.
 _SPREAD_SMALL_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
 
-# On a local or mounted disk Hadoop puts a checksum file beside each file. Parquet has its own.
-_NO_CHECKSUM_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
 Distribution = Callable[[DataFrame], DataFrame]
 
 
@@ -186,7 +180,7 @@ class PartitionedTable:
                 partitionBy=self.partition_by,
                 compression="snappy",
                 partitionOverwriteMode="static" if whole_table else "dynamic",
-                **_NO_CHECKSUM_FILES,
+                **storage.without_checksum_files(self.spark),
             )
 
 

@@ -52,6 +52,16 @@ def require_replaceable(spark: SparkSession, path: str, prefix: str = "part-") -
             raise FileExistsError(f"{path} holds {name}, which is not part of an earlier output")
 
 
+def without_checksum_files(spark: SparkSession) -> dict[str, str]:
+    """Write options that spare Parquet, which has checksums of its own, a side file on a local disk.
+
+    There are none if the cluster has chosen its own implementation of the local file system.
+    """
+    if spark._jsc.hadoopConfiguration().get("fs.file.impl"):
+        return {}
+    return {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+
 class WorkFolder:
     """A uniquely named folder that belongs to this run: the only thing the library removes."""
 

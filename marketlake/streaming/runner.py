@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from marketlake.scratch import staged
-from marketlake.session import fit_listing_to_cluster, settings
+from marketlake.session import SHUFFLE_TASKS, fit_listing_to_cluster, fixed_shuffle_tasks, settings
 from marketlake.sources import storage
 from marketlake.sources.timed import DEFAULT_DAYS_PER_FOLDER, TimedTable
 
@@ -60,7 +60,7 @@ class StreamHome:
         unset = {
             key: value for key, value in _STATE_DEFAULTS.items() if not self.spark.conf.get(key, None)
         }
-        with settings(self.spark, unset):
+        with settings(self.spark, {**unset, SHUFFLE_TASKS: str(fixed_shuffle_tasks(self.spark))}):
             return writer.trigger(**trigger).start(checkpointLocation=self.path("progress"))
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
