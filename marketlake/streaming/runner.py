@@ -12,12 +12,9 @@ from marketlake.sources import storage
 from marketlake.sources.timed import DEFAULT_DAYS_PER_FOLDER, TimedTable
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it off the executors' heaps.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+# Its changelog checkpoints stay off: in Spark 4.1 an interrupted task can break them for its retries.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def watch(
@@ -57,10 +54,11 @@ class StreamHome:
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume a stream whose sink is already chosen."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        unset = {
-            key: value for key, value in _STATE_DEFAULTS.items() if not self.spark.conf.get(key, None)
+        state = {
+            _STATE_STORE: self.spark.conf.get(_STATE_STORE, _ROCKSDB),
+            SHUFFLE_TASKS: str(fixed_shuffle_tasks(self.spark)),
         }
-        with settings(self.spark, {**unset, SHUFFLE_TASKS: str(fixed_shuffle_tasks(self.spark))}):
+        with settings(self.spark, state):
             return writer.trigger(**trigger).start(checkpointLocation=self.path("progress"))
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
