@@ -38,6 +38,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet: Spark then knows the size when it plans a join."""
+    path = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Compute rows once into a Parquet copy that lasts for the length of a block.

@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
 
+# For steps whose result is written down: their shuffle files go at once, not at some later collection.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
