@@ -39,7 +39,7 @@ class Tile:
         self._holders = np.repeat(np.arange(len(rows)), np.diff(self._bounds))
         self._cells = self._holders * len(vocabulary) + self._tokens
         self._is_marked = np.zeros(len(vocabulary), bool)
-        self._owned = [np.searchsorted(vocabulary, owned.values.to_numpy()) for owned in rows["owned"]]
+        self._owned = [np.searchsorted(vocabulary, np.sort(owned)) for owned in rows["owned"].to_numpy()]
 
         indexed = np.diff(self._bounds) - similarity.least_overlap(self._sizes, self._sizes) + 1
         postings = ranges(self._bounds[:-1], indexed.clip(min=0))
