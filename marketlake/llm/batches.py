@@ -33,9 +33,13 @@ def over_texts(
 
 def chunks(texts: pa.Array) -> Chunks:
     """Runs of whole texts of about ``CHUNK_BYTES`` together."""
-    places = offsets(pc.binary_length(texts).to_numpy())[:-1] // CHUNK_BYTES
-    for first, last in pairwise([*run_starts(places), len(texts)]):
-        yield texts[first:last].to_pylist()
+    return (part.to_pylist() for part in slices(texts, pc.binary_length(texts).to_numpy()))
+
+
+def slices(rows: pa.Array, sizes: np.ndarray) -> Iterator[pa.Array]:
+    """Runs of whole rows whose sizes add up to about ``CHUNK_BYTES``."""
+    cuts = run_starts(offsets(sizes)[:-1] // CHUNK_BYTES)
+    return (rows[first:last] for first, last in pairwise([*cuts, len(rows)]))
 
 
 def offsets(lengths) -> np.ndarray:
