@@ -1,14 +1,121 @@
-"""Each text operator applied to a whole table in a folder of inputs, with production parameters."""
+"""Each text operator applied to a whole table in a folder of inputs, with production parameters.
+
+Bulky results, such as token ids, are reported as SHA-256 digests, so that two runs are easy to compare.
+"""
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marketlake.llm.bpe import Vocabulary, encode_texts
+from marketlake.llm.decontaminate import find_contamination
+from marketlake.llm.expressions import or_empty
 from marketlake.llm.jaccard import similarity_groups
+from marketlake.llm.quality import judge_quality
+from marketlake.llm.secret_scan import SHAPES, find_secrets
+from marketlake.llm.sharding import assign_shards, even_tree, placement
 from marketlake.llm.shingles import Similarity
-from marketlake.llm.tables import read_table
+from marketlake.llm.tables import read_table, tokenizer_file
+from marketlake.llm.toxicity import learn_lexicon, score_toxicity
+from marketlake.llm.unigram import UnigramModel, count_tokens
+from marketlake.llm.urls import Rule, is_junk_page, judge_urls
+
+BPE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
+
+URL_RULES = (
+    Rule("block", "net", "/"),
+    Rule("allow", "example.net", "/en/"),
+    Rule("block", "example.com", "/de/"),
+    Rule("allow", "org", "/fr/"),
+)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Encode and decode every document: its number of tokens, and digests of the ids and of their bytes."""
+    vocabulary = Vocabulary.read(tokenizer_file(BPE_RANKS, tokenizers))
+    return encode_texts(read_table(spark, folder, "documents"), vocabulary, decode=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        _digest(F.col("ids").cast("array<string>"), " ").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def jaccard_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are chained together by sharing 85 % of their 4-word shingles."""
     return similarity_groups(read_table(spark, folder, "documents"), Similarity(4, Fraction(85, 100)))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the words of every document that lie in ten-word windows of benchmark items, and those items."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        _digest(F.sort_array(F.col("item_ids").cast("array<string>")), ",").alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page's URL. Pages have no labels, so templates learn from which are junk."""
+    return judge_urls(read_table(spark, folder, "pages").withColumn("is_bad", is_junk_page("html")), URL_RULES)
+
+
+def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Count every document's tokens under the best-scoring segmentation into 32,000 SentencePiece pieces."""
+    model = UnigramModel.read(tokenizer_file(PIECE_MODEL, tokenizers))
+    return count_tokens(read_table(spark, folder, "documents"), model)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a lexicon learned from four fifths of the labels; the rest are held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, folder, "documents")
+    lexicon = learn_lexicon(docs, read_table(spark, folder, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, lexicon).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """List every document's secrets as ``kind:start:end``, with counts and a digest of the known shapes."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda found: found["kind"].isin(*kinds))
+
+    def written(spans: Column | str) -> Column:
+        return F.transform(spans, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"]))
+
+    kinds = [shape.kind for shape in SHAPES]
+    return find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        _digest(written(of_kinds(*kinds)), ",").alias("base_sha256"),
+        F.array_join(written("spans"), ",").alias("spans"),
+    )
+
+
+def shard_plan(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
+    """Give every document its shard and slot by its id, and the shard it would have with one shard more."""
+    text = or_empty("text")
+    sized = read_table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(text).cast("bigint") + 8).alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    grown = placement("doc_id", even_tree(shards + 1))["shard"].alias("grown_shard")
+    return assign_shards(sized, even_tree(shards)).select(
+        *sized.columns, F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack"
+    )
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure every document, and judge it by the base rules and by cutoffs certified for its language."""
+    judged = judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return judged.drop("n_capitals", "n_digits")
+
+
+def _digest(texts: Column, separator: str) -> Column:
+    return F.sha2(F.array_join(texts, separator), 256)
