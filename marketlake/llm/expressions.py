@@ -34,7 +34,7 @@ def running_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, level: Column) -> Column:
         stride = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda total, at: total + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(sums, lambda total, at: total + F.when(at < stride, 0).otherwise(sums[at - stride]))
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
@@ -53,8 +53,8 @@ def merge_spans(spans: Column | str) -> Column:
     spans = F.col(spans) if isinstance(spans, str) else spans
 
     def merged(starts: Column, ends: Column) -> Column:
-        opening = F.filter(starts, lambda start, at: F.coalesce(start > F.get(ends, at - 1), F.lit(True)))
-        closing = F.filter(ends, lambda end, at: F.coalesce(end < F.get(starts, at + 1), F.lit(True)))
+        opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))
+        closing = F.filter(ends, lambda end, at: (at == F.size(ends) - 1) | (end < F.get(starts, at + 1)))
         return F.zip_with(opening, closing, span)
 
     edges = F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends"))

@@ -56,7 +56,7 @@ CLASSES = (
 # Candidates in which one of these patterns is found are not secrets.
 ALLOW_LIST = (
     r"^[^A-Z0-9]*$|^[^a-z0-9]*$|^[^A-Za-z]*$",  # one kind of character: words, constants and numbers
-    r"^[+/_-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]++(?![a-z0-9])|[0-9]++(?![A-Za-z]))[+/_-]*+)++$",  # names, paths
+    r"^[+/_-]*+(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}(?![a-z0-9])|[0-9]++(?![A-Za-z]))[+/_-]*+)++$",  # names, paths
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"^sha(?:1|256|384|512)-",  # integrity hashes
     r"^(?:iVBORw0KGgo|/9j/|R0lGOD)",  # inline PNG, JPEG and GIF images
@@ -129,12 +129,13 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
 
     def scan(codes: Column) -> Column:
         def slide(state: Column, at: Column) -> Column:
-            counts, entering, leaving = state["counts"], codes[at], F.get(codes, at - width)
-            dropped = F.coalesce(gain[counts[leaving] - 1], F.lit(0.0))
+            counts, entering = state["counts"], codes[at]
+            leaving = F.when(at < width, -1).otherwise(codes[at - width])
+            dropped = F.when(at < width, 0.0).otherwise(gain[counts[leaving] - 1])
             total = state["total"] + F.when(entering == leaving, 0.0).otherwise(gain[counts[entering]] - dropped)
 
             def recount(count: Column, code: Column) -> Column:
-                return count + (code == entering).cast("int") - code.eqNullSafe(leaving).cast("int")
+                return count + (code == entering).cast("int") - (code == leaving).cast("int")
 
             least = F.when(at >= width - 1, F.least(state["least"], total))
             return _entropy_state(F.transform(counts, recount), total, least)
