@@ -30,6 +30,10 @@ EXCEPTIONS = (
 # Hits count per so many words. A shorter text counts as this long, so that one word cannot condemn it.
 PER_WORDS = 100
 
+# A word can become a term if so many toxic texts hold it, and it is so many times denser in them.
+_FEWEST_TEXTS, _LEAST_RATIO = 3, 20
+_RIDGE = 0.005
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -128,7 +132,7 @@ def _term_rates(terms: Sequence[str], exceptions: Sequence[str]) -> Column:
 
 
 def _typical_words(sample: DataFrame, count: int) -> list[str]:
-    """Words that several toxic texts hold and that are five times denser there, the densest first."""
+    """Words that several toxic texts hold and that are far denser there than in clean ones, the densest first."""
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return []
@@ -141,12 +145,12 @@ def _typical_words(sample: DataFrame, count: int) -> list[str]:
         (F.sum(F.when(is_toxic, F.col("weight"))) / sizes[1]).alias("in_toxic"),
         (F.sum(F.when(is_toxic, 0).otherwise(F.col("weight"))) / sizes[0]).alias("in_clean"),
     )
-    lead = F.col("in_toxic") - 5 * F.col("in_clean")
-    typical = tallies.where((F.col("texts") > 1) & (lead > 0) & (F.col("word") != ""))
+    lead = F.col("in_toxic") - _LEAST_RATIO * F.col("in_clean")
+    typical = tallies.where((F.col("texts") >= _FEWEST_TEXTS) & (lead > 0) & (F.col("word") != ""))
     return [row.word for row in typical.orderBy(lead.desc(), "word").limit(count).collect()]
 
 
-def _fit_weights(rates: pa.ListArray, toxic: np.ndarray, count: int, ridge: float = 0.05) -> tuple[float, list]:
+def _fit_weights(rates: pa.ListArray, toxic: np.ndarray, count: int) -> tuple[float, list]:
     """Ridge logistic regression with weights of zero or more, by accelerated projected gradient steps."""
     entries = rates.flatten()
     rows, terms, values = rates.value_parent_indices().to_numpy(), *map(np.asarray, entries.flatten())
@@ -154,12 +158,12 @@ def _fit_weights(rates: pa.ListArray, toxic: np.ndarray, count: int, ridge: floa
     # The bias is one more term, which every text holds once. Steps come from a bound on the curvature.
     rows, terms = np.append(rows, np.arange(len(toxic))), np.append(terms, np.full(len(toxic), count))
     values, lowest = np.append(values, np.ones(len(toxic))), np.append(np.zeros(count), -np.inf)
-    steps = 1 / (np.bincount(terms, values * np.bincount(rows, values)[rows]) / 4 + ridge)
+    steps = 1 / (np.bincount(terms, values * np.bincount(rows, values)[rows]) / 4 + _RIDGE)
 
     weights, ahead, age = np.zeros(count + 1), np.zeros(count + 1), 0
     while True:
         errors = _logistic(np.bincount(rows, values * ahead[terms])) - toxic
-        better = np.maximum(ahead - steps * (np.bincount(terms, values * errors[rows]) + ridge * ahead), lowest)
+        better = np.maximum(ahead - steps * (np.bincount(terms, values * errors[rows]) + _RIDGE * ahead), lowest)
         if np.abs((ahead - better) / steps).max() < 1e-2:
             return round(float(better[-1]), 4), better[:-1].round(4).tolist()
         age = 0 if ((ahead - better) / steps) @ (better - weights) > 0 else age + 1
