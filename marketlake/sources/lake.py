@@ -4,6 +4,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from marketlake.scratch import new_folder
 from marketlake.sources import storage
 from marketlake.sources.catalog import CatalogTable
 from marketlake.sources.partitioned import PartitionedTable
+from marketlake.sources.raw import RawTable
 from marketlake.sources.tables import empty_table
 
 APPLIED_DELIVERIES = """
@@ -30,13 +32,21 @@ class Layout(Enum):
     BY_MONTH = "month"
 
 
+class LayoutConflict(ValueError):
+    """A lake was opened with another layout than its refined layer has."""
+
+
 @dataclass(frozen=True)
 class Lake:
-    """A lake under ``root``, whose refined layer is published as ``database.table``."""
+    """A lake under ``root``, whose refined layer is published as ``database.table``.
+
+    ``layout`` is for a new lake, by default ``BY_TICKER``. An existing one keeps the layout that its
+    folders have and refuses any other.
+    """
 
     spark: SparkSession
     root: str
-    layout: Layout = Layout.BY_TICKER
+    layout: Layout | None = None
     database: str = "market"
     table: str = "daily_bars"
 
@@ -69,21 +79,22 @@ class Lake:
     def raw(self) -> PartitionedTable:
         """Bars as they were loaded, under ``raw/date=YYYY-MM-DD``."""
         schema = f"{schemas.RAW_BARS}, date date"
-        return PartitionedTable(
-            self.spark, self.path("raw"), schema, ("date",), sort_by=("ticker", "ts")
-        )
+        return RawTable(self.spark, self.path("raw"), schema, ("date",), sort_by=("ticker", "ts"))
 
-    @property
+    @cached_property
     def refined(self) -> PartitionedTable:
         """Daily bars with their moving averages and daily change."""
-        by_ticker = self.layout is Layout.BY_TICKER
+        stored = self._stored_layout()
+        if stored and self.layout not in (None, stored):
+            raise LayoutConflict(f"{self.root} is laid out by {stored.value}, not by {self.layout.value}")
+        by_month = (stored or self.layout) is Layout.BY_MONTH
         return PartitionedTable(
             self.spark,
             self.path("refined"),
             schemas.REFINED,
             period_by=("year", "month"),
-            split_by=("ticker",) if by_ticker else (),
-            sort_by=("trade_date",) if by_ticker else ("ticker", "trade_date"),
+            split_by=() if by_month else ("ticker",),
+            sort_by=("ticker", "trade_date") if by_month else ("trade_date",),
         )
 
     @property
@@ -100,3 +111,9 @@ class Lake:
     def raw_bars(self) -> DataFrame:
         """The whole raw layer, with each bar's folder date as ``trade_date``."""
         return self.raw.read().withColumnRenamed("date", "trade_date")
+
+    def _stored_layout(self) -> Layout | None:
+        for month in storage.matching(self.spark, self.path("refined", "year=*", "month=*")):
+            if name := storage.first_name(self.spark, month):
+                return Layout.BY_TICKER if name.startswith("ticker=") else Layout.BY_MONTH
+        return None

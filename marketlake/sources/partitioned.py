@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marketlake.operators.joins import lookup
+from marketlake.scratch import staged
 from marketlake.session import fit_listing_to_cluster, settings
 from marketlake.sources import storage
 from marketlake.sources.tables import empty_table
@@ -73,6 +74,10 @@ class PartitionedTable:
         folders = (path.split("/")[-len(self.period_by) :] for path in storage.matching(self.spark, pattern))
         return sorted(tuple(map(_calendar_value, names)) for names in folders)
 
+    def folder_of(self, period: Sequence) -> str:
+        """A period's folder, relative to the table's."""
+        return "/".join(f"{name}={value}" for name, value in zip(self.period_by, period))
+
     def periods_of(self, rows: DataFrame) -> list[tuple]:
         """The calendar periods that some rows fall in."""
         return [tuple(period) for period in rows.select(*self.period_by).distinct().collect()]
@@ -83,8 +88,17 @@ class PartitionedTable:
         self._write(self._balanced(rows), "append")
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table with rows that do not come from it."""
-        self._write(self._balanced(rows), "overwrite", whole_table=True)
+        """Replace the whole table with rows that do not come from it.
+
+        The new files are written beside the old ones and take their place only once all are complete,
+        so a failed write leaves the table as it was. Partitions without new rows go last.
+        """
+        had_rows = bool(self.periods())
+        self.replace_partitions(rows)
+        if had_rows:
+            held, wanted = (side.select(self.partition_by).distinct() for side in (self._scan(None), rows))
+            with staged(held.subtract(wanted)) as outdated:
+                self.remove(outdated)
         storage.write_marker(self.spark, f"{self.path}/{_BUILT}")
 
     def is_built(self) -> bool:
@@ -105,6 +119,7 @@ class PartitionedTable:
         self.recover()
         periods = self.periods_of(rows)
         if periods and self._has_folders(periods):
+            self.require_rewritable(periods)
             kept = lookup(self._scan(periods), rows.select(*keys).distinct(), keys, "left_anti")
             if self.split_by:
                 touched = rows.select(self.partition_by).distinct()
@@ -114,15 +129,38 @@ class PartitionedTable:
             self._write(self._balanced(rows), "overwrite")
         return periods
 
-    def rewrite_partitions(self, rows: DataFrame, distribute: Distribution | None = None) -> None:
+    def remove(self, keys: DataFrame) -> None:
+        """Rewrite the periods of some keys, which include ``period_by``, without the rows that have them."""
+        self.recover()
+        if periods := self.periods_of(keys):
+            self.require_rewritable(periods)
+            kept = lookup(self._scan(periods), keys, keys.columns, "left_anti")
+            self.rewrite_partitions(kept, whole=periods)
+
+    def require_rewritable(self, periods: Sequence[tuple]) -> None:
+        """Refuse periods that hold more than the table's rows. Only a shared table has any."""
+
+    def rewrite_partitions(
+        self, rows: DataFrame, distribute: Distribution | None = None, whole: Sequence[tuple] = ()
+    ) -> None:
         """Replace partitions with rows derived from them, losing none if the run stops midway.
 
         ``distribute`` takes the rows and spreads them over tasks, and so over files. By default
-        each partition goes to one task, and a large one to several.
+        each partition goes to one task, and a large one to several. The periods in ``whole`` also
+        lose the partitions that get no rows.
         """
         folder = storage.WorkFolder(self.spark, f"{self.path}/_pending")
         rows.select(self.columns).write.parquet(folder.path)
         storage.write_marker(self.spark, f"{folder.path}/{_READY}")
+        for period in whole:
+            nothing = empty_table(self.spark, self.schema)
+            nothing.write.save(
+                f"{self.path}/{self.folder_of(period)}",
+                format="parquet",
+                mode="overwrite",
+                partitionBy=self.partition_by,
+                partitionOverwriteMode="static",
+            )
         self._publish(folder.path, distribute or self._balanced)
         folder.discard()
 
@@ -144,13 +182,7 @@ class PartitionedTable:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _pattern(self, periods: list[tuple] | None) -> str:
-        if periods is None:
-            return self.path
-        folders = (
-            "/".join(f"{name}={value}" for name, value in zip(self.period_by, period))
-            for period in periods
-        )
-        return f"{self.path}/{{{','.join(folders)}}}"
+        return self.path if periods is None else f"{self.path}/{{{','.join(map(self.folder_of, periods))}}}"
 
     def _has_folders(self, periods: list[tuple] | None) -> bool:
         return periods != [] and storage.any_match(self.spark, self._pattern(periods))
@@ -159,18 +191,15 @@ class PartitionedTable:
         if not self._has_folders(periods):
             return empty_table(self.spark, self.schema)
         fit_listing_to_cluster(self.spark)
-        return self.spark.read.load(
-            self._pattern(periods),
-            format="parquet",
-            schema=self.schema,
-            basePath=self.path,
-            pathGlobFilter="*.parquet",
-        )
+        return self._load(self._pattern(periods), basePath=self.path, pathGlobFilter="*.parquet")
+
+    def _load(self, pattern: str, **options: str) -> DataFrame:
+        return self.spark.read.load(pattern, format="parquet", schema=self.schema, **options)
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.columns).hint("rebalance", *self.partition_by)
 
-    def _write(self, rows: DataFrame, mode: str, whole_table: bool = False) -> None:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         ordered = rows.select(self.columns).sortWithinPartitions(*self.partition_by, *self.sort_by)
         with settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
             ordered.write.save(
@@ -179,7 +208,7 @@ class PartitionedTable:
                 mode=mode,
                 partitionBy=self.partition_by,
                 compression="snappy",
-                partitionOverwriteMode="static" if whole_table else "dynamic",
+                partitionOverwriteMode="dynamic",
                 **storage.without_checksum_files(self.spark),
             )
 

@@ -1,9 +1,13 @@
 """The few folder operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Files that hold no data: checksums, and the markers of finished writes and of folders on object stores.
+MARKER = re.compile(r"_SUCCESS|_BUILT|_READY|_PUBLISHED|\..*\.crc|.*_\$folder\$")
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -18,9 +22,25 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, in order. Meant for folders and markers, not data."""
+    """The paths that match a glob pattern, in order. Meant for a few folders, not for a whole layer."""
     file_system, location = _locate(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])
+    found = file_system.globStatus(location)
+    if not found:
+        return []
+    # Joined in the JVM, the paths cross to Python in one call instead of three each.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return sorted(getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
+
+
+def first_name(spark: SparkSession, folder: str) -> str | None:
+    """The name of some entry of a folder that Spark does not take for hidden, without listing the rest."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        name = entries.next().getPath().getName()
+        if not name.startswith(("_", ".")):
+            return name
+    return None
 
 
 def any_match(spark: SparkSession, pattern: str) -> bool:
@@ -29,6 +49,13 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number and the total size of the files under a folder."""
+    file_system, location = _locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, if they are absent."""
     file_system, location = _locate(spark, path)
