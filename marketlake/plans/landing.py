@@ -49,7 +49,7 @@ def land_snapshot(lake: Lake, snapshot_path: str) -> DataFrame:
 
 def raw_files(lake: Lake, dates: Collection[date] | None = None) -> DataFrame:
     """The raw layer's Parquet files, or those of some dates, each with its folder's ``trade_date``."""
-    prefix = "raw" if dates is None else f"raw/date={{{','.join(map(str, dates))}}}"
+    prefix = "raw/date=*" if dates is None else f"raw/date={{{','.join(map(str, dates))}}}"
     files = list_files(lake.spark, lake.root, prefix).where(is_parquet("file_path"))
     dated = files.withColumn("trade_date", date_in_path("file_path").try_cast("date"))
     return dated.where(F.col("trade_date").isNotNull())

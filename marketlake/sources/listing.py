@@ -1,35 +1,81 @@
-"""Listings of stored files. File contents are never read."""
+"""Listings of stored files, made by the executors. File contents are never read."""
 
+import re
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.functions.paths import unescape
-from marketlake.functions.times import wall_clock_in
-from marketlake.session import fit_listing_to_cluster
+from marketlake.functions.times import from_epoch
+from marketlake.scratch import stored
+from marketlake.session import fixed_shuffle_tasks
 from marketlake.sources import storage
+from marketlake.sources.storage import MARKER
 from marketlake.sources.tables import empty_table
 
+# An entry without a size is a folder that has yet to be opened.
+_ENTRIES = "path string, size_bytes bigint, modified_ms bigint"
+_ENTRY = pa.struct([("path", pa.string()), ("size_bytes", pa.int64()), ("modified_ms", pa.int64())])
+
 
-def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Path relative to ``root``, size and UTC modification time of the files under a prefix.
+def list_files(spark: SparkSession, root: str, prefix: str = "", spread_levels: int = 0) -> DataFrame:
+    """Path relative to ``root``, size and UTC modification time of every file under a prefix, as of now.
 
-    The files are those that Spark would read, at any depth: it passes over empty ones and names
-    that begin with ``_`` or a dot. The prefix may be a glob pattern. A missing folder gives an
-    empty listing.
+    Empty and hidden files are listed, at any depth; only markers and checksums are not. The prefix may
+    be a glob pattern, and a missing folder gives an empty listing. Each folder that matches it is listed
+    by one task, or with ``spread_levels`` each folder so many levels further down.
     """
-    folder = f"{root}/{prefix}"
-    if not storage.any_match(spark, folder):
+    store, base = split_location(storage.qualified(spark, root))
+    tops = [split_location(path)[1] for path in storage.matching(spark, f"{root}/{prefix}")]
+    if not tops:
         return empty_table(spark, schemas.LAKE_FILES)
-    fit_listing_to_cluster(spark)
-    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
-        relative_path(spark, root, "_metadata.file_path").alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        wall_clock_in("modificationTime").alias("modified_at"),
+    entries = spark.createDataFrame(pa.Table.from_batches([_entries([(path, None, None) for path in tops])]))
+    for level in range(spread_levels + 1):
+        open_folders = partial(_open_folders, store=store, recursive=level == spread_levels)
+        entries = entries.repartition(fixed_shuffle_tasks(spark), "path").mapInArrow(open_folders, _ENTRIES)
+    return stored(
+        entries.select(
+            F.substr("path", F.lit(len(base.rstrip("/")) + 2)).alias("file_path"),
+            "size_bytes",
+            from_epoch("modified_ms", "MILLISECOND").alias("modified_at"),
+        )
     )
 
 
+def split_location(qualified: str) -> tuple[str, str]:
+    """A path as Hadoop writes it, as the URI of its file system for Arrow and the path within that."""
+    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(.*)", qualified, re.DOTALL).groups("")
+    return f"{'s3' if scheme == 's3a' else scheme}://{authority}/", path
+
+
 def relative_path(spark: SparkSession, root: str, file_uri: str) -> Column:
     """A column of file URIs, as a scan reports them, as plain paths relative to ``root``."""
     root_length = len(storage.qualified(spark, root).rstrip("/"))
     return F.substr(unescape(file_uri), F.lit(root_length + 2))
+
+
+def _open_folders(batches: Iterator[pa.RecordBatch], store: str, recursive: bool) -> Iterator[pa.RecordBatch]:
+    file_system, bucket = fs.FileSystem.from_uri(store)
+    bucket = bucket.rstrip("/")
+
+    def describe(found: fs.FileInfo) -> tuple:
+        facts = (found.size, found.mtime_ns // 10**6) if found.is_file else (None, None)
+        return found.path.removeprefix(bucket), *facts
+
+    for batch in batches:
+        yield batch.drop_null()
+        for path in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
+            inside = [file_system.get_file_info(bucket + path)]
+            if not inside[0].is_file:
+                inside = file_system.get_file_info(fs.FileSelector(bucket + path, True, recursive))
+            wanted = (found for found in inside if found.is_file or not recursive)
+            yield _entries([describe(found) for found in wanted if not MARKER.fullmatch(found.base_name)])
+
+
+def _entries(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY))

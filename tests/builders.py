@@ -71,6 +71,17 @@ def registry(*tickers, sector=None) -> DataFrame:
     return table(schemas.INSTRUMENTS, [(ticker, f"{ticker}.XM", None, sector) for ticker in tickers])
 
 
+def save_with_pandas(path: Path, rows, zoned: bool) -> None:
+    """Save bars as an older loader did: nanosecond instants with a symbol, or 96-bit wall clocks without."""
+    frame = as_arrow(rows, schemas.RAW_BARS).to_pandas(coerce_temporal_nanoseconds=True)
+    frame.columns = ["ticker", "data", "abertura", "maxima", "minima", "fechamento", "volume", "simbolo"]
+    path.parent.mkdir(parents=True, exist_ok=True)
+    if zoned:
+        frame.assign(data=frame["data"].dt.tz_localize("America/Sao_Paulo")).to_parquet(path)
+    else:
+        frame.drop(columns="simbolo").to_parquet(path, use_deprecated_int96_timestamps=True)
+
+
 def data_files(folder: str) -> set[str]:
     """The Parquet files under a folder. Each write gives its files new names."""
     names = (str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet"))

@@ -10,12 +10,15 @@ from marketlake.plans.corrections import correct_raw
 from marketlake.plans.landing import append_bars, land_snapshot, replace_ticker_days
 from marketlake.plans.maintenance import compact_raw
 from marketlake.plans.manifest import audit_files, file_contents
+from marketlake.plans.refine import rebuild_refined
 from marketlake.scratch import materialize
+from marketlake.sources.checked import ForeignFiles
 from marketlake.sources.lake import Lake
+from marketlake.sources.legacy import append_zoned_files
 from marketlake.sources.listing import list_files
 from marketlake.sources.partitioned import PartitionedTable
 from marketlake.sources.snapshots import write_parquet_snapshot
-from tests.builders import bar, bars, daily, data_files, deliveries, delivery, folders_of
+from tests.builders import bar, bars, daily, data_files, deliveries, delivery, folders_of, save_with_pandas
 from tests.compare import assert_rows
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
@@ -126,3 +129,49 @@ def test_the_audit_notices_a_lost_file(spark, tmp_path):
         audit_files(lake, recorded).drop("last_modified"),
         [(FIRST, 0, 0, 1, 0, 0), (SECOND, 2, 2, 0, 1, kept.stat().st_size)],
     )
+
+
+@pytest.mark.parametrize("spread_levels", [0, 2])
+def test_listing_finds_empty_and_hidden_files_but_no_markers(spark, tmp_path, spread_levels):
+    sizes = {
+        "raw/d/a.parquet": 3, "raw/d/empty.parquet": 0, "raw/d/_b.parquet": 1, "raw/_x/y/z/.c.parquet": 2
+    }
+    for name, size in {**sizes, "raw/_SUCCESS": 0, "raw/d/.a.parquet.crc": 4}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("x" * size)
+    assert_rows(
+        list_files(spark, str(tmp_path), "raw", spread_levels).drop("modified_at"), list(sizes.items())
+    )
+
+
+@pytest.mark.parametrize("kind", ["int96", "nanoseconds", "zoned"])
+def test_a_foreign_file_stops_every_job_that_would_misread_it(filled, kind):
+    late_bar = bar("OLD", "2024-01-01 22:30", symbol="OLD.XM")
+    if kind == "zoned":
+        append_zoned_files(bars(late_bar), filled.raw.path)
+    else:
+        save_with_pandas(
+            Path(filled.raw.path, f"date={FIRST}", "old.parquet"), [late_bar], kind == "nanoseconds"
+        )
+    before = data_files(filled.root)
+    for job in (
+        compact_raw, rebuild_refined, lambda lake: replace_ticker_days(lake, bars(bar("A", "2024-01-01")))
+    ):
+        with pytest.raises(ForeignFiles):
+            job(filled)
+    assert data_files(filled.root) == before
+
+
+@pytest.mark.parametrize("name", ["notes.csv", "_kept.parquet"])
+def test_a_file_that_scans_pass_over_is_not_lost_to_a_rewrite(filled, name):
+    stray = Path(filled.raw.path, f"date={FIRST}", name)
+    stray.write_text("keep me")
+    with pytest.raises(ForeignFiles, match=name):
+        replace_ticker_days(filled, bars(bar("A", "2024-01-01")))
+    assert stray.read_text() == "keep me"
+
+
+def test_a_bar_in_the_folder_of_another_date_is_refused(filled):
+    bars(bar("A", "2024-01-05")).write.parquet(f"{filled.raw.path}/date={FIRST}", mode="append")
+    with pytest.raises(Exception, match="another date"):
+        rebuild_refined(filled)
