@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import percent_change
@@ -45,29 +45,41 @@ def refine(bars: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def renew(refined: DataFrame, new_days: DataFrame, run_time: datetime) -> DataFrame:
-    """The refined rows that new or corrected daily bars affect.
+    """The refined rows that new or corrected daily bars add or change.
 
-    Those are each touched ticker's rows from its earliest new date on. The rest of its history
-    comes from ``refined``, so no raw bar is read again. That must hold the ticker's later rows and
-    the ``RUN_UP_DAYS`` before them; each of those remembers when the ticker started.
+    The rest of a touched ticker's history comes from ``refined``, so no raw bar is read again. That
+    must hold the ``RUN_UP_DAYS`` rows on either side of its new days, or all its rows if it gets a new
+    first date. Each row remembers when the ticker started.
     """
     stored = refined.select(
         *new_days.columns,
         F.lit(False).alias("is_new"),
         F.date_sub("trade_date", "days_since_start").alias("started"),
+        _values(refined).alias("held"),
     )
     fresh = new_days.withColumns({"is_new": F.lit(True), "started": F.col("trade_date")})
     versions = by_day().orderBy("trade_date", "is_new")
-    history = fresh.unionByName(stored).withColumns(
+    history = fresh.unionByName(stored, allowMissingColumns=True).withColumns(
         {
             "is_replaced": F.equal_null(F.lead("trade_date").over(versions), "trade_date"),
             "started": F.min("started").over(versions.rowsBetween(*_ALL_ROWS)),
+            "held": F.coalesce("held", F.lag("held").over(versions)),
         }
     )
-    return (
-        add_indicators(history.where(~F.col("is_replaced")), "started")
-        .withColumn("is_affected", F.bool_or("is_new").over(by_day()))
-        .where("is_affected")
-        .drop("is_new", "started", "is_replaced", "is_affected")
-        .withColumn("processed_at", moment(run_time))
-    )
+    renewed = add_indicators(history.where(~F.col("is_replaced")), "started")
+    affected = renewed.withColumn("is_affected", F.bool_or("is_new").over(by_day())).where("is_affected")
+    return _changed(affected, refined, run_time)
+
+
+def close_up(refined: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows that change in the whole histories of some tickers, now that days have been taken out."""
+    return _changed(add_indicators(refined.withColumn("held", _values(refined))), refined, run_time)
+
+
+def _values(refined: DataFrame) -> Column:
+    return F.struct([name for name in refined.columns if name != "processed_at"])
+
+
+def _changed(rows: DataFrame, refined: DataFrame, run_time: datetime) -> DataFrame:
+    differing = rows.where(~F.equal_null(_values(refined), "held"))
+    return differing.withColumn("processed_at", moment(run_time)).select(refined.columns)

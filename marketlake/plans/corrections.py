@@ -25,9 +25,11 @@ def correct_raw(lake: Lake, deliveries: DataFrame) -> list[date]:
 
 
 def correct_refined(lake: Lake, deliveries: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Replace each delivered day in the refined layer; return the renewed rows as stored."""
+    """Replace each delivered day in the refined layer; return each ticker's rows from its first on."""
     with staged(daily_bars(bars_of_versions(deliveries, latest_versions(deliveries)))) as days:
-        months = renew_refined(lake, days, run_time)
+        renew_refined(lake, days, run_time)
+        (first,) = days.agg(F.min("trade_date")).first()
+    months = [month for month in lake.refined.periods() if first and month >= (first.year, first.month)]
     starts = deliveries.groupBy("ticker").agg(F.to_date(F.min("ts")).alias("renewed_from"))
     renewed = lake.refined.read(months).join(starts, "ticker")
     return renewed.where(F.col("trade_date") >= F.col("renewed_from")).drop("renewed_from")
@@ -39,7 +41,7 @@ def apply_deliveries(lake: Lake, deliveries: DataFrame, run_time: datetime | Non
     So deliveries may come in any order and more than once. They are marked as applied last: a run
     that stops before that does all its steps again, and each of them can be repeated.
     """
-    ledger = lake.applied_deliveries
+    ledger, is_built = lake.applied_deliveries, lake.refined.is_built()
     offered = with_year_month(latest_versions(deliveries))
     with staged(newer_versions(offered, ledger.read(ledger.periods_of(offered)))) as versions:
         if versions.isEmpty():
@@ -47,7 +49,7 @@ def apply_deliveries(lake: Lake, deliveries: DataFrame, run_time: datetime | Non
             return
         with staged(bars_of_versions(deliveries, versions)) as bars:
             replace_ticker_days(lake, bars)
-            if lake.refined.is_built():
+            if is_built:
                 renew_refined(lake, daily_bars(bars), run_time)
             else:
                 rebuild_refined(lake, run_time=run_time)

@@ -1,7 +1,7 @@
 """Build the refined layer from the raw one, whole or in part, and publish it in the catalog."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions.times import is_one_of, utc_now
 from marketlake.operators.bars import daily_bars
-from marketlake.operators.refine import RUN_UP_DAYS, refine, renew
+from marketlake.operators.refine import RUN_UP_DAYS, close_up, refine, renew, with_year_month
 from marketlake.schemas import TICKER_DAY
 from marketlake.scratch import staged
 from marketlake.sources.catalog import TableConflict
@@ -38,7 +38,7 @@ def rebuild_refined(
 
     ``arrival_date`` names the partition whose arrival prompted the run and filters nothing: every
     indicator depends on the days before it. The old output is touched only once the new one is
-    complete, so it survives a read error, and an empty raw layer leaves it as it is.
+    complete, so it survives a read or write error, and an empty raw layer leaves it as it is.
     """
     log.info("rebuilding %s for the arrival of %s", lake.refined.path, arrival_date or "any date")
     with staged(refine(lake.raw.read(), run_time or utc_now())) as refined:
@@ -52,54 +52,63 @@ def rebuild_refined(
     return report
 
 
-def renew_refined(lake: Lake, new_days: DataFrame, run_time: datetime | None = None) -> list[tuple]:
+def renew_refined(lake: Lake, new_days: DataFrame, run_time: datetime | None = None) -> None:
     """Put new or corrected daily bars into the refined layer and repair the rows after them.
 
-    Only partitions that hold renewed rows are rewritten, and their years and months are returned.
-    Doing it again changes no value.
+    Only partitions in which a value changes are rewritten, and only the months of the new days are
+    looked at in the catalog. Doing it again writes nothing.
     """
-    lake.refined.recover()
-    with (
-        history_around(lake.refined, new_days, RUN_UP_DAYS) as history,
-        staged(renew(history, new_days, run_time or utc_now())) as renewed,
-    ):
-        months = lake.refined.upsert(renewed, TICKER_DAY)
-    log.info("renewed refined rows in %d months", len(months))
-    publish(lake)
-    return months
+    _renew(lake, new_days, run_time or utc_now())
+    publish(lake, lake.refined.periods_of(with_year_month(new_days)))
 
 
 def refresh_dates(lake: Lake, dates: Sequence[date], run_time: datetime | None = None) -> None:
     """Bring the refined layer in line with what the raw layer now holds on some dates.
 
-    The dates are read again in full, so it does not matter whether their files were added,
-    replaced or merely compacted. The layer is rebuilt if it was never completed, and also if a day
-    has left the raw layer, because that may leave a refined partition without rows.
+    The dates are read again in full, so it does not matter whether their files were added, replaced
+    or merely compacted. The layer is rebuilt only if it was never completed.
     """
+    run_time, months = run_time or utc_now(), {(day.year, day.month) for day in dates}
     if not lake.refined.is_built():
         rebuild_refined(lake, run_time=run_time)
         return
     lake.refined.recover()
-    stored = lake.refined.read({(day.year, day.month) for day in dates})
     fresh = daily_bars(lake.raw.read((day,) for day in dates))
     values = F.struct([name for name in fresh.columns if name not in TICKER_DAY])
-    before = stored.where(is_one_of("trade_date", dates)).select(*TICKER_DAY, values.alias("old"))
+    stored = lake.refined.read(months).where(is_one_of("trade_date", dates))
+    before = stored.select(*TICKER_DAY, values.alias("old"))
     compared = fresh.select(*TICKER_DAY, values.alias("new")).join(before, TICKER_DAY, "full")
     with staged(compared.where(~F.equal_null("new", "old")).select(*TICKER_DAY, "new.*")) as changed:
         changes, present = changed.agg(F.count("*"), F.count("bar_count")).first()
         if present < changes:
-            rebuild_refined(lake, run_time=run_time)
-        elif changes:
-            renew_refined(lake, changed, run_time)
-        else:
-            publish(lake)
+            _withdraw(lake, changed.where(F.col("bar_count").isNull()).select(TICKER_DAY), run_time)
+        if present:
+            _renew(lake, changed.where(F.col("bar_count").isNotNull()), run_time)
+    publish(lake, months)
 
 
-def publish(lake: Lake) -> str | None:
-    """Register the refined layer and its partitions. A catalog error is returned, not raised."""
+def publish(lake: Lake, months: Iterable[tuple] | None = None) -> str | None:
+    """Register the refined layer, or some months of it. A catalog error is returned, not raised."""
     try:
-        lake.catalog.sync()
+        lake.catalog.sync(months)
     except (PySparkException, Py4JJavaError, TableConflict) as error:
         log.error("the refined files are in place but %s is not updated: %s", lake.catalog.name, error)
         return str(error)
     return None
+
+
+def _renew(lake: Lake, new_days: DataFrame, run_time: datetime) -> None:
+    lake.refined.recover()
+    with (
+        history_around(lake.refined, new_days, RUN_UP_DAYS) as history,
+        staged(renew(history, new_days, run_time)) as renewed,
+    ):
+        log.info("renewed refined rows in %d months", len(lake.refined.upsert(renewed, TICKER_DAY)))
+
+
+def _withdraw(lake: Lake, days: DataFrame, run_time: datetime) -> None:
+    """Take out days that have left the raw layer. They go last, so a stopped run finds them again."""
+    rest = lake.refined.read().join(days, "ticker", "left_semi").join(days, TICKER_DAY, "left_anti")
+    with staged(close_up(rest, run_time)) as renewed:
+        lake.refined.upsert(renewed, TICKER_DAY)
+    lake.refined.remove(with_year_month(days))

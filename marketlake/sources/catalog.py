@@ -1,8 +1,10 @@
 """An external catalog table over a partitioned folder, so that the folder can be queried in SQL."""
 
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +14,10 @@ from marketlake.sources import storage
 from marketlake.sources.partitioned import PartitionedTable
 from marketlake.sources.tables import empty_table
 
+# The table property that lists the periods with registered partitions, whose folders may since have gone.
+_PERIODS = "marketlake.periods"
+_PARTITIONS_PER_STATEMENT = 500
+
 
 class TableConflict(Exception):
     """The table's name is taken by a table over another folder."""
@@ -48,11 +54,47 @@ class CatalogTable:
             f" LOCATION {_literal(storage.qualified(spark, self.stored.path))}"
         )
 
-    def sync(self) -> None:
-        """Register new partition folders and drop the entries whose folder is gone."""
+    def sync(self, periods: Iterable[Sequence] | None = None) -> None:
+        """Register new partition folders and drop the entries whose folder is gone.
+
+        Given some periods, only those are looked at, unless the table was never synchronised in full.
+        """
+        for _ in self.sync_by_period(periods):
+            pass
+
+    def sync_by_period(self, periods: Iterable[Sequence] | None = None) -> Iterator[tuple[set, set]]:
+        """Like ``sync``, yielding each period's partition names before and after. One is held at a time."""
+        spark = self.stored.spark
+        self.create_if_absent()
+        fit_listing_to_cluster(spark)
+        recorded = dict(spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(_PERIODS)
+        if recorded is None:
+            known = set(map(self.stored.folder_of, self.stored.periods_of(self.partitions())))
+        else:
+            known = set(recorded.split())
+        if periods is None or recorded is None:
+            folders = known | set(map(self.stored.folder_of, self.stored.periods()))
+        else:
+            folders = set(map(self.stored.folder_of, periods))
+
+        for folder in sorted(folders):
+            listed = spark.sql(f"SHOW PARTITIONS {self.name} {_specification(folder)}").collect()
+            before, after = {name for (name,) in listed}, self._partition_folders(folder)
+            self._alter("ADD IF NOT EXISTS", " ", sorted(after - before))
+            self._alter("DROP IF EXISTS", ", ", sorted(before - after))
+            yield before, after
+        if recorded is None or not folders <= known:
+            names = _literal(" ".join(sorted(known | folders)))
+            spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({_literal(_PERIODS)} = {names})")
+        spark.catalog.refreshTable(self.name)
+
+    def create_view(self, view: str, columns: Mapping[str, str]) -> str:
+        """Serve the table in its database as a view with some columns renamed; return the view's name."""
+        name = f"{_identifier(self.database)}.{_identifier(view)}"
+        renamed = ", ".join(f"{_identifier(own)} AS {_identifier(shown)}" for own, shown in columns.items())
         self.create_if_absent()
-        fit_listing_to_cluster(self.stored.spark)
-        self.stored.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self.stored.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {renamed} FROM {self.name}")
+        return name
 
     def read(self) -> DataFrame:
         """The rows of the registered partitions; none if the folder has never been written."""
@@ -63,13 +105,26 @@ class CatalogTable:
 
     def partitions(self) -> DataFrame:
         """The partitions that the catalog lists at this moment, as typed columns."""
+        return self.stored.spark.sql(f"SHOW PARTITIONS {self.name}").select(self.partition_values())
+
+    def partition_values(self) -> list[Column]:
+        """The typed values in a column of ``partition`` names."""
         fields = StructType.fromDDL(self.stored.schema)
         folders = F.str_to_map("partition", F.lit("/"), F.lit("="))
-        values = [
+        return [
             unescape(folders[name]).cast(fields[name].dataType).alias(name)
             for name in self.stored.partition_by
         ]
-        return self.stored.spark.sql(f"SHOW PARTITIONS {self.name}").select(values)
+
+    def _partition_folders(self, folder: str) -> set[str]:
+        pattern = "/".join([self.stored.path, folder, *(f"{name}=*" for name in self.stored.split_by)])
+        depth = len(self.stored.partition_by)
+        return {"/".join(path.split("/")[-depth:]) for path in storage.matching(self.stored.spark, pattern)}
+
+    def _alter(self, action: str, separator: str, partitions: list[str]) -> None:
+        for first in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
+            batch = map(_specification, partitions[first : first + _PARTITIONS_PER_STATEMENT])
+            self.stored.spark.sql(f"ALTER TABLE {self.name} {action} {separator.join(batch)}")
 
     def _check_location(self) -> None:
         spark = self.stored.spark
@@ -80,9 +135,15 @@ class CatalogTable:
             raise TableConflict(f"{self.name} lies over {location}, not over {expected}")
 
 
+def _specification(partition: str) -> str:
+    """A partition's folder name as SQL."""
+    parts = (part.split("=", 1) for part in partition.split("/"))
+    return f"PARTITION ({', '.join(f'{name} = {_literal(unquote(value))}' for name, value in parts)})"
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
 def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,32 +13,34 @@ from marketlake.sources.partitioned import PartitionedTable
 
 @contextmanager
 def history_around(table: PartitionedTable, days: DataFrame, run_up: int) -> Iterator[DataFrame]:
-    """The rows of the tickers in ``days``, from at least ``run_up`` dates before their first on.
+    """The rows of each ticker in ``days``, from ``run_up`` dates before its first to as many after its last.
 
-    ``table`` has ``ticker`` and ``trade_date`` and is filed by year and month. An update of the
-    latest days reads only the last few months. Older months are searched just for the tickers that
-    come up short there, because they are new or were halted.
+    ``table`` has ``ticker`` and ``trade_date`` and is filed by year and month. Only the months around
+    each ticker's own days are read. All months are searched just for the tickers that come up short
+    there, because they are new, were halted or get a new first date.
     """
-    (earliest,) = days.agg(F.min("trade_date")).first()
-    if earliest is None:
-        yield table.read([])
-        return
     # Twice the dates and a week cover the weekends and holidays of a ticker that trades daily.
-    horizon = earliest - timedelta(days=2 * run_up + 7)
-    months = table.periods()
-    older = [month for month in months if month < (horizon.year, horizon.month)]
-    starts = days.groupBy("ticker").agg(F.min("trade_date").alias("start"))
-    recent = table.read(months[len(older) :]).join(starts, "ticker")
-    if not older:
-        yield recent.drop("start")
+    margin, day = 2 * run_up + 7, F.col("trade_date")
+    spans = days.groupBy("ticker").agg(
+        F.min(day).alias("start"),
+        F.max(day).alias("end"),
+        F.trunc(F.min(day) - margin, "month").alias("opens"),
+        F.last_day(F.max(day) + margin).alias("closes"),
+    )
+    reached = spans.select(F.explode(F.sequence("opens", "closes", F.expr("INTERVAL 1 MONTH"))).alias("day"))
+    months = set(table.periods())
+    near = months & set(map(tuple, reached.select(F.year("day"), F.month("day")).distinct().collect()))
+    if near == months:
+        yield table.read(months).join(spans, "ticker", "left_semi")
         return
 
-    settled = (
-        recent.where(F.col("trade_date") < F.col("start"))
-        .groupBy("ticker")
-        .agg(F.count_distinct("trade_date").alias("dates"))
-        .where(F.col("dates") >= run_up)
+    nearby = table.read(near).join(spans, "ticker").where(day.between(F.col("opens"), F.col("closes")))
+    before, after = (
+        F.count_distinct(F.when(side, day)) for side in (day < F.col("start"), day > F.col("end"))
     )
-    with staged(starts.join(settled, "ticker", "left_anti")) as short:
-        earlier = table.read([] if short.isEmpty() else older).join(short, "ticker", "left_semi")
-        yield recent.drop("start").unionByName(earlier)
+    has_run_up = (before >= run_up) | (F.min("opens") <= date(*min(months), 1))
+    has_sequel = ((after >= run_up) & (before > 0)) | (F.max("closes") >= date(*max(months), 1))
+    settled = nearby.groupBy("ticker").agg((has_run_up & has_sequel).alias("is_settled")).where("is_settled")
+    with staged(spans.join(settled, "ticker", "left_anti")) as short:
+        whole = table.read([] if short.isEmpty() else months).join(short, "ticker", "left_semi")
+        yield nearby.join(short, "ticker", "left_anti").select(table.columns).unionByName(whole)

@@ -1,5 +1,6 @@
 """Late and corrected days end in the table that a full rebuild gives, for a fraction of the work."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,8 +8,8 @@ import pytest
 from marketlake.operators.refine import refine
 from marketlake.plans import corrections
 from marketlake.plans.corrections import apply_deliveries, correct_refined
-from marketlake.plans.landing import append_bars
-from marketlake.plans.refine import rebuild_refined
+from marketlake.plans.landing import append_bars, replace_dates
+from marketlake.plans.refine import rebuild_refined, refresh_dates
 from marketlake.sources.lake import Lake, Layout
 from tests.builders import RUN_TIME, bar, bars, daily, data_files, deliveries, delivery, folders_of
 from tests.compare import assert_rows, assert_same
@@ -98,3 +99,37 @@ def test_a_run_that_stops_between_the_layers_can_be_repeated(lake, monkeypatch):
     apply_deliveries(lake, late, RUN_TIME)
     assert_rows(lake.raw_bars().select("close_price"), [(1.0,), (9.0,), (3.0,)])
     assert_equals_rebuild(lake)
+
+
+def test_an_old_correction_touches_only_the_months_in_which_values_change(spark, monkeypatch):
+    lake, statements, run_sql = Lake.scratch(spark, Layout.BY_MONTH), [], spark.sql
+    fill(lake, *daily("A", JANUARY_TO_JUNE), *daily("B", JANUARY_TO_JUNE))
+    before = data_files(lake.refined.path)
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run_sql(text))
+    apply_deliveries(lake, deliveries(delivery("f", "2024-07-01", "A", "2024-01-20", 99)), RUN_TIME)
+    assert folders_of(before ^ data_files(lake.refined.path)) == {"year=2024/month=1", "year=2024/month=2"}
+    assert [text for text in statements if "PARTITION" in text] == [
+        f"SHOW PARTITIONS {lake.catalog.name} PARTITION (year = '2024', month = '1')"
+    ]
+    assert_equals_rebuild(lake)
+
+
+def test_corrections_reach_across_halts_and_from_a_new_first_date_to_the_end(any_lake):
+    halted = [*daily("HALTED", range(1, 31)), *daily("HALTED", range(1, 31), "2024-11-01")]
+    fill(any_lake, *daily("A", range(1, 340)), *daily("LATE", range(1, 330), "2024-01-10"), *halted)
+    days = {"A": "2024-07-15", "LATE": "2024-01-05", "HALTED": "2024-01-25"}
+    apply_deliveries(
+        any_lake, deliveries(*(delivery("f", "2025-01-01", *day, 99) for day in days.items())), RUN_TIME
+    )
+    assert_equals_rebuild(any_lake)
+
+
+def test_days_that_leave_the_raw_layer_are_withdrawn_without_a_rebuild(any_lake):
+    fill(any_lake, *daily("A", JANUARY_TO_JUNE), *daily("B", range(1, 41)), bar("ONCE", "2024-01-01"))
+    before = data_files(any_lake.refined.path)
+    replace_dates(any_lake, bars(bar("A", "2024-01-01", 1)))
+    refresh_dates(any_lake, [date(2024, 1, 1)], RUN_TIME)
+    assert {
+        name.split("/")[1] for name in before ^ data_files(any_lake.refined.path)
+    } == {"month=1", "month=2"}
+    assert_equals_rebuild(any_lake)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from marketlake.operators.bars import daily_bars
 from marketlake.operators.refine import refine
 from marketlake.plans.landing import append_bars, replace_dates
-from marketlake.plans.refine import RefineReport, rebuild_refined
-from marketlake.sources.legacy import in_portuguese
+from marketlake.plans.refine import RefineReport, rebuild_refined, refresh_dates
+from marketlake.sources.lake import Lake, Layout, LayoutConflict
+from marketlake.sources.legacy import PORTUGUESE_REFINED
 from tests.awkward_tables import ROWS
 from tests.builders import RUN_TIME, at, bar, bars, daily, data_files, folders_of
 from tests.compare import assert_rows, assert_same
@@ -71,7 +72,8 @@ def test_rebuild_publishes_all_dates_whichever_one_arrived(spark, lake):
     }
     published = spark.sql(f"SELECT ticker, bar_count, processed_at FROM {lake.catalog.name}")
     assert_rows(published, [("007", 2, RUN_TIME), ("B", 1, RUN_TIME)])
-    assert_rows(in_portuguese(lake.catalog.read()).select("mes", "qtd_operacoes"), [(1, 2), (2, 1)])
+    view = lake.catalog.create_view("older", PORTUGUESE_REFINED)
+    assert_rows(spark.sql(f"SELECT mes, qtd_operacoes FROM {view}"), [(1, 2), (2, 1)])
 
 
 def test_rebuild_drops_what_has_left_the_raw_layer(any_lake):
@@ -104,3 +106,37 @@ def test_a_catalog_error_is_reported_and_keeps_the_data(spark, lake):
     report = rebuild_refined(lake)
     assert "lies over" in report.catalog_error
     assert report.rows_written == lake.refined.read().count() == 1
+
+
+def test_a_failed_write_leaves_the_old_table_readable(any_lake):
+    append_bars(any_lake, bars(bar("A", "2024-01-02", 1)))
+    rebuild_refined(any_lake)
+    replacement = refine(bars(bar("A", "2024-01-02", 2)), RUN_TIME)
+    failing = replacement.withColumn(
+        "sma_7", F.when(F.col("sma_7") > 0, F.raise_error("disk full")).otherwise(0.0)
+    )
+    with pytest.raises(Exception, match="disk full"):
+        any_lake.refined.overwrite(failing)
+    assert_rows(any_lake.catalog.read().select("day_close"), [(1.0,)])
+
+
+def test_a_month_without_rows_leaves_the_table(any_lake):
+    any_lake.refined.overwrite(refine(bars(bar("A", "2024-01-02"), bar("A", "2024-02-02")), RUN_TIME))
+    any_lake.catalog.sync()
+    any_lake.refined.overwrite(refine(bars(bar("A", "2024-02-02")), RUN_TIME))
+    any_lake.catalog.sync()
+    assert_rows(any_lake.catalog.read().select("month"), [(2,)])
+
+
+def test_a_lake_keeps_its_layout_and_refuses_another(spark):
+    built = Lake.scratch(spark, Layout.BY_MONTH)
+    append_bars(built, bars(bar("A", "2024-01-02"), bar("B", "2024-01-02")))
+    rebuild_refined(built)
+    append_bars(built, bars(bar("A", "2024-01-03")))
+    with pytest.raises(LayoutConflict):
+        refresh_dates(Lake(spark, built.root, Layout.BY_TICKER, built.database), [date(2024, 1, 3)])
+
+    reopened = Lake(spark, built.root, database=f"{built.database}_again")
+    refresh_dates(reopened, [date(2024, 1, 3)])
+    assert folders_of(data_files(built.refined.path)) == {"year=2024/month=1"}
+    assert_rows(reopened.catalog.read().select("ticker"), [("A",), ("A",), ("B",)])
