@@ -14,6 +14,10 @@ from marketlake.functions.numbers import column
 
 EPOCH = datetime(1970, 1, 1)
 
+# The exchange's clock against UTC, and the hour on it from which a day's bar is final.
+EXCHANGE_ZONE = "-03:00"
+CLOSING_HOUR = 18
+
 _DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _TIME = r"\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?"
 _OFFSET = r"[+-]\d{2}:\d{2}"

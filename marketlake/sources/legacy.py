@@ -11,16 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions.times import trade_date, wall_clock_in
+from marketlake.functions.times import EXCHANGE_ZONE, trade_date, wall_clock_in
 from marketlake.session import settings
 from marketlake.sources.partitioned import PartitionedTable
 
-EXCHANGE_ZONE = "-03:00"
-
 PORTABLE_FILES = f"ticker string, ts timestamp_ltz, {schemas.PRICE_FIELDS}, volume bigint"
 ZONED_FILES = f"{PORTABLE_FILES}, symbol string"
 
-# The Portuguese names of the raw and the refined columns. The others are the same in both languages.
+# The Portuguese names of the raw columns that have one, and of all refined ones in their published order.
 PORTUGUESE_RAW = {
     "ts": "data",
     "open_price": "abertura",
@@ -30,6 +28,7 @@ PORTUGUESE_RAW = {
     "symbol": "simbolo",
 }
 PORTUGUESE_REFINED = {
+    "ticker": "ticker",
     "trade_date": "data_negociacao",
     "total_volume": "volume_financeiro_negociado",
     "bar_count": "qtd_operacoes",
@@ -43,17 +42,12 @@ PORTUGUESE_REFINED = {
     "prev_avg_close": "preco_dia_anterior",
     "pct_change": "variacao_diaria_pct",
     "days_since_start": "dias_desde_inicio",
+    "processed_at": "data_processamento",
     "year": "ano",
     "month": "mes",
-    "processed_at": "data_processamento",
 }
 
 
-def in_portuguese(refined: DataFrame) -> DataFrame:
-    """The refined table under the column names that queries written for an older lake use."""
-    return refined.withColumnsRenamed(PORTUGUESE_REFINED)
-
-
 def read_mixed_raw(
     spark: SparkSession, path: str, zone: str = EXCHANGE_ZONE, stored_as: Mapping[str, str] | None = None
 ) -> DataFrame:

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.functions.times import wall_clock_in
+from marketlake.functions.times import EXCHANGE_ZONE
 from marketlake.sources import storage
+from marketlake.sources.checked import ForeignFiles, read_checked
+from marketlake.sources.pandas_files import read_pandas_files
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -29,19 +31,15 @@ def write_parquet_snapshot(rows: DataFrame, path: str) -> None:
     rows.write.parquet(path, mode="overwrite", compression="snappy")
 
 
-def read_parquet_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The bars of a Parquet snapshot. A column that its files lack is null."""
-    return spark.read.schema(schemas.RAW_BARS).parquet(path)
+def read_parquet_snapshot(spark: SparkSession, path: str, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """The bars of a Parquet snapshot: one of this library's, or one that pandas saved.
 
-
-def read_nanosecond_snapshot(spark: SparkSession, path: str, zone: str = "UTC") -> DataFrame:
-    """The bars of a snapshot saved by pandas, whose nanosecond times Spark has no type for.
-
-    Pass the exchange's zone if the times were saved with one, and leave ``zone`` otherwise.
+    ``zone`` is the exchange's, for times that were saved as instants in UTC.
     """
-    stored = spark.read.schema(schemas.RAW_BARS.replace("timestamp_ntz", "bigint")).parquet(path)
-    instant = F.timestamp_micros(F.expr("(ts - pmod(ts, 1000)) div 1000"))
-    return stored.withColumn("ts", wall_clock_in(instant, zone))
+    try:
+        return read_checked(spark, path, schemas.RAW_BARS, schemas.BAR_COLUMNS)
+    except ForeignFiles:
+        return read_pandas_files(spark, path, zone)
 
 
 def write_csv_snapshot(bars: DataFrame, path: str) -> None:

@@ -7,6 +7,7 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from marketlake import schemas
 from marketlake.operators.bars import stack_feeds
 from marketlake.sources import legacy, snapshots
 from tests.awkward_tables import ROWS
@@ -35,8 +36,9 @@ def test_a_snapshot_is_not_written_over_other_files(spark, tmp_path, write):
 @pytest.mark.parametrize("zone", [None, "America/Sao_Paulo"])
 def test_nanosecond_snapshots_keep_their_wall_clock(spark, tmp_path, zone):
     times = pd.DatetimeIndex(["2024-03-01 22:30:00.123456789"], tz=zone)
-    pd.DataFrame({"ticker": ["A"], "ts": times}).to_parquet(tmp_path / "saved.parquet")
-    saved = snapshots.read_nanosecond_snapshot(spark, f"{tmp_path}/saved.parquet", zone or "UTC")
+    values = dict.fromkeys(schemas.BAR_VALUES, 1)
+    pd.DataFrame({"ticker": ["A"], "ts": times, **values}).to_parquet(tmp_path / "saved.parquet")
+    saved = snapshots.read_parquet_snapshot(spark, f"{tmp_path}/saved.parquet")
     assert_rows(saved.select("ticker", "ts"), [("A", at("2024-03-01 22:30:00.123456"))])
 
 
