@@ -19,6 +19,9 @@ MONTH_PERIODS = {"1mo": 1, "3mo": 3, "6mo": 6, "1y": 12, "2y": 24, "5y": 60, "10
 PERIODS = (*DAY_PERIODS, *MONTH_PERIODS, "ytd", "max")
 DEFAULT_PERIOD = "1mo"
 
+# Where a request for a whole history begins.
+EARLIEST_DATE = date(1900, 1, 1)
+
 Tickers = DataFrame | Iterable[str] | None
 
 
@@ -33,20 +36,27 @@ class Period:
         if self.token not in PERIODS:
             raise ValueError(f"unknown period {self.token!r}; choose from {', '.join(PERIODS)}")
 
-    def request(self) -> dict[str, str]:
-        """The period as arguments of a provider call."""
-        return {"period": self.token}
+    def requests(self, symbols: DataFrame) -> DataFrame:
+        """What to ask a provider for. The dates follow ``as_of``, whatever day it is at the provider."""
+        return _requests(symbols, self._start(), F.lit(self.as_of) + 1, DAY_PERIODS.get(self.token, 0))
 
     def condition(self) -> Column:
         """Whether a ``trade_date`` is selected. Periods in days also need its ``recency``."""
-        day, as_of = F.col("trade_date"), F.lit(self.as_of)
+        day = F.col("trade_date")
         if self.token in DAY_PERIODS:
             recent = F.col("recency") <= DAY_PERIODS[self.token]
-        elif self.token in MONTH_PERIODS:
-            recent = day > F.add_months(as_of, -MONTH_PERIODS[self.token])
         else:
-            recent = day >= F.trunc(as_of, "year") if self.token == "ytd" else F.lit(True)
-        return recent & (day <= as_of)
+            recent = F.lit(True) if self.token == "max" else day >= self._start()
+        return recent & (day <= self.as_of)
+
+    def _start(self) -> Column:
+        """The first date. For a period in days, one that does for a symbol that trades daily."""
+        as_of = F.lit(self.as_of)
+        if self.token in DAY_PERIODS:
+            return as_of - (2 * DAY_PERIODS[self.token] + 7)
+        if self.token in MONTH_PERIODS:
+            return F.add_months(as_of, -MONTH_PERIODS[self.token]) + 1
+        return F.trunc(as_of, "year") if self.token == "ytd" else F.lit(EARLIEST_DATE)
 
     def select(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``trade_date`` is in the period. Days are counted for each ``key``."""
@@ -80,16 +90,41 @@ class DateRange:
         start = parse_date(day)
         return cls(start, start + timedelta(days=1))
 
-    def request(self) -> dict[str, str]:
-        """The range as arguments of a provider call."""
-        return {"start": self.start.isoformat(), "end": self.end.isoformat()}
+    def requests(self, symbols: DataFrame) -> DataFrame:
+        """What to ask a provider for."""
+        return _requests(symbols, F.lit(self.start), F.lit(self.end))
 
     def select(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``trade_date`` is in the range, which is the same for each ``key``."""
         return rows.where((F.col("trade_date") >= self.start) & (F.col("trade_date") < self.end))
 
 
-Span = Period | DateRange
+@dataclass(frozen=True)
+class SymbolRanges:
+    """Ranges of their own for some symbols: rows of ``symbol``, ``start`` and ``end``, which is excluded."""
+
+    ranges: DataFrame
+
+    def requests(self, symbols: DataFrame) -> DataFrame:
+        """What to ask a provider for. Overlapping ranges are merged, so that no bar comes twice."""
+        in_order = Window.partitionBy("symbol").orderBy("trade_date")
+        days = self._days().join(symbols, "symbol", "left_semi")
+        run = F.col("trade_date") - F.row_number().over(in_order)
+        runs = days.withColumn("run", run).groupBy("symbol", "run")
+        ends = runs.agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+        return _requests(ends, F.col("first"), F.col("last") + 1)
+
+    def select(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``trade_date`` is in a range of their symbol, the column ``key``."""
+        days = self._days().withColumnRenamed("symbol", key)
+        return lookup(rows, days, days.columns, "left_semi").select(rows.columns)
+
+    def _days(self) -> DataFrame:
+        dates = F.explode(F.sequence("start", F.col("end") - 1)).alias("trade_date")
+        return self.ranges.select("symbol", dates).distinct()
+
+
+Span = Period | DateRange | SymbolRanges
 
 
 def parse_date(text: str | None) -> date:
@@ -171,6 +206,11 @@ def period_coverage(bars: DataFrame, as_of: date, tokens: Iterable[str] = PERIOD
     )
 
 
+def _requests(symbols: DataFrame, start: Column, end: Column, fewest_dates: int = 0) -> DataFrame:
+    wanted = F.lit(fewest_dates).alias("fewest_dates")
+    return symbols.select("symbol", start.alias("start"), end.alias("end"), wanted)
+
+
 def _with_recency(days: DataFrame, key: str, as_of: date) -> DataFrame:
     newest_first = Window.partitionBy(key).orderBy(F.desc("trade_date"))
     past = days.where(F.col("trade_date") <= as_of)

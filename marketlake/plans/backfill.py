@@ -34,6 +34,11 @@ class BackfillReport:
     outcomes: DataFrame
     manifest: DataFrame
 
+    @property
+    def succeeded(self) -> bool:
+        """Whether some ticker was loaded or none failed."""
+        return self.summary is None or self.summary.success_count > 0 or self.summary.failed_count == 0
+
     @property
     def failures(self) -> DataFrame:
         """Each failed ticker with its error."""

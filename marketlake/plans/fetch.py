@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.operators.joins import lookup
+from marketlake.operators.loads import EMPTY, FAILED, SUCCESS
 from marketlake.operators.normalize import type_answers, volume_problem
 from marketlake.operators.selection import Span
 from marketlake.schemas import BAR_COLUMNS
@@ -26,6 +27,15 @@ class Fetched:
         """The ``ticker``, ``symbol`` and ``error_text`` of each call that failed."""
         return self.calls.select("ticker", "symbol", "error_text").dropna()
 
+    @property
+    def outcomes(self) -> DataFrame:
+        """Every bar as a ``SUCCESS``, and one ``FAILED`` or ``EMPTY`` row for each ticker without any."""
+        failed = F.col("error_text").isNotNull()
+        outcome = F.when(failed, FAILED).when(F.col("ts").isNull(), EMPTY).otherwise(SUCCESS).alias("outcome")
+        without_bars = self.calls.join(self.bars.select("ticker").distinct(), "ticker", "left_anti")
+        rows = self.bars.unionByName(without_bars, allowMissingColumns=True)
+        return rows.select("ticker", "symbol", outcome, *BAR_COLUMNS[1:], "error_text")
+
 
 def fetch(provider: Provider, requests: DataFrame, span: Span, strict: bool = False) -> Fetched:
     """Fetch a span for a table of ``ticker`` and ``symbol``. A shared symbol is asked for once.
@@ -34,7 +44,7 @@ def fetch(provider: Provider, requests: DataFrame, span: Span, strict: bool = Fa
     for all of it. ``strict`` also cuts times to milliseconds and fails it on a missing volume.
     """
     requests = requests.select("ticker", "symbol")
-    answers = provider.history(requests.select("symbol").distinct(), span)
+    answers = provider.history(span.requests(requests.select("symbol").distinct()))
     typed = type_answers(answers, milliseconds=strict)
     in_span = span.select(typed, "symbol")
 

@@ -1,14 +1,13 @@
 """Fetch the trading days that the raw layer lacks, and touch no day that it has."""
 
 import logging
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions.times import trade_date
 from marketlake.operators.joins import lookup
-from marketlake.operators.selection import DateRange, registered
+from marketlake.operators.selection import SymbolRanges, registered
 from marketlake.operators.trading_days import days_in_gaps, find_gaps
 from marketlake.plans.fetch import fetch
 from marketlake.plans.landing import replace_ticker_days
@@ -25,16 +24,18 @@ _GAP = ["ticker", "gap_start"]
 def refill_gaps(lake: Lake, provider: Provider, instruments: DataFrame) -> DataFrame:
     """Land the provider's bars for the gaps of registered tickers; return each with its ``filled_days``.
 
-    Days that stay missing are those on which the ticker was halted, or whose symbol fails.
+    The provider is asked for each gap and for nothing else. Days that stay missing are those on which
+    the ticker was halted, or whose symbol fails.
     """
     present = materialize(lake.raw_bars().groupBy(TICKER_DAY).agg(F.min("ts").alias("ts")))
     gaps = materialize(find_gaps(present).join(instruments, "ticker", "left_semi"))
-    first, last = gaps.agg(F.min("gap_start"), F.max("gap_end")).first()
-    if first is None:
+    if gaps.isEmpty():
         log.info("no registered ticker lacks a trading day")
         return gaps.withColumn("filled_days", F.lit(0).cast("bigint"))
 
-    fetched = fetch(provider, registered(instruments, gaps), DateRange(first, last + timedelta(days=1)))
+    ends = F.col("gap_start").alias("start"), (F.col("gap_end") + 1).alias("end")
+    ranges = SymbolRanges(gaps.join(instruments, "ticker").select("symbol", *ends))
+    fetched = fetch(provider, registered(instruments, gaps), ranges)
     offered = fetched.bars.select("*", trade_date())
     with staged(lookup(offered, days_in_gaps(gaps, present), TICKER_DAY)) as bars:
         replace_ticker_days(lake, bars)

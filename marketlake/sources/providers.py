@@ -3,6 +3,7 @@
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 from typing import Protocol
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators.selection import Span
+from marketlake.operators.selection import EARLIEST_DATE
 from marketlake.scratch import materialize
 
 # The column labels that market data clients use, and their names here.
@@ -30,8 +31,11 @@ OPTIONAL_CLIENT_COLUMNS = {"Dividends", "Stock Splits"}
 class Provider(Protocol):
     """A source of price history by symbol."""
 
-    def history(self, symbols: DataFrame, span: Span) -> DataFrame:
-        """Answers for a table of distinct symbols, as ``PROVIDER_BARS`` plus ``download_s``.
+    def history(self, requests: DataFrame) -> DataFrame:
+        """Answers to a table of requests, as ``PROVIDER_BARS`` plus ``download_s``.
+
+        A request is for a ``symbol`` from ``start`` up to but excluding ``end``, and from earlier still
+        if that range has fewer than ``fewest_dates`` dates with bars.
 
         A failed call is a row with a ``fault``, never an exception. Rows of other symbols and
         dates are allowed. Evaluating the result twice must give the same rows.
@@ -44,17 +48,17 @@ class TableProvider:
 
     answers: DataFrame
 
-    def history(self, symbols: DataFrame, span: Span) -> DataFrame:
+    def history(self, requests: DataFrame) -> DataFrame:
         """The whole table. The loader selects from it, and a fault counts whatever its date."""
         return self.answers.withColumn("download_s", F.lit(None).cast("double"))
 
 
 @dataclass(frozen=True)
 class ClientProvider:
-    """Answers from a client library, called on the executors once per symbol.
+    """Answers from a client library, called on the executors for one symbol and range at a time.
 
-    The call is ``client(symbol, interval=..., period=...)``, or has ``start`` and ``end`` in place
-    of ``period``. It returns a pandas frame indexed by time, with ``CLIENT_COLUMNS`` in any order.
+    The call is ``client(symbol, interval=..., start="YYYY-MM-DD", end=...)``, without the end date. It
+    returns a pandas frame with ``CLIENT_COLUMNS`` in any order, and its times as ``Date`` or as index.
     At most ``connections`` calls run at once, since providers limit request rates.
     """
 
@@ -62,10 +66,10 @@ class ClientProvider:
     interval: str = "1d"
     connections: int = 8
 
-    def history(self, symbols: DataFrame, span: Span) -> DataFrame:
+    def history(self, requests: DataFrame) -> DataFrame:
         """The answers, saved as soon as they come so that no later step repeats a download."""
-        call = partial(self.client, interval=self.interval, **span.request())
-        answers = symbols.repartition(self.connections, "symbol").mapInPandas(
+        call = partial(self.client, interval=self.interval)
+        answers = requests.repartition(self.connections, "symbol", "start").mapInPandas(
             partial(_download, call), f"{schemas.PROVIDER_BARS}, download_s double"
         )
         return materialize(answers)
@@ -73,24 +77,37 @@ class ClientProvider:
 
 def _download(call: Callable, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for symbol in batch["symbol"]:
+        for request in batch.itertuples():
             started = time.monotonic()
             try:
-                answer = _by_name(call(symbol))
+                answer = _ask(call, request.symbol, request.start, request.end)
+                if _dates(answer).nunique() < request.fewest_dates:
+                    answer = _ask(call, request.symbol, EARLIEST_DATE, request.end)
             except Exception as error:
                 blank = dict.fromkeys(["bar_time", *CLIENT_COLUMNS.values()])
                 answer = pd.DataFrame([{**blank, "fault": f"{type(error).__name__}: {error}"}])
             if not answer.empty:
-                yield answer.assign(symbol=symbol, download_s=time.monotonic() - started)
+                yield answer.assign(symbol=request.symbol, download_s=time.monotonic() - started)
+
+
+def _ask(call: Callable, symbol: str, start: date, end: date) -> pd.DataFrame:
+    """One call's answer, less any dates that it was not asked for: another call may bring them too."""
+    answer = _by_name(call(symbol, start=start.isoformat(), end=end.isoformat()))
+    dates = _dates(answer)
+    return answer[dates.isna() | dates.between(start.isoformat(), end.isoformat(), inclusive="left")]
+
+
+def _dates(answer: pd.DataFrame) -> pd.Series:
+    return answer["bar_time"].astype("string").str.extract(r"^(\d{4}-\d\d-\d\d)", expand=False)
 
 
 def _by_name(frame: pd.DataFrame) -> pd.DataFrame:
     if frame.empty:
-        return frame
+        return pd.DataFrame(columns=["bar_time"])
     frame = frame.set_axis(frame.columns.get_level_values(0), axis="columns")
     missing = CLIENT_COLUMNS.keys() - OPTIONAL_CLIENT_COLUMNS - set(frame.columns)
     if missing:
         raise ValueError(f"the answer lacks the columns {sorted(missing)}")
     values = frame.reindex(columns=list(CLIENT_COLUMNS)).rename(columns=CLIENT_COLUMNS)
-    times = [str(label) for label in frame.index]
+    times = [str(label) for label in frame.get("Date", frame.index)]
     return values.astype("float64").reset_index(drop=True).assign(bar_time=times, fault=None)

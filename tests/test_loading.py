@@ -11,6 +11,7 @@ from marketlake.operators.selection import DateRange, Period, select_bars
 from marketlake.plans import manifest
 from marketlake.plans.backfill import backfill, tickers_to_retry
 from marketlake.plans.chain import load_and_publish
+from marketlake.plans.download import download
 from marketlake.plans.fetch import fetch
 from marketlake.plans.ingest import ingest
 from marketlake.plans.landing import append_bars
@@ -185,7 +186,7 @@ def test_a_client_is_called_once_per_symbol_and_its_errors_stay_apart(spark, tmp
 
     requests = registry("GOOD", "DOWN", "QUIET", "ODD")
     twins = requests.union(registry("GOOD").replace("GOOD", "TWIN"))
-    fetched = fetch(ClientProvider(client), twins, Period("5d", AS_OF), strict=True)
+    fetched = fetch(ClientProvider(client), twins, Period("1mo", AS_OF), strict=True)
     values = at("2025-03-03 22:30"), 2.0, 4.0, 1.0, 3.0, 50, "GOOD.XM"
     assert_rows(fetched.bars, [("GOOD", *values), ("TWIN", *values)])
     assert_rows(
@@ -195,7 +196,62 @@ def test_a_client_is_called_once_per_symbol_and_its_errors_stay_apart(spark, tmp
             ("ODD", "provider fault: ValueError: the answer lacks the columns ['Low']"),
         ],
     )
-    assert [path.read_text() for path in tmp_path.iterdir()] == ["{'interval': '1d', 'period': '5d'}\n"] * 4
+    request = {"interval": "1d", "start": "2025-03-01", "end": "2025-04-01"}
+    assert [path.read_text() for path in tmp_path.iterdir()] == [f"{request}\n"] * 4
+
+
+@pytest.fixture
+def recording(tmp_path):
+    """A provider with bars on every day, but only monthly ones for THIN, and the calls that it has had."""
+
+    def client(symbol, interval, start, end):
+        (tmp_path / f"{symbol} {start} {end}").touch(exist_ok=False)
+        times = pd.date_range("2023-01-01", "2025-12-31", freq="MS" if symbol == "THIN.XM" else "D")
+        frame = pd.DataFrame(
+            {"Volume": 1, "Date": times, **dict.fromkeys(["Open", "High", "Low", "Close"], 2)}
+        )
+        return frame[frame["Date"].between(start, end)]
+
+    return ClientProvider(client), lambda: sorted(path.name for path in tmp_path.iterdir())
+
+
+def test_a_period_is_asked_for_as_of_its_own_last_date(spark, recording):
+    provider, calls = recording
+    result = download(provider, registry("A"), period="1y", as_of=date(2024, 6, 28))
+    assert result.succeeded and result.rows.count() == 366
+    assert calls() == ["A.XM 2023-06-29 2024-06-29"]
+
+
+def test_a_period_in_days_reaches_further_back_only_for_a_thin_symbol(spark, recording):
+    provider, calls = recording
+    result = download(provider, registry("A", "THIN"), period="5d", as_of=date(2024, 6, 28))
+    assert_rows(result.rows.groupBy("ticker").count(), [("A", 5), ("THIN", 5)])
+    assert calls() == [
+        "A.XM 2024-06-11 2024-06-29", "THIN.XM 1900-01-01 2024-06-29", "THIN.XM 2024-06-11 2024-06-29"
+    ]
+
+
+def test_refilling_asks_for_the_gaps_alone_and_once_for_a_shared_symbol(lake, recording):
+    provider, calls = recording
+    gaps = {"X": (), "A": (2, 3, 17), "TWIN": (3, 4), "B": (10,)}
+    stored = [
+        row for ticker, days in gaps.items() for row in daily(ticker, [9] * 19) if row[1].day not in days
+    ]
+    append_bars(lake, bars(*stored))
+    refill_gaps(lake, provider, registry("A", "B", "X").union(registry("A").replace("A", "TWIN")))
+    assert calls() == [
+        "A.XM 2024-01-02 2024-01-05", "A.XM 2024-01-17 2024-01-18", "B.XM 2024-01-10 2024-01-11"
+    ]
+    assert_rows(lake.raw_bars().groupBy("ticker").count(), [(ticker, 19) for ticker in gaps])
+
+
+def test_a_download_without_any_bar_says_why_and_fails(provider, instruments):
+    result = download(provider, instruments, ["DOWN", "QUIET"], as_of=AS_OF)
+    assert not result.succeeded
+    assert_rows(
+        result.rows.select("outcome", "error_text"),
+        [("FAILED", "provider fault: timed out"), ("EMPTY", None)],
+    )
 
 
 @pytest.mark.parametrize(
