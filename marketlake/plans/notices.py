@@ -1,5 +1,6 @@
 """Answer stored file-arrival notices and queue the refreshes that they ask for."""
 
+import time
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,20 +22,22 @@ REFRESH_REQUESTS = """
 
 def receipt_table(lake: Lake) -> TimedTable:
     """The stored answer to every notice."""
-    return TimedTable(lake.spark, lake.path("receipts"), RECEIPTS, "received_at")
+    return TimedTable(lake.spark, lake.path("receipts"), RECEIPTS, "received_at", ["event_id"])
 
 
 def request_table(lake: Lake) -> TimedTable:
     """The stored request for a refresh of every accepted notice."""
-    return TimedTable(lake.spark, lake.path("refresh_requests"), REFRESH_REQUESTS, "received_at")
+    path = lake.path("refresh_requests")
+    return TimedTable(lake.spark, path, REFRESH_REQUESTS, "received_at", ["request_id"])
 
 
 def answer_notices(lake: Lake, events: DataFrame, today: date | None = None) -> None:
     """Store a receipt for each event and a refresh request for each accepted one.
 
     Requests go first, so that no receipt promises a refresh that was not recorded. Answering the
-    same events again doubles nothing.
+    same events again doubles nothing: the later answer stands.
     """
+    run_id = time.time_ns()
     with staged(receipts(events, today or utc_now().date())) as answered:
-        request_table(lake).upsert(answered.where(F.col("status_code") == ACCEPTED), ["request_id"])
-        receipt_table(lake).upsert(answered, ["event_id"])
+        request_table(lake).store(answered.where(F.col("status_code") == ACCEPTED), run_id)
+        receipt_table(lake).store(answered, run_id)

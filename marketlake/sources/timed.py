@@ -1,24 +1,45 @@
-"""Side tables that are filed by the time of their rows."""
+"""Tables fed in small batches. A batch only appends, and a folder is compacted once it is crowded."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import column
+from marketlake.functions.paths import MIB
 from marketlake.functions.times import EPOCH, is_one_of
+from marketlake.operators.ranking import top_per_group
+from marketlake.sources import storage
 from marketlake.sources.partitioned import PartitionedTable
 
-DEFAULT_DAYS_PER_FOLDER = 28
+DEFAULT_DAYS_PER_FOLDER = 1
+
+# A folder is crowded with this many files more than one for every 32 MiB. A large folder thus waits
+# longer, and what compaction rewrites for each batch stays bounded on average.
+SPARE_FILES = 16
+
+
+def append_and_compact(
+    table: PartitionedTable, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add rows, then rewrite those of their folders that are crowded as ``merge`` of their content."""
+    table.append(rows)
+    usage = {
+        period: storage.files_and_bytes(table.spark, f"{table.path}/{table.folder_of(period)}")
+        for period in table.periods_of(rows)
+    }
+    crowded = [period for period, (files, size) in usage.items() if files > SPARE_FILES + size / (32 * MIB)]
+    if crowded:
+        table.rewrite_partitions(merge(table.read(crowded)))
 
 
 class TimedTable:
     """Parquet in one folder per ``days_per_folder`` days of ``time``, a column that is never null.
 
-    Changes cluster around the present, so an update rewrites a folder or two rather than the
-    table. The busier the feed, the fewer days a folder should hold. The number is part of the
-    folder names and must stay the same for the life of the table.
+    With ``keys``, which must determine the time, a row replaces those of earlier batches with the same
+    keys. Without, rows only add up and repeats may or may not show. Either way a batch can be stored
+    twice. The number of days is part of the folder names and must stay the same for the table's life.
     """
 
     def __init__(
@@ -27,45 +48,48 @@ class TimedTable:
         path: str,
         schema: str,
         time: Column | str,
+        keys: Sequence[str] = (),
         days_per_folder: int = DEFAULT_DAYS_PER_FOLDER,
     ):
-        self._days = days_per_folder
+        self._days, self._keys = days_per_folder, keys
         self._day = column(time).cast("date")
         self._period = f"first_of_{days_per_folder}_days"
         self._stored = PartitionedTable(
             spark,
             path,
-            f"{schema}, filed_on date, {self._period} date",
+            f"{schema}, batch_id bigint, filed_on date, {self._period} date",
             period_by=(self._period,),
             sort_by=("filed_on",),
         )
+        found = storage.exists(spark, path) and storage.first_name(spark, path)
+        if found and not found.startswith(f"{self._period}="):
+            raise ValueError(f"{path} holds {found}, not {days_per_folder} days per folder")
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or only those of some dates."""
         if dates is None:
-            rows = self._stored.read()
-        else:
-            dates = sorted(dates)
-            folders = {(self._first_day(day),) for day in dates}
-            rows = self._stored.read(folders).where(is_one_of("filed_on", dates))
-        return rows.drop("filed_on", self._period)
+            return self._current(self._stored.read())
+        dates = sorted(dates)
+        folders = {(self._first_day(day),) for day in dates}
+        return self._current(self._stored.read(folders).where(is_one_of("filed_on", dates)))
 
     def read_from(self, day: date) -> DataFrame:
         """The rows of a date and of all later ones."""
-        is_wanted = (F.col(self._period) >= self._first_day(day)) & (F.col("filed_on") >= day)
-        return self._stored.read().where(is_wanted).drop("filed_on", self._period)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._stored.append(self._filed(rows))
+        folders = [period for period in self._stored.periods() if period >= (self._first_day(day),)]
+        return self._current(self._stored.read(folders).where(F.col("filed_on") >= day))
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace the rows with the same ``keys``, which must determine the row's time."""
-        self._stored.upsert(self._filed(rows), keys)
+    def store(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's new and changed rows. They are evaluated twice."""
+        first = F.date_sub(self._day, F.pmod(F.unix_date(self._day), self._days))
+        filing = {"batch_id": F.lit(batch_id).cast("bigint"), "filed_on": self._day, self._period: first}
+        append_and_compact(self._stored, rows.withColumns(filing), self._latest)
 
     def _first_day(self, day: date) -> date:
         return day - timedelta((day - EPOCH.date()).days % self._days)
 
-    def _filed(self, rows: DataFrame) -> DataFrame:
-        first = F.date_sub(self._day, F.pmod(F.unix_date(self._day), self._days))
-        return rows.withColumns({"filed_on": self._day, self._period: first})
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        keys = self._keys or rows.drop("batch_id").columns
+        return top_per_group(rows, keys, [F.desc("batch_id")], 1).drop("place")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return (self._latest(rows) if self._keys else rows).drop("batch_id", "filed_on", self._period)

@@ -44,13 +44,13 @@ def noticed_files(home: StreamHome) -> DataFrame:
 def write_table(home: StreamHome) -> TimedTable:
     """The table that ``collapse_notices`` maintains. Writes without a plausible date share a folder."""
     stated_date = parse_wall_clock(F.substring("event_time", 1, len("YYYY-MM-DD")))
-    return home.table("writes", WRITES, F.greatest(stated_date, moment(EPOCH)))
+    keys = ["bucket", "file_key", "event_time"]
+    return home.table("writes", WRITES, F.greatest(stated_date, moment(EPOCH)), keys)
 
 
 def collapse_notices(home: StreamHome, events: DataFrame) -> StreamingQuery:
     """Keep one row for each write of a file, however often and late its notice is sent."""
-    store = partial(write_table(home).upsert, keys=["bucket", "file_key", "event_time"])
-    return home.for_each_batch(arrivals.distinct_writes(events), store)
+    return home.for_each_batch(arrivals.distinct_writes(events), write_table(home).store)
 
 
 def track_bursts(home: StreamHome, events: DataFrame) -> StreamingQuery:
@@ -59,8 +59,7 @@ def track_bursts(home: StreamHome, events: DataFrame) -> StreamingQuery:
     Slots spread a busy function's state over many keys, and a late call that joins two bursts
     changes one slot instead of retracting both.
     """
-    store = partial(_slot_table(home).upsert, keys=["function_name", "slot_start"])
-    return home.for_each_batch(arrivals.call_slots(events), store)
+    return home.for_each_batch(arrivals.call_slots(events), _slot_table(home).store)
 
 
 def current_bursts(home: StreamHome) -> DataFrame:
@@ -70,7 +69,7 @@ def current_bursts(home: StreamHome) -> DataFrame:
 
 def confirmation_table(home: StreamHome) -> TimedTable:
     """The table that ``match_uploads`` maintains."""
-    return home.table("confirmations", CONFIRMATIONS, "extracted_at")
+    return home.table("confirmations", CONFIRMATIONS, "extracted_at", ["file_path", "extracted_at"])
 
 
 def match_uploads(home: StreamHome, uploads: DataFrame, events: DataFrame) -> StreamingQuery:
@@ -89,7 +88,7 @@ def match_uploads(home: StreamHome, uploads: DataFrame, events: DataFrame) -> St
     return home.for_each_batch(sightings, partial(_update_confirmations, home))
 
 
-def _update_confirmations(home: StreamHome, batch: DataFrame) -> None:
+def _update_confirmations(home: StreamHome, batch: DataFrame, batch_id: int) -> None:
     """Judge again the uploads of the batch's files, on the dates that its rows can bear on."""
     seen_at, is_upload = F.col("seen_at"), F.col("is_upload")
     reach = F.array(seen_at, seen_at - F.lit(arrivals.CONFIRM_WITHIN)).cast("array<date>")
@@ -97,7 +96,7 @@ def _update_confirmations(home: StreamHome, batch: DataFrame) -> None:
     if not dates:
         return
     sightings = home.table("sightings", SIGHTINGS, "seen_at")
-    sightings.append(batch)
+    sightings.store(batch, batch_id)
 
     files = batch.select("file_path").distinct()
     uploads = lookup(sightings.read(dates).where(is_upload), files, ["file_path"], "left_semi")
@@ -107,8 +106,8 @@ def _update_confirmations(home: StreamHome, batch: DataFrame) -> None:
     )
     judged = arrivals.upload_confirmations(uploads.withColumn("extracted_at", seen_at), records)
     with staged(judged) as confirmations:
-        confirmation_table(home).upsert(confirmations, ["file_path", "extracted_at"])
+        confirmation_table(home).store(confirmations, batch_id)
 
 
 def _slot_table(home: StreamHome) -> TimedTable:
-    return home.table("call_slots", CALL_SLOTS, "slot_start")
+    return home.table("call_slots", CALL_SLOTS, "slot_start", ["function_name", "slot_start"])

@@ -16,7 +16,7 @@ from marketlake.schemas import TICKER_DAY
 from marketlake.scratch import staged
 from marketlake.sources.history import history_around
 from marketlake.sources.partitioned import PartitionedTable
-from marketlake.sources.timed import TimedTable
+from marketlake.sources.timed import TimedTable, append_and_compact
 from marketlake.streaming.runner import StreamHome
 
 QUOTES = "ticker string, ts timestamp_ntz, close_price double, trade_date date"
@@ -30,17 +30,17 @@ _BAR = ["ticker", "ts"]
 
 def daily_table(home: StreamHome) -> TimedTable:
     """The table that ``keep_daily_bars`` maintains."""
-    return home.table("daily_bars", schemas.DAILY_BARS, "trade_date")
+    return home.table("daily_bars", schemas.DAILY_BARS, "trade_date", TICKER_DAY)
 
 
 def keep_daily_bars(home: StreamHome, bars: DataFrame) -> StreamingQuery:
     """Aggregate a stream of bars by ticker and date, and store the changed days after each batch."""
-    return home.for_each_batch(daily_bars(bars), partial(daily_table(home).upsert, keys=TICKER_DAY))
+    return home.for_each_batch(daily_bars(bars), daily_table(home).store)
 
 
 def alert_table(home: StreamHome) -> TimedTable:
     """Every alert that ``keep_price_alerts`` has raised, marked if it was later ``withdrawn``."""
-    return home.table("alerts", ALERTS, "ts")
+    return home.table("alerts", ALERTS, "ts", _BAR)
 
 
 def standing_alerts(home: StreamHome) -> DataFrame:
@@ -57,8 +57,8 @@ def keep_price_alerts(home: StreamHome, bars: DataFrame) -> StreamingQuery:
     return home.for_each_batch(alerts.quotes_of(bars), partial(_update_alerts, home))
 
 
-def _update_alerts(home: StreamHome, batch: DataFrame) -> None:
-    """Judge again the moves of a batch's tickers: within its dates, and between days from its first on.
+def _update_alerts(home: StreamHome, batch: DataFrame, batch_id: int) -> None:
+    """Judge again the moves of a batch's tickers: within its dates, and between the days around them.
 
     Quotes of equal time are merged by their maximum, so storing a batch twice does no harm.
     """
@@ -67,8 +67,8 @@ def _update_alerts(home: StreamHome, batch: DataFrame) -> None:
         return
     quotes = home.table("quotes", QUOTES, "ts")
     edges = PartitionedTable(home.spark, home.path("day_edges"), DAY_EDGES, ("year", "month"))
-    quotes.append(batch)
-    edges.append(with_year_month(alerts.edges_of(batch)))
+    quotes.store(batch, batch_id)
+    append_and_compact(edges, with_year_month(alerts.edges_of(batch)), _outermost_edges)
 
     table = alert_table(home)
     stored = table.read_from(dates[0])
@@ -82,7 +82,13 @@ def _update_alerts(home: StreamHome, batch: DataFrame) -> None:
         openings = alerts.moves_between_days(around).where(trade_date() >= dates[0])
         moves = alerts.moves_within_days(inside).unionByName(openings)
         with staged(_changed_verdicts(moves, stored)) as changes:
-            table.upsert(changes, _BAR)
+            table.store(changes, batch_id)
+
+
+def _outermost_edges(edges: DataFrame) -> DataFrame:
+    """Merge the edges that several batches left for a day."""
+    ranges = edges.groupBy(TICKER_DAY).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    return with_year_month(alerts.edges_of(edges).drop("low", "high").join(ranges, TICKER_DAY))
 
 
 def _changed_verdicts(moves: DataFrame, stored: DataFrame) -> DataFrame:

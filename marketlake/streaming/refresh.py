@@ -1,7 +1,5 @@
 """Keep the lake's layers current as raw files and corrections arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,4 +38,4 @@ def correct_on_delivery(lake: Lake, deliveries: DataFrame, every: str | None = N
     together, which they do if it is a single file.
     """
     home = StreamHome(lake.spark, lake.path("streams", "corrections"), every)
-    return home.for_each_batch(deliveries, partial(apply_deliveries, lake))
+    return home.for_each_batch(deliveries, lambda batch, _: apply_deliveries(lake, batch))

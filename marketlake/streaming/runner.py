@@ -1,6 +1,6 @@
 """What the streaming jobs share: watching a folder, saving progress and handling batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,9 +47,9 @@ class StreamHome:
         """A path inside the folder."""
         return f"{self.folder}/{name}"
 
-    def table(self, name: str, schema: str, time: Column | str) -> TimedTable:
+    def table(self, name: str, schema: str, time: Column | str, keys: Sequence[str] = ()) -> TimedTable:
         """One of the job's stored tables."""
-        return TimedTable(self.spark, self.path(name), schema, time, self.days_per_folder)
+        return TimedTable(self.spark, self.path(name), schema, time, keys, self.days_per_folder)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start or resume a stream whose sink is already chosen."""
@@ -61,8 +61,8 @@ class StreamHome:
         with settings(self.spark, state):
             return writer.trigger(**trigger).start(checkpointLocation=self.path("progress"))
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame], None]) -> StreamingQuery:
-        """Start or resume a stream that hands the new or changed rows of each batch to ``handle``.
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start or resume a stream that hands each batch's new or changed rows and its id to ``handle``.
 
         A batch is handed over again after a failure, so ``handle`` must be safe to repeat. It gets
         a staged copy in the job's own session: the stream's session has adaptive execution, and
@@ -71,6 +71,6 @@ class StreamHome:
 
         def handle_copy(batch: DataFrame, batch_id: int) -> None:
             with staged(batch, reader=self.spark) as rows:
-                handle(rows)
+                handle(rows, batch_id)
 
         return self.start(stream.writeStream.outputMode("update").foreachBatch(handle_copy))

@@ -9,6 +9,7 @@ from marketlake import schemas
 from marketlake.operators.refine import refine
 from marketlake.plans.landing import append_bars, replace_dates, replace_ticker_days
 from marketlake.plans.maintenance import compact_raw
+from marketlake.sources import timed
 from marketlake.streaming import arrivals, refresh
 from marketlake.streaming import bars as bar_streams
 from marketlake.streaming.runner import StreamHome, watch
@@ -170,3 +171,32 @@ def test_an_upload_is_confirmed_whichever_side_arrives_first(home):
 
     assert_rows(verdicts_after("x", "y"), [("x", True)])
     assert_rows(verdicts_after("y", "x"), [("x", False), ("y", False)])
+
+
+def test_a_small_batch_only_appends_until_its_own_day_is_crowded(home, monkeypatch):
+    monkeypatch.setattr(timed, "SPARE_FILES", 3)
+    stored = home.table("closes", schemas.RAW_BARS, "ts", ["ticker", "ts"])
+    stored.store(bars(*daily("A", [0, 0]), *daily("B", [7, 8])), 0)
+    counts, removed = [], []
+    for batch_id in (1, 2, 3, 3):
+        before = data_files(home.path("closes"))
+        stored.store(bars(bar("A", "2024-01-01", batch_id)), batch_id)
+        counts.append(len(data_files(home.path("closes"))))
+        removed.append(len(before - data_files(home.path("closes"))))
+        assert_rows(stored.read().select("close_price"), [(float(batch_id),), (0.0,), (7.0,), (8.0,)])
+    assert (counts, removed) == ([3, 4, 2, 3], [0, 0, 3, 0])
+    with pytest.raises(ValueError, match="days per folder"):
+        StreamHome(home.spark, home.folder, days_per_folder=7).table("closes", schemas.RAW_BARS, "ts")
+
+
+def test_the_side_tables_of_price_alerts_are_compacted_without_losing_a_quote(home, monkeypatch):
+    monkeypatch.setattr(timed, "SPARE_FILES", 1)
+    inbox = Inbox(home, "in", schemas.RAW_BARS)
+    for time, close in {
+        "01-02 10:00": 100, "01-02 12:00": 101, "01-03 09:00": 150, "01-02 11:00": 50
+    }.items():
+        inbox.send(bar("A", f"2024-{time}", close))
+        bar_streams.keep_price_alerts(home, inbox.stream).awaitTermination()
+    assert [len(data_files(home.path(name))) for name in ("quotes", "day_edges")] == [2, 1]
+    alerts = bar_streams.standing_alerts(home).select("prev_close", "close_price")
+    assert_rows(alerts, [(100.0, 50.0), (50.0, 101.0), (101.0, 150.0)])
