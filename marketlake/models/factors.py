@@ -9,48 +9,52 @@ from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from marketlake.models.series import MIN_RETURNS, comparable, return_series, unit_vectors
+from marketlake.models.series import MIN_RETURNS, comparable, market_days, return_series, unit_vectors
 from marketlake.scratch import materialize
 from marketlake.sources.tables import empty_table
 
 LOADINGS = "ticker string, factor_no int, loading double, explained_share double"
 
-_TOLERANCE = 1e-10
-_MAX_PASSES = 500
+# A loading is off by at most the residual over the gap to the next factor's share. Factors are thus
+# right to 0.0001 unless their shares are closer than that.
+_RESIDUAL = 1e-8
+_NO_SHARE = 1e-10
 
+_VECTORS_PER_PASS = 32
+_VECTORS_KEPT = 96
 
-def factor_loadings(
-    bars: DataFrame, count: int = 3, min_returns: int = MIN_RETURNS, max_cells: int = 4_000_000
-) -> DataFrame:
+
+def factor_loadings(bars: DataFrame, count: int = 3, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Each ticker's loading on the first ``count`` factors, and the share that each explains.
 
-    The matrix stays distributed. What is gathered and broadcast is a basis with one row per date
-    and about ``max_cells`` numbers at most, whatever the number of tickers. If all dates fit into
-    it, one pass gives the answer. Otherwise a narrower basis is refined by subspace iteration.
+    The matrix stays distributed. Each pass multiplies it with a few dozen vectors of one number per
+    date, which is all that is broadcast and gathered, whatever the number of tickers.
     """
     series = materialize(comparable(return_series(bars), min_returns))
-    days = np.sort([day for (day,) in series.select(F.explode("days")).distinct().collect()])
+    days = market_days(series).index.to_numpy()
     if not len(days):
         return empty_table(bars.sparkSession, LOADINGS)
-    width = min(len(days), max(max_cells // len(days), 2 * count))
-    factors, shares = _leading_factors(series, days, count, width)
+    factors, shares = _leading_factors(series, days, count)
     return series.mapInPandas(partial(_loadings, days=days, factors=factors, shares=shares), LOADINGS)
 
 
-def _leading_factors(series: DataFrame, days: np.ndarray, count: int, width: int):
-    image = np.random.default_rng(0).normal(size=(len(days), width))
-    for _ in range(_MAX_PASSES):
-        basis = np.linalg.qr(image).Q
-        image, mean_vector = _apply_second_moment(series, days, basis)
+def _leading_factors(series: DataFrame, days: np.ndarray, count: int):
+    """A restarted block Krylov search: widen the best basis so far by its residuals until they vanish."""
+    width, kept = max(_VECTORS_PER_PASS, 2 * count), max(_VECTORS_KEPT, 2 * count)
+    basis = image = np.empty((len(days), 0))
+    residuals = np.random.default_rng(0).normal(size=(len(days), width))
+    while True:
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        fresh_image, mean_vector = _apply_second_moment(series, days, fresh)
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, fresh_image])
         shares, rotation = np.linalg.eigh(basis.T @ image)
-        leading = np.argsort(-shares)[:count]
-        leading = leading[shares[leading] > _TOLERANCE * shares.max()]
-        factors, shares = basis @ rotation[:, leading], shares[leading]
-        if np.abs(image @ rotation[:, leading] - factors * shares).max() <= _TOLERANCE:
-            return factors * np.where(mean_vector @ factors < 0, -1, 1), shares
-    raise RuntimeError(f"the factors did not settle in {_MAX_PASSES} passes; raise max_cells")
+        shares, rotation = shares[::-1][:kept], rotation[:, ::-1][:, :kept]
+        basis, image = basis @ rotation, image @ rotation
+        residuals = (image - basis * shares)[:, :width]
+        if np.linalg.norm(residuals[:, :count], axis=0).max() <= _RESIDUAL:
+            found = np.count_nonzero(shares[:count] > _NO_SHARE * shares[0])
+            return basis[:, :found] * np.where(mean_vector @ basis[:, :found] < 0, -1, 1), shares[:found]
 
 
 def _apply_second_moment(series: DataFrame, days: np.ndarray, basis: np.ndarray):

@@ -31,15 +31,16 @@ _STARTS = np.array(
 _STEP_LENGTHS = np.array([0, 1 / 256, 1 / 32, 1 / 8, 1 / 2, 1, 2])
 _NUDGE = 1e-6
 _MIN_GAIN = 1e-5
-_MAX_STEPS = 200
+_MAX_PROMISE = 0.1
 _TICKERS_PER_FIT = 256
 
 
 def fit_garch(bars: DataFrame, min_returns: int = 30) -> DataFrame:
     """Each ticker's parameters, its volatility for the next day and the level that it reverts to.
 
-    Volatilities are standard deviations of one day's log return. ``status`` is ``fitted``, or says
-    why there are no estimates: ``too_short`` below ``min_returns``, or ``constant``.
+    Volatilities are standard deviations of one day's log return. The search goes on for as long as it
+    gains. ``status`` is then ``fitted``, or ``not_converged`` if it is stuck where the slope still
+    promises a better fit. There are no estimates for ``too_short`` and ``constant`` histories.
     """
     status = (
         F.when(F.size("returns") < min_returns, "too_short")
@@ -69,14 +70,16 @@ def _fit_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         estimates = np.full((len(batch), len(ESTIMATES)), np.nan)
         wanted = np.flatnonzero(batch["status"] == "fitted")
+        status = batch["status"].to_numpy(copy=True)
         for start in range(0, len(wanted), _TICKERS_PER_FIT):
             rows = wanted[start : start + _TICKERS_PER_FIT]
-            estimates[rows] = _fit(batch["returns"].to_numpy()[rows])
-        yield batch.drop(columns="returns").assign(**dict(zip(ESTIMATES, estimates.T)))
+            estimates[rows], has_converged = _fit(batch["returns"].to_numpy()[rows])
+            status[rows[~has_converged]] = "not_converged"
+        yield batch.drop(columns="returns").assign(status=status, **dict(zip(ESTIMATES, estimates.T)))
 
 
-def _fit(histories: np.ndarray) -> np.ndarray:
-    """The ``ESTIMATES`` for histories of any lengths. Arrays run by day, ticker and trial point."""
+def _fit(histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each history's ``ESTIMATES``, and whether they converged. Arrays run by day, ticker and trial point."""
     lengths = np.array([len(history) for history in histories])
     observed = np.arange(lengths.max())[:, None] < lengths
     returns = np.full(observed.shape, np.nan)
@@ -86,19 +89,19 @@ def _fit(histories: np.ndarray) -> np.ndarray:
 
     point, fit = _best_of(np.tile(_STARTS, (len(lengths), 1, 1)), squares, observed)
     moving = np.arange(len(lengths))
-    for _ in range(_MAX_STEPS):
+    # The likelihood is bounded on the box and every step but the last gains, so this ends.
+    while len(moving):
         data = squares[:, moving], observed[:, moving]
-        steps = _STEP_LENGTHS[:, None] * _scoring_step(point[moving], *data)[:, None]
+        steps = _STEP_LENGTHS[:, None] * _scoring_step(point[moving], *data)[0][:, None]
         before = fit[moving]
         point[moving], fit[moving] = _best_of((point[moving, None] + steps).clip(_LOWER, _UPPER), *data)
         moving = moving[fit[moving] - before > _MIN_GAIN]
-        if not len(moving):
-            break
 
     omega, alpha, beta = _parameters(point)
     next_variance = _variances(point[:, None], squares)[lengths, np.arange(len(lengths)), 0]
     likelihood = fit - lengths * np.log(2 * np.pi * scale) / 2
-    return np.column_stack([mean, omega * scale, alpha, beta, np.sqrt(next_variance * scale), likelihood])
+    estimates = [mean, omega * scale, alpha, beta, np.sqrt(next_variance * scale), likelihood]
+    return np.column_stack(estimates), _scoring_step(point, squares, observed)[1] <= _MAX_PROMISE
 
 
 def _parameters(points: np.ndarray):
@@ -123,8 +126,8 @@ def _best_of(points: np.ndarray, squares: np.ndarray, observed: np.ndarray):
     return points[np.arange(len(points)), fits.argmax(axis=1)], fits.max(axis=1)
 
 
-def _scoring_step(point: np.ndarray, squares: np.ndarray, observed: np.ndarray) -> np.ndarray:
-    """The Fisher scoring direction, with coordinates held still that press against the box."""
+def _scoring_step(point: np.ndarray, squares: np.ndarray, observed: np.ndarray):
+    """The Fisher scoring step and the gain that it promises. Coordinates that press on the box stay."""
     nudges = np.where(point + _NUDGE > _UPPER, -_NUDGE, _NUDGE)
     nudged = point[:, None] + np.vstack([np.zeros(3), np.eye(3)]) * nudges[:, None]
     variances = _variances(nudged, squares)[:-1]
@@ -133,4 +136,5 @@ def _scoring_step(point: np.ndarray, squares: np.ndarray, observed: np.ndarray)
     free = np.where(score > 0, point < _UPPER, point > _LOWER)
     slopes = (slopes * free).transpose(1, 0, 2)
     information = slopes.transpose(0, 2, 1) @ slopes + 1e-3 * np.eye(3)
-    return np.linalg.solve(information, (score * free)[..., None])[..., 0]
+    step = np.linalg.solve(information, (score * free)[..., None])[..., 0]
+    return step, (step * score).sum(axis=1) / 4

@@ -3,7 +3,7 @@
 A row holds one number per date, so its size is bounded by the calendar and not by the data.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,8 @@ from marketlake.operators.joins import lookup
 MIN_RETURNS = 60
 TICKERS_PER_BLOCK = 1_000
 
+_SIDES = ("one", "other")
+
 
 def return_series(bars: DataFrame) -> DataFrame:
     """Each ticker with a close, its log ``returns`` in order, and their ``days`` since 1970."""
@@ -31,6 +33,12 @@ def comparable(series: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     return series.where((F.size("returns") >= min_returns) & varies)
 
 
+def market_days(series: DataFrame) -> pd.Series:
+    """How many series have a return on each day, indexed by day in order. The calendar bounds its size."""
+    counts = series.select(F.explode("days").alias("day")).groupBy("day").count().collect()
+    return pd.Series(dict(counts), dtype="int64").sort_index()
+
+
 def days_of(series: pd.DataFrame) -> np.ndarray:
     """The days on which any of the series has a return, in order."""
     return np.unique(np.concatenate(series["days"].to_numpy()))
@@ -85,3 +93,24 @@ def compare_in_tiles(
         return compare(tile, left, right) if len(left) and len(right) else pd.DataFrame()
 
     return placed.groupBy(*keys, "low", "high").applyInPandas(compare_blocks, schema)
+
+
+def measure_pairs(
+    pairs: DataFrame,
+    series: DataFrame,
+    measure: Callable[[pd.DataFrame, pd.DataFrame, np.ndarray], pd.DataFrame],
+    schema: str,
+) -> DataFrame:
+    """Bring both series to each row of two tickers. ``measure`` gets the two sides and all their days."""
+
+    def measure_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ones, others = (batch.filter(regex=f"^{side}_").set_axis(names, axis=1) for side in _SIDES)
+            yield measure(ones, others, np.union1d(days_of(ones), days_of(others)))
+
+    names = series.columns
+    joined = pairs.toDF(*(f"{side}_ticker" for side in _SIDES))
+    for side in _SIDES:
+        joined = lookup(joined, series.toDF(*(f"{side}_{name}" for name in names)), [f"{side}_ticker"])
+    in_order = joined.select([f"{side}_{name}" for side in _SIDES for name in names])
+    return in_order.mapInPandas(measure_batches, schema)

@@ -1,33 +1,33 @@
 """How much smaller each ticker's bars are as Snappy Parquet than as CSV."""
 
-from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, pairwise
-
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.operators.joins import lookup
 from marketlake.schemas import BAR_COLUMNS
 
-ROWS_PER_GROUP = 1_000_000
+BARS_PER_FILE = 1_000_000
 
 
-def parquet_saving(bars: DataFrame) -> DataFrame:
+def parquet_saving(bars: DataFrame, bars_per_file: int = BARS_PER_FILE) -> DataFrame:
     """Each ticker's size in both formats, and ``saving_pct = (1 - Parquet / CSV) * 100``.
 
     Parquet is measured in bytes by really encoding the bars, in time order, into a sink that only
-    counts. CSV is measured in characters, header included. A ticker too large for one task is
-    split as it would be on storage, and its files are added up. With few bars the Parquet footer
-    outweighs the data and the saving is negative.
+    counts. A ticker gets one file for every ``bars_per_file`` bars begun, dealt by a hash of their
+    values, so the result depends on the bars alone. CSV is measured in characters, header included.
+    With few bars the Parquet footer outweighs the data and the saving is negative.
     """
     bars = bars.select(*BAR_COLUMNS)
+    counts = bars.groupBy("ticker").agg(F.ceil(F.count("*") / bars_per_file).alias("files"))
+    file_no = F.pmod(F.xxhash64(*BAR_COLUMNS), F.col("files")).alias("file_no")
     files = (
-        bars.withColumn("csv_chars", F.length(_csv_line()) + 1)
-        .hint("rebalance", "ticker")
-        .sortWithinPartitions(*BAR_COLUMNS)
-        .mapInArrow(_measure, "ticker string, bar_count long, parquet_bytes long, csv_chars long")
+        lookup(bars, counts, ["ticker"])
+        .select(*BAR_COLUMNS, (F.length(_csv_line()) + 1).alias("csv_chars"), file_no)
+        .groupBy("ticker", "file_no")
+        .applyInArrow(_measure, "ticker string, bar_count long, parquet_bytes long, csv_chars long")
     )
     header_chars = len(",".join(BAR_COLUMNS)) + 1
     sizes = files.groupBy("ticker").agg(
@@ -45,37 +45,11 @@ def _csv_line() -> Column:
     return F.concat_ws(",", ticker, *values)
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = chain.from_iterable(map(_split_by_ticker, batches))
-    for ticker, own_pieces in groupby(pieces, key=lambda piece: piece["ticker"][0].as_py()):
-        yield pa.RecordBatch.from_pylist([{"ticker": ticker, **_measure_file(own_pieces)}])
-
-
-def _split_by_ticker(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    ends = pc.run_end_encode(batch["ticker"]).run_ends.to_pylist()
-    return (batch.slice(start, end - start) for start, end in pairwise([0, *ends]))
-
-
-def _measure_file(pieces: Iterator[pa.RecordBatch]) -> dict[str, int]:
-    first = next(pieces)
+def _measure(bars: pa.Table) -> pa.Table:
+    in_order = bars.select(BAR_COLUMNS).sort_by([(name, "ascending") for name in BAR_COLUMNS[1:]])
     sink = pa.MockOutputStream()
-    bar_count = csv_chars = 0
-    schema = first.drop_columns("csv_chars").schema
-    with pq.ParquetWriter(sink, schema, compression="snappy", store_schema=False) as writer:
-        for group in _row_groups(chain([first], pieces)):
-            writer.write_table(group.drop_columns("csv_chars"))
-            bar_count += group.num_rows
-            csv_chars += pc.sum(group["csv_chars"]).as_py()
-    return {"bar_count": bar_count, "parquet_bytes": sink.size(), "csv_chars": csv_chars}
-
-
-def _row_groups(pieces: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held, rows = [], 0
-    for piece in pieces:
-        held.append(piece)
-        rows += piece.num_rows
-        if rows >= ROWS_PER_GROUP:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+    pq.write_table(in_order.combine_chunks(), sink, compression="snappy", store_schema=False)
+    sizes = {
+        "bar_count": len(bars), "parquet_bytes": sink.size(), "csv_chars": pc.sum(bars["csv_chars"]).as_py()
+    }
+    return pa.Table.from_pylist([{"ticker": bars["ticker"][0].as_py(), **sizes}])

@@ -12,6 +12,7 @@ import pytest
 from marketlake import schemas
 from marketlake.operators import sketches
 from marketlake.operators.compression import parquet_saving
+from marketlake.session import settings
 from tests.builders import as_arrow, at, bar, bars, daily
 from tests.compare import assert_rows
 
@@ -72,6 +73,16 @@ def test_sizes_equal_those_of_files_written_directly(spark):
     assert odd.saving_pct < 0 < long.saving_pct
 
 
+def test_sizes_do_not_depend_on_how_spark_splits_the_work(spark):
+    given = bars(*daily("LONG", np.arange(12_000) / 4, "1990-01-01"))
+    (expected,) = parquet_saving(given, bars_per_file=5_000).collect()
+    with settings(
+        spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k", "spark.sql.shuffle.partitions": "3"}
+    ):
+        assert parquet_saving(given.repartition(7), bars_per_file=5_000).collect() == [expected]
+    assert expected.bar_count == 12_000
+
+
 @pytest.mark.parametrize(
     "estimate", [sketches.return_quantiles, sketches.active_tickers, sketches.heavy_tickers, parquet_saving]
 )

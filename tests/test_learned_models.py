@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.models import forecasts
+from marketlake.models import forecasts, garch
 from marketlake.models.garch import fit_garch
 from marketlake.models.log_templates import shape_of, template_counts
 from marketlake.models.segments import segment_tickers
@@ -53,6 +53,13 @@ def test_garch_recovers_its_parameters_and_beats_a_grid_search(spark):
         assert fit.log_likelihood >= searched.max()
 
 
+def test_a_garch_search_that_gets_stuck_says_so(spark, monkeypatch):
+    history = bars(*walk("A", garch_returns(2e-5, 0.2, 0.75, 2000), "2001-01-01"))
+    assert fit_garch(history).first().status == "fitted"
+    monkeypatch.setattr(garch, "_STEP_LENGTHS", np.zeros(1))
+    assert fit_garch(history).first().status == "not_converged"
+
+
 @pytest.mark.parametrize(
     ("backtest", "error_ratio"),
     [
