@@ -1,15 +1,18 @@
 """Correlations, groups, peers and factors against brute force, with blocks small enough to be split."""
 
+from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from marketlake.models.correlation import sector_groups, sector_pairs
+from marketlake.models.correlation import sector_groups, sector_pairs, with_sector
 from marketlake.models.factors import factor_loadings
-from marketlake.models.neighbours import nearest_peers
+from marketlake.models.hashed_pairs import candidate_pairs, hashed_sector_pairs
+from marketlake.models.neighbours import hash_into_buckets, nearest_peers
+from marketlake.models.series import comparable, return_series
 from marketlake.operators.components import component_roots
-from tests.builders import bars, registry, table, walk
+from tests.builders import at, bars, registry, table, walk
 from tests.compare import assert_rows
 from tests.markets import ODD_TICKERS, grouped_market, returns_by_date, unit_columns
 
@@ -56,12 +59,39 @@ def test_components_follow_a_long_chain(spark):
     assert_rows(component_roots(edges), [*((node, 0) for node in range(1, 200)), (501, 500)])
 
 
-@pytest.mark.parametrize("bucket_size", [1000, 6], ids=["one_bucket", "hashed"])
-def test_peers_are_nearly_the_true_ones_and_their_similarities_exact(spark, bucket_size):
-    vectors = unit_columns(MARKET)
+def test_hashed_pairs_are_nearly_all_true_ones_whatever_their_overlap(spark):
+    random, rows = np.random.default_rng(2), list(ODD_TICKERS)
+    for group, factor in enumerate(random.normal(0, 0.02, (40, 300))):
+        for member in range(8):
+            first, last = (0, 300) if member < 2 else sorted(random.choice(301, 2, replace=False))
+            moves = (factor + random.normal(0, 0.009, 300))[first:last]
+            history = walk(f"G{group}-{member}", moves, at("2024-01-01") + timedelta(int(first)))
+            rows += [row for row in history if random.random() > 0.01]
+    correlations = returns_by_date(rows).corr(min_periods=60)
+    true = {(a, b): correlations[a][b] for a, b in combinations(correlations, 2) if correlations[a][b] >= 0.8}
+    instruments = registry(*correlations, sector="one")
+
+    found = {
+        (row[0], row[1]): row.correlation for row in hashed_sector_pairs(bars(*rows), instruments).collect()
+    }
+    assert found == pytest.approx({pair: true[pair] for pair in found})
+    assert len(true) > 200 and len(found) >= 0.95 * len(true)
+    series = with_sector(return_series(bars(*rows)), instruments, 60)
+    assert candidate_pairs(series, 0.8, 60, 0.95, 0).count() < 0.1 * len(correlations) ** 2 / 2
+
+
+def test_even_a_small_market_is_hashed_into_several_buckets(spark):
+    members = hash_into_buckets(comparable(return_series(bars(*MARKET))), 40, 0.7, 0.99, 0)
+    assert members.where("table = 0").select("bucket").distinct().count() >= 4
+
+
+@pytest.mark.parametrize(("groups", "members"), [(6, 8), (5, 60)])
+def test_peers_are_nearly_the_true_ones_and_their_similarities_exact(spark, groups, members):
+    market = grouped_market(groups, members)
+    vectors = unit_columns(market)
     exact = (vectors.T @ vectors).mask(np.eye(vectors.shape[1], dtype=bool))
     best = {(ticker, peer): value for ticker in exact for peer, value in exact[ticker].nlargest(5).items()}
-    found = nearest_peers(bars(*MARKET), bucket_size=bucket_size).orderBy("ticker", "place").toPandas()
+    found = nearest_peers(bars(*market)).orderBy("ticker", "place").toPandas()
     pairs = list(zip(found.ticker, found.peer))
 
     assert found.place.tolist() == [1, 2, 3, 4, 5] * len(exact) and len(set(pairs)) == len(pairs)
@@ -76,12 +106,13 @@ def test_in_a_tiny_market_all_others_are_peers(spark):
     assert_rows(peers, [("G0-0", 1, "G1-0"), ("G1-0", 1, "G0-0")])
 
 
-@pytest.mark.parametrize("max_cells", [4_000_000, 6_000], ids=["one_pass", "iterated"])
-def test_factors_equal_a_dense_singular_value_decomposition(spark, max_cells):
-    vectors = unit_columns(MARKET).T.to_numpy()
+@pytest.mark.parametrize(("groups", "members"), [(6, 8), (250, 1)], ids=["clear", "close"])
+def test_factors_equal_a_dense_singular_value_decomposition(spark, groups, members):
+    market = grouped_market(groups, members, days=200)
+    vectors = unit_columns(market).T.to_numpy()
     loadings = vectors @ np.linalg.svd(vectors).Vh[:3].T
     loadings *= np.sign(loadings.sum(axis=0))
-    found = factor_loadings(bars(*MARKET), max_cells=max_cells).orderBy("ticker", "factor_no").toPandas()
+    found = factor_loadings(bars(*market)).orderBy("ticker", "factor_no").toPandas()
     assert found.loading.to_numpy().reshape(-1, 3) == pytest.approx(loadings, abs=1e-6)
     assert found.explained_share[:3].tolist() == pytest.approx((loadings**2).mean(axis=0))
 
