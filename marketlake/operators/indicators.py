@@ -190,22 +190,26 @@ def unusual_volume(bars: DataFrame, factor: float = 3) -> DataFrame:
     )
 
 
-def adjust_closes(answers: DataFrame) -> DataFrame:
-    """A provider's daily closes, scaled backwards for every later split and dividend."""
+def adjustment_steps(answers: DataFrame) -> DataFrame:
+    """Each symbol's dates, with any ``day_close`` and the ``step`` by which splits and dividends lower it."""
     quote = F.when(is_positive("close_price"), F.struct("ts", "close_price"))
     days = readable_bars(answers).groupBy("symbol", "trade_date").agg(
         F.max(quote)["close_price"].alias("day_close"),
         F.coalesce(F.max(positive("stock_splits")), F.lit(1.0)).alias("split"),
         F.coalesce(F.max(positive("dividends")), F.lit(0.0)).alias("dividend"),
     )
-    earlier = earlier_days("symbol")
-    later = earlier.orderBy(F.desc("trade_date"))
-    previous, dividend = F.last("day_close", ignorenulls=True).over(earlier), F.col("dividend")
+    previous, dividend = F.last("day_close", ignorenulls=True).over(earlier_days("symbol")), F.col("dividend")
     step = F.when(previous > dividend, 1 - dividend / previous).otherwise(1.0) / F.col("split")
+    return days.select("symbol", "trade_date", "day_close", step.alias("step"))
+
+
+def adjust_closes(answers: DataFrame) -> DataFrame:
+    """A provider's daily closes, scaled backwards for every later split and dividend."""
+    later = earlier_days("symbol").orderBy(F.desc("trade_date"))
     return (
-        days.withColumn("step", step)
+        adjustment_steps(answers)
         .withColumn("adjust_factor", F.coalesce(F.product("step").over(later), F.lit(1.0)))
         .where(F.col("day_close").isNotNull())
         .withColumn("adjusted_close", F.col("day_close") * F.col("adjust_factor"))
-        .drop("split", "dividend", "step")
+        .drop("step")
     )

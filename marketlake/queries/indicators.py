@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import bars, indicators
+from marketlake.plans.backtest import backtest
+from marketlake.sources.lake import Lake
 from marketlake.sources.tables import read_table
 
 
@@ -59,3 +61,13 @@ def volume_spikes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def adjusted_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The provider's closes, adjusted backwards so that returns run across splits and dividends."""
     return indicators.adjust_closes(read_table(spark, sf_dir, "provider_bars"))
+
+
+def backtest_moving_averages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily values of holding a symbol while its 7-day average leads its 21-day one, and of holding on."""
+    return backtest(Lake.scratch(spark), read_table(spark, sf_dir, "provider_bars")).days
+
+
+def backtest_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each symbol's final value in that backtest, against buying and holding."""
+    return backtest(Lake.scratch(spark), read_table(spark, sf_dir, "provider_bars")).finals

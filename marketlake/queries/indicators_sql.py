@@ -108,8 +108,7 @@ FROM volumes
 WINDOW earlier AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN 21 PRECEDING AND 1 PRECEDING)
 QUALIFY count(*) OVER earlier = 21 AND day_volume > 3 * usual_volume"""
 
-ADJUSTED_CLOSES = f"""
-WITH {TYPED_ANSWERS},
+_STEPS = f"""{TYPED_ANSWERS},
 days AS (
     SELECT symbol, trade_date,
            first(close_price ORDER BY ts DESC, close_price DESC) FILTER (close_price > 0) AS day_close,
@@ -119,8 +118,35 @@ days AS (
 steps AS (
     SELECT *, lag(day_close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous,
            if(previous > dividend, 1 - dividend / previous, 1) / split AS step
-    FROM days)
+    FROM days)"""
+
+ADJUSTED_CLOSES = f"""
+WITH {_STEPS}
 SELECT a.symbol, a.trade_date, a.day_close, coalesce(product(b.step), 1) AS adjust_factor,
        a.day_close * adjust_factor AS adjusted_close
 FROM days a LEFT JOIN steps b ON a.symbol = b.symbol AND b.trade_date > a.trade_date
 WHERE a.day_close IS NOT NULL GROUP BY 1, 2, 3"""
+
+CROSSOVER_BACKTEST = f"""
+WITH {_STEPS},
+shares AS (
+    SELECT symbol, trade_date,
+           day_close / product(step) OVER (PARTITION BY symbol ORDER BY trade_date) AS worth
+    FROM steps QUALIFY day_close IS NOT NULL),
+signals AS (
+    SELECT *, worth / first(worth) OVER days AS hold_value,
+           row_number() OVER days >= 21
+           AND avg(worth) OVER (days ROWS 6 PRECEDING)
+               > 1.000000001 * avg(worth) OVER (days ROWS 20 PRECEDING) AS signal
+    FROM shares WINDOW days AS (PARTITION BY symbol ORDER BY trade_date)),
+positions AS (
+    SELECT *, lag(signal, 1, false) OVER days AS is_held, lag(signal, 2, false) OVER days AS was_held,
+           worth / lag(worth) OVER days AS growth
+    FROM signals WINDOW days AS (PARTITION BY symbol ORDER BY trade_date))
+SELECT symbol, trade_date, hold_value, is_held, product(if(was_held, growth, 1)) OVER days AS strategy_value,
+       count(*) FILTER (is_held AND NOT was_held) OVER days AS trade_count
+FROM positions WINDOW days AS (PARTITION BY symbol ORDER BY trade_date)"""
+
+FINAL_BACKTEST_VALUES = f"""
+SELECT * EXCLUDE is_held, (strategy_value - hold_value) / hold_value * 100 AS lead_pct
+FROM ({CROSSOVER_BACKTEST}) QUALIFY trade_date = max(trade_date) OVER (PARTITION BY symbol)"""

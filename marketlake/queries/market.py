@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlake.operators import market, sketches
+from marketlake.operators.sector_indices import sector_levels
 from marketlake.queries.defaults import MARKET_INDEX
 from marketlake.sources.tables import read_table
 
@@ -23,6 +24,11 @@ def sector_turnover(spark: SparkSession, sf_dir: str, index: str = MARKET_INDEX)
     return market.turnover_by_sector(bars, read_table(spark, sf_dir, "instruments"), index)
 
 
+def sector_indices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A daily price index of every sector, reweighted monthly by turnover and chained from 100."""
+    return sector_levels(read_table(spark, sf_dir, "raw_bars"), read_table(spark, sf_dir, "instruments"))
+
+
 def index_beta(spark: SparkSession, sf_dir: str, index: str = MARKET_INDEX) -> DataFrame:
     """How strongly each ticker moves with the market index."""
     return market.beta_to_index(read_table(spark, sf_dir, "raw_bars"), index)

@@ -59,3 +59,28 @@ quotes AS (
     FROM clean WHERE ticker = 'IXALL' AND close_price > 0 GROUP BY ts)
 SELECT ticker, ts, close_price, index_ts, index_close, close_price / index_close AS relative_price
 FROM clean ASOF LEFT JOIN quotes ON ts >= index_ts WHERE ticker <> 'IXALL'"""
+
+SECTOR_LEVELS = """
+WITH closes AS (
+    SELECT ticker, ts::DATE AS trade_date, first(close_price ORDER BY ts DESC, close_price DESC) AS day_close,
+           sum(close_price * volume) FILTER (volume > 0) AS turnover
+    FROM raw_bars
+    WHERE 0 < low_price AND low_price <= close_price AND close_price <= high_price AND isfinite(high_price)
+    GROUP BY ALL),
+members AS (
+    SELECT sector, ticker, last_day(trade_date) + 1 AS month, sum(turnover) AS weight,
+           arg_max(day_close, trade_date) AS base
+    FROM closes JOIN instruments USING (ticker) WHERE sector IS NOT NULL GROUP BY ALL HAVING weight > 0),
+dates AS (
+    SELECT DISTINCT sector, month, trade_date FROM members JOIN closes USING (ticker)
+    WHERE trade_date BETWEEN month AND last_day(month)),
+growths AS (
+    SELECT m.sector, m.month, m.trade_date, count(*) AS member_count,
+           sum(weight * day_close / base) / sum(weight) AS growth
+    FROM (SELECT * FROM dates JOIN members USING (sector, month)) m
+    ASOF JOIN closes c ON c.ticker = m.ticker AND m.trade_date >= c.trade_date GROUP BY ALL),
+links AS (SELECT sector, month, arg_max(growth, trade_date) AS growth FROM growths GROUP BY ALL)
+SELECT sector, trade_date, member_count,
+       100 * growth * (SELECT coalesce(product(l.growth), 1) FROM links l
+                       WHERE l.sector = g.sector AND l.month < g.month) AS index_level
+FROM growths g"""
