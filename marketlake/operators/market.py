@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from marketlake.functions.numbers import finite, is_positive, percent_change
 from marketlake.operators.bars import by_day, daily_bars, day_closes
 from marketlake.operators.ranking import exact_median, top_per_group
-from marketlake.operators.timeline import MAX, SLOT_MINUTES, as_of
+from marketlake.operators.timeline import SLOT_MINUTES, with_latest
 from marketlake.schemas import TICKER_DAY
 
 # A change in percent below this size is floating-point noise.
@@ -113,15 +113,14 @@ def beta_to_index(bars: DataFrame, index: str, min_pairs: int = 21) -> DataFrame
 
 def attach_index_level(bars: DataFrame, index: str, slot_minutes: int = SLOT_MINUTES) -> DataFrame:
     """Every bar of the other tickers, with the index's latest quote at or before its time."""
-    quotes = bars.where((F.col("ticker") == index) & is_positive("close_price")).select(
-        "ts", F.struct("ts", "close_price").alias("quote")
-    )
+    own_bars = bars.where((F.col("ticker") == index) & is_positive("close_price"))
+    quotes = own_bars.groupBy("ts").agg(F.max("close_price").alias("level"))
     others = bars.where(F.col("ticker") != index).select(
         "ticker", "ts", finite("close_price").alias("close_price")
     )
-    return as_of(others, quotes, [], "ts", {"quote": MAX}, slot_minutes=slot_minutes).select(
+    return with_latest(others, quotes, "ts", slot_minutes).select(
         *others.columns,
-        F.col("quote.ts").alias("index_ts"),
-        F.col("quote.close_price").alias("index_close"),
-        (F.col("close_price") / F.col("quote.close_price")).alias("relative_price"),
+        F.col("latest.ts").alias("index_ts"),
+        F.col("latest.level").alias("index_close"),
+        (F.col("close_price") / F.col("latest.level")).alias("relative_price"),
     )

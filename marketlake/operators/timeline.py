@@ -11,12 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions.times import slot_start
+from marketlake.functions.times import EPOCH, moment, slot_start
 from marketlake.operators.joins import lookup
+from marketlake.scratch import materialize
 
 # A task sorts the distinct instants of one key and slot. Choose shorter slots for tick data.
 SLOT_MINUTES = 15
 
+# A long silence is filled with slots in stretches of this many, so that no array grows with it.
+_SLOTS_PER_STRETCH = 10_000
+
 
 class Fold(NamedTuple):
     """An aggregate, and how to merge two of its partial results, either of which may be null."""
@@ -26,7 +30,6 @@ class Fold(NamedTuple):
 
 
 SUM = Fold(F.sum, lambda left, right: F.coalesce(left + right, left, right))
-MAX = Fold(F.max, F.greatest)
 MIN = Fold(F.min, F.least)
 
 
@@ -84,3 +87,40 @@ def as_of(
     found = running(points, keys, time, folds, from_end=from_end, slot_minutes=slot_minutes)
     values = [F.col(f"running_{name}").alias(name) for name in folds]
     return lookup(rows, found.select(*on, *values), on, "left")
+
+
+def with_latest(rows: DataFrame, events: DataFrame, time: str, slot_minutes: int = SLOT_MINUTES) -> DataFrame:
+    """Give each of very many rows the ``latest`` event of one series at or before its time, as a struct.
+
+    ``events`` has one row for each time. The timeline is made from them alone: every slot from the first
+    event to just after the last, with its events in order and the last one before it. The rows are read
+    once, joined on their slot and never sorted by time.
+    """
+    since_epoch = (F.col(time) - moment(EPOCH)).cast("decimal(20, 6)")
+    slot = F.floor(since_epoch / (60 * slot_minutes)).cast("bigint")
+    in_order = F.sort_array(F.collect_list(F.struct(time, *events.drop(time).columns))).alias("events")
+    slots = materialize(events.groupBy(slot.alias("slot")).agg(in_order))
+
+    # One narrow row for each slot with events, so the calendar bounds this window.
+    following = F.coalesce(F.lead("slot").over(Window.orderBy("slot")), F.col("slot") + 1)
+    seed = F.element_at("events", -1).alias("seed")
+    reaches = slots.select((F.col("slot") + 1).alias("first"), following.alias("last"), seed)
+    stretches = reaches.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_SLOTS_PER_STRETCH))))
+    seeded = F.sequence("first", F.least("last", F.col("first") + _SLOTS_PER_STRETCH - 1))
+    timeline = stretches.select(F.explode(seeded).alias("slot"), "seed").join(slots, "slot", "full")
+
+    (final_slot,) = slots.agg(F.max("slot") + 1).first()
+    placed = lookup(rows.withColumn("slot", F.least(slot, F.lit(final_slot))), timeline, ["slot"], "left")
+    return placed.select(*rows.columns, F.coalesce(_last_until("events", time), "seed").alias("latest"))
+
+
+def _last_until(events: str, time: str) -> Column:
+    """The last of some ordered events that is not after a row's time, by bisection; null without one."""
+
+    def advance(count: Column, level: Column) -> Column:
+        further = count + F.pow(F.lit(2), level).cast("int")
+        fits = (further <= F.size(events)) & (F.try_element_at(events, further)[time] <= F.col(time))
+        return F.when(fits, further).otherwise(count)
+
+    levels = F.sequence(F.log2(F.size(events)).cast("int") + 1, F.lit(0))
+    return F.aggregate(levels, F.lit(0), advance, lambda count: F.when(count > 0, F.col(events)[count - 1]))

@@ -69,6 +69,12 @@ def test_top_rows_are_cut_before_the_shuffle(spark, awkward, plan_of, query):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, awkward)))
 
 
+def test_index_levels_take_one_scan_of_the_bars_and_no_window_over_their_times(spark, awkward, plan_of):
+    plan = plan_of(market.index_level_at_bar(spark, awkward))
+    assert steps(plan, "Scan parquet") == 1
+    assert set(re.findall(r"windowspecdefinition\((\w+)#", plan)) == {"slot"}
+
+
 def test_a_date_range_prunes_raw_folders(lake, plan_of):
     append_bars(lake, bars(*daily("A", [1, 2, 3])))
     selected = select_bars(lake.raw_bars(), registry("A"), DateRange.single_day("2024-01-02"))
