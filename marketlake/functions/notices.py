@@ -1,14 +1,20 @@
 """The JSON notices that object storage sends when files arrive."""
 
+import uuid
+from functools import reduce
+from operator import getitem
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import column
 from marketlake.functions.paths import decode_key
 
-# Records are variants so that an oddly shaped one neither spoils its neighbours nor has its
-# numbers taken for text.
-NOTICE = "struct<Records: array<variant>>"
+# Records stay JSON text, so that an oddly shaped one never spoils its neighbours.
+NOTICE = "struct<Records: array<string>, seal: string>"
+
+# No payload can know this text, so none can close the array that ``_elements`` puts around it.
+_SEAL = uuid.uuid4().hex
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _TRIGGER_PREFIX = "trigger-"
@@ -16,27 +22,28 @@ _JOB_PREFIX = "refine-"
 
 
 def records_of(payload: Column | str) -> Column:
-    """The ``Records`` array of a payload, or null unless it is valid JSON with such an array."""
-    # The parser ignores whatever follows the first value. Inside an array it has to read on.
-    enclosed = F.concat(F.lit("["), payload, F.lit(",{}]"))
-    parsed = F.from_json(enclosed, f"array<{NOTICE}>", _STRICT_JSON)
-    well_formed = F.filter(F.array(parsed), lambda values: F.size(values) == 2)
-    return F.get(F.get(well_formed, 0), 0)["Records"]
+    """The ``Records`` of a payload, or null unless it is valid JSON with such an array.
+
+    Each is the text of a JSON object; other elements are null.
+    """
+    # A string may spell an object too, but only with escaped quotes. Without its escapes it has none.
+    unescaped = _elements(F.regexp_replace(payload, r"(?s)\\.", "_"))
+    return F.zip_with(_elements(payload), unescaped, lambda record, bare: F.when(bare.contains('"'), record))
 
 
 def bucket_of(record: Column | str) -> Column:
     """The bucket that a record names."""
-    return _text_at(record, "$.s3.bucket.name")
+    return _text_at(record, "s3.bucket.name")
 
 
 def file_key_of(record: Column | str) -> Column:
     """The decoded key of the object that a record announces."""
-    return decode_key(_text_at(record, "$.s3.object.key"))
+    return decode_key(_text_at(record, "s3.object.key"))
 
 
 def event_time_of(record: Column | str) -> Column:
     """The time of the write, as the text that storage sent."""
-    return _text_at(record, "$.eventTime")
+    return _text_at(record, "eventTime")
 
 
 def job_of(function_name: Column | str) -> Column:
@@ -46,6 +53,19 @@ def job_of(function_name: Column | str) -> Column:
     return F.when(is_trigger, F.concat(F.lit(_JOB_PREFIX), feed))
 
 
+def _elements(payload: Column | str) -> Column:
+    # The parser ignores whatever follows the first value. Inside an array it has to read on to the seal.
+    enclosed = F.concat(F.lit("["), payload, F.lit(f',{{"seal":"{_SEAL}"}}]'))
+
+    def if_sealed(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1)["seal"] == _SEAL), values[0]["Records"])
+
+    return F.transform(F.array(F.from_json(enclosed, f"array<{NOTICE}>", _STRICT_JSON)), if_sealed)[0]
+
+
 def _text_at(record: Column | str, path: str) -> Column:
-    value = F.try_variant_get(record, path, "variant")
+    """The text at a dotted path. It is read as a variant, so that a number is not taken for text."""
+    names = path.split(".")
+    schema = reduce(lambda inner, name: f"struct<{name}: {inner}>", reversed(names), "variant")
+    value = reduce(getitem, names, F.from_json(record, schema))
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.numbers import finite, percent_change
-from marketlake.functions.times import moment, trade_date
+from marketlake.functions.times import CLOSING_HOUR, EXCHANGE_ZONE, moment, trade_date
 from marketlake.operators.bars import daily_bars
 from marketlake.operators.joins import lookup
 from marketlake.schemas import BAR_COLUMNS, TICKER_DAY
@@ -36,11 +36,20 @@ def bars_of_versions(deliveries: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup(dated, versions, TICKER_DAY + VERSION, "left_semi").select(*BAR_COLUMNS)
 
 
-def bars_as_known_at(bars: DataFrame, deliveries: DataFrame, known_at: datetime) -> DataFrame:
-    """The bars with just those deliveries applied that had landed by a given time."""
-    landed = deliveries.where(F.col("landed_at") <= moment(known_at))
+def bars_as_known_at(
+    bars: DataFrame, deliveries: DataFrame, known_at: datetime, zone: str = EXCHANGE_ZONE
+) -> DataFrame:
+    """The bars that existed at a time in UTC, with just those deliveries applied that had landed by then.
+
+    A bar's ``ts`` is read on the clock of ``zone``. A bar at midnight sums up the day that follows, so
+    it exists only from that day's ``CLOSING_HOUR`` on.
+    """
+    is_daily = F.col("ts") == trade_date().cast("timestamp_ntz")
+    final_at = F.col("ts") + F.make_dt_interval(hours=F.when(is_daily, CLOSING_HOUR).otherwise(0))
+    exists = final_at <= F.convert_timezone(F.lit("UTC"), F.lit(zone), moment(known_at))
+    landed = deliveries.where(exists & (F.col("landed_at") <= moment(known_at)))
     versions = latest_versions(landed)
-    kept = lookup(bars.select(*BAR_COLUMNS, trade_date()), versions, TICKER_DAY, "left_anti")
+    kept = lookup(bars.where(exists).select(*BAR_COLUMNS, trade_date()), versions, TICKER_DAY, "left_anti")
     return kept.select(*BAR_COLUMNS).unionByName(bars_of_versions(landed, versions))
 
 

@@ -83,30 +83,30 @@ def explain_jumps(
 ) -> DataFrame:
     """The daily closes that are over ``factor`` times above or below the one before, with a cause.
 
-    It is ``split`` if the provider records one since that earlier close. Otherwise a close that the
-    next one takes back is a ``bad_price``, and that next one its ``rebound``. The rest are
-    ``unexplained``.
+    It is ``split`` if the splits that the provider records since that earlier close account for the move.
+    Otherwise, with splits counted, a close that the next one takes back is a ``bad_price`` and that next
+    one its ``rebound``. The rest are ``unexplained``.
     """
 
     def is_far(one: Column | str, other: Column | str) -> Column:
         return (column(one) > factor * column(other)) | (column(other) > factor * column(one))
 
-    splits = readable_bars(answers.where(is_positive("stock_splits"))).select("symbol", "trade_date")
-    split_days = splits.distinct().join(instruments, "symbol").select(
-        *TICKER_DAY, F.col("trade_date").alias("split_date")
-    )
-    close_at = {offset: F.lead("day_close", offset).over(by_day()) for offset in (-2, -1, 1)}
+    splits = readable_bars(answers.where(is_positive("stock_splits"))).groupBy("symbol", "trade_date")
+    ratios = splits.agg(F.max("stock_splits").alias("ratio")).join(instruments, "symbol")
+    # What one share from before all splits is worth, some closes earlier or later.
+    worth = {offset: F.lead("worth", offset).over(by_day()) for offset in (-2, -1, 0, 1)}
     cause = (
-        F.when(F.col("last_split") > F.lag("trade_date").over(by_day()), "split")
-        .when(~is_far(close_at[-2], "day_close") & is_far(close_at[-2], close_at[-1]), "rebound")
-        .when(~is_far(close_at[-1], close_at[1]) & is_far("day_close", close_at[1]), "bad_price")
+        F.when(~is_far(worth[-1], worth[0]), "split")
+        .when(~is_far(worth[-2], worth[0]) & is_far(worth[-2], worth[-1]), "rebound")
+        .when(~is_far(worth[-1], worth[1]) & is_far(worth[0], worth[1]), "bad_price")
         .otherwise("unexplained")
     )
+    previous = F.lag("day_close").over(by_day()).alias("prev_close")
     return (
         day_closes(bars)
-        .unionByName(split_days, allowMissingColumns=True)
-        .withColumn("last_split", F.max("split_date").over(by_day()))
+        .unionByName(ratios.select(*TICKER_DAY, "ratio"), allowMissingColumns=True)
+        .withColumn("worth", F.col("day_close") * F.coalesce(F.product("ratio").over(by_day()), F.lit(1.0)))
         .where(F.col("day_close").isNotNull())
-        .select(*TICKER_DAY, close_at[-1].alias("prev_close"), "day_close", cause.alias("cause"))
+        .select(*TICKER_DAY, previous, "day_close", cause.alias("cause"))
         .where(is_far("prev_close", "day_close"))
     )

@@ -104,16 +104,18 @@ WHERE ticker NOT IN (SELECT ticker FROM instruments)"""
 EXPLAINED_JUMPS = f"""
 WITH {DAY_CLOSES}, {TYPED_ANSWERS},
 splits AS (
-    SELECT ticker, trade_date FROM instruments JOIN readable USING (symbol)
-    WHERE isfinite(stock_splits) AND stock_splits > 0),
+    SELECT ticker, trade_date, max(stock_splits) AS ratio FROM instruments JOIN readable USING (symbol)
+    WHERE isfinite(stock_splits) AND stock_splits > 0 GROUP BY ALL),
+shares AS (
+    SELECT *, day_close * (SELECT coalesce(product(ratio), 1) FROM splits s
+                           WHERE s.ticker = m.ticker AND s.trade_date <= m.trade_date) AS c
+    FROM moves m),
 around AS (
-    SELECT *, lag(trade_date) OVER days AS since, lag(day_close, 2) OVER days AS a,
-           lag(day_close) OVER days AS b, day_close AS c, lead(day_close) OVER days AS d
-    FROM closes WINDOW days AS (PARTITION BY ticker ORDER BY trade_date))
-SELECT ticker, trade_date, b AS prev_close, day_close,
-       CASE WHEN EXISTS (SELECT 1 FROM splits s WHERE s.ticker = j.ticker
-                         AND s.trade_date > j.since AND s.trade_date <= j.trade_date) THEN 'split'
+    SELECT *, lag(c, 2) OVER days AS a, lag(c) OVER days AS b, lead(c) OVER days AS d
+    FROM shares WINDOW days AS (PARTITION BY ticker ORDER BY trade_date))
+SELECT ticker, trade_date, previous AS prev_close, day_close,
+       CASE WHEN b <= 1.4 * c AND c <= 1.4 * b THEN 'split'
             WHEN a <= 1.4 * c AND c <= 1.4 * a AND (a > 1.4 * b OR b > 1.4 * a) THEN 'rebound'
             WHEN b <= 1.4 * d AND d <= 1.4 * b AND (c > 1.4 * d OR d > 1.4 * c) THEN 'bad_price'
             ELSE 'unexplained' END AS cause
-FROM around j WHERE b > 1.4 * c OR c > 1.4 * b"""
+FROM around WHERE previous > 1.4 * day_close OR day_close > 1.4 * previous"""

@@ -24,7 +24,7 @@ def refined_bars(spark: SparkSession, sf_dir: str, now: datetime = NOW) -> DataF
 def refined_as_known_at(
     spark: SparkSession, sf_dir: str, now: datetime = NOW, days_ago: int = 7
 ) -> DataFrame:
-    """The refined rows as they stood some days ago, so that a backtest sees no later correction."""
+    """The refined rows as they stood some days ago, so that a backtest sees no later bar or fix."""
     known_at = now - timedelta(days=days_ago)
     deliveries = read_table(spark, sf_dir, "bar_deliveries")
     return refine(bars_as_known_at(read_table(spark, sf_dir, "raw_bars"), deliveries, known_at), known_at)

@@ -10,9 +10,12 @@ from marketlake.queries.common_sql import (
 
 STAMPED_REFINED_TABLE = f"WITH {REFINED_OF_RAW} SELECT *, {NOW} AS processed_at FROM refined"
 
+_EXISTED = f"ts + INTERVAL 3 HOUR + to_hours(if(ts = ts::DATE, 18, 0)) <= {NOW} - INTERVAL 7 DAY"
+
 REFINED_A_WEEK_AGO = f"""
-WITH landed AS (SELECT * FROM bar_deliveries WHERE landed_at <= {NOW} - INTERVAL 7 DAY),
-{MERGED_BARS.replace("bar_deliveries", "landed")}, {REFINED_OF_BARS}
+WITH landed AS (SELECT * FROM bar_deliveries WHERE {_EXISTED} AND landed_at <= {NOW} - INTERVAL 7 DAY),
+past AS (SELECT * FROM raw_bars WHERE {_EXISTED}),
+{MERGED_BARS.replace("bar_deliveries", "landed").replace("raw_bars", "past")}, {REFINED_OF_BARS}
 SELECT *, {NOW} - INTERVAL 7 DAY AS processed_at FROM refined"""
 
 RENEWED_ROWS = f"""
