@@ -14,5 +14,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("marketlake").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"marketlake {args.command}")
-    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
+    options = {"spark.ui.enabled": args.spark_ui, "spark.cleaner.referenceTracking.cleanCheckpoints": True}
+    spark = builder.config(map=options).getOrCreate()
     return 1 if args.run(spark, args) is False else 0

@@ -6,7 +6,9 @@ from datetime import datetime
 from pkgutil import resolve_name
 
 from marketlake.cli import commands
+from marketlake.functions.times import EXCHANGE_ZONE
 from marketlake.operators.selection import DEFAULT_PERIOD, PERIODS, DateRange, parse_date
+from marketlake.plans.migration import PORTUGUESE_VIEW
 from marketlake.queries.index import queries_by_name
 from marketlake.sources.lake import Lake, Layout
 from marketlake.sources.timed import DEFAULT_DAYS_PER_FOLDER
@@ -21,6 +23,8 @@ def parse_arguments(argv: Sequence[str] | None) -> Namespace:
             DateRange.parse(args.start, args.end)
         except ValueError as refusal:
             parser.error(f"--start and --end: {refusal}")
+    if args.command == "migrate" and not (args.raw or args.snapshot):
+        parser.error("give --raw, --snapshot or both")
     if args.command == "stream" and len(args.inputs) != len(commands.STREAMS[args.job][1]):
         parser.error(f"wrong number of input folders for {args.job}")
     return args
@@ -46,6 +50,16 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("--end", help="the day after the last date")
     backfill.add_argument("--retry-failed", action="store_true", help="load the tickers that last failed")
 
+    download = command(commands.run_download, source, _selection_options(DEFAULT_PERIOD))
+    download.add_argument("output", help="folder for the Parquet result")
+
+    migrate = command(commands.run_migrate, lake)
+    migrate.add_argument("--raw", help="the older lake's raw folder")
+    migrate.add_argument("--snapshot", help="an unpartitioned snapshot that pandas saved")
+    migrate.add_argument("--zone", default=EXCHANGE_ZONE, help="the exchange's zone, for times saved in UTC")
+    migrate.add_argument("--view", default=PORTUGUESE_VIEW, help="by default %(default)s")
+
+    command(commands.run_backtest, lake).add_argument("answers", help="a provider's history, as Parquet")
     command(commands.run_refill_gaps, lake, source)
     command(commands.run_load_and_publish, lake, source, _selection_options("max"))
     command(commands.run_land_snapshot, lake).add_argument("snapshot", help="unpartitioned Parquet bars")
@@ -67,7 +81,7 @@ def _parser() -> ArgumentParser:
         "--days-per-folder",
         type=int,
         default=DEFAULT_DAYS_PER_FOLDER,
-        help="an update rewrites whole folders, so a busy feed wants few; keep it the same for one home",
+        help="by default %(default)s; a quiet feed may want more. It is fixed for the life of a home",
     )
 
     query = command(commands.run_query)
@@ -86,8 +100,7 @@ def _lake_options() -> ArgumentParser:
     options.add_argument(
         "--layout",
         choices=[layout.value for layout in Layout],
-        default=Lake.layout.value,
-        help="innermost folders of the refined layer; keep it the same for the life of a lake",
+        help="innermost folders of a new refined layer, by default ticker; an existing one keeps its own",
     )
     options.add_argument("--database", default=Lake.database)
     options.add_argument("--table", default=Lake.table)

@@ -9,10 +9,13 @@ from marketlake import schemas
 from marketlake.functions.times import utc_now
 from marketlake.operators.inventory import edge_files
 from marketlake.plans.backfill import backfill, tickers_to_retry
+from marketlake.plans.backtest import backtest
 from marketlake.plans.chain import load_and_publish
+from marketlake.plans.download import download
 from marketlake.plans.ingest import ingest
 from marketlake.plans.landing import land_snapshot
 from marketlake.plans.maintenance import compact_raw, repair_catalog
+from marketlake.plans.migration import migrate
 from marketlake.plans.notices import answer_notices
 from marketlake.plans.refill import refill_gaps
 from marketlake.plans.refine import rebuild_refined
@@ -46,7 +49,7 @@ def run_ingest(spark: SparkSession, args: Namespace) -> bool:
     return report.succeeded
 
 
-def run_backfill(spark: SparkSession, args: Namespace) -> None:
+def run_backfill(spark: SparkSession, args: Namespace) -> bool:
     """Reload registered tickers over a period or a date range and report each one's outcome."""
     lake, provider, instruments = _load(spark, args)
     tickers = tickers_to_retry(lake) if args.retry_failed else args.tickers
@@ -54,6 +57,26 @@ def run_backfill(spark: SparkSession, args: Namespace) -> None:
         lake, provider, instruments, tickers, args.period, start=args.start, end=args.end, as_of=args.as_of
     )
     _show(report.failures)
+    return report.succeeded
+
+
+def run_download(spark: SparkSession, args: Namespace) -> bool:
+    """Fetch a period as of some date and save every ticker's bars or failure, without a lake."""
+    instruments = read_registry(spark, args.registry)
+    result = download(_provider(spark, args), instruments, args.tickers, args.period, args.as_of)
+    write_parquet_snapshot(result.rows, args.output)
+    return result.succeeded
+
+
+def run_migrate(spark: SparkSession, args: Namespace) -> None:
+    """Import an older lake's raw files or snapshot, refine them and serve a view with Portuguese names."""
+    migrate(_lake(spark, args), args.raw, args.snapshot, zone=args.zone, view=args.view)
+
+
+def run_backtest(spark: SparkSession, args: Namespace) -> None:
+    """Backtest the moving-average signal and report each symbol against buying and holding."""
+    answers = spark.read.schema(schemas.PROVIDER_BARS).parquet(args.answers)
+    _show(backtest(_lake(spark, args), answers).finals.orderBy("symbol"))
 
 
 def run_refill_gaps(spark: SparkSession, args: Namespace) -> None:
@@ -121,7 +144,7 @@ def run_repair_catalog(spark: SparkSession, args: Namespace) -> None:
 
 def run_status(spark: SparkSession, args: Namespace) -> None:
     """Report the partitions, raw dates and newest files that storage holds."""
-    files = list_files(spark, args.root, "{raw,refined}")
+    files = list_files(spark, args.root, "{raw,refined}/*", spread_levels=1)
     report_lake(files)
     _show(edge_files(files).where("listing = 'newest'").orderBy("layer", "place"))
 
@@ -139,15 +162,17 @@ def run_query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.root, Layout(args.layout), args.database, args.table)
+    return Lake(spark, args.root, args.layout and Layout(args.layout), args.database, args.table)
 
 
 def _load(spark: SparkSession, args: Namespace) -> tuple[Lake, Provider, DataFrame]:
+    return _lake(spark, args), _provider(spark, args), read_registry(spark, args.registry)
+
+
+def _provider(spark: SparkSession, args: Namespace) -> Provider:
     if args.client:
-        provider = ClientProvider(args.client, args.interval)
-    else:
-        provider = TableProvider(spark.read.schema(schemas.PROVIDER_BARS).parquet(args.answers))
-    return _lake(spark, args), provider, read_registry(spark, args.registry)
+        return ClientProvider(args.client, args.interval)
+    return TableProvider(spark.read.schema(schemas.PROVIDER_BARS).parquet(args.answers))
 
 
 def _show(rows: DataFrame) -> None:

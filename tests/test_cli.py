@@ -7,7 +7,7 @@ from marketlake.cli import main
 from marketlake.sources.snapshots import read_csv_snapshot
 from marketlake.streaming.bars import daily_table
 from marketlake.streaming.runner import StreamHome
-from tests.builders import bars, daily, deliveries, delivery
+from tests.builders import answer, answers, bars, daily, deliveries, delivery, save_with_pandas
 from tests.compare import assert_rows
 
 CLIENT = ["--client", "tests.test_cli:client", "--as-of", "2025-03-31"]
@@ -53,10 +53,30 @@ def test_an_ingest_without_bars_exits_with_failure(spark, tmp_path):
     assert main(["ingest", str(tmp_path), *CLIENT, "--tickers", "PETR4"]) == 1
 
 
+def test_a_backfill_in_which_every_ticker_fails_exits_with_failure(spark, tmp_path):
+    answers(answer("^BVSP", None, fault="timed out")).write.parquet(f"{tmp_path}/answers")
+    assert main(
+        ["backfill", f"{tmp_path}/lake", "--answers", f"{tmp_path}/answers", "--tickers", "IBOV"]
+    ) == 1
+
+
+def test_download_migrate_and_backtest(spark, lake, awkward, tmp_path):
+    assert main(["download", f"{tmp_path}/out", *CLIENT, "--tickers", "IBOV", "PETR4"]) == 0
+    assert_rows(
+        spark.read.parquet(f"{tmp_path}/out").groupBy("outcome").count(), [("SUCCESS", 2), ("EMPTY", 1)]
+    )
+    save_with_pandas(tmp_path / "old.parquet", daily("A", [1, 2]), zoned=True)
+    assert main(
+        ["migrate", lake.root, "--snapshot", f"{tmp_path}/old.parquet", "--database", lake.database]
+    ) == 0
+    assert spark.table(f"{lake.database}.cotacoes_diarias").count() == 2
+    assert main(["backtest", lake.root, f"{awkward}/provider_bars.parquet"]) == 0
+
+
 def test_a_stream_job_keeps_its_table_in_its_home(spark, tmp_path):
     bars(*daily("A", [1, 2])).write.parquet(f"{tmp_path}/in")
-    assert main(["stream", "daily-bars", f"{tmp_path}/home", f"{tmp_path}/in", "--days-per-folder", "1"]) == 0
-    home = StreamHome(spark, f"{tmp_path}/home", days_per_folder=1)
+    assert main(["stream", "daily-bars", f"{tmp_path}/home", f"{tmp_path}/in", "--days-per-folder", "7"]) == 0
+    home = StreamHome(spark, f"{tmp_path}/home", days_per_folder=7)
     assert_rows(daily_table(home).read().select("day_close"), [(1.0,), (2.0,)])
 
 
@@ -69,6 +89,7 @@ def test_a_query_runs_as_of_the_given_time(spark, awkward, tmp_path):
     "arguments",
     [
         ["ingest", "lake"],
+        ["migrate", "lake"],
         ["backfill", "lake", *CLIENT, "--period", "2w"],
         ["backfill", "lake", *CLIENT, "--end", "2025-01-01"],
         ["refine", "lake", "--date", "01/02/2025"],
