@@ -5,36 +5,37 @@ is one shingle. A null or blank text has an empty set and links with nothing. Ev
 document, also if its ``doc_id`` is null or repeated, and columns other than ``doc_id`` and ``text``
 play no part. Shingles are compared by 56 bits of their hash.
 
-Sets are joined on their prefix tokens. Near copies share most of those, so the tokens are grouped by
-their *anchor*, the first set that indexes them, and a set travels once for each anchor instead of
-once for each token. A pair is verified only where its first common token is. An anchor's sets are cut
-into blocks of bounded size, and a task compares two blocks at a time:
-
-1. Each block meets itself and its two neighbours, which connects a crowd of near copies in linear work.
-2. All other blocks meet, except that an anchor's largest component is not compared with itself.
-
-No candidate is capped, and a pair is only skipped if it is already connected.
+``shingles`` orders each set from its rarest shingle, ``jaccard_plan`` joins the sets on their prefixes, and
+``jaccard_tile`` filters the pairs and verifies each one once.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.expressions import row_key, text_key
+from marketlake.llm.jaccard_plan import (
+    BLOCKS_MET_AT_ONCE,
+    TILE,
+    deal_blocks,
+    first_tiles,
+    join_on_prefixes,
+    remaining_tiles,
+)
 from marketlake.llm.jaccard_tile import LINKS, Tile
 from marketlake.llm.shingles import Similarity, ordered_sets
 from marketlake.operators.components import component_roots
 from marketlake.operators.joins import lookup
+from marketlake.operators.ranking import top_per_group
 from marketlake.scratch import staged, stored
 from marketlake.session import FREE_SHUFFLE_FILES, settings
 
 BLOCK_TOKENS = 250_000
 
-# What a set weighs beside its tokens, and a text beside its bytes. They bound the rows of a block.
-_SET_WEIGHT = 1_000
+# What a text weighs beside its bytes, which bounds the texts that are shingled together.
 _TEXT_WEIGHT = 100
 
 
@@ -55,15 +56,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, that with the least ``doc_id``, with all its columns.
 
-    Documents without words all stay. Of rows with the same id and text one stays, the least as text.
+    Documents without words all stay. Of rows with the same id and text one stays, the first in text order.
     """
     groups = _groups(docs, similarity, block_tokens)
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("key") == F.col("first.key"))
     chosen = groups.where(is_first).select(row_key("key").alias("row_key"))
     rows = docs.select(row_key(text_key("text")).alias("row_key"), F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("row_key").orderBy(_as_text("row")))
-    kept = rows.join(chosen, "row_key", "left_semi").withColumn("place", place)
-    return kept.where(F.col("place") == 1).select("row.*")
+    unrepeated = top_per_group(rows, ["row_key"], [F.col("row").dropFields("text").cast("string")], 1)
+    return unrepeated.join(chosen.distinct(), "row_key").select("row.*")
 
 
 def similar_pairs(
@@ -76,8 +76,8 @@ def similar_pairs(
     many links: use ``similarity_groups`` where only the groups matter.
     """
     with _joined(docs, similarity, block_tokens) as (rows, members):
-        near = _compare(_neighbour_tiles(members), similarity, Tile.every_link)
-        far = _remaining_tiles(members.where(F.col("blocks") > 2).withColumn("label", F.col("key")))
+        near = _compare(first_tiles(members), similarity, Tile.every_link)
+        far = remaining_tiles(_crowded(members).withColumn("label", F.col("key")))
         links = stored(near.unionByName(_compare(far, similarity, Tile.every_link)))
         rows = stored(rows)
     texts = rows.groupBy("key").agg(F.min("doc_id").alias("id"), F.min("size").alias("size"))
@@ -90,20 +90,16 @@ def similar_pairs(
     return pairs, lookup(rows, texts, ["key"]).select("doc_id", F.col("id").alias("representative_id"))
 
 
-def _as_text(row: str) -> Column:
-    return F.col(row).dropFields("text").cast("string")
-
-
 def _groups(docs: DataFrame, similarity: Similarity, block_tokens: int) -> DataFrame:
     """Each row's ``doc_id``, ``key``, ``size`` and ``component_size``, and its group's ``first`` row."""
     with _joined(docs, similarity, block_tokens) as (rows, members):
-        roots = component_roots(_compare(_neighbour_tiles(members), similarity, Tile.merges).drop("overlap"))
-        crowded = members.where(F.col("blocks") > 2)
-        if not crowded.isEmpty():
-            tiles = _remaining_tiles(_labelled(crowded, roots))
-            with staged(_compare(tiles, similarity, Tile.merges)) as merges:
-                if not merges.isEmpty():
-                    roots = component_roots(roots.union(merges.drop("overlap")))
+        roots = component_roots(_compare(first_tiles(members), similarity, Tile.merges).drop("overlap"))
+        with (
+            staged(_labelled(_crowded(members), roots)) as crowds,
+            staged(_compare(remaining_tiles(crowds), similarity, Tile.merges)) as merges,
+        ):
+            if not merges.isEmpty():
+                roots = component_roots(roots.union(merges.drop("overlap")))
 
         rows = _labelled(rows, roots)
         itself = F.struct(F.col("doc_id").isNull().alias("is_null"), "doc_id", "key")
@@ -125,35 +121,14 @@ def _joined(
         total_bytes = rows.agg(F.sum("bytes")).first()[0] or 0
         with (
             staged(ordered_sets(docs, similarity, total_bytes)) as sets,
-            staged(_anchored(sets, block_tokens)) as anchored,
+            staged(join_on_prefixes(sets, similarity, block_tokens)) as anchored,
         ):
-            counts = anchored.groupBy("anchor").agg(_whole_blocks(F.sum("share")).alias("blocks"))
-            blocks = lookup(anchored, counts, ["anchor"]).withColumn("block", _deal(F.col("blocks")))
             sized = lookup(rows.drop("bytes"), sets.select("key", "size"), ["key"])
-            yield sized, blocks.join(sets.select("key", "size", "tokens"), "key")
-
-
-def _anchored(sets: DataFrame, block_tokens: int) -> DataFrame:
-    """Join sets on their prefix tokens: a row for each anchor and set, with its ``share`` of a block."""
-    weight = F.least(F.length("tokens") / 8 + _SET_WEIGHT, F.lit(block_tokens))
-    share = (weight / block_tokens).cast("decimal(12,11)").alias("share")
-    postings = sets.select("key", "indexed", "prefix", share).select(
-        "key", "indexed", "share", F.posexplode("prefix").alias("place", "token")
-    )
-    anchor = F.min(F.when(F.col("place") < F.col("indexed"), F.xxhash64("key")))
-    tokens = postings.groupBy("token").agg(anchor.alias("anchor"), F.count("*").alias("holders"))
-    joining = tokens.where(F.col("anchor").isNotNull() & (F.col("holders") > 1)).drop("holders")
-    matched = lookup(postings, joining, ["token"])
-    return matched.groupBy("anchor", "key", "share").agg(F.collect_list("token").alias("owned"))
-
+            yield sized, deal_blocks(anchored).join(sets.select("key", "tokens"), "key")
 
-def _whole_blocks(share: Column) -> Column:
-    """Shares are decimals, so that a repeated task sums them to the same number of blocks."""
-    return F.ceil(share).cast("bigint")
 
-
-def _deal(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("anchor", "key"), blocks)
+def _crowded(members: DataFrame) -> DataFrame:
+    return members.where(F.col("blocks") > BLOCKS_MET_AT_ONCE)
 
 
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -161,33 +136,9 @@ def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return found.withColumn("label", F.coalesce("label", "key"))
 
 
-def _neighbour_tiles(members: DataFrame) -> DataFrame:
-    block = F.col("block")
-    partners = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
-    unmet = members.withColumns({"label": F.col("key"), "met_in": F.lit(None).cast("bigint")})
-    return unmet.withColumn("partner", F.explode(partners))
-
-
-def _remaining_tiles(members: DataFrame) -> DataFrame:
-    """Deal an anchor's sets anew: first the blocks of the rest, then those of its largest component."""
-    components = members.groupBy("anchor", "label").agg(F.sum("share").alias("share"))
-    plans = components.groupBy("anchor").agg(
-        F.max(F.struct("share", "label"))["label"].alias("largest"),
-        _whole_blocks(F.max("share")).alias("main"),
-        _whole_blocks(F.sum("share") - F.max("share")).alias("rest"),
-    )
-    is_main, main, rest = F.col("label") == F.col("largest"), F.col("main"), F.col("rest")
-    block = F.when(is_main, rest + _deal(main)).otherwise(_deal(rest))
-    partners = F.sequence(F.lit(0), F.when(is_main, rest).otherwise(rest + main) - 1)
-    undecided = lookup(members, plans.where(rest > 0), ["anchor"])
-    dealt = undecided.withColumns({"met_in": F.col("block"), "block": block})
-    return dealt.withColumn("partner", F.explode(partners))
-
-
 def _compare(tiles: DataFrame, similarity: Similarity, report: Callable[[Tile], pa.Table]) -> DataFrame:
     def compare(rows: pa.Table) -> pa.Table:
         return report(Tile(rows, similarity))
 
-    ends = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
-    rows = tiles.select("anchor", *ends, "block", "met_in", "key", "label", "size", "tokens", "owned")
-    return rows.groupBy("anchor", "low", "high").applyInArrow(compare, LINKS)
+    rows = tiles.select(*TILE, "block", "is_probe", "key", "label", "size", "tokens", "owned")
+    return rows.groupBy(TILE).applyInArrow(compare, LINKS)

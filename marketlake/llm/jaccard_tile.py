@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from marketlake.llm.batches import count_between, offsets, ranges, unpack
+from marketlake.llm.jaccard_plan import HUB_BLOCK
 from marketlake.llm.shingles import Similarity
 
 LINKS = "key binary, other_key binary, overlap bigint"
@@ -19,9 +20,9 @@ _SUFFIX_PARTS = 16
 class Tile:
     """The sets of one block, or of two blocks that are to be compared with each other.
 
-    Rows have ``key``, ``size`` and ``tokens``; ``owned``, the prefix tokens to join on here;
-    ``label``, equal for sets that are known to be connected; and ``block``, which is ``low`` or
-    ``high``. Sets whose ``met_in`` differ by one or less have been compared before.
+    Rows have ``key``, ``size`` and ``tokens``; ``owned``, the prefix tokens to join on here; ``label``,
+    equal for sets that are known to be connected; and their ``block`` of the first pass. In the second
+    pass ``is_probe`` tells the two sides apart.
     """
 
     def __init__(self, rows: pa.Table, similarity: Similarity):
@@ -29,8 +30,8 @@ class Tile:
         self._similarity = similarity
         self._keys = rows["key"].to_pylist()
         self._sizes, self._blocks = rows["size"].to_numpy(), rows["block"].to_numpy()
-        self._is_one_block = rows["low"][0] == rows["high"][0]
-        self._met_in = None if rows["met_in"].null_count else rows["met_in"].to_numpy()
+        self._low, self._high = rows["low"][0].as_py(), rows["high"][0].as_py()
+        self._is_probe = None if rows["is_probe"].null_count else rows["is_probe"].to_numpy()
         labels = np.array(rows["label"].to_pylist(), object)
         self._label_keys, self._labels = np.unique(labels, return_inverse=True)
 
@@ -79,20 +80,24 @@ class Tile:
 
     def _prefix_matches(self, probe: int) -> np.ndarray:
         """Where each open partner of a fitting length first holds one of the probe's owned tokens."""
-        firsts = np.searchsorted(self._posted_tokens, self._owned[probe])
-        lasts = np.searchsorted(self._posted_tokens, self._owned[probe], side="right")
-        matches = self._postings[ranges(firsts, lasts - firsts)]
-
         is_open = self._sizes >= self._similarity.least_partner(self._sizes[probe])
         is_open[probe:] = False
-        is_open &= self._labels != self._labels[probe]
-        if not self._is_one_block:
-            is_open &= self._blocks != self._blocks[probe]
-        if self._met_in is not None:
-            is_open &= np.abs(self._met_in - self._met_in[probe]) > 1
+        is_open &= (self._labels != self._labels[probe]) & self._meet_here(probe)
+        owned = self._owned[probe] if is_open.any() else []
+        firsts, lasts = (np.searchsorted(self._posted_tokens, owned, side) for side in ("left", "right"))
+        matches = self._postings[ranges(firsts, lasts - firsts)]
         matches = matches[is_open[self._holders[matches]]]
         return matches[np.unique(self._holders[matches], return_index=True)[1]]
 
+    def _meet_here(self, probe: int) -> np.ndarray:
+        """The sets that the probe meets in this tile and in no other."""
+        block = self._blocks[probe]
+        if self._is_probe is not None:
+            return self._is_probe[probe] & ~self._is_probe & (np.abs(self._blocks - block) > 1)
+        if self._low != self._high:
+            return self._blocks != block
+        return (self._blocks != HUB_BLOCK) | (block != HUB_BLOCK) | (self._low == 0)
+
     def _filter(self, probe: int, own: np.ndarray, matches: np.ndarray) -> np.ndarray:
         others, places = self._holders[matches], np.searchsorted(own, self._tokens[matches])
         needed = self._similarity.least_overlap(self._sizes[probe], self._sizes[others])
