@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.batches import Chunks, over_texts, struct_of
 from marketlake.llm.folding import fold_texts, folding_table
-from marketlake.operators.ranking import top_per_group
 from marketlake.scratch import staged
 
 # Harmless phrases that contain a word which is otherwise abusive.
@@ -56,8 +55,12 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
         rates_in = _matcher(terms, lexicon.exceptions, table)
         for texts in chunks:
             found = [rates_in(text) for text in fold_texts(texts, table)]
-            evidence = np.array([sum(weights[term] * rate for term, rate in rates.items()) for rates in found])
-            named = pa.array([sorted(terms[term] for term in rates) for rates in found], pa.list_(pa.string()))
+            evidence = np.array(
+                [sum(weights[term] * rate for term, rate in rates.items()) for rates in found]
+            )
+            named = pa.array(
+                [sorted(terms[term] for term in rates) for rates in found], pa.list_(pa.string())
+            )
             yield struct_of(score=_logistic(lexicon.bias + evidence), terms=named)
 
     scored = over_texts(score, "score double, terms array<string>", "text")
@@ -77,9 +80,11 @@ def learn_lexicon(
     copies of a text count once. The ``max_terms`` words most typical of toxic texts become the terms,
     and a logistic regression weighs them. Without labels of both kinds no text is called toxic.
     """
-    usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "toxic")
-    chosen = top_per_group(usable.distinct(), ["toxic"], [F.xxhash64("doc_id"), "doc_id"], rows_per_class)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen.drop("place")), "doc_id")
+    known, by_hash = labels.select("doc_id", "toxic").dropna().distinct(), [F.xxhash64("doc_id"), "doc_id"]
+    clean, toxic = (
+        known.where(F.col("toxic") == kind).sort(by_hash).limit(rows_per_class) for kind in (0, 1)
+    )
+    texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     with staged(texts.select("toxic", _folded("text").alias("text")).distinct()) as sample:
         terms = _typical_words(sample, max_terms)
         if not terms:
@@ -132,7 +137,7 @@ def _term_rates(terms: Sequence[str], exceptions: Sequence[str]) -> Column:
 
 
 def _typical_words(sample: DataFrame, count: int) -> list[str]:
-    """Words that several toxic texts hold and that are far denser there than in clean ones, the densest first."""
+    """Words that several toxic texts hold and that are far denser there than in clean ones."""
     sizes = dict(sample.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return []
@@ -163,7 +168,9 @@ def _fit_weights(rates: pa.ListArray, toxic: np.ndarray, count: int) -> tuple[fl
     weights, ahead, age = np.zeros(count + 1), np.zeros(count + 1), 0
     while True:
         errors = _logistic(np.bincount(rows, values * ahead[terms])) - toxic
-        better = np.maximum(ahead - steps * (np.bincount(terms, values * errors[rows]) + _RIDGE * ahead), lowest)
+        better = np.maximum(
+            ahead - steps * (np.bincount(terms, values * errors[rows]) + _RIDGE * ahead), lowest
+        )
         if np.abs((ahead - better) / steps).max() < 1e-2:
             return round(float(better[-1]), 4), better[:-1].round(4).tolist()
         age = 0 if ((ahead - better) / steps) @ (better - weights) > 0 else age + 1
