@@ -20,6 +20,7 @@ from marketlake.llm.tables import read_table, tokenizer_file
 from marketlake.llm.toxicity import learn_lexicon, score_toxicity
 from marketlake.llm.unigram import UnigramModel, count_tokens
 from marketlake.llm.urls import Rule, is_junk_page, judge_urls
+from marketlake.scratch import stored
 
 BPE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -63,7 +64,8 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page's URL. Pages have no labels, so templates learn from which are junk."""
-    return judge_urls(read_table(spark, folder, "pages").withColumn("is_bad", is_junk_page("html")), URL_RULES)
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages.withColumn("is_bad", is_junk_page("html")), URL_RULES)
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -106,7 +108,7 @@ def shard_plan(spark: SparkSession, folder: str, shards: int = 24) -> DataFrame:
         "doc_id", (F.octet_length(text).cast("bigint") + 8).alias("size"), F.crc32(text).alias("text_crc32")
     )
     grown = placement("doc_id", even_tree(shards + 1))["shard"].alias("grown_shard")
-    return assign_shards(sized, even_tree(shards)).select(
+    return assign_shards(stored(sized), even_tree(shards)).select(
         *sized.columns, F.lit("key").alias("law"), "shard", "slot", grown, "region", "rack"
     )
 

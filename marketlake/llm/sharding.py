@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlake.functions.numbers import column
 from marketlake.llm.expressions import bind
 from marketlake.scratch import stored
 
@@ -51,9 +52,10 @@ def even_tree(shards: int, regions: int = 2, racks_per_region: int = 3) -> list[
 
 def placement(key: Column | str, regions: Sequence[Node]) -> Column:
     """The ``region``, ``rack`` and ``shard`` of a key. Equal keys, and all null ones, lie together."""
-    if not regions or not all(region.children and all(rack.children for rack in region.children) for region in regions):
+    racks = [rack for region in regions for rack in region.children]
+    if not regions or not all(node.children for node in (*regions, *racks)):
         raise ValueError("every region needs a rack and every rack a shard")
-    key = (F.col(key) if isinstance(key, str) else key).cast("string")
+    key = column(key).cast("string")
 
     def own_draw(node: Column, level: str) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(level), node["name"]), 12) + 0.5) / 2**52
@@ -79,23 +81,24 @@ def placement(key: Column | str, regions: Sequence[Node]) -> Column:
     return bind(_winner(tree, region_draw), descend)
 
 
-def assign_shards(rows: DataFrame, regions: Sequence[Node], key: str = "doc_id", stripes: int = 1024) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, regions: Sequence[Node], key: str = "doc_id", stripes: int = 1024
+) -> DataFrame:
     """The rows with ``region``, ``rack``, ``shard`` and ``slot``, which replace columns of those names.
 
-    Slots count a shard's rows from 0 in the order of a hash of their keys, which shuffles them for
-    training. Rows with equal or null keys are ordered by their other values, and each has its own slot.
-    A shard is numbered in ``stripes`` ranges of that hash, so that no task sorts a whole shard.
+    Slots count a shard's rows from 0 in the order of a hash of all their values, which shuffles them for
+    training. Repeated rows and null keys get slots like any other. A shard is numbered in ``stripes``
+    ranges of that hash, so no task sorts a whole shard or a busy key. The rows are evaluated twice.
     """
-    order = F.shiftrightunsigned(F.xxhash64(key), 32)
-    stripe = F.shiftright(order * stripes, 32).alias("stripe")
-    placed = rows.select(F.struct("*").alias("row"), order.alias("order"), stripe, F.col(key).alias("key"))
-    placed = placed.select("*", F.inline(F.array(placement("key", regions))))
+    hashed = rows.select(F.struct("*").alias("row"), F.inline(F.array(placement(key, regions))))
+    hashed = hashed.withColumn("order", F.xxhash64(F.col("row").cast("string")))
+    placed = hashed.withColumn("stripe", F.shiftright(F.shiftright("order", 32) * stripes, 32))
 
     reached = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe"))
     counts = placed.groupBy("shard", "stripe").count()
     firsts = stored(counts.select("shard", "stripe", (reached - F.col("count")).alias("first_slot")))
 
-    within = Window.partitionBy("shard", "stripe").orderBy("order", "key", F.xxhash64(F.col("row").cast("string")))
+    within = Window.partitionBy("shard", "stripe").orderBy("order")
     numbered = placed.withColumn("place", F.row_number().over(within)).join(firsts, ["shard", "stripe"])
     row = F.col("row")
     for name in ("region", "rack", "shard"):

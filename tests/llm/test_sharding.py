@@ -29,14 +29,18 @@ def assert_gapless_slots(rows):
 
 def test_shares_follow_the_weights_at_every_level(spark):
     counts = Counter(place.shard for place in places(spark, weighted_tree()))
-    assert [counts[shard] / KEYS for shard in range(5)] == pytest.approx([1 / 16, 3 / 16, 1 / 2, 1 / 16, 3 / 16], rel=0.06)
+    assert [counts[shard] / KEYS for shard in range(5)] == pytest.approx(
+        [1 / 16, 3 / 16, 1 / 2, 1 / 16, 3 / 16], rel=0.06
+    )
 
 
 @pytest.mark.parametrize(
     ("change", "sources", "targets"),
     [({"shard_0": 2}, {1}, {0}), ({"rack_a": 2}, {2}, {0, 1}), ({"east": 1}, {0, 1, 2}, {3, 4})],
 )
-def test_a_changed_weight_moves_rows_only_between_its_subtree_and_its_siblings(spark, change, sources, targets):
+def test_a_changed_weight_moves_rows_only_between_its_subtree_and_its_siblings(
+    spark, change, sources, targets
+):
     pairs = zip(places(spark, weighted_tree()), places(spark, weighted_tree(**change)))
     moves = [(before.shard, after.shard) for before, after in pairs if before != after]
     assert tuple(map(set, zip(*moves))) == (sources, targets)
@@ -56,6 +60,15 @@ def test_slots_do_not_depend_on_partitions_or_stripes(spark):
     assert bag(rows) == bag(assign_shards(ids.repartition(3), even_tree(5), stripes=2))
 
 
+def test_rows_of_one_key_share_a_shard_and_have_slots_of_their_own(spark):
+    rows = spark.range(600).withColumn(
+        "source", F.when(F.col("id") % 3 == 0, "busy").otherwise(F.col("id").cast("string"))
+    )
+    assigned = assign_shards(rows, even_tree(5), key="source").collect()
+    assert len({row.shard for row in assigned if row.source == "busy"}) == 1
+    assert_gapless_slots(assigned)
+
+
 def test_odd_rows_keep_their_columns_and_get_slots(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     assigned = assign_shards(docs.withColumn("shard", F.lit("old")), even_tree(3))
