@@ -17,7 +17,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.batches import Chunks, lists_of, offsets, over_texts, pack, ranges, slices, struct_of
+from marketlake.llm.batches import (
+    CHUNK_BYTES,
+    Chunks,
+    lists_of,
+    offsets,
+    over_texts,
+    pack,
+    ranges,
+    slices,
+    struct_of,
+)
 from marketlake.llm.memo import Memo
 from marketlake.llm.pretokenize import Splitter
 
@@ -66,7 +76,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False)
         ranks = vocabulary.ranks()
         merged = Memo(lambda piece: array("i", merge_pairs(piece, ranks)).tobytes())
         for texts in chunks:
-            ids = _encode_chunk(texts, splitter, merged)
+            ids = np.concatenate([_encode_chunk(parts, splitter, merged) for parts in _portions(texts)])
             places = offsets(vocabulary.lengths(ids))
             bounds = np.searchsorted(places, offsets(list(map(len, texts))))
             within = (places[:-1] - np.repeat(places[bounds[:-1]], np.diff(bounds))).astype(np.int32)
@@ -101,7 +111,9 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[piece]]
     size, rank_of = len(piece), ranks.get
     ends, previous = list(range(1, size + 2)), list(range(-1, size))
-    joins = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
+    joins = [
+        (rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None
+    ]
     heapq.heapify(joins)
     while joins:
         _, start, end = heapq.heappop(joins)
@@ -116,6 +128,23 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
 
 
+def _portions(texts: list[bytes]) -> Chunks:
+    """A chunk with its last text, the only one that can be long, cut up where pieces end in any case."""
+    *portion, last = texts
+    start = 0
+    while end := next(_word_ends(last, start + CHUNK_BYTES), None):
+        yield [*portion, last[start:end]]
+        portion, start = [], end
+    yield [*portion, last[start:]]
+
+
+def _word_ends(text: bytes, after: int) -> Iterator[int]:
+    """The places of the spaces that follow a visible ASCII character."""
+    while (after := text.find(b" ", after + 1)) > 0:
+        if ord("!") <= text[after - 1] <= ord("~"):
+            yield after
+
+
 def _encode_chunk(texts: list[bytes], splitter: Splitter, merged: Memo) -> np.ndarray:
     """The ids of all the texts in a row. Only the chunk's distinct pieces are looked at in Python."""
     pieces = pack(np.frombuffer(b"".join(texts), np.uint8), splitter.piece_bounds(texts)).dictionary_encode()
