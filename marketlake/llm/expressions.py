@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from marketlake.functions.numbers import column
+
 
 def or_empty(text: Column | str) -> Column:
     """A text, with null read as empty."""
@@ -34,7 +36,9 @@ def running_sums(numbers: Column) -> Column:
 
     def add_earlier(sums: Column, level: Column) -> Column:
         stride = F.pow(F.lit(2), level).cast("int")
-        return F.transform(sums, lambda total, at: total + F.when(at < stride, 0).otherwise(sums[at - stride]))
+        return F.transform(
+            sums, lambda total, at: total + F.when(at < stride, 0).otherwise(sums[at - stride])
+        )
 
     def scan(values: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int"))
@@ -50,7 +54,7 @@ def span(start: Column, end: Column) -> Column:
 
 def merge_spans(spans: Column | str) -> Column:
     """The stretches that some span covers, in order. Spans that overlap or touch become one."""
-    spans = F.col(spans) if isinstance(spans, str) else spans
+    spans = column(spans)
 
     def merged(starts: Column, ends: Column) -> Column:
         opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(ends, at - 1)))

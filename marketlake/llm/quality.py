@@ -104,7 +104,9 @@ def _stratum(risk: Risk) -> Column:
 
 
 def _measured(docs: DataFrame, risk: Risk) -> DataFrame:
-    return docs.select("doc_id", text_key("text").alias("key"), _stratum(risk), text_counts("text").alias("counts"))
+    return docs.select(
+        "doc_id", text_key("text").alias("key"), _stratum(risk), text_counts("text").alias("counts")
+    )
 
 
 def _fails_base() -> Column:
@@ -130,12 +132,15 @@ def _judged(measured: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 
 def _fit(measured: DataFrame, labels: DataFrame, risk: Risk) -> Thresholds:
-    usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(
+        F.max("quality").alias("quality")
+    )
     by_text = lookup(measured, usable, ["doc_id"]).groupBy("key", "stratum", "counts")
     with staged(by_text.agg((F.max("quality") == 1).alias("is_good"))) as texts:
         eligible, proposes = texts.where(~_fails_base()), F.pmod(F.xxhash64("key"), F.lit(4)) == 0
         cutoffs = _propose(eligible.where(proposes))
-        return Thresholds(cutoffs, stored(_certify(eligible.where(~proposes & F.col("is_good")), cutoffs, risk)))
+        strata = _certify(eligible.where(~proposes & F.col("is_good")), cutoffs, risk)
+        return Thresholds(cutoffs, stored(strata))
 
 
 def _propose(texts: DataFrame) -> dict[str, float]:
@@ -146,7 +151,9 @@ def _propose(texts: DataFrame) -> dict[str, float]:
         values = texts.where(_steps_to_pass(cutoffs) == 0).select("is_good", F.explode(signals))
         cell = F.floor(_STEPS_PER_DOUBLING * F.log2(1 + 1000 * F.col("value")))
         gain = F.sum(F.when(F.col("is_good"), -_COST_OF_GOOD).otherwise(1)).alias("gain")
-        cells = values.groupBy("key", cell).agg(gain, F.min("value").alias("low"), F.max("value").alias("high"))
+        cells = values.groupBy("key", cell).agg(
+            gain, F.min("value").alias("low"), F.max("value").alias("high")
+        )
         histogram = pd.DataFrame(cells.collect(), columns=cells.columns).sort_values("low", ascending=False)
         offers = {rule: _best_cutoff(histogram[histogram.key == rule]) for rule in open_rules}
         best = max(offers, key=lambda rule: offers[rule][0])

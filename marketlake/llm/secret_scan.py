@@ -41,7 +41,9 @@ class CharacterClass:
 
 
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 6, 2),
+    Shape(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 6, 2
+    ),
     Shape("access", "AKIA[A-Z0-9]+", 20),
     Shape("hex", "[0-9a-f]{24,}", 24),
 )
@@ -110,7 +112,8 @@ def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[
     text = F.col("row.text")
 
     def redacted(spans: Column) -> Column:
-        return F.when(F.size(spans) == 0, text).otherwise(F.array_join(_between(text, merge_spans(spans)), mask))
+        masked = F.array_join(_between(text, merge_spans(spans)), mask)
+        return F.when(F.size(spans) == 0, text).otherwise(masked)
 
     rows = docs.select(F.struct("*").alias("row"))
     rows = rows.select("row", F.explode(F.array(bind(scanner.spans(text), redacted))).alias("clean"))
@@ -132,7 +135,8 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
             counts, entering = state["counts"], codes[at]
             leaving = F.when(at < width, -1).otherwise(codes[at - width])
             dropped = F.when(at < width, 0.0).otherwise(gain[counts[leaving] - 1])
-            total = state["total"] + F.when(entering == leaving, 0.0).otherwise(gain[counts[entering]] - dropped)
+            change = F.when(entering == leaving, 0.0).otherwise(gain[counts[entering]] - dropped)
+            total = state["total"] + change
 
             def recount(count: Column, code: Column) -> Column:
                 return count + (code == entering).cast("int") - (code == leaving).cast("int")
@@ -143,7 +147,9 @@ def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
         empty = _entropy_state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0.0), F.lit(None))
         return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), empty, slide)["least"]
 
-    codes = F.transform(F.split(candidate, ""), lambda letter: F.instr(F.lit(characters.alphabet), letter) - 1)
+    codes = F.transform(
+        F.split(candidate, ""), lambda letter: F.instr(F.lit(characters.alphabet), letter) - 1
+    )
     return math.log2(width) - bind(codes, scan) / width
 
 

@@ -51,7 +51,9 @@ class TemplateTree:
     purity: float = 0.7
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), tree: TemplateTree = TemplateTree()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[Rule] = (), tree: TemplateTree = TemplateTree()
+) -> DataFrame:
     """Judge rows of ``page_id``, ``url`` and ``is_bad``, which is null for a page without a label.
 
     Each row, repeated or not, gets its ``host``, ``path``, longest fitting ``rule``, ``verdict``,
@@ -65,9 +67,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = (), tree: TemplateTree
 
     ruling = _longest_rule(rules)
     verdict = F.coalesce(ruling["verdict"], F.when(F.col("rejected"), "block").otherwise("allow"))
-    return lookup(shaped, _templates(shaped, tree), ["host", "shape"]).select(
-        "page_id", "host", "path", ruling["rule"].alias("rule"), verdict.alias("verdict"), "template", "purity"
-    )
+    judged = lookup(shaped, _templates(shaped, tree), ["host", "shape"])
+    ruled = judged.withColumns({"rule": ruling["rule"], "verdict": verdict})
+    return ruled.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
 
 
 def path_shape(path: Column | str, depth: int) -> Column:
@@ -107,7 +109,9 @@ def _templates(shaped: DataFrame, tree: TemplateTree) -> DataFrame:
     purity = (F.col("bad") + tree.prior_labels * (prior or 0.5)) / (F.col("labels") + tree.prior_labels)
     rejected = (purity >= tree.purity) & (F.col("labels") >= tree.fewest_labels)
     judged = _totals(leaves, "host", "template").withColumns({"purity": purity, "rejected": rejected})
-    return lookup(leaves, judged, ["host", "template"]).select("host", "shape", "template", "purity", "rejected")
+    return lookup(leaves, judged, ["host", "template"]).select(
+        "host", "shape", "template", "purity", "rejected"
+    )
 
 
 def _merge_level(leaves: DataFrame, level: int, tree: TemplateTree) -> DataFrame:
@@ -125,7 +129,8 @@ def _merge_level(leaves: DataFrame, level: int, tree: TemplateTree) -> DataFrame
     named = tested.where(differs).select(*branch, F.col("segment").alias("name"))
 
     step = F.when(F.col("segment") != "", F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))).otherwise("")
-    return lookup(rows, named, branch, "left").withColumn("template", F.concat("template", step))[leaves.columns]
+    longer = lookup(rows, named, branch, "left").withColumn("template", F.concat("template", step))
+    return longer.select(leaves.columns)
 
 
 def _totals(rows: DataFrame, *keys: str) -> DataFrame:

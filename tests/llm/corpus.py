@@ -4,6 +4,7 @@ import hashlib
 import random
 from itertools import combinations
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql.types import StructType
 from marketlake.llm.tables import SCHEMAS
 
 # Names that the operators use for their own columns.
-CLASHING = "key row row_key size place counts stratum step kept spans clean score order stripe part host".split()
+CLASHING = "key row row_key size place counts stratum step kept spans clean score order stripe part".split()
 
 
 def prose(seed: int, words: int = 80) -> str:
@@ -64,6 +65,13 @@ def stored_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values()))
 
 
+def sql_rows(sql: str, folder: str) -> list[tuple]:
+    with duckdb.connect() as database:
+        for name in SCHEMAS:
+            database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+        return bag(database.sql(sql).fetchall())
+
+
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit(f"own {name}") for name in CLASHING})
 
@@ -89,8 +97,14 @@ def shingles(text: str | None, length: int) -> set:
 def all_links(texts: dict, length: int, percent: int) -> dict[tuple, float]:
     """The Jaccard index of every linked pair of ids, by comparing all pairs."""
     sets = {doc_id: shingles(text, length) for doc_id, text in texts.items()}
-    sizes = {(a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)}
-    return {pair: both / either for pair, (both, either) in sizes.items() if both and 100 * both >= percent * either}
+    sizes = {
+        (a, b): (len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sorted(sets), 2)
+    }
+    return {
+        pair: both / either
+        for pair, (both, either) in sizes.items()
+        if both and 100 * both >= percent * either
+    }
 
 
 def components(ids, links) -> dict:

@@ -17,7 +17,9 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, plan_of, sha256, stored_r
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-TRICKY_TEXTS = strategies.lists(strategies.text("''' \n\t\x00\x1c\x85\u00a0strevmldSé٣7½.!😀\u0301", max_size=25))
+TRICKY_TEXTS = strategies.lists(
+    strategies.text("''' \n\t\x00\x1c\x85\u00a0strevmldSé٣7½.!😀\u0301", max_size=25)
+)
 
 
 def library_encoding(name: str = BPE_RANKS) -> tiktoken.Encoding:
@@ -45,7 +47,9 @@ def splitter():
 @given(TRICKY_TEXTS)
 def test_the_scan_cuts_where_the_pattern_does(splitter, texts):
     encoded = [text.encode() for text in texts]
-    pieces = [b"".join(encoded)[start:end].decode() for start, end in pairwise(splitter.piece_bounds(encoded))]
+    pieces = [
+        b"".join(encoded)[start:end].decode() for start, end in pairwise(splitter.piece_bounds(encoded))
+    ]
     assert pieces == [piece for text in texts for piece in regex.findall(PATTERN, text)]
 
 
@@ -71,7 +75,9 @@ def test_odd_rows_encode_like_tiktoken_and_decode_exactly(spark, name):
     encoded = encode_texts(with_clashes(documents(spark, rows)), vocabulary, decode=True)
     result = encoded.select("doc_id", "ids", F.hex("decoded"), F.hex(decode_ids("ids", vocabulary)))
     spelled = [(doc_id, text or "", (text or "").encode().hex().upper()) for doc_id, text in rows]
-    assert bag(result) == bag((doc_id, encoding.encode_ordinary(text), raw, raw) for doc_id, text, raw in spelled)
+    assert bag(result) == bag(
+        (doc_id, encoding.encode_ordinary(text), raw, raw) for doc_id, text, raw in spelled
+    )
 
 
 def test_offsets_locate_each_token_in_its_text(spark, encoding, vocabulary):
@@ -84,7 +90,9 @@ def test_offsets_locate_each_token_in_its_text(spark, encoding, vocabulary):
 
 def test_invalid_utf8_survives_the_round_trip(spark, vocabulary):
     # Deliberately corrupted text: a stray byte and a character cut short.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.unhex(F.lit("61FF20C3A9E282")).cast("string").alias("text"))
+    docs = spark.range(1).select(
+        F.col("id").alias("doc_id"), F.unhex(F.lit("61FF20C3A9E282")).cast("string").alias("text")
+    )
     assert bytes(encode_texts(docs, vocabulary, decode=True).first().decoded).hex() == "61ff20c3a9e282"
 
 
@@ -103,7 +111,9 @@ def test_no_documents_give_no_tokens(spark, vocabulary):
 
 def test_the_digests_of_generated_documents_take_one_pass(spark, data_dir, encoding):
     folder = f"{data_dir}/sf0.001"
-    encoded = [(*row, encoding.encode_ordinary(row[1])) for row in stored_rows(folder, "documents", "doc_id", "text")]
+    encoded = [
+        (*row, encoding.encode_ordinary(row[1])) for row in stored_rows(folder, "documents", "doc_id", "text")
+    ]
     result = bpe_round_trip(spark, folder)
     assert plan_of(result).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(result)
     assert bag(result) == bag(

@@ -9,9 +9,17 @@ from tests.llm.corpus import bag, plan_of, sha256, table, with_clashes
 
 
 def test_turns_are_ordered_and_merged_and_only_the_assistant_has_loss(spark):
-    rows = [(1, 3, "assistant", "Sure."), (1, 1, "user", "there?"), (1, 0, "user", "😀"), (1, 2, "assistant", "Yes")]
+    rows = [
+        (1, 3, "assistant", "Sure."),
+        (1, 1, "user", "there?"),
+        (1, 0, "user", "😀"),
+        (1, 2, "assistant", "Yes"),
+    ]
     (example,) = format_chats(table(spark, "conversations", rows)).collect()
-    assert example.text == "<turn>user<text>😀<next>there?</turn>\n<turn>assistant<text>Yes<next>Sure.</turn>\n"
+    assert example.text.splitlines() == [
+        "<turn>user<text>😀<next>there?</turn>",
+        "<turn>assistant<text>Yes<next>Sure.</turn>",
+    ]
     assert [example.text[span.start : span.end] for span in example.loss_spans] == ["Yes", "Sure."]
 
 
@@ -23,20 +31,28 @@ def test_only_control_strings_are_escaped(spark):
 
 def test_hostile_texts_and_roles_come_back_exactly(spark):
     draw = random.Random(1)
-    bits = ["<turn>", "</turn>\n", "<text>", "<next>", "<", ">", "\\", "turn", "/", "next>", "\n", "$1", "😀", "%s"]
+    bits = [
+        "<turn>", "</turn>\n", "<text>", "<next>", "<", ">", "\\", "turn", "/", "next>", "\n", "$1", "😀", "%s"
+    ]
 
     def hostile() -> str:
         return "".join(draw.choices(bits, k=draw.randint(0, 7)))
 
     said = {
-        conv_id: [(draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(draw.randint(1, 9))]
+        conv_id: [
+            (draw.choice(["user", "assistant", hostile()]), hostile()) for _ in range(draw.randint(1, 9))
+        ]
         for conv_id in range(300)
     }
     rows = [(conv_id, turn, *spoken) for conv_id, turns in said.items() for turn, spoken in enumerate(turns)]
     examples = format_chats(table(spark, "conversations", draw.sample(rows, len(rows))))
-    read = examples.select("conv_id", read_turns("text"), masked_texts(F.col("text"), F.col("loss_spans"))).collect()
+    read = examples.select(
+        "conv_id", read_turns("text"), masked_texts(F.col("text"), F.col("loss_spans"))
+    ).collect()
     assert {conv_id: list(map(tuple, turns)) for conv_id, turns, _ in read} == said
-    assert all(loss == [text for role, text in said[conv_id] if role == "assistant"] for conv_id, _, loss in read)
+    assert all(
+        loss == [text for role, text in said[conv_id] if role == "assistant"] for conv_id, _, loss in read
+    )
 
 
 def test_a_long_conversation_is_cut_into_parts_and_digested_in_order(spark):

@@ -6,8 +6,19 @@ import pytest
 
 from marketlake.llm.decontaminate import Winnowing, drop_contaminated, find_contamination, winnow
 from marketlake.llm.queries import benchmark_overlap
+from marketlake.llm.queries_sql import SHARED_WINDOWS
 from marketlake.llm.words import WHITE_SPACE, Words, word_table
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, sha256, stored_rows, table, with_clashes
+from tests.llm.corpus import (
+    ODD_ROWS,
+    bag,
+    documents,
+    prose,
+    sha256,
+    sql_rows,
+    stored_rows,
+    table,
+    with_clashes,
+)
 
 
 def words_of(text: str | None) -> tuple:
@@ -32,14 +43,18 @@ def compare_every_window(rows, items, window: int = 10):
 
 
 def assert_finds_every_window(spark, rows, items, winnowing: Winnowing = Winnowing()):
-    found = find_contamination(with_clashes(documents(spark, rows)), with_clashes(table(spark, "benchmark", items)), winnowing)
+    found = find_contamination(
+        with_clashes(documents(spark, rows)), with_clashes(table(spark, "benchmark", items)), winnowing
+    )
     result = [(row, [at for span in row.spans for at in range(*span)]) for row in found.collect()]
     assert all(row.n_hit == len(hit) for row, hit in result)
     actual = bag((row.doc_id, row.n_words, hit, row.item_ids) for row, hit in result)
     assert actual == bag(compare_every_window(rows, items, winnowing.window))
 
 
-@pytest.mark.parametrize("winnowing", [Winnowing(), Winnowing(7, bitmap_bits=6)], ids=["default", "full_bitmap"])
+@pytest.mark.parametrize(
+    "winnowing", [Winnowing(), Winnowing(7, bitmap_bits=6)], ids=["default", "full_bitmap"]
+)
 def test_texts_of_two_words_with_all_their_ties_and_overlaps(spark, winnowing):
     draw = random.Random(4)
 
@@ -65,7 +80,9 @@ def test_about_a_third_of_the_positions_are_fingerprints():
 
 
 def test_odd_rows_and_items(spark):
-    items = [(1, None), (2, "?!"), (None, prose(6)), (3, prose(5)), (3, prose(5)), (4, prose(9, 500)), (5, "ONE")]
+    items = [
+        (1, None), (2, "?!"), (None, prose(6)), (3, prose(5)), (3, prose(5)), (4, prose(9, 500)), (5, "ONE")
+    ]
     assert_finds_every_window(spark, ODD_ROWS, items)
 
 
@@ -76,10 +93,12 @@ def test_empty_tables(spark):
 
 def test_generated_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
-    rows, items = stored_rows(folder, "documents", "doc_id", "text"), stored_rows(folder, "benchmark", "item_id", "text")
+    rows, items = stored_rows(folder, "documents", "doc_id", "text"), stored_rows(
+        folder, "benchmark", "item_id", "text"
+    )
     expected = bag(
         (doc_id, words, len(hit), len(found), sha256(",".join(sorted(map(str, found)))), bool(hit))
         for doc_id, words, hit, found in compare_every_window(rows, items)
     )
     assert any(row[-1] for row in expected)
-    assert bag(benchmark_overlap(spark, folder)) == expected
+    assert bag(benchmark_overlap(spark, folder)) == expected == sql_rows(SHARED_WINDOWS, folder)

@@ -2,9 +2,11 @@ import random
 
 import pytest
 
+from marketlake.llm import jaccard, jaccard_plan
 from marketlake.llm import shingles as shingle_sets
 from marketlake.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from marketlake.llm.queries import jaccard_groups
+from marketlake.llm.queries_sql import SHINGLE_COMPONENTS
 from marketlake.llm.shingles import Similarity
 from tests.llm.corpus import (
     ODD_ROWS,
@@ -14,6 +16,7 @@ from tests.llm.corpus import (
     documents,
     prose,
     shingles,
+    sql_rows,
     stored_rows,
     with_clashes,
 )
@@ -33,30 +36,55 @@ def families() -> dict[int, str]:
     return dict(zip(draw.sample(range(1000), len(texts)), map(" ".join, texts)))
 
 
+@pytest.fixture
+def two_hubs(monkeypatch):
+    """Leaves most sets of even a small family to the blocks."""
+    monkeypatch.setattr(jaccard_plan, "_HUBS", 2)
+
+
+def crowd(size: int) -> dict[int, str]:
+    """An original and copies with two to four words changed. Those with up to three link to it."""
+    draw, texts = random.Random(7), {0: prose(1, 150)}
+    for doc_id in range(1, size):
+        words = texts[0].split()
+        for at in draw.sample(range(5, 145, 5), 2 + doc_id % 3):
+            words[at] = f"edit{doc_id}"
+        texts[doc_id] = " ".join(words)
+    return texts
+
+
 def expected_groups(texts: dict, length: int, percent: int) -> list[tuple]:
     least = components(texts, all_links(texts, length, percent))
     sizes = {root: list(least.values()).count(root) for root in least.values()}
-    return bag((doc_id, len(shingles(texts[doc_id], length)), root, sizes[root]) for doc_id, root in least.items())
+    return bag(
+        (doc_id, len(shingles(texts[doc_id], length)), root, sizes[root]) for doc_id, root in least.items()
+    )
 
 
-@pytest.mark.parametrize(("length", "percent", "block_tokens"), [(5, 80, 250_000), (4, 85, 4_000), (1, 50, 9_000)])
-def test_groups_equal_those_of_all_pairs_however_small_the_blocks(spark, families, length, percent, block_tokens):
-    groups = similarity_groups(documents(spark, families.items()), Similarity(length, percent / 100), block_tokens)
+@pytest.mark.parametrize(
+    ("length", "percent", "block_tokens"), [(5, 80, 250_000), (4, 85, 4_000), (1, 50, 9_000)]
+)
+def test_groups_equal_those_of_all_pairs(spark, families, two_hubs, length, percent, block_tokens):
+    groups = similarity_groups(
+        documents(spark, families.items()), Similarity(length, percent / 100), block_tokens
+    )
     assert bag(groups) == expected_groups(families, length, percent)
 
 
-def test_every_link_between_different_texts_is_reported_once(spark, families, monkeypatch):
+def test_every_link_between_different_texts_is_reported_once(spark, families, two_hubs, monkeypatch):
     monkeypatch.setattr(shingle_sets, "BLOCK_BYTES", 2_000)
     first_ids = {text: doc_id for doc_id, text in sorted(families.items(), reverse=True)}
     pairs, members = similar_pairs(documents(spark, families.items()), block_tokens=4_000)
     links = all_links({doc_id: text for text, doc_id in first_ids.items()}, 5, 80)
-    assert bag(pairs) == bag((*pair, jaccard) for pair, jaccard in links.items())
+    assert bag(pairs) == bag((*pair, index) for pair, index in links.items())
     assert bag(members) == bag((doc_id, first_ids[text]) for doc_id, text in families.items())
 
 
 def test_a_pair_exactly_at_the_threshold_links(spark):
     first, second = prose(1, 23).split(), prose(2, 23).split()
-    texts = map(" ".join, [first, first[:20], second, second[:19], ["Two", "WORDS"], ["two\twords\n"], ["two"]])
+    texts = map(
+        " ".join, [first, first[:20], second, second[:19], ["Two", "WORDS"], ["two\twords\n"], ["two"]]
+    )
     groups = similarity_groups(documents(spark, enumerate(texts)), Similarity(4, 0.85))
     assert [row.component_id for row in sorted(groups.collect())] == [0, 0, 2, 3, 4, 4, 6]
 
@@ -67,6 +95,22 @@ def test_a_crowd_of_near_copies_is_one_group(spark):
     assert bag(sizes) == [(0, 3000), (3000, 1)]
 
 
+def test_the_work_on_a_crowd_with_many_stragglers_grows_only_in_proportion(spark, monkeypatch):
+    compare, tile_rows = jaccard._compare, []
+
+    def counting(tiles, *more):
+        tile_rows[-1] += tiles.count()
+        return compare(tiles, *more)
+
+    monkeypatch.setattr(jaccard, "_compare", counting)
+    for size in (400, 1600):
+        tile_rows.append(0)
+        groups = similarity_groups(documents(spark, crowd(size).items()), block_tokens=50_000)
+        expected = [(doc_id, doc_id if doc_id % 3 == 2 else 0) for doc_id in range(size)]
+        assert bag(groups.select("doc_id", "component_id")) == bag(expected)
+    assert tile_rows[1] < 6 * tile_rows[0]
+
+
 def test_odd_rows(spark):
     rows = [*ODD_ROWS, (None, prose(6).upper())]
     assert bag(similarity_groups(with_clashes(documents(spark, rows)))) == bag(
@@ -96,5 +140,6 @@ def test_impossible_parameters_are_refused(words, threshold):
 
 
 def test_generated_documents(spark, data_dir):
-    texts = dict(stored_rows(f"{data_dir}/sf0.001", "documents", "doc_id", "text"))
-    assert bag(jaccard_groups(spark, f"{data_dir}/sf0.001")) == expected_groups(texts, 4, 85)
+    folder = f"{data_dir}/sf0.001"
+    expected = expected_groups(dict(stored_rows(folder, "documents", "doc_id", "text")), 4, 85)
+    assert bag(jaccard_groups(spark, folder)) == expected == sql_rows(SHINGLE_COMPONENTS, folder)

@@ -20,7 +20,8 @@ def base_result(doc_id, text: str | None) -> tuple:
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)})
-    counts = len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines))
+    symbols = len(re.findall("[#*$%&|<>]", text))
+    counts = len(words), len("".join(words)), symbols, len(lines) - len(set(lines))
     return doc_id, *counts, repeated, len(words) < 50 or 100 * repeated > 50 * len(words)
 
 
@@ -43,8 +44,27 @@ def corpus(spark):
 
 def test_counts_of_jumbled_and_odd_texts(spark):
     draw = random.Random(10)
-    bits = ["a", "A", "b", "é😀", "#|", "\x00", "\u00a0", "\x1f", " ", " ", " ", "\n", "\n", "\r", "\x0b", "longer_than_8"]
-    rows = [(doc_id, "".join(draw.choices(bits, k=draw.randint(0, 400)))) for doc_id in range(10, 200)] + ODD_ROWS
+    bits = [
+        "a",
+        "A",
+        "b",
+        "é😀",
+        "#|",
+        "\x00",
+        "\u00a0",
+        "\x1f",
+        " ",
+        " ",
+        " ",
+        "\n",
+        "\n",
+        "\r",
+        "\x0b",
+        "longer_than_8",
+    ]
+    rows = [
+        (doc_id, "".join(draw.choices(bits, k=draw.randint(0, 400)))) for doc_id in range(10, 200)
+    ] + ODD_ROWS
     judged = judge_quality(with_clashes(documents(spark, rows)), table(spark, "labels", []))
     expected = [base_result(*row) for row in rows]
     assert bag(judged.drop("n_capitals", "n_digits")) == bag((*row, not row[-1]) for row in expected)
@@ -60,7 +80,9 @@ def test_each_stratum_gets_the_cutoff_that_its_holdout_certifies(corpus):
     thresholds = fit_thresholds(*corpus)
     strata = {row.stratum: row for row in thresholds.strata.collect()}
     assert list(thresholds.cutoffs) == ["symbols"]
-    assert strata["en"].step == strata[""].step == 0 and strata["code"].step > 0 and strata["rare"].step is None
+    assert strata["en"].step == strata[""].step == 0 and strata["code"].step > 0 and strata[
+        "rare"
+    ].step is None
     for row in (strata["en"], strata[""], strata["code"]):
         assert row.p_value == pytest.approx(exact_tail(row.n_rejected, row.n_good, 0.05))
         assert row.p_value <= 0.05 / len(strata)
@@ -80,14 +102,18 @@ def test_false_rejections_stay_within_the_limit_in_every_stratum(corpus):
 
 
 def test_a_limit_that_the_labels_cannot_prove_certifies_nothing(corpus):
-    assert {row.step for row in fit_thresholds(*corpus, Risk(false_rejection=0.001)).strata.collect()} == {None}
+    assert {
+        row.step for row in fit_thresholds(*corpus, Risk(false_rejection=0.001)).strata.collect()
+    } == {None}
 
 
 def test_kept_rows_keep_their_columns_whatever_the_labels(spark):
     labels = table(spark, "labels", [(5, 1, 0), (5, 0, 0), (None, 0, 0), (6, None, 0), (1, 1, 0)])
     kept = keep_quality(with_clashes(documents(spark, ODD_ROWS)), with_clashes(labels))
     assert plan_of(kept).count("ArrowEvalPython") == 1
-    assert bag(kept) == bag(with_clashes(documents(spark, [row for row in ODD_ROWS if not base_result(*row)[-1]])))
+    assert bag(kept) == bag(
+        with_clashes(documents(spark, [row for row in ODD_ROWS if not base_result(*row)[-1]]))
+    )
 
 
 def test_no_documents_give_no_verdicts(spark):

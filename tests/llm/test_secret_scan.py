@@ -11,11 +11,26 @@ from pyspark.sql import functions as F
 
 from marketlake.llm.queries import secret_findings
 from marketlake.llm.secret_scan import CLASSES, Scanner, find_secrets, peak_entropy, redact_secrets
-from tests.llm.corpus import ODD_ROWS, bag, documents, full_rows, plan_of, sha256, stored_rows, with_clashes, write_tables
+from tests.llm.corpus import (
+    ODD_ROWS,
+    bag,
+    documents,
+    full_rows,
+    plan_of,
+    sha256,
+    stored_rows,
+    with_clashes,
+    write_tables,
+)
 
 KEY = "q7Zp2LmX9vKd4RtB8wYc1NfH6sJg3"
 KNOWN_SHAPES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]
@@ -39,8 +54,25 @@ def found_in(spark, texts: list[str], scanner: Scanner = Scanner()) -> list[list
 
 def test_known_shapes_in_jumbled_and_odd_texts(spark, tmp_path):
     draw = random.Random(8)
-    bits = ["Token", "api_KEY", "ſecret", "passwd", "=", "=", ": ", '"', " ", "😀", "AKIA", "0A1B2C3D", "0a1b2c3d4e5f", "x"]
-    rows = [(doc_id, "".join(draw.choices(bits, k=draw.randint(0, 60)))) for doc_id in range(10, 600)] + ODD_ROWS
+    bits = [
+        "Token",
+        "api_KEY",
+        "ſecret",
+        "passwd",
+        "=",
+        "=",
+        ": ",
+        '"',
+        " ",
+        "😀",
+        "AKIA",
+        "0A1B2C3D",
+        "0a1b2c3d4e5f",
+        "x",
+    ]
+    rows = [
+        (doc_id, "".join(draw.choices(bits, k=draw.randint(0, 60)))) for doc_id in range(10, 600)
+    ] + ODD_ROWS
     result = secret_findings(spark, write_tables(tmp_path, documents=full_rows(rows)))
     assert bag(result.drop("spans")) == bag(known_findings(*row) for row in rows)
 
@@ -52,15 +84,26 @@ def test_incremental_entropy_equals_that_of_recounted_windows(spark, characters)
     def entropy(window: str) -> float:
         return -sum(count / width * math.log2(count / width) for count in Counter(window).values())
 
-    values = ["".join(draw.choices(characters.alphabet[: draw.randint(1, 64)], k=width + extra)) for extra in range(60)]
-    rows = documents(spark, enumerate(values)).select("text", peak_entropy(F.col("text"), characters)).collect()
+    values = [
+        "".join(draw.choices(characters.alphabet[: draw.randint(1, 64)], k=width + extra))
+        for extra in range(60)
+    ]
+    rows = documents(spark, enumerate(values)).select(
+        "text", peak_entropy(F.col("text"), characters)
+    ).collect()
     for value, peak in rows:
-        assert peak == pytest.approx(max(entropy(value[at : at + width]) for at in range(len(value) - width + 1)), abs=1e-9)
+        assert peak == pytest.approx(
+            max(entropy(value[at : at + width]) for at in range(len(value) - width + 1)), abs=1e-9
+        )
 
 
 def test_random_keys_are_found_by_their_class(spark):
     draw = random.Random(5)
-    alphabets = {"hex": "0123456789ABCDEF", "base32": CLASSES[1].alphabet, "base64": string.ascii_letters + string.digits}
+    alphabets = {
+        "hex": "0123456789ABCDEF",
+        "base32": CLASSES[1].alphabet,
+        "base64": string.ascii_letters + string.digits,
+    }
     for name, alphabet in alphabets.items():
         keys = ["".join(draw.choices(alphabet, k=40)) for _ in range(200)]
         found = found_in(spark, [f"é {key}." for key in keys])

@@ -8,7 +8,17 @@ import pytest
 from marketlake.llm.folding import fold_texts, folding_table
 from marketlake.llm.queries import toxicity_scores
 from marketlake.llm.toxicity import Lexicon, learn_lexicon, score_toxicity
-from tests.llm.corpus import ODD_ROWS, bag, documents, full_rows, prose, stored_rows, table, with_clashes, write_tables
+from tests.llm.corpus import (
+    ODD_ROWS,
+    bag,
+    documents,
+    full_rows,
+    prose,
+    stored_rows,
+    table,
+    with_clashes,
+    write_tables,
+)
 
 LEXICON = Lexicon({"idiot": 5.0, "trash": 3.0, "scum": 3.0, "loser": 3.0, "go away": 1.0, "sass": 1.0})
 
@@ -19,7 +29,9 @@ def scored(spark, texts: list[str], lexicon: Lexicon = LEXICON) -> list:
 
 def test_folding_keeps_texts_and_numbers_apart():
     texts = ["", "\n", "Room 455,\nnow!", "\u200b", "5p4m$$$ Ünï"]
-    assert fold_texts([text.encode() for text in texts], folding_table()) == [" ", " ", " room 455 now ", " ", " spam uni "]
+    assert fold_texts([text.encode() for text in texts], folding_table()) == [
+        " ", " ", " room 455 now ", " ", " spam uni "
+    ]
 
 
 def test_disguises_are_seen_through_and_parts_of_words_are_not_hits(spark):
@@ -57,7 +69,9 @@ def test_odd_rows_score_as_the_bias(spark):
     assert scored(spark, []) == []
 
 
-@pytest.mark.parametrize("labels", [[], [(5, 1, 0)], [(5, 1, 1), (5, 1, 1), (None, 1, 0), (6, 1, None), (1, 1, 0)]])
+@pytest.mark.parametrize(
+    "labels", [[], [(5, 1, 0)], [(5, 1, 1), (5, 1, 1), (None, 1, 0), (6, 1, None), (1, 1, 0)]]
+)
 def test_too_few_labels_give_a_lexicon_that_flags_nothing(spark, labels):
     lexicon = learn_lexicon(with_clashes(documents(spark, ODD_ROWS)), table(spark, "labels", labels))
     assert lexicon.weights == {} and scored(spark, ["anything"], lexicon)[0].score < 0.5
@@ -71,7 +85,9 @@ def test_held_out_labels_have_no_influence(spark, tmp_path):
         return prose(doc_id) + (" blorf blorf" if doc_id % 4 == 0 else " snerk snerk" * is_held_out(doc_id))
 
     misleading = [(doc_id, 1, int((doc_id % 4 == 0) != is_held_out(doc_id))) for doc_id in range(200)]
-    folder = write_tables(tmp_path, documents=full_rows((doc_id, text(doc_id)) for doc_id in range(200)), labels=misleading)
+    folder = write_tables(
+        tmp_path, documents=full_rows((doc_id, text(doc_id)) for doc_id in range(200)), labels=misleading
+    )
     expected = [(doc_id, is_held_out(doc_id), int(doc_id % 4 == 0)) for doc_id in range(200)]
     assert bag(toxicity_scores(spark, folder).drop("score")) == bag(expected)
 
@@ -81,4 +97,6 @@ def test_held_out_accuracy_on_generated_documents(spark, data_dir):
     rows = toxicity_scores(spark, f"{data_dir}/sf0.1").where("held_out").collect()
     outcomes = [(toxic[row.doc_id], row.predicted) for row in rows if row.doc_id in toxic]
     caught = outcomes.count((1, 1))
-    assert caught >= 0.9 * (caught + outcomes.count((1, 0))) and caught >= 0.9 * (caught + outcomes.count((0, 1)))
+    assert caught >= 0.9 * (caught + outcomes.count((1, 0))) and caught >= 0.9 * (
+        caught + outcomes.count((0, 1))
+    )

@@ -14,7 +14,9 @@ def library_counter(model: UnigramModel):
     """The Hugging Face unigram encoder with the same pieces, on whole normalised texts."""
     lowest = min(model.scores.values())
     byte_pieces = [(f"<0x{code:02X}>", lowest) for code in range(256) if model.byte_fallback]
-    tokenizer = Tokenizer(models.Unigram([("<unk>", lowest), *byte_pieces, *model.scores.items()], 0, model.byte_fallback))
+    tokenizer = Tokenizer(
+        models.Unigram([("<unk>", lowest), *byte_pieces, *model.scores.items()], 0, model.byte_fallback)
+    )
     normalize = SentencePieceProcessor(model_proto=model.normalizer).normalize if model.normalizer else str
     return lambda text: len(tokenizer.encode(normalize(text or "")).ids)
 

@@ -48,7 +48,12 @@ def test_similar_branches_pool_their_evidence_and_a_rule_overrides_it(spark):
     languages = [first + second for first in "abcd" for second in "wxyz"]
     urls = {f"http://shop.test/{language}/tag/1": True for language in languages}
     urls |= {f"http://shop.test/{language}/item/{page}": False for language in languages for page in range(3)}
-    asked = ["http://shop.test/new/tag/99", "http://shop.test/aw/item/7", "http://other.test/aw/tag/1", "http://shop.test/ax/tag/2"]
+    asked = [
+        "http://shop.test/new/tag/99",
+        "http://shop.test/aw/item/7",
+        "http://other.test/aw/tag/1",
+        "http://shop.test/ax/tag/2",
+    ]
     rows = judged(spark, urls | dict.fromkeys(asked), [Rule("allow", "shop.test", "/ax/")])
     assert [(rows[url].template, rows[url].verdict) for url in asked] == [
         ("/*/tag/*", "block"),
@@ -61,19 +66,30 @@ def test_similar_branches_pool_their_evidence_and_a_rule_overrides_it(spark):
 
 def test_smoothing_spares_a_host_with_few_bad_labels(spark):
     urls = {f"http://good.test/{page}": page % 10 == 0 for page in range(200)}
-    urls |= {f"http://few.test/{page}": True for page in range(5)} | {f"http://many.test/{page}": True for page in range(20)}
+    urls |= {f"http://few.test/{page}": True for page in range(5)} | {
+        f"http://many.test/{page}": True for page in range(20)
+    }
     verdicts = {(row.host, row.verdict) for row in judged(spark, urls).values()}
     assert verdicts == {("good.test", "allow"), ("few.test", "allow"), ("many.test", "block")}
 
 
 def test_junk_is_told_from_visible_text_only(spark):
-    pages = {"<script>a&&b||!c</script><p>Plain words &amp; more</p>": False, "<p>buy$$$ now!!</p>": True, "<br>": True, None: None}
+    pages = {
+        "<script>a&&b||!c</script><p>Plain words &amp; more</p>": False,
+        "<p>buy$$$ now!!</p>": True,
+        "<br>": True,
+        None: None,
+    }
     rows = spark.createDataFrame([(html,) for html in pages], "html string")
     assert dict(rows.select("html", is_junk_page("html")).collect()) == pages
 
 
 def test_repeated_rows_null_ids_long_urls_tied_rules_and_extra_columns(spark):
-    rows = [(1, "http://a.test/x", True), (1, "http://a.test/x", True), (None, "http://b.test" + "/1a" * 200_000, None)]
+    rows = [
+        (1, "http://a.test/x", True),
+        (1, "http://a.test/x", True),
+        (None, "http://b.test" + "/1a" * 200_000, None),
+    ]
     tied = [Rule("allow", "a.test", "/"), Rule("block", "a.test", "/")]
     result = judge_urls(with_clashes(spark.createDataFrame(rows, PAGES)), tied)
     assert bag(result.select("page_id", "verdict")) == [(1, "block"), (1, "block"), (None, "allow")]
