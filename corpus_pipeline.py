@@ -5,6 +5,8 @@ All but the last return the columns that they were given, extra ones included, a
 empty. Each result is written to the shared folder, so a lost executor repeats part of one stage at most.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from marketlake.llm.quality import keep_quality
 from marketlake.llm.queries import BPE_RANKS
 from marketlake.llm.secret_scan import redact_secrets
 from marketlake.llm.tables import read_table, tokenizer_file
-from marketlake.scratch import stored
+from marketlake.scratch import staged, stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each to the stored result of the one before."""
+    """Apply the stages to the folder's ``documents``, each to the stored result of the one before.
+
+    Only the last result is kept.
+    """
+    *earlier, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    with ExitStack() as copies:
+        for stage in earlier:
+            docs = copies.enter_context(staged(stage(spark, docs, sf_dir)))
+        return stored(last(spark, docs, sf_dir))
