@@ -92,7 +92,8 @@ def _fit(histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     # The likelihood is bounded on the box and every step but the last gains, so this ends.
     while len(moving):
         data = squares[:, moving], observed[:, moving]
-        steps = _STEP_LENGTHS[:, None] * _scoring_step(point[moving], *data)[0][:, None]
+        directions, _ = _scoring_steps(point[moving], *data)
+        steps = (_STEP_LENGTHS[:, None, None] * directions[:, None]).reshape(len(moving), -1, 3)
         before = fit[moving]
         point[moving], fit[moving] = _best_of((point[moving, None] + steps).clip(_LOWER, _UPPER), *data)
         moving = moving[fit[moving] - before > _MIN_GAIN]
@@ -101,7 +102,7 @@ def _fit(histories: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     next_variance = _variances(point[:, None], squares)[lengths, np.arange(len(lengths)), 0]
     likelihood = fit - lengths * np.log(2 * np.pi * scale) / 2
     estimates = [mean, omega * scale, alpha, beta, np.sqrt(next_variance * scale), likelihood]
-    return np.column_stack(estimates), _scoring_step(point, squares, observed)[1] <= _MAX_PROMISE
+    return np.column_stack(estimates), _scoring_steps(point, squares, observed)[1] <= _MAX_PROMISE
 
 
 def _parameters(points: np.ndarray):
@@ -126,8 +127,11 @@ def _best_of(points: np.ndarray, squares: np.ndarray, observed: np.ndarray):
     return points[np.arange(len(points)), fits.argmax(axis=1)], fits.max(axis=1)
 
 
-def _scoring_step(point: np.ndarray, squares: np.ndarray, observed: np.ndarray):
-    """The Fisher scoring step and the gain that it promises. Coordinates that press on the box stay."""
+def _scoring_steps(point: np.ndarray, squares: np.ndarray, observed: np.ndarray):
+    """The Fisher scoring step, one along each coordinate alone, and the most that those promise to gain.
+
+    Coordinates that press against the box stay. The single steps get on where the box bends the joint one.
+    """
     nudges = np.where(point + _NUDGE > _UPPER, -_NUDGE, _NUDGE)
     nudged = point[:, None] + np.vstack([np.zeros(3), np.eye(3)]) * nudges[:, None]
     variances = _variances(nudged, squares)[:-1]
@@ -136,5 +140,6 @@ def _scoring_step(point: np.ndarray, squares: np.ndarray, observed: np.ndarray):
     free = np.where(score > 0, point < _UPPER, point > _LOWER)
     slopes = (slopes * free).transpose(1, 0, 2)
     information = slopes.transpose(0, 2, 1) @ slopes + 1e-3 * np.eye(3)
-    step = np.linalg.solve(information, (score * free)[..., None])[..., 0]
-    return step, (step * score).sum(axis=1) / 4
+    joint = np.linalg.solve(information, (score * free)[..., None]).transpose(0, 2, 1)
+    alone = (point + score * free / information.diagonal(axis1=1, axis2=2)).clip(_LOWER, _UPPER) - point
+    return np.hstack([joint, alone[:, None] * np.eye(3)]), (alone * score).max(axis=1) / 4
