@@ -12,6 +12,7 @@ unigram encoders:
 Scores are added in double precision.
 """
 
+import math
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -43,14 +44,17 @@ class UnigramModel:
     def read(cls, path: str) -> "UnigramModel":
         """Take the ordinary pieces, scores and normalisation of a SentencePiece model file.
 
-        A model trained as BPE is read as a unigram vocabulary too. Its own encoder merges greedily
-        instead, so its counts come out close to these but not equal.
+        A model trained as BPE has merge ranks for scores. They are turned into log-probabilities by Zipf's
+        law. Its own encoder merges greedily instead, so its counts are close to these but not equal.
         """
         model = SentencePieceProcessor(model_file=path)
         ids = range(model.get_piece_size())
         special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
         ordinary = [piece for piece in ids if not any(is_kind(piece) for is_kind in special)]
         scores = {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
+        if all(score.is_integer() for score in scores.values()):
+            total = sum(1 / rank for rank in range(1, len(scores) + 1))
+            scores = {piece: -math.log(rank * total) for rank, piece in enumerate(scores, 1)}
         return cls(scores, any(map(model.is_byte, ids)), model.serialized_model_proto())
 
 

@@ -1,4 +1,5 @@
 import random
+import struct
 
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -21,6 +22,17 @@ def library_counter(model: UnigramModel):
     return lambda text: len(tokenizer.encode(normalize(text or "")).ids)
 
 
+def as_unigram_file(scores: dict[str, float]) -> bytes:
+    """A SentencePiece model of the unigram kind with an unknown piece, written out as a protocol buffer."""
+
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        text = piece.encode()
+        fields = struct.pack(f"<BB{len(text)}sBfBB", 0x0A, len(text), text, 0x15, score, 0x18, kind)
+        return bytes([0x0A, len(fields)]) + fields
+
+    return entry("<unk>", 0, 2) + b"".join(entry(piece, score, 1) for piece, score in scores.items())
+
+
 @pytest.fixture(scope="module")
 def model():
     return UnigramModel.read(tokenizer_file(PIECE_MODEL))
@@ -56,3 +68,18 @@ def test_generated_documents(spark, data_dir, model):
     folder, count = f"{data_dir}/sf0.001", library_counter(model)
     rows = stored_rows(folder, "documents", "doc_id", "text")
     assert bag(token_counts(spark, folder)) == bag((doc_id, len(text), count(text)) for doc_id, text in rows)
+
+
+def test_a_unigram_file_counts_like_sentencepiece_itself(spark, data_dir, model, tmp_path):
+    # Coarse scores add up exactly in its single precision too, and they tie often.
+    path = tmp_path / "unigram.model"
+    path.write_bytes(as_unigram_file({piece: round(2 * score) / 2 for piece, score in model.scores.items()}))
+    texts = [text for (text,) in stored_rows(f"{data_dir}/sf0.001", "documents", "text")]
+    encoded = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert counts(spark, texts, UnigramModel.read(str(path))) == list(map(len, encoded))
+
+
+def test_a_bpe_file_counts_nearly_like_its_own_encoder(spark, data_dir, model):
+    texts = [text for (text,) in stored_rows(f"{data_dir}/sf0.001", "documents", "text")]
+    encoded = SentencePieceProcessor(model_proto=model.normalizer).encode(texts)
+    assert sum(counts(spark, texts, model)) == pytest.approx(sum(map(len, encoded)), rel=0.02)
