@@ -9,6 +9,7 @@ of bad labels, smoothed towards that of the whole corpus, is high enough.
 Pages are counted by shape before any of this, so a busy host is no hot spot.
 """
 
+import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -16,10 +17,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.expressions import or_empty
+from marketlake.llm.expressions import bind, or_empty
 from marketlake.operators.joins import lookup
 from marketlake.scratch import stored
 
+# Words typical of gambling, drug, loan and adult spam.
+SPAM_WORDS = ("bets", "betting", "casino", "jackpot", "payday", "pills", "poker", "porn", "viagra", "xxx")
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _ID = r"\b\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\b|\b(?=\d*+[a-fA-F])\p{XDigit}{16,}+\b"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*+>|&#?\w++;"
@@ -79,11 +83,22 @@ def path_shape(path: Column | str, depth: int) -> Column:
     return F.regexp_replace(F.regexp_replace(shallow, _ID, "{id}"), r"\d+", "{n}")
 
 
-def is_junk_page(html: Column | str, symbol_share: float = 0.02) -> Column:
-    """A label where no person has given one: whether a page's visible text is blank or full of symbols."""
-    visible = F.regexp_replace(html, _MARKUP, "")
-    symbols = F.regexp_count(visible, F.lit("[#*$%&|<>!]"))
-    return symbols >= symbol_share * F.length(F.btrim(visible, F.lit(string.whitespace)))
+def is_junk_page(
+    html: Column | str, symbol_share: float = 0.02, spam_words: Sequence[str] = SPAM_WORDS
+) -> Column:
+    """A rough label where no person has given one: the visible text is blank, full of symbols or spam.
+
+    It may well be wrong for a single page. A template is rejected only if most of its pages agree.
+    """
+    visible = F.regexp_replace(html, _MARKUP, " ")
+    spam = r"(?i)\b(?:" + ("|".join(map(re.escape, spam_words)) or "(?!)") + r")\b"
+
+    def is_junk(text: Column) -> Column:
+        return (
+            F.regexp_count(text, F.lit("[#*$%&|<>!]")) >= symbol_share * F.length(text)
+        ) | text.rlike(spam)
+
+    return bind(F.btrim(visible, F.lit(string.whitespace)), is_junk)
 
 
 def _longest_rule(rules: Sequence[Rule]) -> Column:

@@ -77,6 +77,8 @@ def test_junk_is_told_from_visible_text_only(spark):
     pages = {
         "<script>a&&b||!c</script><p>Plain words &amp; more</p>": False,
         "<p>buy$$$ now!!</p>": True,
+        "<p>Best</p><p>CASINO in town</p>": True,
+        "<a href='/casino'>Alphabets and spills</a>": False,
         "<br>": True,
         None: None,
     }
