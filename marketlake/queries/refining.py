@@ -40,7 +40,7 @@ def refine_daily_table(spark: SparkSession, sf_dir: str, now: datetime = NOW) ->
 
 def incremental_refine(spark: SparkSession, sf_dir: str, now: datetime = NOW) -> DataFrame:
     """Store the refined table, apply the deliveries to it and return the rows that were renewed."""
-    lake = Lake.scratch(spark, Layout.BY_MONTH)
+    lake = Lake.scratch(spark, Layout.BY_BUCKET)
     lake.refined.overwrite(refined_bars(spark, sf_dir, now))
     renewed = correct_refined(lake, read_table(spark, sf_dir, "bar_deliveries"), now)
     return renewed.drop("processed_at")

@@ -40,7 +40,7 @@ def stream_refresh_refined(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_late_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The published table after a stream of late and corrected days has been merged in."""
-    lake = Lake.scratch(spark, Layout.BY_MONTH)
+    lake = Lake.scratch(spark, Layout.BY_BUCKET)
     append_bars(lake, read_table(spark, sf_dir, "raw_bars"))
     rebuild_refined(lake)
     feed, deliveries = _inbox(spark, sf_dir, "bar_deliveries")

@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime
 from enum import Enum
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,17 +19,22 @@ from marketlake.sources.tables import empty_table
 APPLIED_DELIVERIES = """
     ticker string, trade_date date, landed_at timestamp_ntz, file_path string, year int, month int"""
 
+# Stored folders depend on this number.
+TICKER_BUCKETS = 16
+
 
 class Layout(Enum):
     """How the refined layer is split into folders.
 
     ``BY_TICKER`` is ``year=/month=/ticker=``, the published layout. Its files hold at most 31
     rows, so with many tickers or frequent refreshes prefer ``BY_MONTH``: ``year=/month=`` with
-    large files sorted by ticker, where Parquet statistics do the pruning by ticker.
+    large files sorted by ticker, where Parquet statistics do the pruning by ticker. ``BY_BUCKET``
+    splits each of those months by a hash of the ticker, so that a correction rewrites only a part of it.
     """
 
     BY_TICKER = "ticker"
     BY_MONTH = "month"
+    BY_BUCKET = "bucket"
 
 
 class LayoutConflict(ValueError):
@@ -87,14 +92,17 @@ class Lake:
         stored = self._stored_layout()
         if stored and self.layout not in (None, stored):
             raise LayoutConflict(f"{self.root} is laid out by {stored.value}, not by {self.layout.value}")
-        by_month = (stored or self.layout) is Layout.BY_MONTH
-        return PartitionedTable(
-            self.spark,
-            self.path("refined"),
-            schemas.REFINED,
-            period_by=("year", "month"),
-            split_by=() if by_month else ("ticker",),
-            sort_by=("ticker", "trade_date") if by_month else ("trade_date",),
+        layout = stored or self.layout or Layout.BY_TICKER
+        table = partial(PartitionedTable, self.spark, self.path("refined"), period_by=("year", "month"))
+        if layout is Layout.BY_TICKER:
+            return table(schemas.REFINED, split_by=("ticker",), sort_by=("trade_date",))
+        if layout is Layout.BY_MONTH:
+            return table(schemas.REFINED, sort_by=("ticker", "trade_date"))
+        return table(
+            f"{schemas.REFINED}, bucket int",
+            split_by=("bucket",),
+            sort_by=("ticker", "trade_date"),
+            derived=("bucket", f"pmod(hash(ticker), {TICKER_BUCKETS})"),
         )
 
     @property
@@ -115,5 +123,5 @@ class Lake:
     def _stored_layout(self) -> Layout | None:
         for month in storage.matching(self.spark, self.path("refined", "year=*", "month=*")):
             if name := storage.first_name(self.spark, month):
-                return Layout.BY_TICKER if name.startswith("ticker=") else Layout.BY_MONTH
+                return Layout(name.partition("=")[0]) if "=" in name else Layout.BY_MONTH
         return None

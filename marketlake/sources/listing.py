@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlake import schemas
 from marketlake.functions.paths import unescape
 from marketlake.functions.times import from_epoch
-from marketlake.scratch import stored
+from marketlake.scratch import materialize
 from marketlake.session import fixed_shuffle_tasks
 from marketlake.sources import storage
 from marketlake.sources.storage import MARKER
@@ -38,7 +38,7 @@ def list_files(spark: SparkSession, root: str, prefix: str = "", spread_levels:
     for level in range(spread_levels + 1):
         open_folders = partial(_open_folders, store=store, recursive=level == spread_levels)
         entries = entries.repartition(fixed_shuffle_tasks(spark), "path").mapInArrow(open_folders, _ENTRIES)
-    return stored(
+    return materialize(
         entries.select(
             F.substr("path", F.lit(len(base.rstrip("/")) + 2)).alias("file_path"),
             "size_bytes",

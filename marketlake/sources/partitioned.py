@@ -12,6 +12,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.operators.joins import lookup
@@ -35,7 +36,8 @@ class PartitionedTable:
     """Parquet under ``path``, in folders by ``period_by`` and within those by ``split_by``.
 
     The ``period_by`` columns hold calendar values, such as a date, so their distinct values are
-    few enough to be listed. The ``split_by`` columns may have any number of values.
+    few enough to be listed. The ``split_by`` columns may have any number of values. One of them
+    may be ``derived``, as a name and an SQL expression: writers need not give it and readers do not see it.
     """
 
     spark: SparkSession
@@ -44,11 +46,13 @@ class PartitionedTable:
     period_by: tuple[str, ...]
     split_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    derived: tuple[str, str] | None = None
 
     @cached_property
     def columns(self) -> list[str]:
-        """The column names in declared order."""
-        return StructType.fromDDL(self.schema).names
+        """The names of the columns that readers see, in declared order."""
+        hidden = self.derived and self.derived[0]
+        return [name for name in StructType.fromDDL(self.schema).names if name != hidden]
 
     @property
     def partition_by(self) -> list[str]:
@@ -96,7 +100,7 @@ class PartitionedTable:
         had_rows = bool(self.periods())
         self.replace_partitions(rows)
         if had_rows:
-            held, wanted = (side.select(self.partition_by).distinct() for side in (self._scan(None), rows))
+            held, wanted = (side.select(self.partition_by) for side in (self._scan(None), self._filed(rows)))
             with staged(held.subtract(wanted)) as outdated:
                 self.remove(outdated)
         storage.write_marker(self.spark, f"{self.path}/{_BUILT}")
@@ -122,9 +126,9 @@ class PartitionedTable:
             self.require_rewritable(periods)
             kept = lookup(self._scan(periods), rows.select(*keys).distinct(), keys, "left_anti")
             if self.split_by:
-                touched = rows.select(self.partition_by).distinct()
+                touched = self._filed(rows).select(self.partition_by).distinct()
                 kept = lookup(kept, touched, self.partition_by, "left_semi")
-            self.rewrite_partitions(kept.unionByName(rows.select(self.columns)))
+            self.rewrite_partitions(kept.unionByName(self._filed(rows)))
         elif periods:
             self._write(self._balanced(rows), "overwrite")
         return periods
@@ -150,7 +154,7 @@ class PartitionedTable:
         lose the partitions that get no rows.
         """
         folder = storage.WorkFolder(self.spark, f"{self.path}/_pending")
-        rows.select(self.columns).write.parquet(folder.path)
+        self._filed(rows).write.parquet(folder.path)
         storage.write_marker(self.spark, f"{folder.path}/{_READY}")
         for period in whole:
             nothing = empty_table(self.spark, self.schema)
@@ -196,11 +200,15 @@ class PartitionedTable:
     def _load(self, pattern: str, **options: str) -> DataFrame:
         return self.spark.read.load(pattern, format="parquet", schema=self.schema, **options)
 
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(self.columns)
+        return rows.withColumn(self.derived[0], F.expr(self.derived[1])) if self.derived else rows
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.columns).hint("rebalance", *self.partition_by)
+        return self._filed(rows).hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        ordered = rows.select(self.columns).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        ordered = self._filed(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)
         with settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
             ordered.write.save(
                 self.path,

@@ -133,3 +133,13 @@ def test_days_that_leave_the_raw_layer_are_withdrawn_without_a_rebuild(any_lake)
         name.split("/")[1] for name in before ^ data_files(any_lake.refined.path)
     } == {"month=1", "month=2"}
     assert_equals_rebuild(any_lake)
+
+
+def test_a_correction_rewrites_one_bucket_of_a_month(spark):
+    lake = Lake.scratch(spark, Layout.BY_BUCKET)
+    fill(lake, *(bar(f"T{number}", "2024-01-02") for number in range(100)))
+    before = data_files(lake.refined.path)
+    reopened = Lake(spark, lake.root, database=lake.database)
+    apply_deliveries(reopened, deliveries(delivery("f", "2024-02-01", "T7", "2024-01-02", 99)), RUN_TIME)
+    assert len(folders_of(before)) == 16 and len(folders_of(before ^ data_files(lake.refined.path))) == 1
+    assert_equals_rebuild(lake)
