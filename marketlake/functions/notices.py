@@ -22,13 +22,11 @@ _JOB_PREFIX = "refine-"
 
 
 def records_of(payload: Column | str) -> Column:
-    """The ``Records`` of a payload, or null unless it is valid JSON with such an array.
-
-    Each is the text of a JSON object; other elements are null.
-    """
-    # A string may spell an object too, but only with escaped quotes. Without its escapes it has none.
-    unescaped = _elements(F.regexp_replace(payload, r"(?s)\\.", "_"))
-    return F.zip_with(_elements(payload), unescaped, lambda record, bare: F.when(bare.contains('"'), record))
+    """The ``Records`` of a payload as texts, or null unless it is valid JSON with such an array."""
+    # A string element may spell an object, but only with escaped quotes. Without its escapes it has none.
+    records, unescaped = _elements(payload), _elements(F.regexp_replace(payload, r"(?s)\\.", "_"))
+    objects = F.zip_with(records, unescaped, lambda record, bare: F.when(bare.contains('"'), record))
+    return F.when(column(payload).contains("\\"), objects).otherwise(records)
 
 
 def bucket_of(record: Column | str) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlake.session import settings
 from marketlake.sources.tables import empty_table
 
 _NO_FILES = "UNABLE_TO_INFER_SCHEMA"
@@ -27,7 +28,8 @@ def read_checked(
 ) -> DataFrame:
     """The rows of files whose columns all belong to a schema. Those not ``required`` may be absent."""
     try:
-        rows = spark.read.load(path, format="parquet", mergeSchema=True, **options)
+        with settings(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+            rows = spark.read.load(path, format="parquet", mergeSchema=True, **options)
     except (PySparkException, Py4JJavaError) as error:
         if _NO_FILES in str(error):
             return empty_table(spark, schema)

@@ -97,9 +97,10 @@ class PartitionedTable:
         The new files are written beside the old ones and take their place only once all are complete,
         so a failed write leaves the table as it was. Partitions without new rows go last.
         """
-        had_rows = bool(self.periods())
-        self.replace_partitions(rows)
-        if had_rows:
+        if not self.periods():
+            self.append(rows)
+        else:
+            self.replace_partitions(rows)
             held, wanted = (side.select(self.partition_by) for side in (self._scan(None), self._filed(rows)))
             with staged(held.subtract(wanted)) as outdated:
                 self.remove(outdated)
