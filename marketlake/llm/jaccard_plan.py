@@ -27,6 +27,9 @@ BLOCKS_MET_AT_ONCE = 2
 
 _HUBS = 16
 
+# Work in a tile grows with the square of its sets, and the first pass gains nothing from large tiles.
+_SETS_PER_FIRST_BLOCK = 64
+
 # What a set weighs beside its tokens, which bounds the rows of a block.
 _SET_WEIGHT = 1_000
 
@@ -53,10 +56,12 @@ def join_on_prefixes(sets: DataFrame, similarity: Similarity, block_tokens: int)
 
 
 def deal_blocks(anchored: DataFrame) -> DataFrame:
-    """Add the number of ``blocks`` of each anchor and each set's ``block``."""
+    """Add the number of ``blocks`` of each anchor and each set's ``block``. Long sets get fewer hubs."""
     most_central = [F.desc(F.col("reach") / F.col("size")), F.desc("size"), "key"]
-    hubs = top_per_group(anchored, ["anchor"], most_central, _HUBS).groupBy("anchor")
-    counts = anchored.groupBy("anchor").agg(F.ceil(F.sum("share")).cast("bigint").alias("blocks"))
+    central = top_per_group(anchored, ["anchor"], most_central, _HUBS)
+    hubs = central.where(F.col("place") * F.col("share") <= 1).groupBy("anchor")
+    needed = F.greatest(F.ceil(F.sum("share")).cast("bigint"), F.ceil(F.count("*") / _SETS_PER_FIRST_BLOCK))
+    counts = anchored.groupBy("anchor").agg(needed.alias("blocks"))
     plans = counts.join(hubs.agg(F.collect_list("key").alias("hubs")), "anchor").where(F.col("blocks") > 1)
 
     blocks = F.coalesce("blocks", F.lit(1))
