@@ -107,8 +107,13 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     return docs.select("doc_id", F.explode(F.array(scanner.spans("text"))).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[REDACTED]") -> DataFrame:
-    """The rows with each stretch of secrets in ``text`` replaced by a mask. A null text stays null."""
+def redact_secrets(
+    docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[REDACTED]", length_column: str | None = None
+) -> DataFrame:
+    """The rows with each stretch of secrets in ``text`` replaced by a mask.
+
+    A ``length_column`` is counted anew where the text changes. Other rows, null texts too, stay as they are.
+    """
     text = F.col("row.text")
 
     def redacted(spans: Column) -> Column:
@@ -117,7 +122,11 @@ def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[
 
     rows = docs.select(F.struct("*").alias("row"))
     rows = rows.select("row", F.explode(F.array(bind(scanner.spans(text), redacted))).alias("clean"))
-    return rows.select(F.col("row").withField("text", F.col("clean")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("clean"))
+    if length_column:
+        length = F.when(F.col("clean") != text, F.length("clean")).otherwise(F.col("row")[length_column])
+        row = row.withField(length_column, length)
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:

@@ -73,7 +73,8 @@ def sql_rows(sql: str, folder: str) -> list[tuple]:
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit(f"own {name}") for name in CLASHING})
+    awkward = {"a.dotted name": F.create_map(F.lit("unorderable"), F.lit(1))}
+    return rows.withColumns({name: F.lit(f"own {name}") for name in CLASHING} | awkward)
 
 
 def bag(rows) -> list[tuple]:

@@ -141,6 +141,13 @@ def test_redaction_masks_overlapping_secrets_once_and_leaves_the_rest(spark):
     assert bag(redact_secrets(docs)) == bag(expected)
 
 
+def test_only_a_changed_text_is_counted_anew(spark):
+    docs = documents(spark, [(1, KEY), (2, "plain"), (3, None)]).withColumn("n_chars", F.lit(-1))
+    assert bag(
+        redact_secrets(docs, length_column="n_chars").select("doc_id", "n_chars")
+    ) == [(1, 10), (2, -1), (3, -1)]
+
+
 def test_no_documents_give_no_findings(spark):
     assert found_in(spark, []) == [] and redact_secrets(documents(spark, [])).collect() == []
 

@@ -72,7 +72,7 @@ def test_rows_of_one_key_share_a_shard_and_have_slots_of_their_own(spark):
 def test_odd_rows_keep_their_columns_and_get_slots(spark):
     docs = with_clashes(documents(spark, ODD_ROWS))
     assigned = assign_shards(docs.withColumn("shard", F.lit("old")), even_tree(3))
-    assert bag(assigned.select(docs.columns)) == bag(docs)
+    assert bag(assigned.drop("region", "rack", "shard", "slot")) == bag(docs)
     assert_gapless_slots(assigned.collect())
     assert assign_shards(documents(spark, []), even_tree(3)).collect() == []
 
