@@ -151,22 +151,13 @@ class PartitionedTable:
         """Replace partitions with rows derived from them, losing none if the run stops midway.
 
         ``distribute`` takes the rows and spreads them over tasks, and so over files. By default
-        each partition goes to one task, and a large one to several. The periods in ``whole`` also
-        lose the partitions that get no rows.
+        each partition goes to one task, and a large one to several. If the rows are the ``whole`` new
+        content of some periods, those are replaced rather than single partitions.
         """
         folder = storage.WorkFolder(self.spark, f"{self.path}/_pending")
         self._filed(rows).write.parquet(folder.path)
         storage.write_marker(self.spark, f"{folder.path}/{_READY}")
-        for period in whole:
-            nothing = empty_table(self.spark, self.schema)
-            nothing.write.save(
-                f"{self.path}/{self.folder_of(period)}",
-                format="parquet",
-                mode="overwrite",
-                partitionBy=self.partition_by,
-                partitionOverwriteMode="static",
-            )
-        self._publish(folder.path, distribute or self._balanced)
+        self._publish(folder.path, distribute or self._balanced, whole)
         folder.discard()
 
     def recover(self) -> None:
@@ -179,8 +170,12 @@ class PartitionedTable:
         folders = [marker.removesuffix(f"/{_READY}") for marker in markers]
         return [path for path in folders if not storage.exists(self.spark, f"{path}/{_PUBLISHED}")]
 
-    def _publish(self, folder: str, distribute: Distribution) -> None:
-        self._write(distribute(self._read_pending(folder)), "overwrite")
+    def _publish(self, folder: str, distribute: Distribution, whole: Sequence[tuple] = ()) -> None:
+        pending = self._read_pending(folder)
+        for period in whole:
+            self._replace_period(pending, period)
+        if not whole:
+            self._write(distribute(pending), "overwrite")
         storage.write_marker(self.spark, f"{folder}/{_PUBLISHED}")
 
     def _read_pending(self, folder: str) -> DataFrame:
@@ -209,15 +204,28 @@ class PartitionedTable:
         return self._filed(rows).hint("rebalance", *self.partition_by)
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        ordered = self._filed(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)
+        self._save(self._ordered(rows), self.path, self.partition_by, mode, "dynamic")
+
+    def _replace_period(self, rows: DataFrame, period: tuple) -> None:
+        path = f"{self.path}/{self.folder_of(period)}"
+        storage.require_replaceable(self.spark, path, f"{self.split_by[0]}=" if self.split_by else "part-")
+        for name, value in zip(self.period_by, period):
+            rows = rows.where(F.col(name) == value)
+        content = self._ordered(self._balanced(rows)).drop(*self.period_by)
+        self._save(content, path, list(self.split_by), "overwrite", "static")
+
+    def _ordered(self, rows: DataFrame) -> DataFrame:
+        return self._filed(rows).sortWithinPartitions(*self.partition_by, *self.sort_by)
+
+    def _save(self, rows: DataFrame, path: str, partition_by: list[str], mode: str, scope: str) -> None:
         with settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            ordered.write.save(
-                self.path,
+            rows.write.save(
+                path,
                 format="parquet",
                 mode=mode,
-                partitionBy=self.partition_by,
+                partitionBy=partition_by,
                 compression="snappy",
-                partitionOverwriteMode="dynamic",
+                partitionOverwriteMode=scope,
                 **storage.without_checksum_files(self.spark),
             )
 
