@@ -100,7 +100,7 @@ class CatalogTable:
         """The rows of the registered partitions; none if the folder has never been written."""
         spark = self.stored.spark
         if not storage.exists(spark, self.stored.path):
-            return empty_table(spark, self.stored.schema)
+            return empty_table(spark, self.stored.schema).select(self.stored.columns)
         return spark.table(self.name).select(self.stored.columns)
 
     def partitions(self) -> DataFrame:
