@@ -80,8 +80,7 @@ def _parser() -> ArgumentParser:
     job.add_argument(
         "--days-per-folder",
         type=int,
-        default=DEFAULT_DAYS_PER_FOLDER,
-        help="by default %(default)s; a quiet feed may want more. It is fixed for the life of a home",
+        help=f"for a new home, by default {DEFAULT_DAYS_PER_FOLDER}; a quiet feed may want more",
     )
 
     query = command(commands.run_query)

@@ -39,7 +39,7 @@ class TimedTable:
 
     With ``keys``, which must determine the time, a row replaces those of earlier batches with the same
     keys. Without, rows only add up and repeats may or may not show. Either way a batch can be stored
-    twice. The number of days is part of the folder names and must stay the same for the table's life.
+    twice. The number of days is part of the folder names, and an existing table keeps its own.
     """
 
     def __init__(
@@ -49,11 +49,15 @@ class TimedTable:
         schema: str,
         time: Column | str,
         keys: Sequence[str] = (),
-        days_per_folder: int = DEFAULT_DAYS_PER_FOLDER,
+        days_per_folder: int | None = None,
     ):
-        self._days, self._keys = days_per_folder, keys
+        found = storage.exists(spark, path) and storage.first_name(spark, path)
+        stored_days = found and int(found.removeprefix("first_of_").partition("_")[0])
+        if stored_days and days_per_folder not in (None, stored_days):
+            raise ValueError(f"{path} has {stored_days} days per folder, not {days_per_folder}")
+        self._days, self._keys = stored_days or days_per_folder or DEFAULT_DAYS_PER_FOLDER, keys
         self._day = column(time).cast("date")
-        self._period = f"first_of_{days_per_folder}_days"
+        self._period = f"first_of_{self._days}_days"
         self._stored = PartitionedTable(
             spark,
             path,
@@ -61,9 +65,6 @@ class TimedTable:
             period_by=(self._period,),
             sort_by=("filed_on",),
         )
-        found = storage.exists(spark, path) and storage.first_name(spark, path)
-        if found and not found.startswith(f"{self._period}="):
-            raise ValueError(f"{path} holds {found}, not {days_per_folder} days per folder")
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or only those of some dates."""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from marketlake.scratch import staged
 from marketlake.session import SHUFFLE_TASKS, fit_listing_to_cluster, fixed_shuffle_tasks, settings
 from marketlake.sources import storage
-from marketlake.sources.timed import DEFAULT_DAYS_PER_FOLDER, TimedTable
+from marketlake.sources.timed import TimedTable
 
 # No row is ever too late, so state is never evicted. RocksDB keeps it off the executors' heaps.
 # Its changelog checkpoints stay off: in Spark 4.1 an interrupted task can break them for its retries.
@@ -41,7 +41,7 @@ class StreamHome:
     spark: SparkSession
     folder: str
     every: str | None = None
-    days_per_folder: int = DEFAULT_DAYS_PER_FOLDER
+    days_per_folder: int | None = None
 
     def path(self, name: str) -> str:
         """A path inside the folder."""
