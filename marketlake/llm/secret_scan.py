@@ -17,12 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.expressions import bind, merge_spans, or_empty, running_sums
+from marketlake.llm.expressions import bind, merge_spans, or_empty, running_sums, span
 
 
 @dataclass(frozen=True)
 class Shape:
-    """A pattern whose ``group``, which must end the match, is a secret if it is ``shortest`` or longer."""
+    """A pattern that is a finding if its value, the ``group`` that ends it, is ``shortest`` or longer."""
 
     kind: str
     pattern: str
@@ -75,17 +75,21 @@ class Scanner:
     allow_list: Sequence[str] = ALLOW_LIST
 
     def spans(self, text: Column | str) -> Column:
-        """A text's secrets, each with ``kind``, ``start`` and ``end``, by start. They may overlap."""
+        """A text's findings, each with ``kind``, ``start`` and ``end``, by start. They may overlap.
+
+        A finding is the whole match, such as ``token = x``. The secret itself begins at ``value_start``.
+        """
         text = or_empty(text)
         found = [_shaped(text, shape) for shape in self.shapes]
         found += [self._random(text, characters) for characters in self.classes]
         kinds = F.array(*(F.lit(rule.kind) for rule in (*self.shapes, *self.classes)))
 
         def ranked(spans: Column, rank: int) -> Column:
-            return F.transform(spans, lambda at: F.array(at["start"], F.lit(rank), at["end"]))
+            return F.transform(spans, lambda at: F.array(at["start"], F.lit(rank), at["end"], at["value_start"]))
 
         def named(at: Column) -> Column:
-            return F.struct(kinds[at[1]].alias("kind"), at[0].alias("start"), at[2].alias("end"))
+            places = at[0].alias("start"), at[2].alias("end"), at[3].alias("value_start")
+            return F.struct(kinds[at[1]].alias("kind"), *places)
 
         everything = F.concat(*(ranked(spans, rank) for rank, spans in enumerate(found)))
         return F.transform(F.sort_array(everything), named)
@@ -110,14 +114,15 @@ def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
 def redact_secrets(
     docs: DataFrame, scanner: Scanner = Scanner(), mask: str = "[REDACTED]", length_column: str | None = None
 ) -> DataFrame:
-    """The rows with each stretch of secrets in ``text`` replaced by a mask.
+    """The rows with each stretch of secrets in ``text`` replaced by a mask. The names before them stay.
 
     A ``length_column`` is counted anew where the text changes. Other rows, null texts too, stay as they are.
     """
     text = F.col("row.text")
 
     def redacted(spans: Column) -> Column:
-        masked = F.array_join(_between(text, merge_spans(spans)), mask)
+        values = F.transform(spans, lambda found: span(found["value_start"], found["end"]))
+        masked = F.array_join(_between(text, merge_spans(values)), mask)
         return F.when(F.size(spans) == 0, text).otherwise(masked)
 
     rows = docs.select(F.struct("*").alias("row"))
@@ -172,19 +177,20 @@ def _shaped(text: Column, shape: Shape) -> Column:
 
 
 def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The ``value``, ``start`` and ``end`` of a closing group in each leftmost, non-overlapping match.
+    """Each leftmost, non-overlapping match: ``start``, ``end``, and its closing group as ``value``.
 
     Spark tells no positions, so they are summed from the lengths of the matches and of the gaps between.
     """
 
-    def located(value: Column, end: Column) -> Column:
-        return F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end"))
+    def located(value: Column, at: Column) -> Column:
+        return at.withField("value", value).withField("value_start", at["end"] - F.length(value))
 
     def locate(values: Column) -> Column:
         whole = F.regexp_extract_all(text, F.lit(pattern), 0) if group else values
         gaps = F.slice(F.split(text, pattern), 1, F.size(values))
         ends = running_sums(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)))
-        return F.when(F.size(values) > 0, F.zip_with(values, ends, located)).otherwise(F.array())
+        spans = F.zip_with(whole, ends, lambda match, end: span(end - F.length(match), end))
+        return F.when(F.size(values) > 0, F.zip_with(values, spans, located)).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 

@@ -38,7 +38,7 @@ KNOWN_SHAPES = [
 
 def known_findings(doc_id, text: str | None) -> tuple:
     found = sorted(
-        (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end()}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, pattern, group, shortest) in enumerate(KNOWN_SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -49,7 +49,12 @@ def known_findings(doc_id, text: str | None) -> tuple:
 
 def found_in(spark, texts: list[str], scanner: Scanner = Scanner()) -> list[list[tuple]]:
     rows = sorted(find_secrets(documents(spark, enumerate(texts)), scanner).collect())
-    return [[(kind, texts[doc_id][start:end]) for kind, start, end in spans] for doc_id, spans in rows]
+    return [[(at.kind, texts[doc_id][at.value_start : at.end]) for at in spans] for doc_id, spans in rows]
+
+
+def test_a_finding_is_the_whole_match_and_tells_where_its_value_begins(spark):
+    (row,) = find_secrets(documents(spark, [(1, f"😀 token = '{'0a1b2c' * 4}'")])).collect()
+    assert list(map(tuple, row.spans)) == [("assign", 2, 35, 11), ("hex", 11, 35, 11)]
 
 
 def test_known_shapes_in_jumbled_and_odd_texts(spark, tmp_path):
