@@ -10,10 +10,12 @@ Nothing else changes, no text can forge a marker, and ``read_turns`` gives the t
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.llm.expressions import bind, or_empty, running_sums, span
+from marketlake.operators.joins import lookup
+from marketlake.scratch import stored
 
 OPEN, BODY, NEXT, CLOSE = "<turn>", "<text>", "<next>", "</turn>\n"
 
@@ -26,20 +28,19 @@ def format_chats(
 ) -> DataFrame:
     """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training examples.
 
-    The result has ``conv_id``, ``part``, the formatted ``text`` and ``loss_spans``: where each text of
-    the ``loss_roles`` lies in it, in code points. ``part`` is the turn number divided by
-    ``turns_per_part``, so an endless conversation becomes many examples, made by many tasks.
+    The result has ``conv_id``, ``part``, ``n_parts``, the formatted ``text`` and ``loss_spans``: where
+    each text of the ``loss_roles`` lies in it, in code points. Parts count from 0 and hold at most
+    ``turns_per_part`` rows, so an endless conversation becomes many examples, made by many tasks.
 
     Every row is a turn, repeated or not. Equal turn numbers are ordered by role and text, and null
-    ones make a null part. A null role or text is empty, and null ids form one conversation.
+    ones come last. A null role or text is empty, and null ids form one conversation. The rows are
+    evaluated more than once.
     """
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    turn = F.struct("turn", or_empty("role").alias("role"), or_empty("text").alias("text")).alias("turn")
-    in_order = F.sort_array(F.collect_list("turn")).alias("turns")
-    gathered = turns.select("conv_id", part, turn).groupBy("conv_id", "part").agg(in_order)
+    said = or_empty("role").alias("role"), or_empty("text").alias("text")
+    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", *said)
+    parts = _gather(turns.select(F.struct("conv_id").alias("chat"), turn.alias("turn")), turns_per_part)
     pieces = F.flatten(F.transform(_merge_roles("turns"), lambda block: _pieces(block, loss_roles)))
-    examples = gathered.select("conv_id", "part", bind(pieces, _render).alias("example"))
-    return examples.select("conv_id", "part", F.inline(F.array("example")))
+    return parts.select("chat.conv_id", "part", "n_parts", F.inline(F.array(bind(pieces, _render))))
 
 
 def read_turns(text: Column | str) -> Column:
@@ -76,7 +77,7 @@ def chat_digests(examples: DataFrame) -> DataFrame:
     """
     lines = F.transform(read_turns("text"), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     loss = F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "")
-    read = F.struct(F.col("part").isNull(), "part", lines.alias("lines"), loss.alias("loss"))
+    read = F.struct("part", lines.alias("lines"), loss.alias("loss"))
     whole = (
         examples.select("conv_id", read.alias("read"), F.length("text").alias("chars"))
         .groupBy("conv_id")
@@ -93,6 +94,42 @@ def chat_digests(examples: DataFrame) -> DataFrame:
     )
 
 
+def _gather(rows: DataFrame, size: int) -> DataFrame:
+    """Each ``chat``, ``part`` and ``n_parts`` with its ordered ``turns``, at most ``size`` of them."""
+    lengths = rows.groupBy("chat").agg(F.ceil(F.count("*") / size).alias("n_parts"))
+    long = stored(lengths.where(F.col("n_parts") > 1))
+    if long.isEmpty():
+        return _in_one_part(rows)
+    short = _in_one_part(lookup(rows, long, ["chat"], "left_anti"))
+    return short.unionByName(_in_several_parts(lookup(rows, long, ["chat"]), size))
+
+
+def _in_one_part(rows: DataFrame) -> DataFrame:
+    whole = rows.groupBy("chat").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    return whole.withColumns({"part": F.lit(0).cast("bigint"), "n_parts": F.lit(1).cast("bigint")})
+
+
+def _in_several_parts(rows: DataFrame, size: int) -> DataFrame:
+    """Turns are numbered in sorted ranges, each by its own task. Repeats travel as one row with a count."""
+
+    def rows_before(order: str, *keys: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*keys).orderBy(order)) - F.col("count")
+
+    distinct = rows.groupBy("chat", "n_parts", "turn").count()
+    ranged = stored(distinct.repartitionByRange("chat", "turn").withColumn("range", F.spark_partition_id()))
+    totals = ranged.groupBy("chat", "range").agg(F.sum("count").alias("count"))
+    offsets = totals.select("chat", "range", rows_before("range", "chat").alias("offset"))
+    placed = ranged.withColumn("place", rows_before("turn", "chat", "range")).join(offsets, ["chat", "range"])
+
+    first, part = F.col("offset") + F.col("place"), F.col("part")
+    end = first + F.col("count")
+    dealt = placed.withColumn("part", F.explode(F.sequence(F.floor(first / size), F.floor((end - 1) / size))))
+    copies = (F.least(end, (part + 1) * size) - F.greatest(first, part * size)).cast("int")
+    runs = F.sort_array(F.collect_list(F.struct("turn", copies.alias("copies"))))
+    turns = F.flatten(F.transform(runs, lambda run: F.array_repeat(run["turn"], run["copies"])))
+    return dealt.groupBy("chat", "part", "n_parts").agg(turns.alias("turns"))
+
+
 def _merge_roles(turns: Column | str) -> Column:
     """Fold ordered turns into blocks: a ``role`` with the ``texts`` that it says in a row."""
 

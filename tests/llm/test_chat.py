@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from marketlake.llm.chat import chat_digests, format_chats, masked_texts, read_turns
+from marketlake.session import settings
 from tests.llm.corpus import bag, plan_of, sha256, table, with_clashes
 
 
@@ -58,12 +59,36 @@ def test_hostile_texts_and_roles_come_back_exactly(spark):
 def test_a_long_conversation_is_cut_into_parts_and_digested_in_order(spark):
     rows = [(1, turn, ("user", "assistant")[turn % 2], f"t{turn}") for turn in range(-3, 40)]
     examples = format_chats(table(spark, "conversations", rows), turns_per_part=8)
-    assert sorted(row.part for row in examples.collect()) == [-1, 0, 1, 2, 3, 4]
+    assert bag(examples.select("part", "n_parts")) == [(part, 6) for part in range(6)]
     (digest,) = chat_digests(examples).collect()
     assert digest.turns_sha256 == sha256("".join(f"{role}\n{text}\n" for _, _, role, text in rows))
     assert digest.loss_sha256 == sha256("".join(text for _, turn, _, text in rows if turn % 2))
 
 
+def test_parts_stay_small_however_many_rows_share_an_id_and_a_turn_number(spark):
+    draw = random.Random(4)
+    said = [(draw.choice([0, 1, None]), draw.choice(["user", "assistant"]), f"t{at}") for at in range(900)]
+    said += [(1, "user", "again")] * 301
+    rows = [(conv_id, *turn) for conv_id in (None, 1) for turn in said] + [(2, 0, "user", "short")]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        examples = format_chats(table(spark, "conversations", rows), turns_per_part=50)
+
+    ordered = [turn[1:] for turn in sorted(said, key=lambda turn: (turn[0] is None, turn[0] or 0, turn[1:]))]
+    expected = {(conv_id, part): ordered[50 * part :][:50] for conv_id in (None, 1) for part in range(25)}
+    read = examples.select("conv_id", "part", read_turns("text")).collect()
+    assert {row[:2]: list(map(tuple, row[2])) for row in read} == expected | {(2, 0): [("user", "short")]}
+
+    whole = sha256("".join(f"{role}\n{text}\n" for role, text in ordered))
+    digests = chat_digests(examples).select("conv_id", "n_turns", "turns_sha256")
+    assert bag(digests) == [(1, 1201, whole), (2, 1, sha256("user\nshort\n")), (None, 1201, whole)]
+
+
+def test_gaps_between_turn_numbers_do_not_cut_a_conversation(spark):
+    rows = [(1, 10**12, "assistant", "b"), (1, -5, "user", "a"), (1, None, "assistant", "c")]
+    (example,) = format_chats(table(spark, "conversations", rows)).collect()
+    assert example.text == "<turn>user<text>a</turn>\n<turn>assistant<text>b<next>c</turn>\n"
+
+
 def test_nulls_ties_repeats_long_texts_and_extra_columns(spark):
     long = "word " * 300_000
     rows = [
