@@ -73,16 +73,15 @@ def chat_digests(examples: DataFrame) -> DataFrame:
     """Read formatted examples back and give each conversation's counts and SHA-256 digests.
 
     These are for checking an export against its source. A digest cannot be taken in pieces, so here a
-    conversation must fit into one value.
+    conversation must fit into one value. Only those of several parts are shuffled to that end.
     """
     lines = F.transform(read_turns("text"), lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     loss = F.array_join(masked_texts(F.col("text"), F.col("loss_spans")), "")
-    read = F.struct("part", lines.alias("lines"), loss.alias("loss"))
-    whole = (
-        examples.select("conv_id", read.alias("read"), F.length("text").alias("chars"))
-        .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list("read")).alias("parts"), F.sum("chars").alias("formatted_chars"))
-    )
+    read, chars = F.struct("part", lines.alias("lines"), loss.alias("loss")), F.length("text").cast("bigint")
+    in_order = F.sort_array(F.collect_list(read))
+    rejoined = examples.where(F.col("n_parts") > 1).groupBy("conv_id").agg(in_order, F.sum(chars))
+    uncut = examples.where(F.col("n_parts") == 1).select("conv_id", F.array(read), chars)
+    whole = uncut.union(rejoined).toDF("conv_id", "parts", "formatted_chars")
     lines, loss = F.flatten("parts.lines"), F.array_join("parts.loss", "")
     return whole.select(
         "conv_id",
