@@ -29,6 +29,7 @@ from marketlake.llm.batches import (
     struct_of,
 )
 from marketlake.llm.memo import Memo
+from marketlake.llm.pair_table import PairTable
 from marketlake.llm.pretokenize import Splitter
 
 _TOKENS = "ids array<int>, offsets array<int>"
@@ -70,13 +71,12 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode: bool = False)
 
     With ``decode``, the same task also turns the tokens back into the bytes ``decoded``.
     """
-    splitter = Splitter.build()
+    splitter, table = Splitter.build(), PairTable.build(vocabulary.ranks())
 
     def encode(chunks: Chunks) -> Iterator[pa.Array]:
-        ranks = vocabulary.ranks()
-        merged = Memo(lambda piece: array("i", merge_pairs(piece, ranks)).tobytes())
+        merged = Memo(lambda piece: array("i", merge_pairs(piece, table.ranks)).tobytes())
         for texts in chunks:
-            ids = np.concatenate([_encode_chunk(parts, splitter, merged) for parts in _portions(texts)])
+            ids = np.concatenate([_encode_chunk(part, splitter, table, merged) for part in _portions(texts)])
             places = offsets(vocabulary.lengths(ids))
             bounds = np.searchsorted(places, offsets(list(map(len, texts))))
             within = (places[:-1] - np.repeat(places[bounds[:-1]], np.diff(bounds))).astype(np.int32)
@@ -145,10 +145,15 @@ def _word_ends(text: bytes, after: int) -> Iterator[int]:
             yield after
 
 
-def _encode_chunk(texts: list[bytes], splitter: Splitter, merged: Memo) -> np.ndarray:
-    """The ids of all the texts in a row. Only the chunk's distinct pieces are looked at in Python."""
+def _encode_chunk(texts: list[bytes], splitter: Splitter, table: PairTable, merged: Memo) -> np.ndarray:
+    """The ids of all the texts in a row. Only the chunk's distinct pieces are looked at in Python.
+
+    New short pieces are merged together. A long one would hold them all up, so it is merged on its own.
+    """
     pieces = pack(np.frombuffer(b"".join(texts), np.uint8), splitter.piece_bounds(texts)).dictionary_encode()
-    tokens = [merged[piece] for piece in pieces.dictionary.to_numpy(zero_copy_only=False)]
+    distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+    merged.fill(distinct, table.merge)
+    tokens = [merged[piece] for piece in distinct]
     ids = np.frombuffer(b"".join(tokens), np.int32)
     bounds, chosen = offsets(list(map(len, tokens))) // ids.itemsize, pieces.indices.to_numpy()
     return ids[ranges(bounds[chosen], np.diff(bounds)[chosen])]

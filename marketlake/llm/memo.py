@@ -1,6 +1,6 @@
 """A cache of bounded size for the words that a tokenizer meets again and again."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 
 class Memo(dict):
@@ -10,6 +10,13 @@ class Memo(dict):
         super().__init__()
         self._compute, self._entries, self._longest = compute, entries, longest
 
+    def fill(self, words: Iterable, compute_all: Callable[[list], Iterable]) -> None:
+        """Add the short words that are missing, computing them in one call."""
+        if len(self) >= self._entries:
+            self.clear()
+        missing = [word for word in words if word not in self and len(word) <= self._longest]
+        self.update(zip(missing, compute_all(missing)))
+
     def __missing__(self, word):
         value = self._compute(word)
         if len(word) <= self._longest:

@@ -1,4 +1,5 @@
 import base64
+import random
 import sys
 from itertools import pairwise
 
@@ -10,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from marketlake.llm.bpe import Vocabulary, decode_ids, encode_texts, merge_pairs
+from marketlake.llm.pair_table import PairTable
 from marketlake.llm.pretokenize import BLANK, DIGIT, LETTER, Splitter
 from marketlake.llm.queries import BPE_RANKS, bpe_round_trip
 from marketlake.llm.tables import tokenizer_file
@@ -119,3 +121,17 @@ def test_the_digests_of_generated_documents_take_one_pass(spark, data_dir, encod
     assert bag(result) == bag(
         (doc_id, len(ids), sha256(" ".join(map(str, ids))), sha256(text)) for doc_id, text, ids in encoded
     )
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_pieces_merged_together_get_the_ids_of_the_library_under_any_ranks(seed):
+    draw = random.Random(seed)
+    tokens = sorted({bytes(draw.choices(b"abc", k=draw.randint(2, 5))) for _ in range(150)})
+    tokens += [bytes([code]) for code in range(256)]
+    ranks = {token: rank for rank, token in enumerate(draw.sample(tokens, len(tokens)))}
+    library = tiktoken.Encoding("shuffled", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
+    pieces = [bytes(draw.choices(b"aabc", k=draw.randint(1, 20))) for _ in range(500)]
+    merged = PairTable.build(ranks).merge(pieces)
+    assert [memoryview(ids).cast("i").tolist() for ids in merged] == [
+        library.encode_ordinary(piece.decode()) for piece in pieces
+    ]
