@@ -74,9 +74,9 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
 
 
 def _word_splitter(model: UnigramModel) -> Callable[[bytes], list[str]]:
-    """Normalise a text and cut it into words, unless some piece could reach from one into the next."""
+    """Normalise a text and cut it into words, unless a piece or a run of unknowns could span two of them."""
     normalize = SentencePieceProcessor(model_proto=model.normalizer).normalize if model.normalizer else str
-    keeps_to_words = all(map(_WORD.fullmatch, model.scores))
+    keeps_to_words = all(map(_WORD.fullmatch, model.scores)) and (model.byte_fallback or "▁" in model.scores)
 
     def split(text: bytes) -> list[str]:
         normal = normalize(text.decode(errors="replace"))

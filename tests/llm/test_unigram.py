@@ -57,6 +57,15 @@ def test_vocabularies_full_of_ties_count_like_the_library(spark, seed, byte_fall
     assert counts(spark, texts, model) == list(map(library_counter(model), texts))
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("pieces", ["▁ a b . ▁a ab ▁. ..", "▁ a b . ▁a a. .b", "a b . ab"])
+def test_texts_are_cut_only_where_no_piece_or_unknown_run_can_cross(spark, pieces, byte_fallback):
+    draw = random.Random(6)
+    model = UnigramModel(dict.fromkeys(pieces.split(), -1.0), byte_fallback)
+    texts = ["".join(draw.choices("aabb▁▁..é😀_7\n", k=draw.randint(0, 30))) for _ in range(400)]
+    assert counts(spark, texts, model) == list(map(library_counter(model), texts))
+
+
 def test_odd_rows(spark, model):
     count = library_counter(model)
     expected = [(doc_id, len(text or ""), count(text)) for doc_id, text in ODD_ROWS]
