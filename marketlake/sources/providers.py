@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators.selection import EARLIEST_DATE
-from marketlake.scratch import materialize
+from marketlake.scratch import stored
 
 # The column labels that market data clients use, and their names here.
 CLIENT_COLUMNS = {
@@ -67,12 +67,16 @@ class ClientProvider:
     connections: int = 8
 
     def history(self, requests: DataFrame) -> DataFrame:
-        """The answers, saved as soon as they come so that no later step repeats a download."""
+        """The answers, saved as soon as they come so that no later step repeats a download.
+
+        They are saved as Parquet. Spark would take a checkpoint to be as small as the requests, and
+        broadcast all the bars in a join.
+        """
         call = partial(self.client, interval=self.interval)
         answers = requests.repartition(self.connections, "symbol", "start").mapInPandas(
             partial(_download, call), f"{schemas.PROVIDER_BARS}, download_s double"
         )
-        return materialize(answers)
+        return stored(answers)
 
 
 def _download(call: Callable, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

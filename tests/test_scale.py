@@ -18,6 +18,7 @@ from marketlake.queries import indicators, jobs, market, quality, raw_layer, ref
 from marketlake.queries.index import queries_by_name
 from marketlake.scratch import materialize, staged
 from marketlake.session import settings
+from marketlake.sources.providers import CLIENT_COLUMNS, ClientProvider
 from tests.builders import bars, daily, registry, table
 from tests.compare import assert_rows
 
@@ -119,3 +120,16 @@ def test_intermediate_results_go_to_the_shared_folder(spark, tmp_path):
     with staged(spark.range(3)) as copy:
         assert all(file.startswith(shared.as_uri()) for file in copy.inputFiles())
     assert set(shared.iterdir()) == folders
+
+
+def test_many_bars_in_answer_to_few_requests_are_not_broadcast(spark, plan_of):
+    def client(symbol, interval, start, end):
+        times = pd.date_range(start, periods=5_000, freq="min")
+        values = np.random.default_rng(0).random((len(times), len(CLIENT_COLUMNS)))
+        return pd.DataFrame(values, times, list(CLIENT_COLUMNS))
+
+    requests = DateRange.single_day("2024-01-02").requests(registry("A").select("symbol"))
+    answers = ClientProvider(client).history(requests)
+    symbols = spark.range(10**7).select(F.col("id").cast("string").alias("symbol"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        assert "Broadcast" not in plan_of(lookup(answers, symbols, ["symbol"]))
