@@ -4,16 +4,17 @@ from datetime import timedelta
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from marketlake.models.correlation import sector_groups, sector_pairs, with_sector
 from marketlake.models.factors import factor_loadings
 from marketlake.models.hashed_pairs import candidate_pairs, hashed_sector_pairs
 from marketlake.models.neighbours import hash_into_buckets, nearest_peers
-from marketlake.models.series import comparable, return_series
+from marketlake.models.series import comparable, measure_pairs, return_series
 from marketlake.operators.components import component_roots
 from tests.builders import at, bars, registry, table, walk
-from tests.compare import assert_rows
+from tests.compare import assert_rows, assert_same
 from tests.markets import ODD_TICKERS, grouped_market, returns_by_date, unit_columns
 
 MARKET = grouped_market(groups=6, members=8)
@@ -80,6 +81,25 @@ def test_hashed_pairs_are_nearly_all_true_ones_whatever_their_overlap(spark):
     assert candidate_pairs(series, 0.8, 60, 0.95, 0).count() < 0.1 * len(correlations) ** 2 / 2
 
 
+def test_signatures_are_not_copied_for_each_table_and_blocks_lose_no_candidate(spark, capsys):
+    series = with_sector(return_series(bars(*MARKET)), registry(*TICKERS, sector="one"), 60)
+    whole = candidate_pairs(series, 0.8, 60, 0.95, 0)
+    whole.explain()
+    assert "explode(buckets" not in capsys.readouterr().out
+    assert whole.count() > 10
+    assert_same(candidate_pairs(series, 0.8, 60, 0.95, 0, block_size=15), whole)
+
+
+def test_a_series_travels_once_per_tile_however_many_pairs_it_has(spark):
+    def tally(tile, steps):
+        yield pd.DataFrame({"series": [len(tile)], "pairs": [sum(len(ones) for ones, _ in steps)]})
+
+    names = [f"T{number}" for number in range(100)]
+    pairs = table("one string, other string", combinations(names, 2))
+    tiles = measure_pairs(pairs, table("ticker string", zip(names)), tally, "series int, pairs int", (), 50)
+    assert_rows(tiles.groupBy().sum(), [(200, 4950)])
+
+
 def test_even_a_small_market_is_hashed_into_several_buckets(spark):
     members = hash_into_buckets(comparable(return_series(bars(*MARKET))), 40, 0.7, 0.99, 0)
     assert members.where("table = 0").select("bucket").distinct().count() >= 4
