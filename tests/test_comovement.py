@@ -2,11 +2,13 @@
 
 from datetime import timedelta
 from itertools import combinations
+from types import FunctionType
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from marketlake.models import neighbours
 from marketlake.models.correlation import sector_groups, sector_pairs, with_sector
 from marketlake.models.factors import factor_loadings
 from marketlake.models.hashed_pairs import candidate_pairs, hashed_sector_pairs
@@ -22,6 +24,11 @@ TICKERS = sorted({row[0] for row in MARKET})
 WITHOUT_ANY_CLOSE = "BLANK"
 
 
+def rebound(function, **names):
+    """A copy of a function that sees other globals, on the executors too."""
+    return FunctionType(function.__code__, function.__globals__ | names | {"__name__": "__main__"})
+
+
 def test_pairs_equal_those_of_a_full_correlation_matrix(spark):
     returns = returns_by_date(MARKET)
     correlations, present = returns.corr(min_periods=60), returns.notna()
@@ -121,6 +128,22 @@ def test_peers_are_nearly_the_true_ones_and_their_similarities_exact(spark, grou
     assert found.similarity.mean() >= np.mean(list(best.values())) - 0.05
 
 
+def test_the_matrices_of_the_peer_search_do_not_grow_with_the_market(spark, monkeypatch):
+    def bounded(series, days, unit_vectors=neighbours.unit_vectors):
+        if len(series) > 4_000:
+            raise MemoryError(f"{len(series)} series at once")
+        return unit_vectors(series, days)
+
+    monkeypatch.setattr(neighbours, "_sketch", rebound(neighbours._sketch, unit_vectors=bounded))
+    monkeypatch.setattr(neighbours, "_exact", rebound(neighbours._exact, unit_vectors=bounded))
+    market = spark.range(4_500 * 9).selectExpr(
+        "concat('T', id div 9) AS ticker",
+        "make_timestamp_ntz(2024, 1, int(1 + id % 9), 0, 0, 0) AS ts",
+        "1 + rand(0) AS close_price",
+    )
+    assert nearest_peers(market, count=1, similarity=0.95, min_returns=8).count() == 4_500
+
+
 def test_in_a_tiny_market_all_others_are_peers(spark):
     peers = nearest_peers(bars(*grouped_market(groups=2, members=1))).drop("similarity")
     assert_rows(peers, [("G0-0", 1, "G1-0"), ("G1-0", 1, "G0-0")])
