@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketlake.functions.paths import unescape
-from marketlake.session import fit_listing_to_cluster
+from marketlake.session import fit_listing_to_cluster, fixed_shuffle_tasks, settings
 from marketlake.sources import storage
 from marketlake.sources.partitioned import PartitionedTable
 from marketlake.sources.tables import empty_table
@@ -63,7 +63,10 @@ class CatalogTable:
             pass
 
     def sync_by_period(self, periods: Iterable[Sequence] | None = None) -> Iterator[tuple[set, set]]:
-        """Like ``sync``, yielding each period's partition names before and after. One is held at a time."""
+        """Like ``sync``, yielding each period's partition names before and after. One is held at a time.
+
+        A new table takes all its folders in one statement, without naming each.
+        """
         spark = self.stored.spark
         self.create_if_absent()
         fit_listing_to_cluster(spark)
@@ -77,9 +80,16 @@ class CatalogTable:
         else:
             folders = set(map(self.stored.folder_of, periods))
 
+        if is_new := recorded is None and not known:
+            with settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
+                spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         for folder in sorted(folders):
-            listed = spark.sql(f"SHOW PARTITIONS {self.name} {_specification(folder)}").collect()
-            before, after = {name for (name,) in listed}, self._partition_folders(folder)
+            shown = spark.sql(f"SHOW PARTITIONS {self.name} {_specification(folder)}").collect()
+            listed = {name for (name,) in shown}
+            if is_new:
+                yield set(), listed
+                continue
+            before, after = listed, self._partition_folders(folder)
             self._alter("ADD IF NOT EXISTS", " ", sorted(after - before))
             self._alter("DROP IF EXISTS", ", ", sorted(before - after))
             yield before, after
@@ -101,7 +111,9 @@ class CatalogTable:
         spark = self.stored.spark
         if not storage.exists(spark, self.stored.path):
             return empty_table(spark, self.stored.schema).select(self.stored.columns)
-        return spark.table(self.name).select(self.stored.columns)
+        rows = spark.table(self.name).select(self.stored.columns)
+        # Spark would start a task for every few files, however small they are.
+        return rows.coalesce(4 * fixed_shuffle_tasks(spark)) if self.stored.small_partitions else rows
 
     def partitions(self) -> DataFrame:
         """The partitions that the catalog lists at this moment, as typed columns."""

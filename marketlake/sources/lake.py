@@ -95,7 +95,7 @@ class Lake:
         layout = stored or self.layout or Layout.BY_TICKER
         table = partial(PartitionedTable, self.spark, self.path("refined"), period_by=("year", "month"))
         if layout is Layout.BY_TICKER:
-            return table(schemas.REFINED, split_by=("ticker",), sort_by=("trade_date",))
+            return table(schemas.REFINED, split_by=("ticker",), sort_by=("trade_date",), small_partitions=True)
         if layout is Layout.BY_MONTH:
             return table(schemas.REFINED, sort_by=("ticker", "trade_date"))
         return table(

@@ -1,9 +1,11 @@
 """The refined table's arithmetic, and the job that rebuilds and publishes it."""
 
+from dataclasses import replace
 from datetime import date
 from math import inf, nan
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from marketlake.operators.bars import daily_bars
 from marketlake.operators.refine import refine
 from marketlake.plans.landing import append_bars, replace_dates
 from marketlake.plans.refine import RefineReport, rebuild_refined, refresh_dates
+from marketlake.session import settings
 from marketlake.sources.lake import Lake, Layout, LayoutConflict
 from marketlake.sources.legacy import PORTUGUESE_REFINED
-from tests.awkward_tables import ROWS
+from tests.awkward_tables import NAMES, ROWS
 from tests.builders import RUN_TIME, at, bar, bars, daily, data_files, folders_of
 from tests.compare import assert_rows, assert_same
 
@@ -140,3 +143,37 @@ def test_a_lake_keeps_its_layout_and_refuses_another(spark):
     refresh_dates(reopened, [date(2024, 1, 3)])
     assert folders_of(data_files(built.refined.path)) == {"year=2024/month=1"}
     assert_rows(reopened.catalog.read().select("ticker"), [("A",), ("A",), ("B",)])
+
+
+def test_small_files_are_written_with_arrow_into_the_folders_that_spark_would_make(spark, lake):
+    tickers = [*NAMES, *(f"A{chr(code)}B" for code in range(1, 128) if not chr(code).isalnum())]
+    rows = refine(bars(*(row for ticker in tickers for row in daily(ticker, [1, None, 3]))), RUN_TIME)
+    plain = replace(lake.refined, path=lake.path("plain"), small_partitions=False)
+    plain.overwrite(rows)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        lake.refined.overwrite(rows)
+    lake.catalog.sync()
+
+    files = data_files(lake.refined.path)
+    assert folders_of(files) == folders_of(data_files(plain.path)) and len(files) == len(set(tickers))
+    assert "arrow" in pq.read_metadata(Path(lake.refined.path, min(files))).created_by
+    assert_same(lake.catalog.read(), rows)
+
+
+def test_a_failed_first_write_leaves_no_file(lake):
+    rows = refine(bars(bar("A", "2024-01-02")), RUN_TIME)
+    failing = rows.withColumn("sma_7", F.when(F.col("sma_7") > 0, F.raise_error("disk full")).otherwise(0.0))
+    with pytest.raises(Exception, match="disk full"):
+        lake.refined.overwrite(failing)
+    assert not data_files(lake.refined.path) and not lake.refined.is_built()
+
+
+def test_a_new_table_is_registered_at_once_and_read_by_few_tasks(spark, lake, monkeypatch):
+    statements, run_sql = [], spark.sql
+    lake.refined.overwrite(refine(bars(*(bar(f"T{n}", "2024-01-02") for n in range(600))), RUN_TIME))
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run_sql(text))
+    lake.catalog.sync()
+    assert not [text for text in statements if "ticker = " in text]
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert lake.catalog.read().rdd.getNumPartitions() <= 8
+    assert lake.catalog.read().count() == 600
