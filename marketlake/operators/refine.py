@@ -51,15 +51,17 @@ def renew(refined: DataFrame, new_days: DataFrame, run_time: datetime) -> DataFr
     must hold the ``RUN_UP_DAYS`` rows on either side of its new days, or all its rows if it gets a new
     first date. Each row remembers when the ticker started.
     """
-    stored = refined.select(
+    stored, is_new = refined.withColumn("is_new", F.lit(False)), F.col("is_new")
+    both = new_days.withColumn("is_new", F.lit(True)).unionByName(stored, allowMissingColumns=True)
+    # The stored values are set aside after the shuffle, so that they cross it only once.
+    days = both.repartition("ticker").select(
         *new_days.columns,
-        F.lit(False).alias("is_new"),
-        F.date_sub("trade_date", "days_since_start").alias("started"),
-        _values(refined).alias("held"),
+        "is_new",
+        F.date_sub("trade_date", F.when(is_new, 0).otherwise(F.col("days_since_start"))).alias("started"),
+        F.when(~is_new, _values(refined)).alias("held"),
     )
-    fresh = new_days.withColumns({"is_new": F.lit(True), "started": F.col("trade_date")})
     versions = by_day().orderBy("trade_date", "is_new")
-    history = fresh.unionByName(stored, allowMissingColumns=True).withColumns(
+    history = days.withColumns(
         {
             "is_replaced": F.equal_null(F.lead("trade_date").over(versions), "trade_date"),
             "started": F.min("started").over(versions.rowsBetween(*_ALL_ROWS)),

@@ -41,7 +41,7 @@ def rebuild_refined(
     complete, so it survives a read or write error, and an empty raw layer leaves it as it is.
     """
     log.info("rebuilding %s for the arrival of %s", lake.refined.path, arrival_date or "any date")
-    with staged(refine(lake.raw.read(), run_time or utc_now())) as refined:
+    with staged(refine(lake.raw.read(), run_time or utc_now()), compression="zstd") as refined:
         rows_read, rows_written = refined.agg(F.zeroifnull(F.sum("bar_count")), F.count("*")).first()
         if not rows_written:
             log.warning("%s holds no bars; nothing was written", lake.raw.path)
@@ -101,7 +101,7 @@ def _renew(lake: Lake, new_days: DataFrame, run_time: datetime) -> None:
     lake.refined.recover()
     with (
         history_around(lake.refined, new_days, RUN_UP_DAYS) as history,
-        staged(renew(history, new_days, run_time)) as renewed,
+        staged(renew(history, new_days, run_time), compression="zstd") as renewed,
     ):
         log.info("renewed refined rows in %d months", len(lake.refined.upsert(renewed, TICKER_DAY)))
 

@@ -103,6 +103,7 @@ class Lake:
             split_by=("bucket",),
             sort_by=("ticker", "trade_date"),
             derived=("bucket", f"pmod(hash(ticker), {TICKER_BUCKETS})"),
+            compression="zstd",
         )
 
     @property

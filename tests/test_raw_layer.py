@@ -12,6 +12,7 @@ from marketlake.plans.maintenance import compact_raw
 from marketlake.plans.manifest import audit_files, file_contents
 from marketlake.plans.refine import rebuild_refined
 from marketlake.scratch import materialize
+from marketlake.sources import partitioned
 from marketlake.sources.checked import ForeignFiles
 from marketlake.sources.lake import Lake
 from marketlake.sources.legacy import append_zoned_files
@@ -175,3 +176,55 @@ def test_a_bar_in_the_folder_of_another_date_is_refused(filled):
     bars(bar("A", "2024-01-05")).write.parquet(f"{filled.raw.path}/date={FIRST}", mode="append")
     with pytest.raises(Exception, match="another date"):
         rebuild_refined(filled)
+
+
+@pytest.fixture
+def patched(filled, monkeypatch):
+    """A lake whose few bars count as many."""
+    monkeypatch.setattr(partitioned, "_LEAST_BYTES_TO_PATCH", 0)
+    return filled
+
+
+def test_a_large_upsert_saves_no_copy_of_the_kept_bars_yet_survives_a_stop(patched, monkeypatch):
+    def load(close):
+        return replace_ticker_days(patched, bars(bar("A", "2024-01-01", close)))
+
+    originals = {path.stat().st_ino for path in Path(patched.raw.path).rglob("*.parquet")}
+    stop_with_a_folder_emptied(monkeypatch, patched, lambda: load(8))
+    saved = Path(patched.raw.path, "_pending").rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in saved if path.stat().st_ino not in originals) == 1
+    assert_closes(patched, [2, 3, 4, 8])
+    load(9)
+    patched.raw.recover()
+    assert_closes(patched, [2, 3, 4, 9])
+
+
+def test_an_upsert_with_too_many_keys_for_one_broadcast_is_done_in_steps(patched, monkeypatch):
+    monkeypatch.setattr(partitioned, "_KEYS_PER_BROADCAST", 1)
+    replace_ticker_days(patched, bars(*daily("A", [5, 6, 7]), bar("C", "2024-01-02", 8)))
+    assert_closes(patched, [3, 4, 5, 6, 7, 8])
+
+
+def test_repeated_upserts_do_not_pile_up_files(patched, monkeypatch):
+    monkeypatch.setattr(partitioned, "_MOST_SMALL_FILES", 2)
+    for ticker, files in [("C", 3), ("D", 2)]:
+        replace_ticker_days(patched, bars(bar(ticker, "2024-01-01", 5)))
+        assert len(data_files(patched.raw.path)) == files
+    assert_closes(patched, [1, 2, 3, 4, 5, 5])
+
+
+def test_a_large_upsert_works_without_hard_links(patched, monkeypatch):
+    def refuse(*_):
+        raise PermissionError
+
+    monkeypatch.setattr(Path, "hardlink_to", refuse)
+    replace_ticker_days(patched, bars(bar("A", "2024-01-01", 8)))
+    assert_closes(patched, [2, 3, 4, 8])
+
+
+def test_a_misfiled_bar_stops_a_large_upsert_with_nothing_left_pending(patched):
+    bars(bar("A", "2024-01-05")).write.parquet(f"{patched.raw.path}/date={FIRST}", mode="append")
+    before = data_files(patched.root)
+    with pytest.raises(Exception, match="another date"):
+        replace_ticker_days(patched, bars(bar("A", "2024-01-01")))
+    assert data_files(patched.root) == before
