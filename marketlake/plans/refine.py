@@ -91,7 +91,7 @@ def publish(lake: Lake, months: Iterable[tuple] | None = None) -> str | None:
     """Register the refined layer, or some months of it. A catalog error is returned, not raised."""
     try:
         lake.catalog.sync(months)
-    except (PySparkException, Py4JJavaError, TableConflict) as error:
+    except (PySparkException, Py4JJavaError, OSError, TableConflict) as error:
         log.error("the refined files are in place but %s is not updated: %s", lake.catalog.name, error)
         return str(error)
     return None

@@ -1,7 +1,11 @@
 """The catalog follows the refined folder without touching its files."""
 
+import os
+
 from marketlake.operators.refine import refine
 from marketlake.plans.maintenance import repair_catalog
+from marketlake.plans.refine import publish
+from marketlake.sources import catalog, storage
 from tests.awkward_tables import NAMES
 from tests.builders import RUN_TIME, bar, bars, data_files
 from tests.compare import assert_rows
@@ -30,3 +34,46 @@ def test_odd_tickers_come_back_as_the_same_text(lake):
     assert_rows(changes(lake), [(name, "added") for name in NAMES])
     assert_rows(lake.catalog.read().select("ticker"), [(name,) for name in NAMES])
     assert_rows(lake.refined.read().select("ticker"), [(name,) for name in NAMES])
+
+
+def test_registering_a_new_table_does_not_fetch_the_names_back(spark, lake, monkeypatch):
+    statements, run_sql = [], spark.sql
+    store(lake, "A", "B")
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run_sql(text))
+    lake.catalog.sync()
+    assert not [text for text in statements if "PARTITION (" in text]
+    assert_rows(changes(lake), [("A", "kept"), ("B", "kept")])
+
+
+def test_repair_does_not_ask_for_the_status_of_each_mounted_folder(lake, monkeypatch):
+    patterns, matching = [], storage.matching
+    store(lake, *NAMES[::2])
+    lake.catalog.sync()
+    store(lake, *NAMES[1::2])
+    monkeypatch.setattr(storage, "matching", lambda *args: patterns.append(args[1]) or matching(*args))
+    assert_rows(changes(lake), [(name, ("dropped", "added")[n % 2]) for n, name in enumerate(NAMES)])
+    assert not [pattern for pattern in patterns if "ticker=" in pattern]
+
+
+def test_a_month_that_cannot_be_listed_is_reported_and_stays_registered(lake, monkeypatch):
+    def refuse(path):
+        if "month=" in str(path):
+            raise PermissionError("no access")
+        return list_names(path)
+
+    list_names = os.listdir
+    store(lake, "A")
+    lake.catalog.sync()
+    monkeypatch.setattr(os, "listdir", refuse)
+    assert publish(lake) == "no access"
+    assert_rows(lake.catalog.partitions(), [(2024, 1, "A")])
+
+
+def test_small_files_are_shared_among_scans_that_still_prune(lake, monkeypatch):
+    store(lake, *NAMES)
+    lake.catalog.sync()
+    monkeypatch.setattr(catalog, "fixed_shuffle_tasks", lambda spark: 8)
+    rows = lake.catalog.read()
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
+    assert_rows(rows.select("ticker"), [(name,) for name in NAMES])
+    assert len(rows.where("ticker = '007'").inputFiles()) == 1
